@@ -1,7 +1,9 @@
-"""Checks that stop a job before it publishes wrong data."""
+"""Checks that stop a job before it publishes wrong data or outgrows one machine."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, Row
+
 
 class CheckFailed(RuntimeError):
     """A table does not have a property that later steps rely on."""
@@ -10,3 +12,11 @@ class CheckFailed(RuntimeError):
 def expect_equal(what: str, found: object, expected: object) -> None:
     if found != expected:
         raise CheckFailed(f"{what}: found {found}, expected {expected}")
+
+
+def collect_small(summary: DataFrame, most: int, what: str) -> list[Row]:
+    """All rows of a summary that steers a job. More than ``most`` rows is an error, never a cut."""
+    rows = summary.take(most + 1)
+    if len(rows) > most:
+        raise CheckFailed(f"{what}: more than {most} rows")
+    return rows

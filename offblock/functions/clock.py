@@ -14,6 +14,23 @@ MINUTES_PER_DAY = 24 * 60
 # Zone names that Spark accepts although the Java runtime does not list them.
 _FIXED_OFFSET_ZONES = "'EST', 'HST', 'MST'"
 
+# The zones that hold nearly all US airports. They are only converted faster than the others.
+_COMMON_ZONES = (
+    "America/New_York",
+    "America/Chicago",
+    "America/Los_Angeles",
+    "America/Denver",
+    "America/Phoenix",
+    "America/Detroit",
+    "America/Anchorage",
+    "America/Indiana/Indianapolis",
+    "America/Boise",
+    "Pacific/Honolulu",
+)
+
+# Counting from the year 1 keeps every number positive, so that whole division rounds down.
+_MINUTES_BEFORE_1970 = 719_162 * MINUTES_PER_DAY
+
 
 def iso_date(text: str) -> Column:
     """The date written exactly as ``yyyy-MM-dd``; null for any other text or an impossible day."""
@@ -59,14 +76,13 @@ def hours_before(timestamp: str, hours: int) -> Column:
     return F.expr(f"{timestamp} - INTERVAL '{hours}' HOUR")
 
 
-def epoch_minute_of_parts(date: str, hour: str, minute: str) -> Column:
-    """Minutes since 1970-01-01 00:00 on the same wall clock."""
-    return F.expr(f"unix_date({date}) * {MINUTES_PER_DAY}L + {hour} * 60 + {minute}")
+def _seconds_since_year_one(timestamp: str) -> str:
+    return f"CAST({timestamp} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS bigint)"
 
 
 def epoch_minute(timestamp: str) -> Column:
     """Minutes since 1970-01-01 00:00 on the same wall clock, seconds dropped."""
-    return epoch_minute_of_parts(f"CAST({timestamp} AS date)", f"hour({timestamp})", f"minute({timestamp})")
+    return F.expr(f"{_seconds_since_year_one(timestamp)} DIV 60 - {_MINUTES_BEFORE_1970}")
 
 
 def from_epoch_minute(minute: str) -> Column:
@@ -74,6 +90,20 @@ def from_epoch_minute(minute: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '1' MINUTE * {minute}")
 
 
+def epoch_minute_of_parts(date: str, hour: str, minute: str) -> Column:
+    """The epoch minute of a date, an hour and a minute."""
+    return F.expr(f"unix_date({date}) * {MINUTES_PER_DAY}L + {hour} * 60 + {minute}")
+
+
+def parts_of_epoch_minute(minute: str) -> tuple[Column, Column, Column]:
+    """The date, the hour and the minute of an epoch minute."""
+    return (
+        F.expr(f"date_from_unix_date(CAST(floor({minute} / {MINUTES_PER_DAY}) AS int))"),
+        F.expr(f"CAST(pmod({minute}, {MINUTES_PER_DAY}) DIV 60 AS int)"),
+        F.expr(f"CAST(pmod({minute}, 60) AS int)"),
+    )
+
+
 def known_zone(name: str) -> Column:
     """The zone name if the runtime has rules for it, else null.
 
@@ -84,6 +114,14 @@ def known_zone(name: str) -> Column:
     return F.expr(f"IF({name} IN ({_FIXED_OFFSET_ZONES}) OR array_contains({listed}, {name}), {name}, NULL)")
 
 
-def utc_to_local(timestamp: str, zone: str) -> Column:
-    """The wall clock of a known zone at a UTC time; null for a null zone."""
-    return F.expr(f"convert_timezone('UTC', {zone}, {timestamp})")
+def local_epoch_minute(utc_timestamp: str, zone: str) -> Column:
+    """The epoch minute that the wall clock of a known zone shows at a UTC time; null for a null zone.
+
+    Spark parses a zone name anew for every row unless it is a literal, which takes several times as
+    long as the conversion. The common zones therefore get a branch each.
+    """
+    seconds_before_1970 = _MINUTES_BEFORE_1970 * 60
+    instant = f"timestamp_seconds({_seconds_since_year_one(utc_timestamp)} - {seconds_before_1970})"
+    common = " ".join(f"WHEN '{name}' THEN from_utc_timestamp({instant}, '{name}')" for name in _COMMON_ZONES)
+    shifted = f"CASE {zone} {common} ELSE from_utc_timestamp({instant}, {zone}) END"
+    return F.expr(f"(unix_seconds({shifted}) + {seconds_before_1970}) DIV 60 - {_MINUTES_BEFORE_1970}")

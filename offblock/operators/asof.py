@@ -1,16 +1,26 @@
-"""The backward as-of join: for each row, the reading of its key that was in force at its time."""
+"""The backward as-of join: for each row, the reading of its key that was in force at its time.
+
+Joining on the key and filtering on a range would pair every row of a key with every reading of it, and
+one window per key would leave a hot key to one task. Here each key's time is cut into *pieces*:
+
+1. a narrow pass finds the last reading of every piece, and from that the one in force as a piece begins;
+2. rows and readings are shuffled by piece, those few readings also to the later pieces that need them;
+3. within a piece, every row takes the last reading that sorts before it.
+
+A side that crowds some piece with more rows than it has ticks is first aggregated to one row per tick.
+So the clock bounds every window, whatever the data holds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.operators.keyed import look_up
-from offblock.operators.ordered import group_max, latest, scan_groups
+from offblock.operators.keyed import look_up, newest_per_key
+from offblock.sources.scratch import materialize
 
-# A window holds at most two rows per tick of its piece: one reading and one request.
 TICKS_PER_PIECE = 1 << 16
 
 
@@ -19,43 +29,80 @@ def asof_join(
     readings: DataFrame,
     *,
     key: str,
-    tick: str,
+    asked: str,
+    taken: str,
     precedence: Sequence[str],
-    match: str = "reading",
+    take: Mapping[str, Column],
     last_holds: bool = True,
     max_age: int | None = None,
     ticks_per_piece: int = TICKS_PER_PIECE,
 ) -> DataFrame:
-    """Add the struct ``match``: the latest whole reading of the row's key at or before the row's tick.
+    """Match every row with the latest reading of its ``key`` whose ``taken`` is at most the row's ``asked``.
 
-    Both inputs have the columns ``key`` and ``tick``, a whole number such as a minute. Among readings
-    of one tick the greatest in ``precedence`` wins. Every row is kept exactly once.
+    Both are whole numbers on the same clock, such as minutes. Among the readings of one tick the greatest
+    in ``precedence`` wins. ``take`` names the columns to add, as expressions over the reading; they are
+    never evaluated for a reading that matches nothing. Every row is kept exactly once, with nulls if it
+    has no match, as with a null key or tick.
 
     With ``last_holds`` off, a reading is in force only until the next one and a key's last reading never
     is, as in a join on closed validity intervals. ``max_age`` rejects readings older than so many ticks.
-
-    No row is paired with more than one reading. Both sides are first aggregated to one row per key and
-    tick, so however hot a key is, what remains of it is bounded by the clock. That timeline is sorted
-    in pieces, and the rows then fetch their answer by an equi-join.
     """
-    placed = f"{key} IS NOT NULL AND {tick} IS NOT NULL"
-    fields = ", ".join(column for column in readings.columns if column != key)
-    winner = F.expr(f"max_by(struct({fields}), struct({', '.join(precedence)})) AS {match}")
-    winners = readings.where(placed).groupBy(key, tick).agg(winner).withColumn("_is_request", F.lit(False))
-    requests = rows.where(placed).select(key, tick).distinct().withColumn("_is_request", F.lit(True))
+    pieces = materialize(_pieces(rows, readings, key, asked, taken, ticks_per_piece), "asof-pieces")
+    most_rows, most_readings = pieces.selectExpr("zeroifnull(max(_rows))", "zeroifnull(max(_readings))").first()
+    if most_readings > ticks_per_piece:
+        readings = newest_per_key(readings, [taken, key], precedence)
+    questions = rows.select(asked, key).distinct() if most_rows > ticks_per_piece else rows
 
-    scans, conditions = {match: latest(match)}, ["_is_request"]
+    routes = pieces.where("_rows > 0").selectExpr(key, f"explode(array(_opening, _closing)) AS {taken}", "_piece", "_last")
+    routed = readings.join(routes, [taken, key], "left").selectExpr(
+        key,
+        f"coalesce(_piece, {taken} DIV {ticks_per_piece}) AS _piece",
+        f"{taken} AS _tick",
+        "false AS _is_row",
+        f"struct({', '.join(readings.columns)}, {taken} <=> _last AS _is_last) AS _reading",
+    )
+    waiting = questions.selectExpr(
+        key, f"{asked} DIV {ticks_per_piece} AS _piece", f"{asked} AS _tick", "true AS _is_row", "struct(*) AS _row"
+    )
+    so_far = (
+        Window.partitionBy("_piece", key)
+        .orderBy("_tick", "_is_row", *[f"_reading.{column}" for column in precedence])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    holds = [f"{key} IS NOT NULL", "_tick IS NOT NULL"]
     if not last_holds:
-        scans["_last_tick"] = group_max(f"IF(_is_request, NULL, {tick})")
-        conditions.append(f"{tick} < _last_tick")
+        holds.append("NOT _match._is_last")
     if max_age is not None:
-        conditions.append(f"{tick} - {match}.{tick} <= {max_age}")
-
-    timeline = scan_groups(
-        winners.unionByName(requests, allowMissingColumns=True),
-        [key],
-        [tick, "_is_request"],
-        scans,
-        piece=F.expr(f"{tick} DIV {ticks_per_piece}"),
+        holds.append(f"_tick - _match.{taken} <= {max_age}")
+    answers = (
+        waiting.unionByName(routed, allowMissingColumns=True)
+        .withColumn("_match", F.last("_reading", ignorenulls=True).over(so_far))
+        .where("_is_row")
+        .selectExpr("_row", f"IF({' AND '.join(holds)}, _match, NULL) AS _match")
+        .select("_row", "_match.*")
+        .withColumns(dict(take))
+        .selectExpr("_row.*", *take)
+    )
+    return answers if questions is rows else look_up(rows, answers, [asked, key])
+
+
+def _pieces(rows: DataFrame, readings: DataFrame, key: str, asked: str, taken: str, ticks: int) -> DataFrame:
+    """One row per key and piece: its sizes, and the ticks in force at its start, at its end and in the end."""
+    both = rows.selectExpr(key, f"{asked} DIV {ticks} AS _piece", "true AS _is_row", "bigint(NULL) AS _taken").union(
+        readings.selectExpr(key, f"{taken} DIV {ticks}", "false", taken)
+    )
+    in_order = Window.partitionBy(key).orderBy("_piece")
+    return (
+        both.groupBy(key, "_piece")
+        .agg(
+            F.expr("count_if(_is_row) AS _rows"),
+            F.expr("count_if(NOT _is_row) AS _readings"),
+            F.expr("max(_taken) AS _closing"),
+        )
+        .withColumns(
+            {
+                "_opening": F.max("_closing").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+                "_last": F.max("_closing").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            }
+        )
     )
-    return look_up(rows, timeline.where(" AND ".join(conditions)).select(key, tick, match), [key, tick])

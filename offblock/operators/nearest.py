@@ -47,7 +47,7 @@ def nearest_join(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
         .withColumn("_width", F.expr(_EVERY_WIDTH))
         .selectExpr("*", f"{_cell('_y')} AS _row", f"{_cell('_x')} AS _column")
     )
-    delegates = filed.groupBy(*_CELL).agg(F.expr("min(struct(_y, _x)) AS _site")).select(*_CELL, "_site.*")
+    delegates = filed.groupBy(*_CELL).agg(F.expr("min(_y) AS _y"), F.expr("min_by(_x, _y) AS _x"))
 
     suited_width = " ".join(f"WHEN _radius <= {2 * width}D THEN {width}D" for width in _CELL_WIDTHS[:-1])
     bounded = (

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# Session setting: groups of up to this many rows are never cut.
+# Session setting: groups of up to about this many rows are never cut.
 MIN_PIECE_ROWS_SETTING = "spark.offblock.minPieceRows"
-_MIN_PIECE_ROWS = 5_000
+_MIN_PIECE_ROWS = 20_000
 _MAX_PIECES = 20_000
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 16
@@ -65,13 +65,13 @@ def previous(value: str) -> Scan:
     )
 
 
-def latest(value: str) -> Scan:
-    """The last non-null value up to and including the row."""
+def running_max(value: str) -> Scan:
+    """The largest value up to and including the row."""
     return Scan(
         value,
-        summary=lambda column, last: last(column, F.isnotnull(column)),
-        seed=lambda column, pieces: F.last(column, ignorenulls=True).over(_before(pieces)),
-        result=lambda column, rows: F.last(column, ignorenulls=True).over(_so_far(rows)),
+        summary=lambda column, _: F.max(column),
+        seed=lambda column, pieces: F.max(column).over(_before(pieces)),
+        result=lambda column, rows: F.max(column).over(_so_far(rows)),
     )
 
 
@@ -119,8 +119,8 @@ def scan_groups(
     Null keys form a group. ``order`` has to be unique within a group; nulls count as smallest.
 
     Pass ``piece`` if the data has a natural bound, such as one row per minute: any expression that
-    never falls as ``order`` rises. Without it the groups are measured right away and only oversized
-    ones are cut, which reads ``rows`` several times, so they should be cheap to read again.
+    never falls as ``order`` rises. Without it the sizes of the groups are estimated right away and only
+    oversized ones are cut, which reads ``rows`` several times, so they should be cheap to read again.
     """
     cut = _cut_large_groups(rows, keys, order) if piece is None else rows.withColumn(_PIECE, piece)
     direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
@@ -152,10 +152,12 @@ def scan_groups(
 def _cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Number the pieces of groups that would dominate a shuffle partition; None if there is no such group."""
     conf = rows.sparkSession.conf
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    min_piece_rows = int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
+    share = min(_SAMPLES_PER_PIECE / min_piece_rows, 1.0)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {share}D AS _rows"))
     total, largest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
     pieces = min(_PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
-    piece_rows = max(int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))), total // pieces)
+    piece_rows = max(min_piece_rows, int(total) // pieces)
     if largest <= piece_rows:
         return None
 

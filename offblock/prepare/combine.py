@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from offblock.checks import expect_equal
 from offblock.functions import clock
 from offblock.operators.asof import asof_join
 from offblock.operators.keyed import look_up
 from offblock.prepare import weather
 from offblock.prepare.flights import cutoff
+from offblock.threads import map_together
+
+# What a flight takes from its report.
+REPORT_COLUMNS = ("obs_id", "date", *weather.VALUES, *weather.LOCAL_TIME)
 
 
 def with_station(flights: DataFrame, airport_stations: DataFrame) -> DataFrame:
@@ -37,38 +41,45 @@ def with_airports(flights: DataFrame, airport_stations: DataFrame) -> DataFrame:
 def with_weather(
     flights: DataFrame,
     reports: DataFrame,
-    columns: Sequence[str],
+    columns: Sequence[str] = REPORT_COLUMNS,
     *,
     last_holds: bool = False,
     max_age_minutes: int | None = None,
 ) -> DataFrame:
-    """Add the cutoff ``two_hour`` and these columns of the clean report in force then at the flight's station.
+    """Add the cutoff ``two_hour`` and these columns of the report in force then at the flight's station.
 
     All columns come from one report, so a null is never patched with an older reading. By default a
     report is in force until the next one however long that takes, and a station's last report never is;
-    ``last_holds`` and ``max_age_minutes`` change that. Only the columns asked for are decoded and shuffled.
+    ``last_holds`` and ``max_age_minutes`` change that. The reports are clean or just localized. In the
+    second case only the matched ones are decoded, and only the columns asked for.
     """
-    requests = flights.withColumn("two_hour", cutoff()).withColumn("_minute", clock.epoch_minute("two_hour"))
-    readings = reports.withColumn("_minute", weather.local_minute()).selectExpr(
-        "station AS weather_station", "_minute", *dict.fromkeys([*weather.PRECEDENCE, *columns])
-    )
+    timed = weather.with_local_minute(reports).withColumnRenamed("station", "weather_station")
     matched = asof_join(
-        requests,
-        readings,
+        flights.withColumn("two_hour", cutoff()).withColumn("_cutoff", clock.epoch_minute("two_hour")),
+        timed.selectExpr(*weather.inputs_of(timed, ["weather_station", "local_minute", *weather.PRECEDENCE, *columns])),
         key="weather_station",
-        tick="_minute",
+        asked="_cutoff",
+        taken="local_minute",
         precedence=weather.PRECEDENCE,
-        match="_report",
+        take=weather.expressions(timed, columns),
         last_holds=last_holds,
         max_age=max_age_minutes,
     )
-    return matched.selectExpr(*flights.columns, "two_hour", *[f"_report.{column}" for column in columns])
+    return matched.drop("_cutoff")
 
 
 def with_report_age(matched: DataFrame) -> DataFrame:
-    """Add the matched report's local ``report_time`` and its ``age_minutes`` at the cutoff."""
-    return (
-        matched.withColumns({"_reported": weather.local_minute(), "_cutoff": clock.epoch_minute("two_hour")})
-        .withColumns({"report_time": clock.from_epoch_minute("_reported"), "age_minutes": F.expr("_cutoff - _reported")})
-        .drop("_reported", "_cutoff")
-    )
+    """Turn the matched report's ``local_minute`` into its ``report_time`` and its ``age_minutes`` at the cutoff."""
+    age = clock.epoch_minute("two_hour") - matched["local_minute"]
+    aged = matched.withColumns({"report_time": clock.from_epoch_minute("local_minute"), "age_minutes": age})
+    return aged.drop("local_minute")
+
+
+def check_one_row_per_flight(combined: DataFrame, flights: DataFrame) -> None:
+    """Fail if the joins lost or repeated a flight. Compares a count and a checksum, which needs no shuffle."""
+
+    def tally(rows: DataFrame) -> tuple[int, int]:
+        return tuple(rows.selectExpr("count(*)", "bit_xor(xxhash64(flight_id))").first())
+
+    found, expected = map_together(combined.sparkSession, tally, [combined, flights])
+    expect_equal("count and checksum of the flights after the joins", found, expected)

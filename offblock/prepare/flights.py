@@ -98,9 +98,9 @@ def with_previous_leg(flown_legs: DataFrame, **values: str) -> DataFrame:
     return scan_groups(flown_legs, ["tail_num"], ["crs_dep_timestamp", "flight_id"], scans)
 
 
-def clean_flights(flights: DataFrame) -> DataFrame:
-    """One row per flown record; ``pr_arr_del15`` says whether the aircraft's previous leg arrived late."""
-    described = with_previous_leg(legs(flights), pr_arr_del15="arr_del15").withColumns(
+def described(flown_legs: DataFrame) -> DataFrame:
+    """Legs with numbered categories as text, flight numbers unique across carriers, and their blocks' hours."""
+    return flown_legs.withColumns(
         {
             **{name: F.expr(f"CAST({name} AS string)") for name in _NUMBERED_CATEGORIES},
             "op_carrier_fl_num": F.expr("op_carrier || '_' || CAST(op_carrier_fl_num AS string)"),
@@ -108,4 +108,8 @@ def clean_flights(flights: DataFrame) -> DataFrame:
             "arr_time_hour": clock.block_hour("arr_time_blk"),
         }
     )
-    return described.selectExpr(*CLEAN_COLUMNS)
+
+
+def clean_flights(flights: DataFrame) -> DataFrame:
+    """One row per flown record; ``pr_arr_del15`` says whether the aircraft's previous leg arrived late."""
+    return described(with_previous_leg(legs(flights), pr_arr_del15="arr_del15")).selectExpr(*CLEAN_COLUMNS)

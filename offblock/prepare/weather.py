@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,43 +74,63 @@ def at_airports(reports: DataFrame, airport_stations: DataFrame) -> DataFrame:
     return reports.join(chosen, F.expr("station = weather_station_id"), "left_semi")
 
 
-def decode(reports: DataFrame) -> DataFrame:
-    """Replace the coded columns by the thirteen values, unscaled, with unusable readings as null."""
-    return reports.withColumns({field.name: field.value() for field in FIELDS}).drop(*CODED_COLUMNS)
-
-
-def with_local_time(reports: DataFrame, zoned_positions: DataFrame) -> DataFrame:
-    """Add ``tzid`` and the local date, hour and minute of each report, and strip its call sign's padding.
+def localized(reports: DataFrame, zoned_positions: DataFrame) -> DataFrame:
+    """Add ``tzid`` and ``local_minute``, the epoch minute on that zone's clock, and unpad the call sign.
 
     The zone is looked up per position, so the geometry is worked out once for all of a station's reports.
     """
     zoned = look_up(reports, zoned_positions.select(*POSITION, "tzid", "clock_zone"), POSITION)
-    return (
-        zoned.withColumns({"_local": clock.utc_to_local("date", "clock_zone"), "call_sign": F.trim("call_sign")})
-        .selectExpr("*", "CAST(_local AS date) AS date_part", "hour(_local) AS hour_part", "minute(_local) AS minute_part")
-        .drop("_local", "clock_zone")
-    )
+    added = {"local_minute": clock.local_epoch_minute("date", "clock_zone"), "call_sign": F.trim("call_sign")}
+    return zoned.withColumns(added).drop("clock_zone")
 
 
-def clean_reports(reports: DataFrame, zoned_positions: DataFrame) -> DataFrame:
-    """Decoded reports with their local time, which is null where the position has no zone."""
-    local = with_local_time(reports, zoned_positions)
-    return decode(local).selectExpr(*IDENTITY, *DESCRIPTION, *VALUES, *LOCAL_TIME)
+def with_local_minute(reports: DataFrame) -> DataFrame:
+    """Give clean reports the ``local_minute`` that localized ones already have."""
+    if "local_minute" in reports.columns:
+        return reports
+    return reports.withColumn("local_minute", clock.epoch_minute_of_parts(*LOCAL_TIME))
+
+
+def expressions(reports: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """How to get each column, by decoding a value or splitting the local time if the reports lack it.
+
+    Values are unscaled, and unusable readings are null.
+    """
+    lacking = set(columns).difference(reports.columns)
+    derived = {field.name: field.value() for field in FIELDS if field.name in lacking}
+    derived |= dict(zip(LOCAL_TIME, clock.parts_of_epoch_minute("local_minute")))
+    return {name: derived[name] if name in lacking else F.expr(name) for name in columns}
+
+
+def inputs_of(reports: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The columns of the reports that the :func:`expressions` for the given ones read."""
+    made_from = {field.name: field.source for field in FIELDS} | dict.fromkeys(LOCAL_TIME, "local_minute")
+    return list(dict.fromkeys(name if name in reports.columns else made_from[name] for name in columns))
+
+
+def derive(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Select columns by their :func:`expressions`."""
+    return reports.withColumns(expressions(reports, columns)).selectExpr(*columns)
 
 
-def local_minute() -> Column:
-    """A clean report's local time as minutes since 1970-01-01 00:00."""
-    return clock.epoch_minute_of_parts(*LOCAL_TIME)
+def decode(reports: DataFrame) -> DataFrame:
+    """Each report's identity and its thirteen values."""
+    return derive(reports, [*IDENTITY, *VALUES])
+
+
+def clean_reports(localized_reports: DataFrame) -> DataFrame:
+    """Decoded reports with their local time, which is null where the position has no zone."""
+    return derive(localized_reports, [*IDENTITY, *DESCRIPTION, *VALUES, *LOCAL_TIME])
 
 
-def validity_intervals(clean: DataFrame) -> DataFrame:
+def validity_intervals(reports: DataFrame) -> DataFrame:
     """The span of local seconds, ends included, in which each report is its station's current one.
 
     The span is empty for a report overtaken within its minute and has no end for a station's last.
     """
-    starts = clean.select(*IDENTITY, (local_minute() * 60).alias("valid_from")).where("valid_from IS NOT NULL")
+    starts = with_local_minute(reports).selectExpr(*IDENTITY, "local_minute * 60 AS valid_from")
     spans = scan_groups(
-        materialize(starts.distinct(), "report-starts"),
+        materialize(starts.distinct(), "report-starts").where("valid_from IS NOT NULL"),
         ["station"],
         ["valid_from", *PRECEDENCE],
         {"valid_to": previous("valid_from - 1")},

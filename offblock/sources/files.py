@@ -15,13 +15,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
-
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
@@ -33,11 +29,8 @@ class Location:
 
     def matches(self) -> list[tuple[str, int, int]]:
         """Path, total bytes and modification time of every file or folder that this pattern matches."""
-        found = self._fs.globStatus(self._handle) or []
-        return sorted(
-            (entry.getPath().toString(), self._fs.getContentSummary(entry.getPath()).getLength(), entry.getModificationTime())
-            for entry in found
-        )
+        found = [(entry.getPath(), entry.getModificationTime()) for entry in self._fs.globStatus(self._handle) or []]
+        return sorted((path.toString(), self._fs.getContentSummary(path).getLength(), time) for path, time in found)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._handle)
@@ -46,30 +39,36 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or none; fail if it exists."""
-        folder = self.path.rpartition("/")[0]
-        draft = Location(self._spark, f"{folder}/.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._handle, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._fs.rename(draft._handle, self._handle):
-            raise FileExistsError(f"{self.path} was created by another writer")
 
-
-class OwnFolder(Location):
-    """A folder under a fresh random name. It is the only kind of location that the library removes."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
-        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+class Owned(Location):
+    """Something that this very run created. Nothing else is ever removed."""
 
     def remove(self) -> None:
         self._fs.delete(self._handle, True)
 
+
+class OwnFolder(Owned):
+    """A folder under a fresh random name."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:16]}")
+
     def remove_at_exit(self) -> None:
         """Create the folder now and have it removed when the application ends."""
         self._fs.mkdirs(self._handle)
         self._fs.deleteOnExit(self._handle)
+
+
+class OwnFile(Owned):
+    """A new text file, of which readers see all or nothing. Creating it fails if the name is taken."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, text: str) -> None:
+        super().__init__(spark, f"{folder}/{name}")
+        draft = Location(spark, f"{folder}/.draft-{uuid.uuid4().hex}")._handle
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft, self._handle):
+            raise FileExistsError(f"{self.path} was created by another writer")

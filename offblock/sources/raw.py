@@ -14,6 +14,10 @@ from offblock.sources.files import Location
 # A column stored as an instant reads as its UTC wall clock, which is what the feeds declare.
 _READABLE_AS = {"timestamp": "timestamp_ntz"}
 
+# Sources below the larger size are often a single row group, which Spark reads in one task.
+_MIN_BYTES_PER_TASK = 256 << 10
+_MAX_SPREAD_BYTES = 32 << 20
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores it with another type."""
@@ -53,16 +57,24 @@ class RawSources:
         check_every_file: bool = False,
     ) -> None:
         self.spark = spark
-        self._patterns = {name: f"{folder}/{name}.parquet" for name in schemas.BY_SOURCE} | dict(patterns or {})
+        self.patterns = {name: f"{folder}/{name}.parquet" for name in schemas.BY_SOURCE} | dict(patterns or {})
         self._check_every_file = check_every_file
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             declared = schemas.BY_SOURCE[name]
-            self._opened[name] = read_checked(self.spark, self._patterns[name], declared, self._check_every_file)
+            self._opened[name] = read_checked(self.spark, self.patterns[name], declared, self._check_every_file)
         return self._opened[name]
 
+    def spread(self, name: str) -> DataFrame:
+        """The source for work that is costly per row: shuffled over the cores if it is too small to be split."""
+        size = sum(size for _, size, _ in Location(self.spark, self.patterns[name]).matches())
+        tasks = min(size // _MIN_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        if tasks < 2 or size > _MAX_SPREAD_BYTES:
+            return self[name]
+        return self[name].repartition(tasks, self[name].columns[0])
+
     def register(self, names: Iterable[str]) -> None:
         """Make the sources available to SQL under their names."""
         for name in names:
@@ -70,10 +82,13 @@ class RawSources:
 
     def fingerprint(self) -> str:
         """A digest that changes when a source's files are added, removed or rewritten."""
-        listing = [(name, Location(self.spark, pattern).matches()) for name, pattern in self._patterns.items()]
+        listing = [(name, Location(self.spark, pattern).matches()) for name, pattern in self.patterns.items()]
         return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one source from its usual place in a folder."""
-    return RawSources(spark, folder)[name]
+# What a job reads: a folder with the sources in their usual places, or sources placed by hand.
+Data = str | RawSources
+
+
+def open_sources(spark: SparkSession, data: Data) -> RawSources:
+    return data if isinstance(data, RawSources) else RawSources(spark, data)

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,21 +16,26 @@ from offblock.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints.
+    """The folder that the session names for checkpoints. MLlib's checkpoints go there as well.
 
     A single-machine session without one gets a temporary folder. A cluster has to name one, because
     a folder on one machine is invisible to the others.
     """
     context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offblock-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="offblock-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+        return folder
 
 
 @functools.lru_cache(maxsize=8)
@@ -37,17 +46,30 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. Whatever is written there goes when the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder. What is written there goes when the application or scope ends."""
+    parent = _scope.get() or _session_folder(spark, shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block working space of its own and remove it afterwards, as a job that never ends must."""
+    folder = OwnFolder(spark, _session_folder(spark, shared_folder(spark)), "scope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
-    """Compute the rows once and continue from a written copy.
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and continue from a written copy, in the session ``reader`` if one is given.
 
     Unlike a cache, the copy survives lost executors, is read column by column, and has a known size,
     which Spark checks against its broadcast threshold when the copy is joined.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

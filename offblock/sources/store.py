@@ -2,127 +2,180 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses both.
 Here every write goes to a new folder, and a small numbered JSON file, written last, says which folders
-make up each table. A store has one writer at a time and any number of readers.
+make up each table. A store is written by one application at a time and read by any number.
 """
 
 from __future__ import annotations
 
-import copy
 import json
-from collections import deque
-from collections.abc import Collection, Iterator
+import threading
+from collections import ChainMap, deque
+from collections.abc import Collection, Iterator, MutableMapping
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from offblock.sources.files import Location, OwnFolder
+from offblock.sources.files import Location, Owned, OwnFile, OwnFolder
 from offblock.sources.scratch import scratch_path
 
 # Superseded files stay for this many commits, so that a reader who began earlier can finish.
 RETAINED_COMMITS = 10
 
-_PARTITION = "_partition"
-_WHOLE_TABLE = "all"
+# A partition that was appended to this often is rewritten in one piece.
+MAX_APPENDS = 32
 
+Partitions = Collection[int | str]
 
-class TableStore:
-    """Tables under ``root``, or in scratch space if there is none.
+_PARTITION_COLUMN = "_partition"
+_WHOLE_TABLE = "all"
 
-    Writes happen inside :meth:`transaction`. Reads through this object see its uncommitted writes;
-    every other reader sees the last commit.
-    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_path(spark, "store")
-        self._commits = Location(spark, f"{self.root}/_commits")
-        committed = [name for name in self._commits.names() if name.endswith(".json")]
-        self._state: dict[str, Any] = {"commit": 0, "tables": {}, "notes": {}}
-        if committed:
-            self._state = json.loads((self._commits / committed[-1]).read_text())
-        self._own_folders: dict[str, OwnFolder] = {}
-        self._recently_used: deque[set[str]] = deque(maxlen=RETAINED_COMMITS)
+class Tables:
+    """A consistent view of the tables under ``root`` and of the JSON ``notes`` committed with them."""
 
-    @property
-    def notes(self) -> dict[str, Any]:
-        """JSON values that are committed together with the tables, such as the loads applied."""
-        return self._state["notes"]
+    def __init__(
+        self, spark: SparkSession, root: str, entries: MutableMapping[str, Any], notes: MutableMapping[str, Any]
+    ) -> None:
+        self.spark = spark
+        self.root = root
+        self.notes = notes
+        self._entries = entries
 
     def __contains__(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return table in self._entries
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._state["tables"])
+        return iter(self._entries)
 
-    def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
+    def partitions(self, table: str) -> list[str]:
+        """The names of the table's partitions; none if there is no such table."""
+        return list(self._entries[table]["partitions"]) if table in self else []
+
+    def folders(self, table: str, partitions: Partitions | None = None) -> list[str]:
         """The Parquet folders that now hold the table, or only the given partitions of it."""
         if table not in self:
             raise KeyError(f"{self.root} holds no table {table}")
-        stored = self._state["tables"][table]["partitions"]
+        stored = self._entries[table]["partitions"]
         wanted = stored if partitions is None else map(str, partitions)
-        return [f"{self.root}/{table}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
+        return [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
 
-    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: str, partitions: Partitions | None = None) -> DataFrame:
         """The table's rows. Files outside the given partitions are not even listed."""
         folders = self.folders(table, partitions)
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        schema = StructType.fromJson(self._entries[table]["schema"])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def with_stored(self, table: str, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+        """The given rows together with the same columns of the stored ones, if there are any yet."""
+        if table not in self:
+            return rows
+        return rows.union(self.read(table, partitions).selectExpr(*rows.columns))
+
+
+class Transaction(Tables):
+    """A view that also takes writes. It sees them at once; other readers see them after the commit."""
+
+    def __init__(self, base: Tables) -> None:
+        self.written: dict[str, Any] = {}
+        self.noted: dict[str, Any] = {}
+        self.created: list[Owned] = []
+        super().__init__(base.spark, base.root, ChainMap(self.written, base._entries), ChainMap(self.noted, base.notes))
+
     def write(self, table: str, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Replace the whole table and return the stored copy. ``compact`` asks for few, evenly sized files."""
         folder = self._new_folder(table)
         (rows.hint("rebalance") if compact else rows).write.parquet(folder.path)
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "partitions": {_WHOLE_TABLE: [folder.name]}}
+        self.written[table] = {"schema": rows.schema.jsonValue(), "partitions": {_WHOLE_TABLE: [self._name(folder)]}}
         return self.read(table)
 
-    def write_partitions(self, table: str, rows: DataFrame, partition: Column, append: bool = False) -> None:
-        """Replace, or add to, the partitions that the rows fall in. ``partition`` is a non-null whole number."""
-        folder = self._new_folder(table)
-        clustered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        clustered.write.partitionBy(_PARTITION).parquet(folder.path)
-        entry = self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "partitions": {}})
-        for name in folder.names():
-            column, _, value = name.partition("=")
-            if column == _PARTITION:
-                earlier = entry["partitions"].get(value, []) if append else []
-                entry["partitions"][value] = [*earlier, f"{folder.name}/{name}"]
+    def write_partitioned(self, table: str, rows: DataFrame, partition: Column) -> None:
+        """Replace the whole table, filing its rows under ``partition``: a plain word or whole number."""
+        self._write_partitions(table, rows, partition, earlier={}, append=False)
 
-    def save(self, table: str, rows: DataFrame, compact: bool = False) -> DataFrame:
-        """Replace one table in a transaction of its own and return the stored copy."""
-        with self.transaction():
-            return self.write(table, rows, compact)
+    def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> None:
+        """Replace the partitions that the rows fall in and keep the others."""
+        self._write_partitions(table, rows, partition, self._earlier(table), append=False)
 
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Commit all writes and notes of the block at once, or none of them if it fails."""
-        before = copy.deepcopy(self._state)
-        try:
-            yield
-            self._state["commit"] += 1
-            (self._commits / f"{self._state['commit']:010d}.json").create_text(json.dumps(self._state))
-        except BaseException:
-            self._state = before
-            raise
-        self._remove_own_superseded_folders()
+    def append(self, table: str, rows: DataFrame, partition: Column) -> None:
+        """Add the rows to their partitions."""
+        self._write_partitions(table, rows, partition, self._earlier(table), append=True)
+        crowded = [name for name, folders in self._earlier(table).items() if len(folders) >= MAX_APPENDS]
+        if crowded:
+            self.replace_partitions(table, self.read(table, crowded), partition)
+
+    def _earlier(self, table: str) -> dict[str, list[str]]:
+        return self._entries[table]["partitions"] if table in self else {}
+
+    def _write_partitions(
+        self, table: str, rows: DataFrame, partition: Column, earlier: dict[str, list[str]], append: bool
+    ) -> None:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        folder = self._new_folder(table)
+        clustered = rows.withColumn(_PARTITION_COLUMN, partition).hint("rebalance", _PARTITION_COLUMN)
+        clustered.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        partitions = dict(earlier)
+        for subfolder in folder.names():
+            column, _, name = subfolder.partition("=")
+            if column == _PARTITION_COLUMN:
+                kept = earlier.get(name, []) if append else []
+                partitions[name] = [*kept, f"{self._name(folder)}/{subfolder}"]
+        self.written[table] = {"schema": rows.schema.jsonValue(), "partitions": partitions}
 
     def _new_folder(self, table: str) -> OwnFolder:
-        folder = OwnFolder(self.spark, f"{self.root}/{table}", f"v{self._state['commit'] + 1:06d}")
-        self._own_folders[folder.name] = folder
+        folder = OwnFolder(self.spark, f"{self.root}/{table}", "version")
+        self.created.append(folder)
         return folder
 
-    def _remove_own_superseded_folders(self) -> None:
-        """Keep a long-running stream from filling the disk. Folders of earlier runs are never touched."""
-        self._recently_used.append(
-            {
-                folder.partition("/")[0]
-                for entry in self._state["tables"].values()
-                for folders in entry["partitions"].values()
-                for folder in folders
-            }
-        )
-        for name in set(self._own_folders).difference(*self._recently_used):
-            self._own_folders.pop(name).remove()
+    def _name(self, folder: OwnFolder) -> str:
+        return folder.path.removeprefix(f"{self.root}/")
+
+
+class TableStore(Tables):
+    """The last committed tables under ``root``, or an empty store in scratch space if there is no root."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        root = str(root).rstrip("/") if root else scratch_path(spark, "store")
+        self._commits = f"{root}/_commits"
+        names = [name for name in Location(spark, self._commits).names() if name.endswith(".json")]
+        last = json.loads(Location(spark, f"{self._commits}/{names[-1]}").read_text()) if names else {}
+        super().__init__(spark, root, last.get("tables", {}), last.get("notes", {}))
+        self._number = last.get("commit", 0)
+        self._lock = threading.Lock()
+        self._created: list[Owned] = []
+        self._recently_used: deque[set[str]] = deque(maxlen=RETAINED_COMMITS)
+
+    def save(self, table: str, rows: DataFrame, compact: bool = False) -> DataFrame:
+        """Replace one table in a transaction of its own and return the stored copy."""
+        with self.transaction() as tables:
+            return tables.write(table, rows, compact)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit all writes and notes of the block at once, or none of them if it fails.
+
+        Threads may hold transactions at the same time as long as they change different tables and notes.
+        """
+        changes = Transaction(self)
+        yield changes
+        with self._lock:
+            number = self._number + 1
+            entries, notes = {**self._entries, **changes.written}, {**self.notes, **changes.noted}
+            text = json.dumps({"commit": number, "tables": entries, "notes": notes})
+            commit = OwnFile(self.spark, self._commits, f"{number:010d}.json", text)
+            self._number, self._entries, self.notes = number, entries, notes
+            self._created += [*changes.created, commit]
+            self._remove_superseded(commit)
+
+    def _remove_superseded(self, commit: OwnFile) -> None:
+        """Keep a long-running stream from filling the disk. What earlier runs wrote is never touched."""
+        current = [folder for table in self for folder in self.folders(table)]
+        self._recently_used.append({commit.path, *(folder.split(f"/{_PARTITION_COLUMN}=")[0] for folder in current)})
+        in_use = set().union(*self._recently_used)
+        superseded = [item for item in self._created if item.path not in in_use]
+        self._created = [item for item in self._created if item.path in in_use]
+        for item in superseded:
+            item.remove()
