@@ -1,0 +1,89 @@
+"""Filing rows by period of time, so that a merge reads and rewrites only the periods that a load touches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from offblock.checks import collect_small
+from offblock.sources.scratch import materialize
+from offblock.sources.store import Tables, Transaction
+
+PERIOD = "period"
+
+# Session setting: the days per period of a new table. Without it they are chosen from the first load.
+PERIOD_DAYS_SETTING = "spark.offblock.periodDays"
+_TARGET_PERIOD_ROWS = 1_000_000
+_MAX_PERIOD_DAYS = 366
+
+# More periods than this, which is centuries of single days, mean that the dates are wrong.
+MAX_PERIODS = 100_000
+
+# The period of rows without a date, before all others.
+UNDATED = -(1 << 30)
+
+
+@dataclass(frozen=True)
+class Periods:
+    """Consecutive spans of so many days, numbered from 1970-01-01."""
+
+    days: int
+
+    @classmethod
+    def of_table(cls, tables: Transaction, table: str, rows: DataFrame, date: Column) -> Periods:
+        """The periods that the table is filed by. The first load settles them for good."""
+        note = f"period_days:{table}"
+        if note not in tables.notes:
+            tables.notes[note] = int(tables.spark.conf.get(PERIOD_DAYS_SETTING, None) or _fitting_days(rows, date))
+        return cls(tables.notes[note])
+
+    def of(self, date: Column) -> Column:
+        return F.coalesce(F.floor(F.unix_date(date.cast("date")) / self.days).cast("int"), F.lit(UNDATED))
+
+
+def _fitting_days(rows: DataFrame, date: Column) -> int:
+    count, days = rows.agg(F.count("*"), F.approx_count_distinct(date.cast("date"))).first()
+    return min(max(_TARGET_PERIOD_ROWS * max(days, 1) // max(count, 1), 1), _MAX_PERIOD_DAYS)
+
+
+def filed(tables: Transaction, table: str, rows: DataFrame, date: Column) -> DataFrame:
+    """A written copy of a load with the ``period`` that each row has in the table."""
+    return materialize(rows.withColumn(PERIOD, Periods.of_table(tables, table, rows, date).of(date)), "load")
+
+
+def periods_in(rows: DataFrame) -> list[int]:
+    return sorted(row[PERIOD] for row in collect_small(rows.select(PERIOD).distinct(), MAX_PERIODS, "periods"))
+
+
+def unseen(tables: Tables, table: str, rows: DataFrame, identifier: str, periods: Sequence[int]) -> DataFrame:
+    """The rows whose identifier the table does not have yet. A repeat always falls in the same period."""
+    return rows.join(tables.read(table, periods), identifier, "left_anti") if table in tables else rows
+
+
+def append_once(tables: Transaction, table: str, rows: DataFrame, identifier: str, date: Column) -> None:
+    """Add rows to a table, each identifier once, however often and however far apart it is delivered."""
+    load = filed(tables, table, rows, date)
+    fresh = unseen(tables, table, load.dropDuplicates([identifier]), identifier, periods_in(load))
+    tables.append(table, fresh, F.col(PERIOD))
+
+
+def update_last_rows(tables: Transaction, table: str, load: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Keep a small table with the last row of every key in every period, and return it.
+
+    These rows stand in for the periods that a merge does not read. Three flags describe the load:
+    ``is_touched`` if it has rows for the key and period, ``is_new`` if one of them is now the last, and
+    ``was_stored`` if there were rows before.
+    """
+    candidates = load.withColumn("is_new", F.lit(True))
+    if table in tables:
+        candidates = candidates.union(tables.read(table).selectExpr(*load.columns, "false"))
+    others = [column for column in candidates.columns if column not in (key, PERIOD)]
+    last_rows = candidates.groupBy(key, PERIOD).agg(
+        F.max_by(F.struct(*others), F.struct(*order)).alias("last"),
+        F.expr("bool_or(is_new) AS is_touched"),
+        F.expr("bool_or(NOT is_new) AS was_stored"),
+    )
+    return tables.write(table, last_rows.select(key, PERIOD, "last.*", "is_touched", "was_stored"))

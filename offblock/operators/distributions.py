@@ -54,6 +54,11 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: flo
     return per_column(rows, columns, value_count="count({0})", approx_median=f"percentile_approx({{0}}, 0.5, {accuracy})")
 
 
+def positions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column, so that a result also covers the columns without values."""
+    return rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS position")
+
+
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     present = stacked(rows, columns).where("value IS NOT NULL")
     return present.groupBy("position", "value").agg(F.expr("count(*) AS occurrences"))
@@ -71,9 +76,8 @@ def centres(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         {"rank": running_sum("occurrences"), "size": group_sum("occurrences")},
         piece=F.expr(f"value DIV {VALUES_PER_PIECE}"),
     )
-    every_column = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS position")
     return (
-        ranked.unionByName(every_column, allowMissingColumns=True)
+        ranked.unionByName(positions(rows, columns), allowMissingColumns=True)
         .groupBy("position")
         .agg(
             F.expr("sum(occurrences) AS size"),
@@ -112,8 +116,9 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each column with every earlier one, over the rows that have both.
 
-    MLlib's correlation matrix would drop a row for a null in any column. Here the column pairs of a row
-    go straight into the running moments of the task, so only one row per pair and task is shuffled.
+    It is null if either column is constant on those rows. MLlib's correlation matrix would drop a row for
+    a null in any column. Here a row's pairs of columns go straight into the running moments of its task,
+    so only one row per pair of columns and task is shuffled.
     """
     pairs = (
         rows.selectExpr(f"array({', '.join(f'double({column})' for column in columns)}) AS numbers")
@@ -128,9 +133,10 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("covar_pop(x, y) AS covariance"),
         F.expr("stddev_pop(x) * stddev_pop(y) AS spread"),
     )
-    return moments.selectExpr(
+    every_pair = positions(rows, columns).where("position > 0").selectExpr("position AS a", "explode(sequence(0, position - 1)) AS b")
+    return every_pair.join(moments, ["a", "b"], "left").selectExpr(
         f"{name_at('a', columns)} AS feature_a",
         f"{name_at('b', columns)} AS feature_b",
-        "pair_count",
+        "zeroifnull(pair_count) AS pair_count",
         "IF(both_vary, try_divide(covariance, spread), NULL) AS correlation",
     )

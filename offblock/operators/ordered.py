@@ -26,19 +26,19 @@ _MAX_PIECES = 20_000
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 16
 
-_PIECE, _IS_ROW = "_piece", "_is_row"
+_ALL, _PIECE, _IS_ROW = "_all", "_piece", "_is_row"
 
 
 @dataclass(frozen=True)
 class Scan:
     """A window function, stated so that it can be computed piece by piece.
 
-    ``summary`` aggregates a piece's values; its second argument picks the value of the last row among
-    those that meet a condition. ``seed`` runs over a group's summaries and ``result`` over a piece.
+    ``summary`` aggregates a piece's values; its second argument is the aggregate that picks the value of
+    the piece's last row. ``seed`` runs over a group's summaries and ``result`` over a piece.
     """
 
     value: str
-    summary: Callable[[str, Callable[[str, Column], Column]], Column]
+    summary: Callable[[str, Callable[[str], Column]], Column]
     seed: Callable[[str, WindowSpec], Column]
     result: Callable[[str, WindowSpec], Column]
 
@@ -59,22 +59,12 @@ def previous(value: str) -> Scan:
     """The value in the preceding row, even if null; null for a group's first row."""
     return Scan(
         value,
-        summary=lambda column, last: last(column, F.lit(True)),
+        summary=lambda column, last: last(column),
         seed=lambda column, pieces: F.lag(column).over(pieces),
         result=lambda column, rows: F.lag(column).over(rows),
     )
 
 
-def running_max(value: str) -> Scan:
-    """The largest value up to and including the row."""
-    return Scan(
-        value,
-        summary=lambda column, _: F.max(column),
-        seed=lambda column, pieces: F.max(column).over(_before(pieces)),
-        result=lambda column, rows: F.max(column).over(_so_far(rows)),
-    )
-
-
 def running_sum(value: str) -> Scan:
     """The sum up to and including the row."""
     return Scan(
@@ -95,16 +85,6 @@ def group_sum(value: str) -> Scan:
     )
 
 
-def group_max(value: str) -> Scan:
-    """The largest value in the row's whole group."""
-    return Scan(
-        value,
-        summary=lambda column, _: F.max(column),
-        seed=lambda column, pieces: F.max(column).over(_whole(pieces)),
-        result=lambda column, rows: F.max(column).over(_whole(rows)),
-    )
-
-
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -116,12 +96,17 @@ def scan_groups(
 ) -> DataFrame:
     """Add one column per scan, computed within each group of ``keys`` along ``order``.
 
-    Null keys form a group. ``order`` has to be unique within a group; nulls count as smallest.
+    Null keys form a group, and without keys all rows do. ``order`` has to be unique within a group; nulls
+    count as smallest.
 
     Pass ``piece`` if the data has a natural bound, such as one row per minute: any expression that
     never falls as ``order`` rises. Without it the sizes of the groups are estimated right away and only
     oversized ones are cut, which reads ``rows`` several times, so they should be cheap to read again.
     """
+    if not keys:
+        whole = rows.withColumn(_ALL, F.lit(True))
+        return scan_groups(whole, [_ALL], order, scans, descending=descending, piece=piece).drop(_ALL)
+
     cut = _cut_large_groups(rows, keys, order) if piece is None else rows.withColumn(_PIECE, piece)
     direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
     values = {name: F.expr(scan.value) for name, scan in scans.items()}
@@ -130,8 +115,8 @@ def scan_groups(
         group = Window.partitionBy(*keys).orderBy(*sort)
         return rows.withColumns(values).withColumns({name: scan.result(name, group) for name, scan in scans.items()})
 
-    def last(column: str, condition: Column) -> Column:
-        return last_by(column, F.when(condition, F.struct(*order)))
+    def last(column: str) -> Column:
+        return last_by(column, F.struct(*order))
 
     valued = cut.withColumns({**values, _IS_ROW: F.lit(True)})
     across = Window.partitionBy(*keys).orderBy(direction(_PIECE))

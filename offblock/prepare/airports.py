@@ -13,11 +13,15 @@ def us_records(airports: DataFrame) -> DataFrame:
     return airports.where("airport_country_code_iso = 'US'")
 
 
+def us_airports_among(airports: DataFrame, codes: DataFrame) -> DataFrame:
+    """The newest US record of every code in the column ``airport``, which may repeat."""
+    current = newest_per_key(us_records(airports), ["airport"], ["airport_seq_id"])
+    return current.join(codes.distinct(), "airport", "left_semi").selectExpr(*airports.columns)
+
+
 def served_us_airports(airports: DataFrame, flights: DataFrame) -> DataFrame:
     """The newest US record of every code that some flight, flown or not, starts or ends at."""
-    served = flights.selectExpr("explode(array(origin, dest)) AS airport").distinct()
-    current = newest_per_key(us_records(airports), ["airport"], ["airport_seq_id"])
-    return current.join(served, "airport", "left_semi").selectExpr(*airports.columns)
+    return us_airports_among(airports, flights.selectExpr("explode(array(origin, dest)) AS airport"))
 
 
 def nearest_stations(airports: DataFrame, station_positions: DataFrame) -> DataFrame:

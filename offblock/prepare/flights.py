@@ -14,6 +14,9 @@ CUTOFF_HOURS = 2
 # A flight is late from this many minutes of delay on.
 LATE_MINUTES = 15
 
+# The order of an aircraft's legs.
+LEG_ORDER = ("crs_dep_timestamp", "flight_id")
+
 # The columns of the clean flight table.
 CLEAN_COLUMNS = (
     "flight_id",
@@ -95,7 +98,7 @@ def with_previous_leg(flown_legs: DataFrame, **values: str) -> DataFrame:
     Legs without a tail number count as one aircraft.
     """
     scans = {name: previous(value) for name, value in values.items()}
-    return scan_groups(flown_legs, ["tail_num"], ["crs_dep_timestamp", "flight_id"], scans)
+    return scan_groups(flown_legs, ["tail_num"], LEG_ORDER, scans)
 
 
 def described(flown_legs: DataFrame) -> DataFrame:

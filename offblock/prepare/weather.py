@@ -75,13 +75,12 @@ def at_airports(reports: DataFrame, airport_stations: DataFrame) -> DataFrame:
 
 
 def localized(reports: DataFrame, zoned_positions: DataFrame) -> DataFrame:
-    """Add ``tzid`` and ``local_minute``, the epoch minute on that zone's clock, and unpad the call sign.
+    """Add ``tzid`` and ``local_minute``, the epoch minute on that zone's clock.
 
     The zone is looked up per position, so the geometry is worked out once for all of a station's reports.
     """
     zoned = look_up(reports, zoned_positions.select(*POSITION, "tzid", "clock_zone"), POSITION)
-    added = {"local_minute": clock.local_epoch_minute("date", "clock_zone"), "call_sign": F.trim("call_sign")}
-    return zoned.withColumns(added).drop("clock_zone")
+    return zoned.withColumn("local_minute", clock.local_epoch_minute("date", "clock_zone")).drop("clock_zone")
 
 
 def with_local_minute(reports: DataFrame) -> DataFrame:
@@ -94,12 +93,16 @@ def with_local_minute(reports: DataFrame) -> DataFrame:
 def expressions(reports: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """How to get each column, by decoding a value or splitting the local time if the reports lack it.
 
-    Values are unscaled, and unusable readings are null.
+    Values are unscaled, unusable readings are null, and the call sign loses its padding.
     """
     lacking = set(columns).difference(reports.columns)
-    derived = {field.name: field.value() for field in FIELDS if field.name in lacking}
-    derived |= dict(zip(LOCAL_TIME, clock.parts_of_epoch_minute("local_minute")))
-    return {name: derived[name] if name in lacking else F.expr(name) for name in columns}
+    local_time = zip(LOCAL_TIME, clock.parts_of_epoch_minute("local_minute"))
+    derived = {
+        "call_sign": F.trim("call_sign"),
+        **{field.name: field.value() for field in FIELDS if field.name in lacking},
+        **{name: part for name, part in local_time if name in lacking},
+    }
+    return {name: derived[name] if name in derived else F.expr(name) for name in columns}
 
 
 def inputs_of(reports: DataFrame, columns: Sequence[str]) -> list[str]:

@@ -21,6 +21,13 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._handle)
+
+    def size(self) -> int:
+        """The total bytes of everything that this pattern matches."""
+        return sum(size for _, size, _ in self.matches())
+
     def names(self) -> list[str]:
         """The sorted entries of this folder; none if it does not exist."""
         if not self.exists():

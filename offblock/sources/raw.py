@@ -6,9 +6,10 @@ import hashlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from offblock.sources import schemas
+from offblock.sources.airport_export import read_lines
 from offblock.sources.files import Location
 
 # A column stored as an instant reads as its UTC wall clock, which is what the feeds declare.
@@ -46,8 +47,24 @@ def read_checked(spark: SparkSession, pattern: str, declared: StructType, every_
     return spark.read.schema(declared).parquet(pattern)
 
 
+def read_csv(spark: SparkSession, pattern: str, declared: StructType) -> DataFrame:
+    """Read the declared columns, by the names in the header, from comma-separated files.
+
+    A value that is not of its declared type fails the job that reads it.
+    """
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    types = {field.name: field.dataType for field in declared}
+    found = StructType([StructField(name, types.get(name.lower(), StringType())) for name in reader.csv(pattern).columns])
+    check_schema(found, declared, pattern)
+    return reader.schema(found).csv(pattern).select(*declared.names)
+
+
 class RawSources:
-    """The sources of one run: ``<folder>/<name>.parquet``, unless ``patterns`` places one elsewhere."""
+    """The sources of one run: ``<folder>/<name>.parquet``, unless ``patterns`` places one elsewhere.
+
+    A pattern that ends in ``.csv`` or ``.csv.gz`` is read as comma-separated text, or for ``airport_lines``
+    as the numbered lines of that text.
+    """
 
     def __init__(
         self,
@@ -63,13 +80,18 @@ class RawSources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            declared = schemas.BY_SOURCE[name]
-            self._opened[name] = read_checked(self.spark, self.patterns[name], declared, self._check_every_file)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def _open(self, name: str) -> DataFrame:
+        pattern, declared = self.patterns[name], schemas.BY_SOURCE[name]
+        if not pattern.endswith((".csv", ".csv.gz")):
+            return read_checked(self.spark, pattern, declared, self._check_every_file)
+        return read_lines(self.spark, pattern) if name == "airport_lines" else read_csv(self.spark, pattern, declared)
+
     def spread(self, name: str) -> DataFrame:
         """The source for work that is costly per row: shuffled over the cores if it is too small to be split."""
-        size = sum(size for _, size, _ in Location(self.spark, self.patterns[name]).matches())
+        size = Location(self.spark, self.patterns[name]).size()
         tasks = min(size // _MIN_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         if tasks < 2 or size > _MAX_SPREAD_BYTES:
             return self[name]
@@ -83,7 +105,7 @@ class RawSources:
     def fingerprint(self) -> str:
         """A digest that changes when a source's files are added, removed or rewritten."""
         listing = [(name, Location(self.spark, pattern).matches()) for name, pattern in self.patterns.items()]
-        return hashlib.sha256(repr(listing).encode()).hexdigest()
+        return hashlib.sha256(repr(listing).encode()).hexdigest()[:24]
 
 
 # What a job reads: a folder with the sources in their usual places, or sources placed by hand.

@@ -63,13 +63,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once and continue from a written copy, in the session ``reader`` if one is given.
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once and continue from a written copy.
 
     Unlike a cache, the copy survives lost executors, is read column by column, and has a known size,
     which Spark checks against its broadcast threshold when the copy is joined.
     """
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from offblock.sources.files import Location, Owned, OwnFile, OwnFolder
+from offblock.sources.local import no_rows
 from offblock.sources.scratch import scratch_path
 
 # Superseded files stay for this many commits, so that a reader who began earlier can finish.
@@ -32,6 +33,10 @@ _PARTITION_COLUMN = "_partition"
 _WHOLE_TABLE = "all"
 
 
+def _entry(rows: DataFrame, partitions: dict[str, list[str]]) -> dict[str, Any]:
+    return {"schema": rows.schema.jsonValue(), "partitions": partitions}
+
+
 class Tables:
     """A consistent view of the tables under ``root`` and of the JSON ``notes`` committed with them."""
 
@@ -66,7 +71,7 @@ class Tables:
         folders = self.folders(table, partitions)
         schema = StructType.fromJson(self._entries[table]["schema"])
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def with_stored(self, table: str, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
@@ -89,41 +94,37 @@ class Transaction(Tables):
         """Replace the whole table and return the stored copy. ``compact`` asks for few, evenly sized files."""
         folder = self._new_folder(table)
         (rows.hint("rebalance") if compact else rows).write.parquet(folder.path)
-        self.written[table] = {"schema": rows.schema.jsonValue(), "partitions": {_WHOLE_TABLE: [self._name(folder)]}}
+        self.written[table] = _entry(rows, {_WHOLE_TABLE: [self._name(folder)]})
         return self.read(table)
 
     def write_partitioned(self, table: str, rows: DataFrame, partition: Column) -> None:
         """Replace the whole table, filing its rows under ``partition``: a plain word or whole number."""
-        self._write_partitions(table, rows, partition, earlier={}, append=False)
+        self.written[table] = _entry(rows, self._write_partitions(table, rows, partition))
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> None:
         """Replace the partitions that the rows fall in and keep the others."""
-        self._write_partitions(table, rows, partition, self._earlier(table), append=False)
-
-    def append(self, table: str, rows: DataFrame, partition: Column) -> None:
-        """Add the rows to their partitions."""
-        self._write_partitions(table, rows, partition, self._earlier(table), append=True)
-        crowded = [name for name, folders in self._earlier(table).items() if len(folders) >= MAX_APPENDS]
+        self.written[table] = _entry(rows, self._earlier(table) | self._write_partitions(table, rows, partition))
+
+    def append(self, table: str, rows: DataFrame, partition: Column) -> Tables:
+        """Add the rows to their partitions, and return a view in which the table has only these rows."""
+        added, earlier = self._write_partitions(table, rows, partition), self._earlier(table)
+        grown = {name: [*earlier.get(name, []), *folders] for name, folders in added.items()}
+        self.written[table] = _entry(rows, earlier | grown)
+        crowded = [name for name, folders in grown.items() if len(folders) >= MAX_APPENDS]
         if crowded:
             self.replace_partitions(table, self.read(table, crowded), partition)
+        return Tables(self.spark, self.root, {table: _entry(rows, added)}, {})
 
     def _earlier(self, table: str) -> dict[str, list[str]]:
         return self._entries[table]["partitions"] if table in self else {}
 
-    def _write_partitions(
-        self, table: str, rows: DataFrame, partition: Column, earlier: dict[str, list[str]], append: bool
-    ) -> None:
+    def _write_partitions(self, table: str, rows: DataFrame, partition: Column) -> dict[str, list[str]]:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         folder = self._new_folder(table)
         clustered = rows.withColumn(_PARTITION_COLUMN, partition).hint("rebalance", _PARTITION_COLUMN)
         clustered.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
-        partitions = dict(earlier)
-        for subfolder in folder.names():
-            column, _, name = subfolder.partition("=")
-            if column == _PARTITION_COLUMN:
-                kept = earlier.get(name, []) if append else []
-                partitions[name] = [*kept, f"{self._name(folder)}/{subfolder}"]
-        self.written[table] = {"schema": rows.schema.jsonValue(), "partitions": partitions}
+        subfolders = [name for name in folder.names() if name.startswith(f"{_PARTITION_COLUMN}=")]
+        return {subfolder.partition("=")[2]: [f"{self._name(folder)}/{subfolder}"] for subfolder in subfolders}
 
     def _new_folder(self, table: str) -> OwnFolder:
         folder = OwnFolder(self.spark, f"{self.root}/{table}", "version")
@@ -138,6 +139,7 @@ class TableStore(Tables):
     """The last committed tables under ``root``, or an empty store in scratch space if there is no root."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.is_scratch = not root
         root = str(root).rstrip("/") if root else scratch_path(spark, "store")
         self._commits = f"{root}/_commits"
         names = [name for name in Location(spark, self._commits).names() if name.endswith(".json")]
