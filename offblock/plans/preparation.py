@@ -105,14 +105,16 @@ class Preparation:
     def combined(self, *columns: str, last_holds: bool = False) -> DataFrame:
         """Flight and report columns of :meth:`flights_with_weather`, without the steps that they do not need."""
 
-        def placed_flights() -> DataFrame:
-            if "pr_arr_del15" in columns:
-                return combine.with_station(self.flights_clean, self.airport_nearest_station)
-            return combine.with_station(flights.described(flights.legs(self.sources["flights"])), self.airport_nearest_station)
-
-        placed, reports = together(self.spark, placed_flights, self._reports)
-        from_report = [name for name in columns if name not in (*placed.columns, "two_hour")]
-        return combine.with_weather(placed, reports, from_report, last_holds=last_holds).selectExpr(*columns)
+        def flown() -> DataFrame:
+            return self.flights_clean if "pr_arr_del15" in columns else flights.described(flights.legs(self.sources["flights"]))
+
+        legs, reports = together(self.spark, flown, self._reports)
+        placed = combine.with_station(legs, self.airport_nearest_station)
+        # The join moves a flight as one struct, from which Catalyst cannot prune.
+        from_flight = [name for name in placed.columns if name in (*columns, "weather_station", "crs_dep_timestamp")]
+        from_report = [name for name in columns if name not in (*from_flight, "two_hour")]
+        joined = combine.with_weather(placed.selectExpr(*from_flight), reports, from_report, last_holds=last_holds)
+        return joined.selectExpr(*columns)
 
     def stored(self, *columns: str) -> DataFrame:
         """:meth:`combined` from a written copy, for work that reads the rows more than once."""
