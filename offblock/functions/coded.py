@@ -18,6 +18,14 @@ def _is_one_of(text: str, choices: tuple[str, ...]) -> str:
     return f"{text} IN ({', '.join(map(repr, choices))})" if choices else "false"
 
 
+def _compiled_apart(expression: str) -> Column:
+    """The same value, from a generated method of its own, which Spark gives to any repeated expression.
+
+    A dozen fields in one method outgrow the size up to which the JVM compiles, and are left interpreted.
+    """
+    return F.expr(f"greatest({expression}, {expression})")
+
+
 @dataclass(frozen=True)
 class CodedField:
     """Where one value sits in a coded column and what makes it unusable.
@@ -41,7 +49,7 @@ class CodedField:
         text = self._piece(self.value_at)
         unusable = f"{_is_one_of(text, ('', *self.missing_marks))} OR {self._is_rejected()} OR {self._is_garbled()}"
         typed = f"CAST({text} AS int)" if self.numeric else text
-        return F.expr(f"IF({unusable}, NULL, {typed})")
+        return _compiled_apart(f"IF({unusable}, NULL, {typed})")
 
     def verdict(self) -> Column:
         """The position in ``VERDICTS`` of the first verdict that applies."""
@@ -53,7 +61,7 @@ class CodedField:
             self._is_garbled(),
         )
         branches = " ".join(f"WHEN {test} THEN {position}" for position, test in enumerate(tests))
-        return F.expr(f"CASE {branches} ELSE {len(tests)} END")
+        return _compiled_apart(f"CASE {branches} ELSE {len(tests)} END")
 
     def _piece(self, position: int) -> str:
         text = f"substring_index({self.source}, ',', {self.within})" if self.within else self.source

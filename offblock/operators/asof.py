@@ -1,108 +1,113 @@
 """The backward as-of join: for each row, the reading of its key that was in force at its time.
 
-Joining on the key and filtering on a range would pair every row of a key with every reading of it, and
-one window per key would leave a hot key to one task. Here each key's time is cut into *pieces*:
+Joining on the key and filtering on a range would pair every row of a key with every reading of it. Here
+rows and readings are sorted together, and every row takes the last reading before it. So that a hot key is
+not left to one task, its time is cut into *pieces*:
 
 1. a narrow pass finds the last reading of every piece, and from that the one in force as a piece begins;
 2. rows and readings are shuffled by piece, those few readings also to the later pieces that need them;
-3. within a piece, every row takes the last reading that sorts before it.
+3. a side that crowds some piece with more rows than it has ticks is first aggregated to one row per tick.
 
-A side that crowds some piece with more rows than it has ticks is first aggregated to one row per tick.
 So the clock bounds every window, whatever the data holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.operators.keyed import look_up, newest_per_key
+from offblock.operators.ordered import rows_before, rows_so_far, whole_group
+from offblock.operators.sizes import is_small
 from offblock.sources.scratch import materialize
 
-TICKS_PER_PIECE = 1 << 16
 
-
-def asof_join(
-    rows: DataFrame,
-    readings: DataFrame,
-    *,
-    key: str,
-    asked: str,
-    taken: str,
-    precedence: Sequence[str],
-    take: Mapping[str, Column],
-    last_holds: bool = True,
-    max_age: int | None = None,
-    ticks_per_piece: int = TICKS_PER_PIECE,
-) -> DataFrame:
-    """Match every row with the latest reading of its ``key`` whose ``taken`` is at most the row's ``asked``.
+@dataclass(frozen=True)
+class AsOf:
+    """Matches a row with the latest reading of its ``key`` whose ``taken`` is at most the row's ``asked``.
 
     Both are whole numbers on the same clock, such as minutes. Among the readings of one tick the greatest
-    in ``precedence`` wins. ``take`` names the columns to add, as expressions over the reading; they are
-    never evaluated for a reading that matches nothing. Every row is kept exactly once, with nulls if it
-    has no match, as with a null key or tick.
-
-    With ``last_holds`` off, a reading is in force only until the next one and a key's last reading never
-    is, as in a join on closed validity intervals. ``max_age`` rejects readings older than so many ticks.
+    in ``precedence`` wins. With ``last_holds`` off, a reading is in force only until the next one and a
+    key's last reading never is, as in a join on closed validity intervals. ``max_age`` rejects readings
+    older than so many ticks.
     """
-    pieces = materialize(_pieces(rows, readings, key, asked, taken, ticks_per_piece), "asof-pieces")
-    most_rows, most_readings = pieces.selectExpr("zeroifnull(max(_rows))", "zeroifnull(max(_readings))").first()
-    if most_readings > ticks_per_piece:
-        readings = newest_per_key(readings, [taken, key], precedence)
-    questions = rows.select(asked, key).distinct() if most_rows > ticks_per_piece else rows
-
-    routes = pieces.where("_rows > 0").selectExpr(key, f"explode(array(_opening, _closing)) AS {taken}", "_piece", "_last")
-    routed = readings.join(routes, [taken, key], "left").selectExpr(
-        key,
-        f"coalesce(_piece, {taken} DIV {ticks_per_piece}) AS _piece",
-        f"{taken} AS _tick",
-        "false AS _is_row",
-        f"struct({', '.join(readings.columns)}, {taken} <=> _last AS _is_last) AS _reading",
-    )
-    waiting = questions.selectExpr(
-        key, f"{asked} DIV {ticks_per_piece} AS _piece", f"{asked} AS _tick", "true AS _is_row", "struct(*) AS _row"
-    )
-    so_far = (
-        Window.partitionBy("_piece", key)
-        .orderBy("_tick", "_is_row", *[f"_reading.{column}" for column in precedence])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    holds = [f"{key} IS NOT NULL", "_tick IS NOT NULL"]
-    if not last_holds:
-        holds.append("NOT _match._is_last")
-    if max_age is not None:
-        holds.append(f"_tick - _match.{taken} <= {max_age}")
-    answers = (
-        waiting.unionByName(routed, allowMissingColumns=True)
-        .withColumn("_match", F.last("_reading", ignorenulls=True).over(so_far))
-        .where("_is_row")
-        .selectExpr("_row", f"IF({' AND '.join(holds)}, _match, NULL) AS _match")
-        .select("_row", "_match.*")
-        .withColumns(dict(take))
-        .selectExpr("_row.*", *take)
-    )
-    return answers if questions is rows else look_up(rows, answers, [asked, key])
-
-
-def _pieces(rows: DataFrame, readings: DataFrame, key: str, asked: str, taken: str, ticks: int) -> DataFrame:
-    """One row per key and piece: its sizes, and the ticks in force at its start, at its end and in the end."""
-    both = rows.selectExpr(key, f"{asked} DIV {ticks} AS _piece", "true AS _is_row", "bigint(NULL) AS _taken").union(
-        readings.selectExpr(key, f"{taken} DIV {ticks}", "false", taken)
-    )
-    in_order = Window.partitionBy(key).orderBy("_piece")
-    return (
-        both.groupBy(key, "_piece")
-        .agg(
-            F.expr("count_if(_is_row) AS _rows"),
-            F.expr("count_if(NOT _is_row) AS _readings"),
-            F.expr("max(_taken) AS _closing"),
+
+    key: str
+    asked: str
+    taken: str
+    precedence: Sequence[str]
+    last_holds: bool = True
+    max_age: int | None = None
+    ticks_per_piece: int = 1 << 16
+
+    def join(self, rows: DataFrame, readings: DataFrame, take: Mapping[str, Column]) -> DataFrame:
+        """Every row exactly once, with the columns ``take``: expressions over its reading, or over nulls.
+
+        They are never evaluated for a reading that matches nothing. A null key or tick matches nothing.
+        """
+        if is_small(rows, readings):
+            return self._match(rows, readings, take, [self.key])
+
+        pieces = materialize(self._pieces(rows, readings), "asof-pieces")
+        most_rows, most_readings = pieces.selectExpr("zeroifnull(max(_rows))", "zeroifnull(max(_readings))").first()
+        if most_readings > self.ticks_per_piece:
+            readings = newest_per_key(readings, [self.taken, self.key], self.precedence)
+        questions = rows.select(self.asked, self.key).distinct() if most_rows > self.ticks_per_piece else rows
+
+        placed = questions.selectExpr("*", f"{self._piece_of(self.asked)} AS _piece")
+        answers = self._match(placed, self._route(readings, pieces), take, ["_piece", self.key]).drop("_piece")
+        return answers if questions is rows else look_up(rows, answers, [self.asked, self.key])
+
+    def _piece_of(self, tick: str) -> str:
+        return f"{tick} DIV {self.ticks_per_piece}"
+
+    def _pieces(self, rows: DataFrame, readings: DataFrame) -> DataFrame:
+        """One row per key and piece: its sizes, and the ticks in force at its start, at its end and in the end."""
+        asked = rows.selectExpr(self.key, f"{self._piece_of(self.asked)} AS _piece", "true AS _is_row", "NULL AS _tick")
+        in_order = Window.partitionBy(self.key).orderBy("_piece")
+        return (
+            asked.union(readings.selectExpr(self.key, self._piece_of(self.taken), "false", self.taken))
+            .groupBy(self.key, "_piece")
+            .agg(
+                F.expr("count_if(_is_row) AS _rows"),
+                F.expr("count_if(NOT _is_row) AS _readings"),
+                F.expr("max(_tick) AS _closing"),
+            )
+            .withColumn("_opening", F.max("_closing").over(rows_before(in_order)))
+            .withColumn("_last", F.max("_closing").over(whole_group(in_order)))
+        )
+
+    def _route(self, readings: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The readings with a ``_piece`` each. Those that close a piece are repeated, and told their key's ``_last``."""
+        needed = f"explode(array(_opening, _closing)) AS {self.taken}"
+        routes = pieces.where("_rows > 0").selectExpr(self.key, needed, "_piece", "_last")
+        routed = readings.join(routes, [self.taken, self.key], "left")
+        return routed.withColumn("_piece", F.expr(f"coalesce(_piece, {self._piece_of(self.taken)})"))
+
+    def _match(self, rows: DataFrame, readings: DataFrame, take: Mapping[str, Column], group: list[str]) -> DataFrame:
+        """Sort both sides together within each group. Each travels as one struct, which is null for the other."""
+        timeline = rows.selectExpr(*group, f"{self.asked} AS _tick", "true AS _is_row", "struct(*) AS _row").unionByName(
+            readings.selectExpr(*group, f"{self.taken} AS _tick", "false AS _is_row", "struct(*) AS _reading"),
+            allowMissingColumns=True,
         )
-        .withColumns(
-            {
-                "_opening": F.max("_closing").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-                "_last": F.max("_closing").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
+        in_order = Window.partitionBy(*group).orderBy("_tick", "_is_row", *[f"_reading.{name}" for name in self.precedence])
+        found = {"_match": F.last("_reading", ignorenulls=True).over(rows_so_far(in_order))}
+        holds = [f"{self.key} IS NOT NULL", "_tick IS NOT NULL", f"_match.{self.taken} IS NOT NULL"]
+        if self.max_age is not None:
+            holds.append(f"_tick - _match.{self.taken} <= {self.max_age}")
+        if not self.last_holds and "_last" in readings.columns:
+            holds.append(f"NOT _match.{self.taken} <=> _match._last")
+        elif not self.last_holds:
+            found["_last"] = F.max(f"_reading.{self.taken}").over(whole_group(in_order))
+            holds.append("_tick < _last")
+        return (
+            timeline.withColumns(found)
+            .where("_is_row")
+            .selectExpr("_row", f"IF({' AND '.join(holds)}, _match, NULL) AS _match")
+            .select("_row", "_match.*")
+            .withColumns(dict(take))
+            .selectExpr("_row.*", *take)
         )
-    )

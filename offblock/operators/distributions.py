@@ -7,7 +7,7 @@ distinct values, which every task aggregates before the shuffle, so a dominant v
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Sequence, Sized
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,9 +54,9 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: flo
     return per_column(rows, columns, value_count="count({0})", approx_median=f"percentile_approx({{0}}, 0.5, {accuracy})")
 
 
-def positions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, so that a result also covers the columns without values."""
-    return rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS position")
+def positions(rows: DataFrame, items: Sized) -> DataFrame:
+    """One row per item with its ``position``, so that a result also covers the items without values."""
+    return rows.sparkSession.range(len(items), numPartitions=1).selectExpr("int(id) AS position")
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,15 +70,14 @@ def centres(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``whole_mean`` is the mean cut toward zero, in exact arithmetic. A column without values has nulls.
     """
     ranked = scan_groups(
-        _value_counts(rows, columns),
+        _value_counts(rows, columns).unionByName(positions(rows, columns), allowMissingColumns=True),
         ["position"],
         ["value"],
         {"rank": running_sum("occurrences"), "size": group_sum("occurrences")},
         piece=F.expr(f"value DIV {VALUES_PER_PIECE}"),
     )
     return (
-        ranked.unionByName(positions(rows, columns), allowMissingColumns=True)
-        .groupBy("position")
+        ranked.groupBy("position")
         .agg(
             F.expr("sum(occurrences) AS size"),
             F.expr("sum(CAST(value AS decimal(19, 0)) * occurrences) AS total"),
@@ -111,32 +110,3 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
         .agg(F.expr("sum(occurrences) AS occurrences"))
         .selectExpr(f"{name_at('position', columns)} AS feature", "bin_no", "min_value", "max_value", "occurrences")
     )
-
-
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of each column with every earlier one, over the rows that have both.
-
-    It is null if either column is constant on those rows. MLlib's correlation matrix would drop a row for
-    a null in any column. Here a row's pairs of columns go straight into the running moments of its task,
-    so only one row per pair of columns and task is shuffled.
-    """
-    pairs = (
-        rows.selectExpr(f"array({', '.join(f'double({column})' for column in columns)}) AS numbers")
-        .selectExpr("numbers", "posexplode(numbers) AS (a, x)")
-        .where("x IS NOT NULL")
-        .selectExpr("a", "x", "posexplode(numbers) AS (b, y)")
-        .where("b < a AND y IS NOT NULL")
-    )
-    moments = pairs.groupBy("a", "b").agg(
-        F.expr("count(*) AS pair_count"),
-        F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
-        F.expr("covar_pop(x, y) AS covariance"),
-        F.expr("stddev_pop(x) * stddev_pop(y) AS spread"),
-    )
-    every_pair = positions(rows, columns).where("position > 0").selectExpr("position AS a", "explode(sequence(0, position - 1)) AS b")
-    return every_pair.join(moments, ["a", "b"], "left").selectExpr(
-        f"{name_at('a', columns)} AS feature_a",
-        f"{name_at('b', columns)} AS feature_b",
-        "zeroifnull(pair_count) AS pair_count",
-        "IF(both_vary, try_divide(covariance, spread), NULL) AS correlation",
-    )

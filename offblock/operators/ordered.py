@@ -7,7 +7,7 @@ A plain window sorts each group in one task, which stalls when one key holds a t
 2. a window over a group's few summaries gives each piece a *seed* that stands for the other pieces;
 3. the real window runs per piece, with the seed as its first row.
 
-Where the cuts fall decides only how the work is spread, never the result.
+Where the cuts fall decides only how the work is spread, never the result. A small input is not cut.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from offblock.operators.sizes import is_small
+
 # Session setting: groups of up to about this many rows are never cut.
 MIN_PIECE_ROWS_SETTING = "spark.offblock.minPieceRows"
 _MIN_PIECE_ROWS = 20_000
@@ -43,15 +45,15 @@ class Scan:
     result: Callable[[str, WindowSpec], Column]
 
 
-def _before(window: WindowSpec) -> WindowSpec:
+def rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
+def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
+def whole_group(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -70,8 +72,8 @@ def running_sum(value: str) -> Scan:
     return Scan(
         value,
         summary=lambda column, _: F.sum(column),
-        seed=lambda column, pieces: F.sum(column).over(_before(pieces)),
-        result=lambda column, rows: F.sum(column).over(_so_far(rows)),
+        seed=lambda column, pieces: F.sum(column).over(rows_before(pieces)),
+        result=lambda column, rows: F.sum(column).over(rows_so_far(rows)),
     )
 
 
@@ -80,8 +82,8 @@ def group_sum(value: str) -> Scan:
     return Scan(
         value,
         summary=lambda column, _: F.sum(column),
-        seed=lambda column, pieces: F.sum(column).over(_whole(pieces)) - F.zeroifnull(column),
-        result=lambda column, rows: F.sum(column).over(_whole(rows)),
+        seed=lambda column, pieces: F.sum(column).over(whole_group(pieces)) - F.zeroifnull(column),
+        result=lambda column, rows: F.sum(column).over(whole_group(rows)),
     )
 
 
@@ -107,7 +109,9 @@ def scan_groups(
         whole = rows.withColumn(_ALL, F.lit(True))
         return scan_groups(whole, [_ALL], order, scans, descending=descending, piece=piece).drop(_ALL)
 
-    cut = _cut_large_groups(rows, keys, order) if piece is None else rows.withColumn(_PIECE, piece)
+    cut = None
+    if not is_small(rows):
+        cut = _cut_large_groups(rows, keys, order) if piece is None else rows.withColumn(_PIECE, piece)
     direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
     values = {name: F.expr(scan.value) for name, scan in scans.items()}
     sort = [direction(column) for column in order]

@@ -52,7 +52,7 @@ class Preparation:
         self._built: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
 
-    @_table(small=True)
+    @_table()
     def airports_clean(self) -> DataFrame:
         return airports.served_us_airports(self.sources["airports"], self.sources["flights"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from offblock.checks import expect_equal
 from offblock.functions import clock
-from offblock.operators.asof import asof_join
+from offblock.operators.asof import AsOf
 from offblock.operators.keyed import look_up
 from offblock.prepare import weather
 from offblock.prepare.flights import cutoff
@@ -54,16 +54,11 @@ def with_weather(
     second case only the matched ones are decoded, and only the columns asked for.
     """
     timed = weather.with_local_minute(reports).withColumnRenamed("station", "weather_station")
-    matched = asof_join(
+    in_force = AsOf("weather_station", "_cutoff", "local_minute", weather.PRECEDENCE, last_holds, max_age_minutes)
+    matched = in_force.join(
         flights.withColumn("two_hour", cutoff()).withColumn("_cutoff", clock.epoch_minute("two_hour")),
         timed.selectExpr(*weather.inputs_of(timed, ["weather_station", "local_minute", *weather.PRECEDENCE, *columns])),
-        key="weather_station",
-        asked="_cutoff",
-        taken="local_minute",
-        precedence=weather.PRECEDENCE,
-        take=weather.expressions(timed, columns),
-        last_holds=last_holds,
-        max_age=max_age_minutes,
+        weather.expressions(timed, columns),
     )
     return matched.drop("_cutoff")
 

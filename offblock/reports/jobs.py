@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators import distributions
+from offblock.operators.correlation import correlations
 from offblock.plans.preparation import Preparation
 from offblock.prepare import combine, flights, imputation
 from offblock.prepare.weather import MEASURES
@@ -124,7 +125,7 @@ def feature_histograms(spark: SparkSession, data: Data, *, bins: int = 30) -> Da
 
 def feature_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """Correlate every two of fifteen schedule, delay and weather columns over the flights that have both."""
-    return distributions.correlations(Preparation(spark, data).combined(*CORRELATED_FEATURES), CORRELATED_FEATURES)
+    return correlations(Preparation(spark, data).combined(*CORRELATED_FEATURES), CORRELATED_FEATURES)
 
 
 def missing_value_counts(spark: SparkSession, data: Data) -> DataFrame:

@@ -14,14 +14,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from offblock.operators import distributions
-from offblock.operators.asof import asof_join
+from offblock.operators.asof import AsOf
+from offblock.operators.correlation import correlations
 from offblock.operators.keyed import look_up, newest_per_key
 from offblock.operators.nearest import nearest_join
 from offblock.operators.ordered import MIN_PIECE_ROWS_SETTING, group_sum, previous, running_sum, scan_groups
 from offblock.operators.polygons import containing_polygon
+from offblock.operators.sizes import SMALL_BYTES_SETTING
 from offblock.sources.local import from_rows
 from tests.support import assert_same_rows, settings
 
+ALWAYS_LARGE = {SMALL_BYTES_SETTING: 0}
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
@@ -41,20 +44,20 @@ def test_scans_equal_plain_windows(spark, cuts, descending):
     expected = rows.select("*", F.lag("v").over(window), F.sum("v").over(window), F.sum("v").over(Window.partitionBy("k")))
 
     scans = {"before": previous("v"), "so_far": running_sum("v"), "total": group_sum("v")}
-    with settings(spark, {MIN_PIECE_ROWS_SETTING: 5} if cuts == "sampled" else {}):
+    with settings(spark, {} if cuts == "none" else {MIN_PIECE_ROWS_SETTING: 5, **ALWAYS_LARGE}):
         found = scan_groups(rows, ["k"], ["t", "n"], scans, descending=descending, piece=F.expr("t DIV 4") if cuts == "given" else None)
     assert_same_rows(found, expected.collect())
 
 
 def test_one_huge_group_is_spread_over_the_tasks(spark):
     rows = spark.range(40_000).selectExpr("string(NULL) AS k", "0 AS t", "id")
-    with settings(spark, {MIN_PIECE_ROWS_SETTING: 500, **UNCOALESCED}):
+    with settings(spark, {MIN_PIECE_ROWS_SETTING: 500, **ALWAYS_LARGE, **UNCOALESCED}):
         linked = scan_groups(rows, ["k"], ["t", "id"], {"before": previous("id")})
         assert largest_partition_share(linked) < 0.3
         assert linked.where("before = id - 1").count() == 39_999
 
 
-@pytest.mark.parametrize("ticks_per_piece", [3, 40, 1 << 16])
+@pytest.mark.parametrize("ticks_per_piece", [3, 40, 1 << 16, None])
 @pytest.mark.parametrize(("last_holds", "max_age"), [(True, None), (False, None), (True, 5)])
 def test_asof_join_equals_brute_force(spark, ticks_per_piece, last_holds, max_age):
     rng = random.Random(2)
@@ -73,26 +76,20 @@ def test_asof_join_equals_brute_force(spark, ticks_per_piece, last_holds, max_ag
             return None, None
         return earlier[-1][1:]
 
-    found = asof_join(
-        from_rows(spark, rows, "id int, k string, asked bigint"),
-        from_rows(spark, readings, "k string, taken bigint, number int, v int"),
-        key="k",
-        asked="asked",
-        taken="taken",
-        precedence=["number"],
-        take={"number": F.col("number"), "v": F.col("v")},
-        last_holds=last_holds,
-        max_age=max_age,
-        ticks_per_piece=ticks_per_piece,
-    )
+    with settings(spark, ALWAYS_LARGE if ticks_per_piece else {}):
+        found = AsOf("k", "asked", "taken", ["number"], last_holds, max_age, ticks_per_piece).join(
+            from_rows(spark, rows, "id int, k string, asked bigint"),
+            from_rows(spark, readings, "k string, taken bigint, number int, v int"),
+            {"number": F.col("number"), "v": F.col("v")},
+        )
     assert_same_rows(found, [(*row, *match(*row[1:])) for row in rows])
 
 
 def test_asof_join_spreads_a_single_key(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS k", "id * 100 AS asked")
     readings = spark.range(2_000).selectExpr("'hot' AS k", "id * 1000 AS taken", "id AS number")
-    with settings(spark, UNCOALESCED):
-        joined = asof_join(rows, readings, key="k", asked="asked", taken="taken", precedence=["number"], take={"number": F.col("number")})
+    with settings(spark, ALWAYS_LARGE | UNCOALESCED):
+        joined = AsOf("k", "asked", "taken", ["number"]).join(rows, readings, {"number": F.col("number")})
         assert largest_partition_share(joined) < 0.3
         assert joined.where("number = asked DIV 1000").count() == 20_000
 
@@ -152,7 +149,8 @@ def test_centres_are_exact_over_the_whole_range_of_int(spark):
         ("cold", 10, -10.9, -10, -11),
         ("absent", 0, None, None, None),
     ]
-    assert_same_rows(distributions.centres(rows, rows.columns), expected)
+    with settings(spark, ALWAYS_LARGE):
+        assert_same_rows(distributions.centres(rows, rows.columns), expected)
 
 
 def test_nan_counts_as_missing(spark):
@@ -171,11 +169,11 @@ def test_correlations_use_the_rows_that_have_both_columns(spark):
     rng = random.Random(5)
     values = [(1e9 + rng.random(), rng.choice([None, rng.random()]), 0.1, None) for _ in range(200)]
     rows = from_rows(spark, values, "far double, gappy double, flat double, absent double").repartition(5)
-    found = {(row.feature_a, row.feature_b): row for row in distributions.correlations(rows, rows.columns).collect()}
+    found = {(row.feature_a, row.feature_b): row for row in correlations(rows, rows.columns).collect()}
     both = np.array([(far - 1e9, gappy) for far, gappy, *_ in values if gappy is not None])
 
     assert len(found) == 6
     assert found["gappy", "far"].pair_count == len(both)
-    assert found["gappy", "far"].correlation == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-6)
+    assert found["gappy", "far"].correlation == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-12)
     assert (found["flat", "far"].pair_count, found["flat", "far"].correlation) == (200, None)
     assert (found["absent", "far"].pair_count, found["absent", "far"].correlation) == (0, None)
