@@ -96,30 +96,30 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("offblock", description="Flight punctuality analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, documented: Callable[..., object]) -> argparse.ArgumentParser:
-        text = inspect.getdoc(documented).replace("``", "")
+    def add(name: str, command: Command, documented: Callable[..., object] | None = None) -> argparse.ArgumentParser:
+        text = inspect.getdoc(documented or command).replace("``", "")
         added = commands.add_parser(name, help=text.partition("\n")[0].replace("%", "%%"), description=text)
         added.set_defaults(name=name, command=command)
         added.add_argument("--master", help="Spark master; left to spark-submit if not given")
-        added.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
-        added.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        added.add_argument("--conf", type=_pair, action="append", default=[], help="Spark setting as NAME=VALUE")
+        added.add_argument("--show", type=int, default=20, help="rows of the result to print")
         return added
 
     for name, job in JOBS.items():
         _add_job_arguments(add(name, _run_job, job), job)
 
-    ingest = add("ingest", _ingest, _ingest)
+    ingest = add("ingest", _ingest)
     ingest.add_argument("feed", choices=upstream.FEEDS)
     ingest.add_argument("delivery", help="path pattern of the published files")
     ingest.add_argument("--data", required=True, help="folder of the sources")
 
-    on_store = {name: add(name, run, run) for name, run in (("score", _score), ("alerts", _alerts), ("tables", _tables), ("sql", _sql))}
-    for command in on_store.values():
+    score, alerts, tables, sql = add("score", _score), add("alerts", _alerts), add("tables", _tables), add("sql", _sql)
+    for command in (score, alerts, tables, sql):
         command.add_argument("store", help="the output folder of earlier jobs")
-    for name in ("score", "alerts"):
-        on_store[name].add_argument("flights", help="Parquet folder of flights with their weather")
-    on_store["alerts"].add_argument("--interval", help="keep running and look for new files this often")
-    on_store["sql"].add_argument("statement")
+    for command in (score, alerts):
+        command.add_argument("flights", help="Parquet folder of flights with their weather")
+    alerts.add_argument("--interval", help="keep running and look for new files this often")
+    sql.add_argument("statement")
     return parser
 
 
@@ -127,9 +127,12 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
     command.add_argument("--data", required=True, help="folder with flights.parquet, weather.parquet and so on")
     command.add_argument("--output", help="folder to store tables in; without it nothing is kept")
     command.add_argument(
-        "--source", type=_source_pattern, action="append", default=[], metavar="NAME=PATTERN", help="a source that lies elsewhere"
+        "--source", type=_source_pattern, action="append", default=[], help="a source elsewhere, as NAME=PATTERN"
     )
-    command.add_argument("--check-every-file", action="store_true", help="check the merged schema of all files, not one file's")
+    command.add_argument("--check-every-file", action="store_true", help="check the merged schema of all files")
     for name, default in _settings_of(job).items():
-        kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default or "")}
-        command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
+        flag = f"--{name.replace('_', '-')}"
+        if isinstance(default, bool):
+            command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
+        else:
+            command.add_argument(flag, default=default, type=type(default or ""), help="default: %(default)s")

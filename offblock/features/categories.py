@@ -14,7 +14,7 @@ from offblock.prepare.model_table import Features
 from offblock.sources.scratch import materialize
 
 
-def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``frequency`` of every ``category``, as text, of each ``feature`` among the columns; nulls included."""
     return (
         stacked(rows, [f"string({column})" for column in columns])
@@ -34,13 +34,14 @@ def number_by_frequency(rows: DataFrame, categories: Sequence[str], label: str |
         f"explode(array({', '.join(map(repr, categories))}))", "string(NULL)", "0L"
     )
     counted = (
-        frequencies(rows, [*categories, label] if label else categories)
+        _frequencies(rows, [*categories, label] if label else categories)
         .union(extras)
         .groupBy("feature", "category")
         .agg(F.expr("sum(frequency) AS frequency"))
         .withColumn("_rarity", F.expr("IF(category IS NULL, 0, -frequency)"))
     )
-    ranked = scan_groups(materialize(counted, "categories"), ["feature"], ["_rarity", "category"], {"_rank": running_sum("1")})
+    stored = materialize(counted, "categories")
+    ranked = scan_groups(stored, ["feature"], ["_rarity", "category"], {"_rank": running_sum("1")})
     return ranked.selectExpr("feature", "category", "int(_rank - 1) AS category_no", "frequency")
 
 
@@ -54,4 +55,4 @@ def with_vector(rows: DataFrame, features: Features, index: DataFrame) -> DataFr
         numbered = look_up(numbered, numbers, [name])
     entries = [f"coalesce(_{name}, {extra_numbers[name]})" for name in features.categories]
     entries += [f"zeroifnull({name})" for name in features.numbers]
-    return numbered.selectExpr(*rows.columns, f"array({', '.join(f'double({entry})' for entry in entries)}) AS features")
+    return numbered.selectExpr(*rows.columns, f"CAST(array({', '.join(entries)}) AS array<double>) AS features")

@@ -46,7 +46,8 @@ SCALED_FEATURES = Features(
 def departure_demand_by_hour(spark: SparkSession, data: Data) -> DataFrame:
     """Give every scheduled flight the number of departures planned at its airport in the same clock hour."""
     scheduled = flights.dated(open_sources(spark, data)["flights"])
-    return schedule.with_departure_demand(scheduled, scheduled).select("flight_id", "origin", "hour_start", "departures")
+    demand = schedule.with_departure_demand(scheduled, scheduled)
+    return demand.select("flight_id", "origin", "hour_start", "departures")
 
 
 def carrier_delay_history(spark: SparkSession, data: Data) -> DataFrame:
@@ -71,7 +72,8 @@ def feature_vectors(spark: SparkSession, data: Data, *, test_year: int = HELD_OU
     """Encode every labelled flight as one array of the twelve selected features, for any learner to read."""
     examples = Preparation(spark, data).model_table(SELECTED_FEATURES)
     index = categories.number_by_frequency(outside_year(examples, test_year), SELECTED_FEATURES.categories)
-    return categories.with_vector(examples, SELECTED_FEATURES, index).selectExpr("flight_id", "features", f"{LABEL} AS label")
+    encoded = categories.with_vector(examples, SELECTED_FEATURES, index)
+    return encoded.selectExpr("flight_id", "features", f"{LABEL} AS label")
 
 
 def _standardized(spark: SparkSession, data: Data, test_year: int) -> DataFrame:

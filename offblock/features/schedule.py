@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions import clock
 from offblock.operators.keyed import look_up
+from offblock.operators.ordered import rows_before
 from offblock.prepare.flights import cutoff, with_previous_leg
 from offblock.sources.scratch import materialize
 
@@ -24,9 +25,9 @@ def with_departure_demand(flights: DataFrame, schedule: DataFrame) -> DataFrame:
 
     Both inputs are dated. The schedule should hold cancelled and diverted flights too, since they were planned.
     """
-    hour_start = clock.at_hour("fl_date", "crs_dep_time")
-    demand = schedule.groupBy("origin", hour_start.alias("hour_start")).agg(F.expr("count(*) AS departures"))
-    return look_up(flights.withColumn("hour_start", hour_start), materialize(demand, "demand"), ["origin", "hour_start"])
+    slot, hour_start = ["origin", "hour_start"], clock.at_hour("fl_date", "crs_dep_time")
+    demand = schedule.withColumn("hour_start", hour_start).groupBy(*slot).agg(F.expr("count(*) AS departures"))
+    return look_up(flights.withColumn("hour_start", hour_start), materialize(demand, "demand"), slot)
 
 
 def with_carrier_history(legs: DataFrame) -> DataFrame:
@@ -34,18 +35,16 @@ def with_carrier_history(legs: DataFrame) -> DataFrame:
 
     The running totals are taken over one row per carrier and day, so the calendar bounds their windows.
     """
-    earlier_days = Window.partitionBy("op_unique_carrier").orderBy("fl_date").rowsBetween(Window.unboundedPreceding, -1)
+    day = ["op_unique_carrier", "fl_date"]
+    earlier_days = rows_before(Window.partitionBy("op_unique_carrier").orderBy("fl_date"))
     history = (
         legs.where("fl_date IS NOT NULL")
-        .groupBy("op_unique_carrier", "fl_date")
+        .groupBy(*day)
         .agg(F.expr("count(dep_delay_new) AS flights"), F.expr("sum(dep_delay_new) AS minutes"))
         .withColumns({"flights": F.sum("flights").over(earlier_days), "minutes": F.sum("minutes").over(earlier_days)})
-        .selectExpr(
-            "op_unique_carrier", "fl_date", "flights AS earlier_flights", "try_divide(minutes, flights) AS mean_delay_minutes"
-        )
+        .selectExpr(*day, "flights AS earlier_flights", "try_divide(minutes, flights) AS mean_delay_minutes")
     )
-    joined = look_up(legs, materialize(history, "carrier-history"), ["op_unique_carrier", "fl_date"])
-    return joined.fillna(0, ["earlier_flights"])
+    return look_up(legs, materialize(history, "carrier-history"), day).fillna(0, ["earlier_flights"])
 
 
 def with_known_previous_leg(legs: DataFrame) -> DataFrame:
@@ -55,9 +54,11 @@ def with_known_previous_leg(legs: DataFrame) -> DataFrame:
     prediction was due. ``known_arr_del15`` is free of that leak. A leg without a tail number has neither
     ``previous_flight_id`` nor ``previous_arrival``.
     """
-    linked = with_previous_leg(legs, pr_arr_del15="arr_del15", previous_flight_id="flight_id", previous_arrival=_LANDED)
-    return (
-        linked.withColumns({name: F.expr(f"IF(tail_num != '', {name}, NULL)") for name in ("previous_flight_id", "previous_arrival")})
-        .withColumn("is_known", (F.col("previous_arrival") <= cutoff()).eqNullSafe(True))
-        .withColumn("known_arr_del15", F.expr("IF(is_known, pr_arr_del15, NULL)"))
+    linked = with_previous_leg(
+        legs,
+        pr_arr_del15="arr_del15",
+        previous_flight_id="IF(tail_num != '', flight_id, NULL)",
+        previous_arrival=f"IF(tail_num != '', {_LANDED}, NULL)",
     )
+    checked = linked.withColumn("is_known", (F.col("previous_arrival") <= cutoff()).eqNullSafe(True))
+    return checked.withColumn("known_arr_del15", F.expr("IF(is_known, pr_arr_del15, NULL)"))

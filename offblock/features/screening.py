@@ -49,9 +49,9 @@ def best_gains(examples: DataFrame, features: Features) -> DataFrame:
     values += [f"struct(string(NULL) AS category, {name} AS number)" for name in features.numbers]
     flat = stacked(examples, values, [LABEL]).select("position", "value.*", LABEL)
     place = F.expr(f"IF(position < {len(features.categories)}, late / rows, number)")
-    counts = materialize(label_counts(flat, "position", "category", "number").withColumn("place", place), "value-counts")
+    counts = label_counts(flat, "position", "category", "number").withColumn("place", place)
     return (
-        with_gains(counts, ["position"], ["place", "category"])
+        with_gains(materialize(counts, "value-counts"), ["position"], ["place", "category"])
         .unionByName(positions(examples, features.names), allowMissingColumns=True)
         .groupBy("position")
         .agg(F.expr("count(rows) AS distinct_values"), F.expr("zeroifnull(max(gain)) AS gain"))

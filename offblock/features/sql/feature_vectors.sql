@@ -5,8 +5,9 @@ WITH cells AS (
             'pr_arr_del15', 'crs_dep_time_hour', 'op_unique_carrier', 'origin', 'crs_arr_time_hour', 'dest', 'month',
             'day_of_week'
         ]) AS feature,
-        unnest([pr_arr_del15, crs_dep_time_hour, op_unique_carrier, origin, crs_arr_time_hour, dest, month, day_of_week])
-            AS category
+        unnest([
+            pr_arr_del15, crs_dep_time_hour, op_unique_carrier, origin, crs_arr_time_hour, dest, month, day_of_week
+        ]) AS category
     FROM model_table
 ), numbered AS (
     SELECT flight_id, list(coalesce(known.category_no, extra.category_no)::DOUBLE ORDER BY place) AS numbers
@@ -15,6 +16,7 @@ WITH cells AS (
     JOIN category_index AS extra ON extra.feature = cells.feature AND extra.category IS NULL
     GROUP BY flight_id
 )
-SELECT flight_id, numbers || [coalesce(x, 0)::DOUBLE FOR x IN [distance, dew_temp, precipitation, tmp_temp]] AS features,
+SELECT flight_id,
+    numbers || [coalesce(x, 0)::DOUBLE FOR x IN [distance, dew_temp, precipitation, tmp_temp]] AS features,
     dep_del15 AS label
 FROM model_table JOIN numbered USING (flight_id)

@@ -31,7 +31,11 @@ _REPORT_COLUMNS = (*weather.IDENTITY, "local_minute", *weather.MEASURES)
 
 
 def merge_load(
-    tables: Transaction, new_flights: DataFrame, new_weather: DataFrame, airport_master: DataFrame, zone_polygons: DataFrame
+    tables: Transaction,
+    new_flights: DataFrame,
+    new_weather: DataFrame,
+    airport_master: DataFrame,
+    zone_polygons: DataFrame,
 ) -> None:
     """Merge raw flight and weather records into the table. Airports and zones must be the same in every load."""
     spark = tables.spark
@@ -63,12 +67,14 @@ def merge_load(
 
 
 def _update_positions(tables: Transaction, reports: DataFrame, zone_polygons: DataFrame) -> DataFrame:
+    """Store every station position so far with its time zone."""
     positions = tables.with_stored(_POSITIONS, reports.select(*weather.POSITION)).distinct()
     return tables.write(_POSITIONS, weather.with_zones(positions, zone_polygons))
 
 
-def _update_stations(tables: Transaction, load: DataFrame, airport_master: DataFrame, positions: DataFrame) -> DataFrame:
-    origins = airports.us_airports_among(airport_master, tables.with_stored(_STATIONS, load.selectExpr("origin AS airport")))
+def _update_stations(tables: Transaction, load: DataFrame, master: DataFrame, positions: DataFrame) -> DataFrame:
+    """Store the nearest station of every origin so far, chosen anew among all positions so far."""
+    origins = airports.us_airports_among(master, tables.with_stored(_STATIONS, load.selectExpr("origin AS airport")))
     return tables.write(_STATIONS, airports.nearest_stations(origins, positions))
 
 
@@ -97,7 +103,8 @@ def _reached_by_reports(tables: Transaction, last_reports: DataFrame) -> list[in
         .agg(F.expr(f"coalesce(max(reach), {PERIOD})"))
     )
     reached = collect_small(spans, MAX_PERIODS, "periods")
-    return [period for period in map(int, tables.partitions(TABLE)) if any(low <= period <= high for low, high in reached)]
+    stored = map(int, tables.partitions(TABLE))
+    return [period for period in stored if any(first <= period <= last for first, last in reached)]
 
 
 def _served_by_another_station(tables: Transaction, former: DataFrame, current: DataFrame) -> list[int]:

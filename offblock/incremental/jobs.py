@@ -26,7 +26,8 @@ def flights_upsert(spark: SparkSession, data: Data, output: str | None = None, *
     for numbers in load_ranges(delivered, "flight_id", loads):
         merge = partial(records.merge_flights, delivery=delivered.where(numbers))
         apply_once(store, records.CURRENT_FLIGHTS, f"{delivery}: {numbers}", merge)
-    return store.read(records.CURRENT_FLIGHTS).select("flight_id", *records.FLIGHT_KEY, *records.FLIGHT_FACTS, "versions")
+    current = store.read(records.CURRENT_FLIGHTS)
+    return current.select("flight_id", *records.FLIGHT_KEY, *records.FLIGHT_FACTS, "versions")
 
 
 def airports_upsert(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -42,7 +43,9 @@ def airports_upsert(spark: SparkSession, data: Data, output: str | None = None)
         return tables.write("airports_merged", merged)
 
 
-def flights_weather_incremental(spark: SparkSession, data: Data, output: str | None = None, *, loads: int = 3) -> DataFrame:
+def flights_weather_incremental(
+    spark: SparkSession, data: Data, output: str | None = None, *, loads: int = 3
+) -> DataFrame:
     """Keep ``flights_weather`` current as new, late and corrected flights and reports arrive.
 
     After every load the table is what joining everything delivered so far would give: a late leg revises
@@ -51,7 +54,9 @@ def flights_weather_incremental(spark: SparkSession, data: Data, output: str | N
     sources, store = open_sources(spark, data), TableStore(spark, output)
     delivery = sources.fingerprint()
     ranges = together(
-        spark, lambda: load_ranges(sources["flights"], "flight_id", loads), lambda: load_ranges(sources["weather"], "obs_id", loads)
+        spark,
+        lambda: load_ranges(sources["flights"], "flight_id", loads),
+        lambda: load_ranges(sources["weather"], "obs_id", loads),
     )
     for flight_numbers, report_numbers in zip(*ranges):
         merge = partial(

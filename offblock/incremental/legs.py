@@ -23,7 +23,8 @@ LINK_COLUMNS = ("flight_id", "tail_num", "crs_dep_timestamp", "arr_del15")
 
 def stale_periods(tables: Transaction, table: str, load: DataFrame) -> list[int]:
     """Note the filed legs of a load, and return the periods in which a leg is new or has a new predecessor."""
-    last_legs = update_last_rows(tables, f"{table}_last_legs", load.select(*LINK_COLUMNS, PERIOD), "tail_num", LEG_ORDER)
+    links = load.select(*LINK_COLUMNS, PERIOD)
+    last_legs = update_last_rows(tables, f"{table}_last_legs", links, "tail_num", LEG_ORDER)
     following = F.lead(PERIOD).over(Window.partitionBy("tail_num").orderBy(PERIOD))
     reached = f"explode(array({PERIOD}, IF(is_new, coalesce(following, {PERIOD}), {PERIOD}))) AS {PERIOD}"
     return periods_in(last_legs.withColumn("following", following).where("is_touched").selectExpr(reached))

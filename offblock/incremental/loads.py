@@ -32,10 +32,9 @@ def apply_once(store: TableStore, table: str, load: str, merge: Callable[[Transa
 
 def load_ranges(rows: DataFrame, number: str, count: int) -> list[str]:
     """SQL conditions that cut a history into loads of about equal size, by a number that rises with loading."""
-    shares = ", ".join(str(step / count) for step in range(count))
-    cuts = rows.selectExpr(f"percentile_approx({number}, array({shares}), 100)").first()[0] or [0] * count
-    bounds = itertools.pairwise([None, *cuts[1:], None])
-    return [
-        " AND ".join(f"{number} {test} {bound}" for test, bound in ((">", low), ("<=", high)) if bound is not None) or "true"
-        for low, high in bounds
-    ]
+    if count == 1:
+        return ["true"]
+    shares = ", ".join(str(step / count) for step in range(1, count))
+    cuts = rows.selectExpr(f"percentile_approx({number}, array({shares}), 100)").first()[0] or [0] * (count - 1)
+    between = [f"{number} > {low} AND {number} <= {high}" for low, high in itertools.pairwise(cuts)]
+    return [f"{number} <= {cuts[0]}", *between, f"{number} > {cuts[-1]}"]

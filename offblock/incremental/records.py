@@ -27,10 +27,11 @@ def merge_flights(tables: Transaction, delivery: DataFrame) -> None:
     load = filed(tables, CURRENT_FLIGHTS, records, clock.iso_date("fl_date"))
     touched = periods_in(load)
     fresh = unseen(tables, _SEEN_RECORDS, load, "flight_id", touched)
+    newest = F.max_by(F.struct("flight_id", *FLIGHT_FACTS), "flight_id")
     current = (
         tables.with_stored(CURRENT_FLIGHTS, fresh.selectExpr("*", "1L AS versions"), touched)
         .groupBy(*FLIGHT_KEY, PERIOD)
-        .agg(F.max_by(F.struct("flight_id", *FLIGHT_FACTS), "flight_id").alias("record"), F.sum("versions").alias("versions"))
+        .agg(newest.alias("record"), F.sum("versions").alias("versions"))
         .select(*FLIGHT_KEY, "record.*", "versions", PERIOD)
     )
     tables.replace_partitions(CURRENT_FLIGHTS, current, F.col(PERIOD))

@@ -4,7 +4,8 @@ WITH delivered AS (
 ), changes AS (
     SELECT * FROM delivered EXCEPT SELECT * FROM airports
 )
-SELECT *, CASE WHEN airport_seq_id IN (SELECT airport_seq_id FROM airports) THEN 'updated' ELSE 'inserted' END AS merge_action
+SELECT *,
+    CASE WHEN airport_seq_id IN (SELECT airport_seq_id FROM airports) THEN 'updated' ELSE 'inserted' END AS merge_action
 FROM changes
 UNION ALL
 SELECT *, 'unchanged' FROM airports ANTI JOIN changes USING (airport_seq_id)

@@ -17,7 +17,8 @@ FALSE_POSITIVE_BUDGETS = (0.01, 0.02, 0.05, 0.1, 0.2)
 def thresholds_within(scores: DataFrame, budgets: Sequence[float]) -> dict[float, float | None]:
     """For each budget the lowest probability from which alerts keep the false positive rate within it, if any."""
     curve = metrics.with_rates(metrics.threshold_counts(scores, "probability"))
-    return dict(zip(budgets, curve.selectExpr(*[f"min(threshold) FILTER (WHERE fpr <= {budget})" for budget in budgets]).first()))
+    lowest = curve.selectExpr(*[f"min(threshold) FILTER (WHERE fpr <= {budget})" for budget in budgets])
+    return dict(zip(budgets, lowest.first()))
 
 
 def outcomes(scores: DataFrame, thresholds: Mapping[float, float | None]) -> DataFrame:
@@ -37,5 +38,9 @@ def calibration(scores: DataFrame, bins: int) -> DataFrame:
     return (
         scores.where(f"{LABEL} IS NOT NULL")
         .groupBy(F.expr(f"int(least(floor(probability * {bins}), {bins - 1})) AS bin_no"))
-        .agg(F.expr("count(*) AS flights"), F.expr("avg(probability) AS mean_probability"), F.expr(f"avg({LABEL}) AS late_rate"))
+        .agg(
+            F.expr("count(*) AS flights"),
+            F.expr("avg(probability) AS mean_probability"),
+            F.expr(f"avg({LABEL}) AS late_rate"),
+        )
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +12,13 @@ from offblock.prepare.model_table import SELECTED_FEATURES, Features, in_year, o
 from offblock.sources.scratch import materialize
 from offblock.threads import map_together
 
-_KNOWN_AT_CUTOFF = tuple("known_arr_del15" if name == "pr_arr_del15" else name for name in SELECTED_FEATURES.categories)
+_KNOWN_CATEGORIES = ("known_arr_del15", *[name for name in SELECTED_FEATURES.categories if name != "pr_arr_del15"])
+_SCHEDULE_NUMBERS = ("departures", "carrier_delay_seconds")
 
 FEATURE_SETS = {
     "selected": SELECTED_FEATURES,
-    "known_at_cutoff": Features(_KNOWN_AT_CUTOFF, SELECTED_FEATURES.numbers),
-    "known_with_schedule": Features(_KNOWN_AT_CUTOFF, (*SELECTED_FEATURES.numbers, "departures", "carrier_delay_seconds")),
+    "known_at_cutoff": Features(_KNOWN_CATEGORIES, SELECTED_FEATURES.numbers),
+    "known_with_schedule": Features(_KNOWN_CATEGORIES, (*SELECTED_FEATURES.numbers, *_SCHEDULE_NUMBERS)),
 }
 
 # The columns of a clean flight from which its schedule features are drawn, besides the selected features.
@@ -39,8 +38,9 @@ def with_schedule_features(flights_with_weather: DataFrame, raw_flights: DataFra
     """A written copy of all flown flights with the columns of every one of the ``FEATURE_SETS``."""
     flights = schedule.with_known_previous_leg(materialize(flights_with_weather, "flights_with_weather"))
     flights = schedule.with_departure_demand(schedule.with_carrier_history(flights), dated(raw_flights))
+    flights = flights.withColumn("carrier_delay_seconds", F.expr("mean_delay_minutes * 60"))
     columns = dict.fromkeys(name for features in FEATURE_SETS.values() for name in features.table_columns)
-    return materialize(flights.withColumn("carrier_delay_seconds", F.expr("mean_delay_minutes * 60")).select(*columns), "features")
+    return materialize(flights.select(*columns), "features")
 
 
 def compare(flights: DataFrame, test_year: int) -> DataFrame:
@@ -48,7 +48,7 @@ def compare(flights: DataFrame, test_year: int) -> DataFrame:
 
     def scores(name: str) -> DataFrame:
         model = deployment.fit(outside_year(flights, test_year), FEATURE_SETS[name])
-        return deployment.score(model, in_year(flights, test_year)).withColumn("feature_set", F.lit(name))
+        return deployment.score(model, in_year(flights, test_year))
 
-    scored = functools.reduce(DataFrame.union, map_together(flights.sparkSession, scores, FEATURE_SETS))
-    return metrics.scorecard(scored, ["feature_set"])
+    scored = map_together(flights.sparkSession, scores, FEATURE_SETS)
+    return metrics.compare(dict(zip(FEATURE_SETS, scored)), "feature_set")

@@ -10,8 +10,18 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.models import alerting, baseline, classifiers, deployment, feature_sets, metrics, rule_tree, training, tuning
-from offblock.models.classifiers import BOOSTING_ROUNDS
+from offblock.models import (
+    alerting,
+    baseline,
+    classifiers,
+    deployment,
+    feature_sets,
+    metrics,
+    rule_tree,
+    training,
+    tuning,
+)
+from offblock.models.classifiers import BOOSTED_TREES
 from offblock.models.tuning import ForestGrid, TreeGrid
 from offblock.plans.preparation import Preparation
 from offblock.prepare.model_table import (
@@ -56,7 +66,8 @@ def _grid_search(splits: DataFrame, grid: tuning.Grid) -> DataFrame:
     areas = classifiers.search(splits, grid)
     best = tuning.best_setting(areas)
     columns = ", ".join([*[f"{name} int" for name in grid.names], "mean_area double", "is_best boolean"])
-    return from_rows(splits.sparkSession, [(*setting, area, setting == best) for setting, area in areas.items()], columns)
+    rows = [(*setting, area, setting == best) for setting, area in areas.items()]
+    return from_rows(splits.sparkSession, rows, columns)
 
 
 def confusion_matrix(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
@@ -92,7 +103,8 @@ def decision_tree_all_features(
 ) -> DataFrame:
     """Train one deep tree on every feature, score the train and validation sets, and judge it on the second."""
     splits = Preparation(spark, data).model_splits(test_year=test_year)
-    scores = training.score(classifiers.full_tree(splits), outside_year(splits, test_year), "flight_id", "split_name", LABEL)
+    model = classifiers.full_tree(splits)
+    scores = training.score(model, outside_year(splits, test_year), "flight_id", "split_name", LABEL)
     return _store_scores(output, "decision_tree_all_features", scores, judged="split_name = 'validation'")
 
 
@@ -111,7 +123,12 @@ def decision_tree_grid_search(
 
 
 def decision_tree_tuned_scores(
-    spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR, grid: TreeGrid = TreeGrid()
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    grid: TreeGrid = TreeGrid(),
 ) -> DataFrame:
     """Refit the best tree of the grid search on the whole train set and score the held-out year."""
     scores = classifiers.tuned_scores(_selected_splits(spark, data, test_year), grid)
@@ -139,25 +156,30 @@ def random_forest_tuned_scores(
 
 
 def boosted_trees_scores(
-    spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR, rounds: int = BOOSTING_ROUNDS
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    trees: int = BOOSTED_TREES,
 ) -> DataFrame:
     """Train gradient-boosted trees on the selected features and score the held-out year."""
     splits = _selected_splits(spark, data, test_year)
-    scores = classifiers.held_out_scores(classifiers.boosted_trees(splits, rounds), splits)
+    scores = classifiers.held_out_scores(classifiers.boosted_trees(splits, trees), splits)
     return _store_scores(output, "boosted_trees_scores", scores)
 
 
 def boosting_loss_curve(
-    spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, rounds: int = BOOSTING_ROUNDS
+    spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, trees: int = BOOSTED_TREES
 ) -> DataFrame:
     """Follow the train and the validation log loss from tree to tree, to see where more trees stop helping."""
     splits = _selected_splits(spark, data, test_year)
-    model = classifiers.boosted_trees(splits, rounds)
+    model = classifiers.boosted_trees(splits, trees)
     train, validation = map_together(
         spark, lambda name: classifiers.log_losses(model, split(splits, name)), ["train", "validation"]
     )
-    best = min(range(rounds), key=lambda tree: math.inf if validation[tree] is None else validation[tree])
-    rows = [(tree + 1, train[tree], validation[tree], tree == best) for tree in range(rounds)]
+    best = min(range(trees), key=lambda tree: math.inf if validation[tree] is None else validation[tree])
+    rows = [(tree + 1, train[tree], validation[tree], tree == best) for tree in range(trees)]
     return from_rows(spark, rows, "round_no int, train_loss double, validation_loss double, is_best boolean")
 
 
@@ -214,7 +236,6 @@ def score_calibration(spark: SparkSession, data: Data, *, test_year: int = HELD_
 def feature_set_comparison(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
     """Measure how much accuracy rests on arrivals not yet known at the cutoff, and what schedule features win back."""
     preparation = Preparation(spark, data)
-    flights = feature_sets.with_schedule_features(
-        preparation.combined(*SELECTED_FEATURES.table_columns, *feature_sets.SCHEDULE_INPUTS), preparation.sources["flights"]
-    )
+    combined = preparation.combined(*SELECTED_FEATURES.table_columns, *feature_sets.SCHEDULE_INPUTS)
+    flights = feature_sets.with_schedule_features(combined, preparation.sources["flights"])
     return feature_sets.compare(flights, test_year)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from offblock.operators.ordered import group_sum, running_sum, scan_groups
 from offblock.prepare.model_table import LABEL
 from offblock.sources.scratch import materialize
+from offblock.threads import map_together
 
 # A flight is predicted late if its probability exceeds this.
 DECISION_THRESHOLD = 0.5
@@ -66,9 +68,14 @@ def threshold_counts(scored: DataFrame, score: str, keys: Sequence[str] = ()) ->
         .groupBy(*keys, F.col(score).alias("threshold"))
         .agg(F.expr(f"count_if({LABEL} = 1) AS late"), F.expr(f"count_if({LABEL} = 0) AS on_time"))
     )
-    scans = {"tp": running_sum("late"), "fp": running_sum("on_time"), "fn": group_sum("late"), "tn": group_sum("on_time")}
+    scans = {
+        "tp": running_sum("late"),
+        "fp": running_sum("on_time"),
+        "all_late": group_sum("late"),
+        "all_on_time": group_sum("on_time"),
+    }
     totals = scan_groups(materialize(tied, "score-counts"), keys, ["threshold"], scans, descending=True)
-    return totals.withColumns({"fn": F.expr("fn - tp"), "tn": F.expr("tn - fp")})
+    return totals.selectExpr(*tied.columns, "tp", "fp", "all_on_time - fp AS tn", "all_late - tp AS fn")
 
 
 def _areas() -> list[Column]:
@@ -105,3 +112,13 @@ def scorecard(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     counts = [F.expr(f"zeroifnull(sum({term})) AS {name}") for name, term in sums.items()]
     card = with_rates(threshold_counts(scored, "probability", keys).groupBy(*keys).agg(*counts, *_areas()))
     return card.select(*keys, *sums, "tpr", "tnr", "fpr", "fnr", "precision_rate", "area_roc", "area_pr")
+
+
+def compare(scores: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """The :func:`scorecard` of each named set of scores, with its name in ``column``."""
+
+    def named_card(name: str) -> DataFrame:
+        return scorecard(scores[name]).select(F.lit(name).alias(column), "*")
+
+    spark = next(iter(scores.values())).sparkSession
+    return functools.reduce(DataFrame.union, map_together(spark, named_card, scores))

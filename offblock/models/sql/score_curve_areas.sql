@@ -5,7 +5,8 @@ WITH points AS (
 ), strips AS (
     SELECT year, positives, negatives,
         (fpr - lag(fpr, 1, 0) OVER falling) * (recall + lag(recall, 1, 0) OVER falling) / 2 AS under_roc,
-        (recall - lag(recall, 1, 0) OVER falling) * (hit_share + lag(hit_share, 1, hit_share) OVER falling) / 2 AS under_pr
+        (recall - lag(recall, 1, 0) OVER falling)
+            * (hit_share + lag(hit_share, 1, hit_share) OVER falling) / 2 AS under_pr
     FROM points
     WINDOW falling AS (PARTITION BY year ORDER BY threshold DESC)
 )

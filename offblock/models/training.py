@@ -90,7 +90,9 @@ def _measure(examples: DataFrame, features: Features) -> Row:
     """The number of rows, of late rows and, roughly, of the categories of all features."""
     values = stacked(examples, [f"string({name})" for name in (LABEL, *features.categories)])
     return values.selectExpr(
-        "count_if(position = 0)", "count_if(position = 0 AND value = '1')", "approx_count_distinct(xxhash64(position, value))"
+        "count_if(position = 0)",
+        "count_if(position = 0 AND value = '1')",
+        "approx_count_distinct(xxhash64(position, value))",
     ).first()
 
 
@@ -100,7 +102,9 @@ def _encoder(features: Features, fill_values: Mapping[str, int]) -> Pipeline:
     Null and unseen categories share one extra number. A null number becomes its fill value, or else 0.
     """
     texts = {f"_{name}_text": f"string({name})" for name in features.categories}
-    numbers = {f"_{name}": f"coalesce(try_cast({name} AS int), {fill_values.get(name, 0)})" for name in features.numbers}
+    numbers = {
+        f"_{name}": f"coalesce(try_cast({name} AS int), {fill_values.get(name, 0)})" for name in features.numbers
+    }
     typed = ", ".join(f"{value} AS {name}" for name, value in (texts | numbers).items())
     indexes = [f"_{name}" for name in features.categories]
     indexers = [StringIndexer(inputCols=list(texts), outputCols=indexes, handleInvalid="keep")] if indexes else []

@@ -81,7 +81,7 @@ class AsOf:
         )
 
     def _route(self, readings: DataFrame, pieces: DataFrame) -> DataFrame:
-        """The readings with a ``_piece`` each. Those that close a piece are repeated, and told their key's ``_last``."""
+        """The readings with their ``_piece``. Those that close one are repeated and told their key's ``_last``."""
         needed = f"explode(array(_opening, _closing)) AS {self.taken}"
         routes = pieces.where("_rows > 0").selectExpr(self.key, needed, "_piece", "_last")
         routed = readings.join(routes, [self.taken, self.key], "left")
@@ -89,11 +89,10 @@ class AsOf:
 
     def _match(self, rows: DataFrame, readings: DataFrame, take: Mapping[str, Column], group: list[str]) -> DataFrame:
         """Sort both sides together within each group. Each travels as one struct, which is null for the other."""
-        timeline = rows.selectExpr(*group, f"{self.asked} AS _tick", "true AS _is_row", "struct(*) AS _row").unionByName(
-            readings.selectExpr(*group, f"{self.taken} AS _tick", "false AS _is_row", "struct(*) AS _reading"),
-            allowMissingColumns=True,
-        )
-        in_order = Window.partitionBy(*group).orderBy("_tick", "_is_row", *[f"_reading.{name}" for name in self.precedence])
+        asking = rows.selectExpr(*group, f"{self.asked} AS _tick", "true AS _is_row", "struct(*) AS _row")
+        offered = readings.selectExpr(*group, f"{self.taken} AS _tick", "false AS _is_row", "struct(*) AS _reading")
+        precedence = [f"_reading.{name}" for name in self.precedence]
+        in_order = Window.partitionBy(*group).orderBy("_tick", "_is_row", *precedence)
         found = {"_match": F.last("_reading", ignorenulls=True).over(rows_so_far(in_order))}
         holds = [f"{self.key} IS NOT NULL", "_tick IS NOT NULL", f"_match.{self.taken} IS NOT NULL"]
         if self.max_age is not None:
@@ -104,7 +103,8 @@ class AsOf:
             found["_last"] = F.max(f"_reading.{self.taken}").over(whole_group(in_order))
             holds.append("_tick < _last")
         return (
-            timeline.withColumns(found)
+            asking.unionByName(offered, allowMissingColumns=True)
+            .withColumns(found)
             .where("_is_row")
             .selectExpr("_row", f"IF({' AND '.join(holds)}, _match, NULL) AS _match")
             .select("_row", "_match.*")

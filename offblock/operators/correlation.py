@@ -26,7 +26,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row for each column with every earlier one. The coefficient is null if either is constant on their rows."""
     pairs = [(a, b) for a in range(len(columns)) for b in range(a)]
     schema = ", ".join(["position int", *[f"{name} double" for name in _MOMENTS]])
-    per_task = rows.selectExpr(*[f"double({column}) AS {column}" for column in columns]).mapInArrow(_summing(pairs), schema)
+    numbers = rows.selectExpr(*[f"double({column}) AS {column}" for column in columns])
+    per_task = numbers.mapInArrow(_summing(pairs), schema)
 
     def mean(axis: str) -> str:
         """The task's mean as an offset from one value that all tasks share."""

@@ -50,8 +50,8 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
     """Each column's exact ``value_count`` and an ``approx_median`` whose rank is off by at most this share."""
     # Half the allowance is kept in reserve for merging the sketches of many tasks.
-    accuracy = math.ceil(2 / rank_error)
-    return per_column(rows, columns, value_count="count({0})", approx_median=f"percentile_approx({{0}}, 0.5, {accuracy})")
+    median = f"percentile_approx({{0}}, 0.5, {math.ceil(2 / rank_error)})"
+    return per_column(rows, columns, value_count="count({0})", approx_median=median)
 
 
 def positions(rows: DataFrame, items: Sized) -> DataFrame:

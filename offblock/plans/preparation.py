@@ -106,7 +106,9 @@ class Preparation:
         """Flight and report columns of :meth:`flights_with_weather`, without the steps that they do not need."""
 
         def flown() -> DataFrame:
-            return self.flights_clean if "pr_arr_del15" in columns else flights.described(flights.legs(self.sources["flights"]))
+            if "pr_arr_del15" in columns:
+                return self.flights_clean
+            return flights.described(flights.legs(self.sources["flights"]))
 
         legs, reports = together(self.spark, flown, self._reports)
         placed = combine.with_station(legs, self.airport_nearest_station)

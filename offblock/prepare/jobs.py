@@ -124,7 +124,8 @@ def station_time_zones(spark: SparkSession, data: Data) -> DataFrame:
 
 def weather_decode(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store thirteen values of every report, cut from its coded columns, with unusable readings as null."""
-    return TableStore(spark, output).save("weather_decoded", weather.decode(open_sources(spark, data).spread("weather")))
+    decoded = weather.decode(open_sources(spark, data).spread("weather"))
+    return TableStore(spark, output).save("weather_decode", decoded)
 
 
 def weather_local_time(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -133,7 +134,8 @@ def weather_local_time(spark: SparkSession, data: Data, output: str | None = Non
     reports = sources["weather"]
     zones = materialize(weather.with_zones(weather.positions(reports), sources["zone_polygons"]), "station_zones")
     columns = [*weather.IDENTITY, "call_sign", "tzid", *weather.LOCAL_TIME]
-    return TableStore(spark, output).save("weather_local_time", weather.derive(weather.localized(reports, zones), columns))
+    local = weather.derive(weather.localized(reports, zones), columns)
+    return TableStore(spark, output).save("weather_local_time", local)
 
 
 def weather_clean(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -208,6 +210,10 @@ def model_splits(
         raise FileExistsError(f"{output} already holds model_splits")
     splits = Preparation(spark, data).model_splits(test_year=test_year)
     stored = publish(
-        output, "model_splits", splits, partition_by="split_name", check=lambda rows: check_splits(rows, splits, test_year)
+        output,
+        "model_splits",
+        splits,
+        partition_by="split_name",
+        check=lambda rows: check_splits(rows, splits, test_year),
     )
     return stored.select("flight_id", "year", LABEL, "split_name")

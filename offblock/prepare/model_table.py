@@ -78,8 +78,8 @@ SELECTED_FEATURES = Features(
 def labelled_examples(flights: DataFrame, features: Features) -> DataFrame:
     """The labelled flights with nothing but their features, typed. Numbers are cut toward zero."""
     types = dict.fromkeys(features.categories, "string") | dict.fromkeys(features.numbers, "int")
-    typed = [f"try_cast({name} AS {types[name]}) AS {name}" if name in types else name for name in features.table_columns]
-    return flights.where(f"{LABEL} IS NOT NULL").selectExpr(*typed)
+    typed = flights.withColumns({name: F.expr(f"try_cast({name} AS {kind})") for name, kind in types.items()})
+    return typed.where(f"{LABEL} IS NOT NULL").selectExpr(*features.table_columns)
 
 
 def in_year(rows: DataFrame, year: int) -> DataFrame:

@@ -1,5 +1,6 @@
 -- Every served US airport with the station position nearest to it in plain degrees.
-SELECT a.airport, a.latitude, a.longitude, nearest.station AS weather_station_id, sqrt(nearest.squared) AS distance_degrees
+SELECT a.airport, a.latitude, a.longitude, nearest.station AS weather_station_id,
+    sqrt(nearest.squared) AS distance_degrees
 FROM airports_clean AS a
 LEFT JOIN LATERAL (
     SELECT s.station,

@@ -2,7 +2,8 @@
 WITH methods AS (
     SELECT unnest(['altimeter_set', 'dew_temp', 'slp_pressure', 'tmp_temp']) AS feature, 'mean' AS fill_method
     UNION ALL
-    SELECT unnest(['cloud_base_height', 'cloud_coverage', 'precipitation', 'snow', 'vis_distance', 'wnd_speed']), 'median'
+    SELECT unnest(['cloud_base_height', 'cloud_coverage', 'precipitation', 'snow', 'vis_distance', 'wnd_speed']),
+        'median'
 )
 SELECT feature, fill_method, count(reading) AS value_count, avg(reading) AS mean_value,
     list(reading ORDER BY reading NULLS LAST)[(count(reading) + 1) // 2] AS median_value,

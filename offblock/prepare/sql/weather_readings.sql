@@ -22,7 +22,8 @@ SELECT obs_id, field, pieces[greatest(least(value_at, len(pieces)), -len(pieces)
     CASE
         WHEN coalesce(reading, '') = '' THEN 'absent'
         WHEN list_contains(marks, reading) THEN 'marked_missing'
-        WHEN list_contains(bad_qualities, pieces[greatest(least(quality_at, len(pieces)), -len(pieces))]) THEN 'bad_quality'
+        WHEN list_contains(bad_qualities, pieces[greatest(least(quality_at, len(pieces)), -len(pieces))])
+            THEN 'bad_quality'
         WHEN is_number AND NOT regexp_full_match(reading, '[+-]?\d{1,9}') THEN 'not_numeric'
         ELSE 'usable'
     END AS verdict

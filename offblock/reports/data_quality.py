@@ -19,8 +19,8 @@ LARGE_CATEGORIES = {
     "route": ("origin", "dest"),
 }
 
-# The standard error of an estimated number of distinct values, as a share of it.
-_DISTINCT_ERROR = 0.01
+# A sketch of 2 ** 14 registers estimates a number of distinct values with a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def field_quality(weather: DataFrame) -> DataFrame:
@@ -38,10 +38,11 @@ def field_quality(weather: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS reports"))
     )
     verdicts = [f"shiftright(pattern, {bits * position}) % {1 << bits}" for position in range(len(names))]
+    counts = [f"sum(IF(value = {number}, reports, 0)) AS {verdict}" for number, verdict in enumerate(VERDICTS)]
     return (
         stacked(patterns, verdicts, ["station", "reports"])
         .groupBy("station", "position")
-        .agg(*[F.expr(f"sum(IF(value = {number}, reports, 0)) AS {verdict}") for number, verdict in enumerate(VERDICTS)])
+        .agg(*map(F.expr, counts))
         .selectExpr("station", f"{name_at('position', names)} AS field", *VERDICTS)
     )
 
@@ -68,10 +69,13 @@ def category_sizes(flights: DataFrame) -> DataFrame:
         f"IF({' OR '.join(f'{column} IS NULL' for column in columns)}, NULL, xxhash64({', '.join(columns)}))"
         for columns in LARGE_CATEGORIES.values()
     ]
+    # A sketch that was never merged gives an estimate that depends on the order of the rows.
+    estimate = "hll_sketch_estimate(hll_union(sketch, sketch)) AS approx_distinct"
     return (
         stacked(flights, hashes, ["year"])
-        .distinct()
+        .groupBy("position", "year")
+        .agg(F.expr(f"hll_sketch_agg(value, {_SKETCH_BITS}) AS sketch"))
         .groupingSets([["position", "year"], ["position"]], "position", "year")
-        .agg(F.expr(f"approx_count_distinct(value, {_DISTINCT_ERROR}) AS approx_distinct"))
-        .selectExpr(f"{name_at('position', list(LARGE_CATEGORIES))} AS feature", "year", "approx_distinct")
+        .agg(F.expr("hll_union_agg(sketch) AS sketch"))
+        .selectExpr(f"{name_at('position', list(LARGE_CATEGORIES))} AS feature", "year", estimate)
     )

@@ -25,7 +25,14 @@ HISTOGRAM_FEATURES = (
     "minute_part",
     *MEASURES,
 )
-CORRELATED_FEATURES = ("crs_dep_time_hour", "dep_delay_new", "crs_arr_time_hour", "arr_delay_new", "distance", *MEASURES)
+CORRELATED_FEATURES = (
+    "crs_dep_time_hour",
+    "dep_delay_new",
+    "crs_arr_time_hour",
+    "arr_delay_new",
+    "distance",
+    *MEASURES,
+)
 
 
 def _flown(spark: SparkSession, data: Data) -> DataFrame:
@@ -75,8 +82,8 @@ def late_rate_by_time_block(spark: SparkSession, data: Data) -> DataFrame:
 
 def late_rate_by_scheduled_hour(spark: SparkSession, data: Data) -> DataFrame:
     """Set the late departures and the late arrivals of each scheduled hour side by side."""
-    rates = punctuality.late_rates_by_time(_legs(spark, data), "scheduled_hour", "crs_dep_time_hour", "crs_arr_time_hour")
-    return rates.orderBy("scheduled_hour")
+    hours = ("crs_dep_time_hour", "crs_arr_time_hour")
+    return punctuality.late_rates_by_time(_legs(spark, data), "scheduled_hour", *hours).orderBy("scheduled_hour")
 
 
 def late_rate_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

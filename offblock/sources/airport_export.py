@@ -34,6 +34,7 @@ def parse(lines: DataFrame) -> DataFrame:
     ``rejected``. An empty field is null and nothing is trimmed.
     """
     text = {name: f"get(_fields, {position})" for position, name in enumerate(schemas.AIRPORTS.names)}
+    typed = {field.name: csv_fields.typed_field(text[field.name], field.dataType) for field in schemas.AIRPORTS}
     numbers = [field.name for field in schemas.AIRPORTS if not isinstance(field.dataType, StringType)]
     flaws = {
         "broken quoting": "_fields IS NULL",
@@ -45,7 +46,7 @@ def parse(lines: DataFrame) -> DataFrame:
     is_skipped = F.expr("line = ''") | csv_fields.starts_with_field("line", _HEADER_START)
     return (
         lines.withColumns({"_fields": csv_fields.split_fields("line"), "_is_skipped": is_skipped})
-        .withColumns({field.name: csv_fields.typed_field(text[field.name], field.dataType) for field in schemas.AIRPORTS})
+        .withColumns(typed)
         .withColumn("reason", F.expr(f"CASE WHEN _is_skipped THEN NULL {first_flaw} END"))
         .withColumn("verdict", F.expr("IF(_is_skipped, 'skipped', IF(reason IS NULL, 'accepted', 'rejected'))"))
         .drop("_fields", "_is_skipped")

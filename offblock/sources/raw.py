@@ -54,7 +54,8 @@ def read_csv(spark: SparkSession, pattern: str, declared: StructType) -> DataFra
     """
     reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
     types = {field.name: field.dataType for field in declared}
-    found = StructType([StructField(name, types.get(name.lower(), StringType())) for name in reader.csv(pattern).columns])
+    header = reader.csv(pattern).columns
+    found = StructType([StructField(name, types.get(name.lower(), StringType())) for name in header])
     check_schema(found, declared, pattern)
     return reader.schema(found).csv(pattern).select(*declared.names)
 

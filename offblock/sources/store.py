@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.sources.files import Location, Owned, OwnFile, OwnFolder
@@ -29,6 +30,9 @@ MAX_APPENDS = 32
 
 Partitions = Collection[int | str]
 
+# A partition is written in this many slices, so that a load of few partitions still uses many tasks.
+_SLICES = 16
+
 _PARTITION_COLUMN = "_partition"
 _WHOLE_TABLE = "all"
 
@@ -119,9 +123,10 @@ class Transaction(Tables):
         return self._entries[table]["partitions"] if table in self else {}
 
     def _write_partitions(self, table: str, rows: DataFrame, partition: Column) -> dict[str, list[str]]:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        # Rebalancing joins small slices into one file and spreads a large one over many tasks.
         folder = self._new_folder(table)
-        clustered = rows.withColumn(_PARTITION_COLUMN, partition).hint("rebalance", _PARTITION_COLUMN)
+        placed = rows.withColumns({_PARTITION_COLUMN: partition, "_slice": F.pmod(F.hash(*rows.columns), _SLICES)})
+        clustered = placed.hint("rebalance", _PARTITION_COLUMN, "_slice").drop("_slice")
         clustered.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
         subfolders = [name for name in folder.names() if name.startswith(f"{_PARTITION_COLUMN}=")]
         return {subfolder.partition("=")[2]: [f"{self._name(folder)}/{subfolder}"] for subfolder in subfolders}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.sources import schemas
@@ -22,16 +22,16 @@ def conform(published: DataFrame, source: str, first_number: int) -> DataFrame:
     if missing:
         raise SchemaMismatch(f"{source}: the columns {', '.join(sorted(missing))} are missing")
     instants = [name for name, kind in published.dtypes if kind == "timestamp"]
-    in_utc = published.withColumns({name: F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {_since_1970(name)}") for name in instants})
+    in_utc = published.withColumns({name: _utc_wall_clock(name) for name in instants})
     return in_utc.select(
         (F.monotonically_increasing_id() + first_number).alias(number.name),
         *[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields],
     )
 
 
-def _since_1970(instant: str) -> str:
+def _utc_wall_clock(instant: str) -> Column:
     """A cast would give the wall clock of the session's time zone."""
-    return f"INTERVAL '0.000001' SECOND * unix_micros({instant})"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros({instant})")
 
 
 def ingest(published: DataFrame, source: str, folder: str) -> None:

@@ -59,7 +59,7 @@ def stream_origin_late_rates(
 def stream_previous_leg(
     spark: SparkSession, data: Data, output: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``previous_legs``, each flight's preceding leg and whether it arrived late, as records arrive out of order."""
+    """Keep ``previous_legs``, each flight's preceding leg and its outcome, as records arrive out of order."""
     job = StreamJob(TableStore(spark, output), legs.PREVIOUS_LEGS, interval)
     arriving = flights.legs(job.source(open_sources(spark, data), "flights")).select(*legs.LINK_COLUMNS)
     return job.run(arriving, legs.merge_legs).drop("arr_del15", PERIOD)

@@ -23,19 +23,25 @@ _FRESH_REPORTS = "flights_fresh_weather_reports"
 FRESH_MINUTES = 180
 FRESH_MEASURES = ("tmp_temp", "dew_temp", "precipitation")
 
-_HOUR_COUNTS = {"flights": "count(*)", "labelled_flights": "count(dep_del15)", "late_flights": "count_if(dep_del15 = 1)"}
+_HOUR_COUNTS = {
+    "flights": "count(*)",
+    "labelled_flights": "count(dep_del15)",
+    "late_flights": "count_if(dep_del15 = 1)",
+}
 
 
 def merge_latest_reports(tables: Transaction, reports: DataFrame) -> None:
     """Keep each station's newest report. Of a batch, only the newest per station is decoded."""
     newest = newest_per_key(reports, ["station"], weather.PRECEDENCE)
-    candidates = tables.with_stored(STATION_LATEST, weather.derive(newest, ["station", "obs_id", "date", *weather.VALUES]))
+    decoded = weather.derive(newest, ["station", "obs_id", "date", *weather.VALUES])
+    candidates = tables.with_stored(STATION_LATEST, decoded)
     tables.write(STATION_LATEST, newest_per_key(candidates, ["station"], weather.PRECEDENCE))
 
 
 def merge_hourly_counts(tables: Transaction, departures: DataFrame) -> None:
     """Add departures to the counts of their ``origin`` and ``hour_start``."""
-    counts = departures.groupBy("origin", "hour_start").agg(*[F.expr(f"{sql} AS {name}") for name, sql in _HOUR_COUNTS.items()])
+    aggregates = [F.expr(count).alias(name) for name, count in _HOUR_COUNTS.items()]
+    counts = departures.groupBy("origin", "hour_start").agg(*aggregates)
     load = filed(tables, ORIGIN_HOURS, counts, F.col("hour_start"))
     totals = (
         tables.with_stored(ORIGIN_HOURS, load, periods_in(load))
@@ -77,9 +83,13 @@ def merge_fresh_weather(tables: Transaction, interleaved: DataFrame, zone_polygo
     tables.replace_partitions(FRESH_WEATHER, matched, F.col(PERIOD))
 
 
-def _add_fresh_reports(tables: Transaction, reports: DataFrame, zone_polygons: DataFrame, periods: Periods) -> list[str]:
-    zones = materialize(weather.with_zones(weather.positions(reports), zone_polygons), "station_zones")
+def _add_fresh_reports(tables: Transaction, reports: DataFrame, outlines: DataFrame, periods: Periods) -> list[str]:
+    """Store the reports that have a local time, and return the periods in which they are fresh."""
+    zones = materialize(weather.with_zones(weather.positions(reports), outlines), "station_zones")
     first, last = (periods.of(clock.from_epoch_minute(f"(local_minute + {age})")) for age in (0, FRESH_MINUTES))
-    timed = weather.localized(reports, zones).where("local_minute IS NOT NULL")
-    filed_reports = timed.select(*weather.IDENTITY, "local_minute", *FRESH_MEASURES, F.explode(F.sequence(first, last)).alias(PERIOD))
+    filed_reports = (
+        weather.localized(reports, zones)
+        .where("local_minute IS NOT NULL")
+        .select(*weather.IDENTITY, "local_minute", *FRESH_MEASURES, F.explode(F.sequence(first, last)).alias(PERIOD))
+    )
     return tables.append(_FRESH_REPORTS, filed_reports, F.col(PERIOD)).partitions(_FRESH_REPORTS)

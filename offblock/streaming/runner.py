@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from offblock.checks import expect_equal
 from offblock.sources import schemas
@@ -51,8 +52,7 @@ class StreamJob:
         waiting = len(sources[name].inputFiles()) if location.size() else 0
         if location.is_file() or (self.store.is_scratch and 0 < waiting < BACKLOG_BATCHES):
             return self.replay(name, sources[name])
-        per_batch = MAX_FILES_PER_BATCH if self._interval else min(max(waiting // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
-        return self.store.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(pattern)
+        return self._read_files(pattern, schema, waiting)
 
     def replay(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows that do not lie in a folder of files as a stream. They are written out once, for all runs."""
@@ -66,8 +66,13 @@ class StreamJob:
                 tables.notes[note] = folder.path
         path = self.store.notes[note]
         files = sum(name.endswith(".parquet") for name in Location(spark, path).names())
-        per_batch = min(max(files // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
-        return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+        return self._read_files(path, rows.schema, files)
+
+    def _read_files(self, pattern: str, schema: StructType, waiting: int) -> DataFrame:
+        per_batch = MAX_FILES_PER_BATCH if self._interval else max(waiting // BACKLOG_BATCHES, 1)
+        reader = self.store.spark.readStream.option("maxFilesPerTrigger", min(per_batch, MAX_FILES_PER_BATCH))
+        # By default Spark would silently skip a file that is a week older than the newest that it has read.
+        return reader.option("maxFileAge", "36500d").schema(schema).parquet(pattern)
 
     def run(self, stream: DataFrame, merge: Merge) -> DataFrame:
         """Merge every batch of the stream in a transaction of its own, and return the table when the stream ends.

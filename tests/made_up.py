@@ -76,7 +76,9 @@ def report(obs_id: int, utc: str | datetime, **changes: Any) -> Record:
     } | changes
 
 
-def airport(seq_id: int, code: str, latitude: float | None, longitude: float | None, country: str | None = "US") -> Record:
+def airport(
+    seq_id: int, code: str, latitude: float | None, longitude: float | None, country: str | None = "US"
+) -> Record:
     return {
         "airport_seq_id": seq_id,
         "airport_id": seq_id // 10,
@@ -226,7 +228,9 @@ def messy_sources(seed: int = 7) -> dict[str, list[Record]]:
     """Sources in no order of time, in which one flight is re-sent and one report copied very often."""
     rng = random.Random(seed)
     flights = [_messy_flight(number, rng) for number in range(500)]
-    flights += [flight(1000 + number, arr_del15=float(number % 2), dep_del15=float(number % 3 == 0)) for number in range(150)]
+    flights += [
+        flight(1000 + number, arr_del15=float(number % 2), dep_del15=float(number % 3 == 0)) for number in range(150)
+    ]
     reports = [_messy_report(number, rng) for number in range(900)]
     reports += [*rng.sample(reports, 40), *[report(2000, "2018-06-01 14:00")] * 400]
     for records in (flights, reports):

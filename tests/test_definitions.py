@@ -16,7 +16,9 @@ from tests.support import assert_as_defined, settings
 DEFINED_JOBS = [name for name in JOBS if name in definitions.names()]
 
 # On the messy rows, jobs take the paths that they take on huge and skewed data.
-SETTINGS = {"small": {}, "empty": {}, "messy": {SMALL_BYTES_SETTING: 0, MIN_PIECE_ROWS_SETTING: 20, PERIOD_DAYS_SETTING: 1}}
+SETTINGS = {
+    "small": {}, "empty": {}, "messy": {SMALL_BYTES_SETTING: 0, MIN_PIECE_ROWS_SETTING: 20, PERIOD_DAYS_SETTING: 1}
+}
 
 
 @pytest.fixture(scope="module", params=SETTINGS)

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from offblock.features import jobs as features
+from offblock.reports import data_quality
 from offblock.reports import jobs as reports
-from tests.support import defined
+from tests.support import assert_same_rows, defined
 
 
 def assert_rank_within(values, estimate, quantile: float, error: float) -> None:
@@ -52,6 +53,14 @@ def test_category_counts(spark, data):
         assert abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
+def test_large_category_counts_do_not_change_when_flights_repeat(spark):
+    columns = ["op_unique_carrier", "op_carrier", "op_carrier_fl_num", "origin", "dest", "tail_num"]
+    flights = spark.range(30_000, numPartitions=1).selectExpr("2018 AS year", *[f"id AS {name}" for name in columns])
+    once = data_quality.category_sizes(flights).collect()
+    assert all(abs(row.approx_distinct - 30_000) <= 1_500 for row in once)
+    assert_same_rows(data_quality.category_sizes(flights.union(flights).repartition(5)), once)
+
+
 def test_principal_components(spark, data):
     scaled = defined("standardized_features", data).df().set_index("flight_id").sort_index()
     training = scaled.loc[defined("model_table", data).filter("year <> '2019'").df().flight_id].to_numpy()
@@ -71,7 +80,9 @@ def test_without_flights_there_are_no_components(spark, empty):
     assert features.pca_explained_variance(spark, empty).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["flights_per_year", "class_balance", "late_rate_by_carrier", "late_rate_by_time_block"])
+@pytest.mark.parametrize(
+    "name", ["flights_per_year", "class_balance", "late_rate_by_carrier", "late_rate_by_time_block"]
+)
 def test_reports_come_in_their_order(spark, messy, name):
     found = getattr(reports, name)(spark, messy).collect()
     assert [row[0] for row in found] == [row[0] for row in defined(name, messy).fetchall()]

@@ -27,13 +27,22 @@ DECODINGS = {
     },
     "cig_cavoc": {"22000,3,9,N": "N", "99999,9,9,9": "marked_missing", "": "absent"},
     "vis_distance": {"016093,5,N,7": 16093, "016093,7,N,5": "bad_quality", "1234567890,5": "not_numeric"},
-    "tmp_temp": {"+0100,5": 100, "-0011,1": -11, "9999,5": 9999, "+9999,9": "marked_missing", " 1,5": "not_numeric", None: "absent"},
+    "tmp_temp": {
+        "+0100,5": 100,
+        "-0011,1": -11,
+        "9999,5": 9999,
+        "+9999,9": "marked_missing",
+        " 1,5": "not_numeric",
+        None: "absent",
+    },
     "dew_temp": {"-0050,5": -50, "1.5,5": "not_numeric", "7": "bad_quality"},
     "slp_pressure": {"10208,5": 10208, "99999,9": "marked_missing", "10208\n,5": "not_numeric"},
     "precipitation": {"01,0000,9,5": 0, "01,0003": 1, "01,9999,9,9": "marked_missing"},
     "snow": {"0005,3,5,000000,9,9": 5, "0005,9,3,000000,9,9": "bad_quality", "0005,3": "bad_quality"},
     "weather_observation": {"AU,02,HZ ,5": "02", "AU,02,HZ ,7": "bad_quality"},
-    "cloud_coverage": {"09,5,+00300,7": 9, "9,5": "marked_missing", "10,5": "marked_missing", "02,3,+00300,5": "bad_quality"},
+    "cloud_coverage": {
+        "09,5,+00300,7": 9, "9,5": "marked_missing", "10,5": "marked_missing", "02,3,+00300,5": "bad_quality"
+    },
     "cloud_base_height": {"02,3,+00300,5,99,7": 300, "02,5,+00300": 5, "02,5,+00300,7,99,9": "bad_quality"},
     "ground_surface": {"05,7": "05", "05,3": "bad_quality", "99,9": "marked_missing"},
     "altimeter_set": {"10111,5,99999,7": 10111, "99999,9,99999,9": "marked_missing"},
@@ -61,7 +70,9 @@ def test_coded_values_and_the_reasons_to_drop_them(spark, field):
 
 
 def test_only_exact_and_possible_dates_are_read(evaluate):
-    flawed = ["2015-02-29", "3/7/2015", "2015-3-7", "2015-03-07 ", "2015-03-07\n", "2015-03-07T01", "0000-01-01", "", None]
+    flawed = [
+        "2015-02-29", "3/7/2015", "2015-3-7", "2015-03-07 ", "2015-03-07\n", "2015-03-07T01", "0000-01-01", "", None
+    ]
     expected = {"2016-02-29": date(2016, 2, 29), **dict.fromkeys(flawed)}
     assert evaluate(clock.iso_date("x"), "string", expected) == expected
 
@@ -77,7 +88,9 @@ def test_a_block_starts_with_two_digits(evaluate):
 
 
 def test_scheduled_times_stay_on_the_wall_clock_when_it_jumps(evaluate):
-    expected = {5: datetime(2019, 3, 10, 0, 5), 230: datetime(2019, 3, 10, 2, 30), 2400: None, 1275: None, -1: None, None: None}
+    expected = {
+        5: datetime(2019, 3, 10, 0, 5), 230: datetime(2019, 3, 10, 2, 30), 2400: None, 1275: None, -1: None, None: None
+    }
     assert evaluate(clock.at_time("DATE '2019-03-10'", "x"), "int", expected) == expected
 
 
@@ -88,7 +101,11 @@ def test_epoch_minutes_round_down_before_1970_too(evaluate):
 
 @pytest.mark.parametrize("zone", ["America/New_York", "America/Phoenix", "America/St_Johns", "Australia/Adelaide"])
 def test_local_time_follows_the_zone_database(evaluate, zone):
-    times = [start + timedelta(minutes=37 * step) for start in (datetime(2019, 3, 10), datetime(2019, 11, 3)) for step in range(20)]
+    times = [
+        start + timedelta(minutes=37 * step)
+        for start in (datetime(2019, 3, 10), datetime(2019, 11, 3))
+        for step in range(20)
+    ]
     on_the_wall = [time.replace(tzinfo=timezone.utc).astimezone(ZoneInfo(zone)).replace(tzinfo=None) for time in times]
     expected = {time: (wall - datetime(1970, 1, 1)) // timedelta(minutes=1) for time, wall in zip(times, on_the_wall)}
     assert evaluate(clock.local_epoch_minute("x", repr(zone)), "timestamp_ntz", times) == expected

@@ -24,7 +24,12 @@ PLACES = {"airports": made_up.AIRPORTS, "zone_polygons": made_up.ZONES}
 # Each load revises stored flights on days for which it holds no record itself.
 LOADS = [
     (
-        [flight(1, "2018-01-05", arr_del15=1.0), flight(2, "2018-06-10"), flight(3, "2018-06-20"), flight(4, "2018-06-15", crs_dep_time=300)],
+        [
+            flight(1, "2018-01-05", arr_del15=1.0),
+            flight(2, "2018-06-10"),
+            flight(3, "2018-06-20"),
+            flight(4, "2018-06-15", crs_dep_time=300),
+        ],
         [report(1, "2018-01-01 12:00"), report(2, "2018-06-01 12:00"), report(3, "2018-06-18 12:00")],
     ),
     # A late leg, two late reports, and a report that lets the former last one match.
@@ -51,7 +56,9 @@ def daily_periods(spark):
 def delivered(folder, loads) -> str:
     """The distinct records of these loads as one set of sources."""
     flights = {record["flight_id"]: record for load, _ in loads for record in load}
-    return made_up.write_sources(folder, flights=list(flights.values()), weather=[r for _, load in loads for r in load], **PLACES)
+    return made_up.write_sources(
+        folder, flights=list(flights.values()), weather=[r for _, load in loads for r in load], **PLACES
+    )
 
 
 def fail_on_call(number: int, function):
@@ -69,8 +76,10 @@ def fail_on_call(number: int, function):
 def test_after_each_load_the_table_equals_a_full_run(spark, tmp_path):
     output, january = str(tmp_path / "store"), []
     for number, load in enumerate(LOADS):
-        table = incremental.flights_weather_incremental(spark, delivered(tmp_path / f"load{number}", [load]), output, loads=1)
-        assert_as_defined(table, "flights_weather_incremental", delivered(tmp_path / f"all{number}", LOADS[: number + 1]))
+        this_load = delivered(tmp_path / f"load{number}", [load])
+        all_so_far = delivered(tmp_path / f"all{number}", LOADS[: number + 1])
+        table = incremental.flights_weather_incremental(spark, this_load, output, loads=1)
+        assert_as_defined(table, "flights_weather_incremental", all_so_far)
         store = TableStore(spark, output)
         january.append(store.folders(flights_weather.TABLE, [min(map(int, store.partitions(flights_weather.TABLE)))]))
     assert january[0] == january[1] == january[2] != january[3]
@@ -104,7 +113,9 @@ def test_applying_an_airport_export_again_changes_nothing(spark, messy, tmp_path
     assert_same_rows(again, [(*row[:-1], "unchanged") for row in merged.collect()])
 
 
-@pytest.mark.parametrize("name", ["stream_weather_decode", "stream_station_latest", "stream_previous_leg", "stream_flights_with_weather"])
+@pytest.mark.parametrize(
+    "name", ["stream_weather_decode", "stream_station_latest", "stream_previous_leg", "stream_flights_with_weather"]
+)
 def test_a_restarted_stream_takes_in_the_files_that_came_since(spark, tmp_path, name):
     landing = {source: tmp_path / source for source in ("flights", "weather")}
     for number, load in enumerate(LOADS[:3]):
@@ -116,13 +127,17 @@ def test_a_restarted_stream_takes_in_the_files_that_came_since(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(merges, "merge_hourly_counts"), (runner.log, "info")], ids=["before the commit", "after the commit"]
+    ("owner", "step"),
+    [(merges, "merge_hourly_counts"), (runner.log, "info")],
+    ids=["before the commit", "after the commit"],
 )
 def test_a_stop_neither_loses_nor_repeats_a_batch(spark, messy, tmp_path, monkeypatch, owner, step):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(owner, step, fail_on_call(2, getattr(owner, step)))
         streaming.stream_origin_late_rates(spark, messy, str(tmp_path))
-    assert_as_defined(streaming.stream_origin_late_rates(spark, messy, str(tmp_path)), "stream_origin_late_rates", messy)
+    assert_as_defined(
+        streaming.stream_origin_late_rates(spark, messy, str(tmp_path)), "stream_origin_late_rates", messy
+    )
     assert TableStore(spark, str(tmp_path)).notes[f"batch:{merges.ORIGIN_HOURS}"] >= 2
 
 

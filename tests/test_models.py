@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from offblock.checks import CheckFailed
 from offblock.features import jobs as features
 from offblock.models import alerting, classifiers, deployment, jobs, metrics, training, tuning
+from offblock.models.nested import nested_areas
+from offblock.operators.sizes import SMALL_BYTES_SETTING
 from offblock.plans.jobs import STAGES, late_departure_end_to_end
 from offblock.plans.preparation import Preparation
 from offblock.prepare.model_table import ALL_FEATURES, LABEL, SELECTED_FEATURES, Features, outside_year, split
 from offblock.sources.local import from_rows
 from offblock.sources.store import TableStore
-from tests.support import assert_as_defined, assert_same_rows, defined
+from tests.support import assert_as_defined, assert_same_rows, defined, settings
 
 # The full forest grid and fifty boosted trees take minutes, so the tests run the same code on fewer.
 SMALL_FORESTS = tuning.ForestGrid(depths=(4, 8), sizes=(5, 20))
@@ -46,7 +48,8 @@ def rule_area(rows) -> float:
 
 
 def assert_good_on_2019(scores, examples, allowance: float):
-    scored, held_out = scores.toPandas().set_index("flight_id").sort_index(), examples[examples.year == "2019"].sort_index()
+    scored = scores.toPandas().set_index("flight_id").sort_index()
+    held_out = examples[examples.year == "2019"].sort_index()
     assert scored.dep_del15.equals(held_out.dep_del15)
     assert scored.probability.between(0, 1).all() and (scored.prediction == (scored.probability > 0.5)).all()
     assert roc_area(scored.probability, scored.dep_del15) >= rule_area(held_out) - allowance
@@ -72,8 +75,8 @@ def test_rates_are_null_without_their_class(spark):
     assert (card.tnr, card.tpr, card.precision_rate, card.area_roc, card.area_pr) == (1.0, None, None, None, None)
 
 
-@pytest.mark.parametrize("data", ["small", "messy"])
-def test_the_rule_tree_equals_exhaustive_search(spark, request, data):
+@pytest.mark.parametrize(("data", "forced"), [("small", {}), ("messy", {SMALL_BYTES_SETTING: 0})])
+def test_the_rule_tree_equals_exhaustive_search(spark, request, data, forced):
     folder, names = request.getfixturevalue(data), jobs.RULE_FEATURES.names
     columns = ", ".join(f"coalesce({name}::INTEGER, -1)" for name in names)
 
@@ -85,7 +88,11 @@ def test_the_rule_tree_equals_exhaustive_search(spark, request, data):
         return [row for row in rows if row[position] <= threshold], [row for row in rows if row[position] > threshold]
 
     def grow(node, rows):
-        cuts = [(position, value) for position in range(len(names)) for value in sorted({row[position] for row in rows})[:-1]]
+        cuts = [
+            (position, value)
+            for position in range(len(names))
+            for value in sorted({row[position] for row in rows})[:-1]
+        ]
         best = min(((sum(map(impurity, sides(rows, *cut))), cut) for cut in cuts), default=None) if node < 16 else None
         sizes = (node, len(rows), sum(row[-1] for row in rows))
         if best is None or best[0] >= impurity(rows):
@@ -93,15 +100,19 @@ def test_the_rule_tree_equals_exhaustive_search(spark, request, data):
         left, right = sides(rows, *best[1])
         return [(*sizes, names[best[1][0]], best[1][1]), *grow(2 * node, left), *grow(2 * node + 1, right)]
 
-    expected = grow(1, defined("model_table", folder).filter("year <> '2019'").project(f"{columns}, {LABEL}").fetchall())
-    assert_same_rows(jobs.delay_rule_tree(spark, folder), expected)
+    rows = defined("model_table", folder).filter("year <> '2019'").project(f"{columns}, {LABEL}").fetchall()
+    with settings(spark, forced):
+        assert_same_rows(jobs.delay_rule_tree(spark, folder), grow(1, rows))
 
 
 def test_exported_vectors_are_those_that_models_see(spark, messy):
     table = Preparation(spark, messy).model_table(SELECTED_FEATURES)
     with training.training_set(outside_year(table, 2019), SELECTED_FEATURES) as encoded:
         seen = encoded.encoder.transform(table).select("flight_id", "features", LABEL).collect()
-    assert_same_rows(features.feature_vectors(spark, messy), [(number, vector.toArray().tolist(), label) for number, vector, label in seen])
+    assert_same_rows(
+        features.feature_vectors(spark, messy),
+        [(number, vector.toArray().tolist(), label) for number, vector, label in seen],
+    )
 
 
 def hard_area(model, encoded) -> float:
@@ -113,7 +124,7 @@ def test_a_cut_tree_scores_like_one_fitted_to_that_depth(splits):
     with training.training_set(split(splits, "train"), SELECTED_FEATURES) as encoded:
         held_out = encoded.encoder.transform(split(splits, "validation"))
         fitted = {depth: encoded.fit_classifier(DecisionTreeClassifier(maxDepth=depth)) for depth in (2, 5, 9)}
-        nested = tuning.nested_areas(fitted[9], held_out, list(fitted), [1])
+        nested = nested_areas(fitted[9], held_out, list(fitted), [1])
         assert nested == pytest.approx({(depth, 1): hard_area(tree, held_out) for depth, tree in fitted.items()})
 
 
@@ -124,7 +135,7 @@ def test_a_cut_forest_scores_like_one_fitted_to_that_depth(splits):
     with training.training_set(split(splits, "train"), SELECTED_FEATURES) as encoded:
         held_out = encoded.encoder.transform(split(splits, "validation"))
         deep, shallow = encoded.fit_classifier(forest(7)), encoded.fit_classifier(forest(4))
-        nested = tuning.nested_areas(deep, held_out, [4, 7], [1, 6])
+        nested = nested_areas(deep, held_out, [4, 7], [1, 6])
         expected = {(7, 6): deep, (4, 6): shallow, (7, 1): deep.trees[0], (4, 1): shallow.trees[0]}
         assert nested == pytest.approx({setting: hard_area(model, held_out) for setting, model in expected.items()})
 
@@ -144,7 +155,11 @@ def test_scores_ignore_row_order_and_every_label_outside_the_train_set(splits):
 
 def test_tiny_one_sided_and_empty_training_sets(spark):
     tiny = Features(("kind", "blank"), ("size",))
-    rows = from_rows(spark, [(1, "a", None, None, 0), (2, "", None, 3, 0)], f"flight_id bigint, kind string, blank string, size int, {LABEL} int")
+    rows = from_rows(
+        spark,
+        [(1, "a", None, None, 0), (2, "", None, 3, 0)],
+        f"flight_id bigint, kind string, blank string, size int, {LABEL} int",
+    )
     model = training.fit(rows, tiny, DecisionTreeClassifier())
     assert_same_rows(training.score(model, rows.withColumn("kind", F.lit("unseen"))), [(0.0, 0)] * 2)
     with pytest.raises(CheckFailed, match="no labelled flights"):
@@ -189,16 +204,18 @@ def test_the_tuned_tree_is_the_best_of_its_grid(spark, medium, examples):
 
 def test_the_tuned_forest_is_the_best_of_its_grid(spark, medium, examples):
     (best,) = jobs.random_forest_grid_search(spark, medium, grid=SMALL_FORESTS).where("is_best").collect()
-    scored = assert_good_on_2019(jobs.random_forest_tuned_scores(spark, medium, grid=SMALL_FORESTS), examples, allowance=0)
+    scored = assert_good_on_2019(
+        jobs.random_forest_tuned_scores(spark, medium, grid=SMALL_FORESTS), examples, allowance=0
+    )
     assert set(zip(scored.max_depth, scored.num_trees)) == {(best.max_depth, best.num_trees)}
 
 
 def test_boosted_trees(spark, medium, examples):
-    assert_good_on_2019(jobs.boosted_trees_scores(spark, medium, rounds=FEW_TREES), examples, allowance=0.08)
+    assert_good_on_2019(jobs.boosted_trees_scores(spark, medium, trees=FEW_TREES), examples, allowance=0.08)
 
 
 def test_the_loss_curve_ends_at_the_log_loss_of_the_model(spark, medium, splits):
-    curve = sorted(jobs.boosting_loss_curve(spark, medium, rounds=FEW_TREES).collect())
+    curve = sorted(jobs.boosting_loss_curve(spark, medium, trees=FEW_TREES).collect())
     scored = training.score(classifiers.boosted_trees(splits, FEW_TREES), split(splits, "validation"), LABEL).collect()
     losses = [-math.log(chance if label else 1 - chance) for label, chance, _ in scored]
 
@@ -239,10 +256,14 @@ def test_the_backtest_beats_the_rule_year_after_year(spark, medium, examples):
 
 
 def test_thresholds_are_the_lowest_that_keep_their_budget(spark):
-    scores = from_rows(spark, [(0, 0.9), (1, 0.8), (1, 0.6), (0, 0.6), (0, 0.3), (0, 0.1)], f"{LABEL} int, probability double")
+    scores = from_rows(
+        spark, [(0, 0.9), (1, 0.8), (1, 0.6), (0, 0.6), (0, 0.3), (0, 0.1)], f"{LABEL} int, probability double"
+    )
     thresholds = alerting.thresholds_within(scores, [0.1, 0.25, 0.5])
     assert thresholds == {0.1: None, 0.25: 0.8, 0.5: 0.6}
-    assert_same_rows(alerting.outcomes(scores, thresholds).select("fpr_budget", "tp", "fp"), [(0.1, 0, 0), (0.25, 1, 1), (0.5, 2, 2)])
+    assert_same_rows(
+        alerting.outcomes(scores, thresholds).select("fpr_budget", "tp", "fp"), [(0.1, 0, 0), (0.25, 1, 1), (0.5, 2, 2)]
+    )
 
 
 def test_alert_budgets_hold_in_the_held_out_year(spark, medium):
@@ -265,7 +286,7 @@ def test_hindsight_flatters_the_selected_features(spark, medium):
 
 def test_the_whole_job_resumes_with_the_model_that_was_not_finished(spark, messy, tmp_path, monkeypatch):
     def run():
-        return late_departure_end_to_end(spark, messy, str(tmp_path), forest_grid=SMALL_FORESTS, rounds=FEW_TREES)
+        return late_departure_end_to_end(spark, messy, str(tmp_path), forest_grid=SMALL_FORESTS, trees=FEW_TREES)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(classifiers, "boosted_trees", lambda *arguments: 1 / 0)
@@ -279,6 +300,7 @@ def test_the_whole_job_resumes_with_the_model_that_was_not_finished(spark, messy
     assert all(store.notes[f"rows:{table}"] == store.read(table).count() for table in STAGES)
     for table in ("flights_clean", "weather_clean", "flights_with_weather", "model_table"):
         assert_as_defined(store.read(table), table, messy)
-    sizes = defined("model_table", messy).filter("year = '2019'").aggregate(f"count(*), sum({LABEL})").fetchone()
+    (sizes,) = defined("model_table", messy).filter("year = '2019'").aggregate(f"count(*), sum({LABEL})").fetchall()
     assert sorted(row.model for row in comparison) == ["boosted_trees", "decision_tree", "random_forest"]
-    assert {(row.test_rows, row.late_rows) for row in comparison} == {(row.tp + row.fp + row.tn + row.fn, row.tp + row.fn) for row in comparison} == {sizes}
+    for row in comparison:
+        assert (row.test_rows, row.late_rows) == (row.tp + row.fp + row.tn + row.fn, row.tp + row.fn) == sizes

@@ -37,15 +37,22 @@ def largest_partition_share(rows) -> float:
 @pytest.mark.parametrize("cuts", ["none", "sampled", "given"])
 def test_scans_equal_plain_windows(spark, cuts, descending):
     rng = random.Random(1)
-    values = [(rng.choice([None, None, "a", "b"]), rng.choice([None, 7, rng.randrange(-50, 50)]), n, rng.choice([None, n])) for n in range(400)]
+    values = [
+        (rng.choice([None, None, "a", "b"]), rng.choice([None, 7, rng.randrange(-50, 50)]), n, rng.choice([None, n]))
+        for n in range(400)
+    ]
     rows = from_rows(spark, values, "k string, t int, n int, v int")
     direction = F.desc if descending else F.asc
     window = Window.partitionBy("k").orderBy(direction("t"), direction("n"))
-    expected = rows.select("*", F.lag("v").over(window), F.sum("v").over(window), F.sum("v").over(Window.partitionBy("k")))
+    expected = rows.select(
+        "*", F.lag("v").over(window), F.sum("v").over(window), F.sum("v").over(Window.partitionBy("k"))
+    )
 
     scans = {"before": previous("v"), "so_far": running_sum("v"), "total": group_sum("v")}
     with settings(spark, {} if cuts == "none" else {MIN_PIECE_ROWS_SETTING: 5, **ALWAYS_LARGE}):
-        found = scan_groups(rows, ["k"], ["t", "n"], scans, descending=descending, piece=F.expr("t DIV 4") if cuts == "given" else None)
+        found = scan_groups(
+            rows, ["k"], ["t", "n"], scans, descending=descending, piece=F.expr("t DIV 4") if cuts == "given" else None
+        )
     assert_same_rows(found, expected.collect())
 
 
@@ -96,9 +103,14 @@ def test_asof_join_spreads_a_single_key(spark):
 
 def test_nearest_join_equals_brute_force(spark):
     rng = random.Random(3)
-    sites = [(f"s{number:03}", rng.gauss(40, spread), rng.gauss(-90, spread)) for number, spread in enumerate([0.01, 1, 20] * 60)]
+    sites = [
+        (f"s{number:03}", rng.gauss(40, spread), rng.gauss(-90, spread))
+        for number, spread in enumerate([0.01, 1, 20] * 60)
+    ]
     sites += [("tie-b", 1.0, 0.0), ("tie-a", -1.0, 0.0), ("tie-c", -1.0, 0.0), ("lost", None, 0.0)]
-    points = [(number, rng.gauss(40, spread), rng.gauss(-90, spread)) for number, spread in enumerate([0.01, 2, 60] * 40)]
+    points = [
+        (number, rng.gauss(40, spread), rng.gauss(-90, spread)) for number, spread in enumerate([0.01, 2, 60] * 40)
+    ]
     points += [(-1, 0.0, 0.0), (-2, 5e4, -7e6), (-3, None, 1.0), (-4, *sites[0][1:])]
 
     def nearest(y, x):
@@ -108,7 +120,11 @@ def test_nearest_join_equals_brute_force(spark):
         return site, distance
 
     coordinates = "latitude double, longitude double"
-    found = nearest_join(from_rows(spark, points, f"id int, {coordinates}"), from_rows(spark, sites, f"site string, {coordinates}"), "site")
+    found = nearest_join(
+        from_rows(spark, points, f"id int, {coordinates}"),
+        from_rows(spark, sites, f"site string, {coordinates}"),
+        "site",
+    )
     assert_same_rows(found, [(*point, *nearest(*point[1:])) for point in points])
 
 
@@ -128,16 +144,22 @@ def test_points_on_edges_corners_and_in_notches(spark):
         [(number, f"zone {number}", ring) for number, ring in rings.items()],
         "polygon_id int, zone string, ring array<struct<longitude: double, latitude: double>>",
     )
-    found = containing_polygon(from_rows(spark, [*points, (None, 1.0)], "latitude double, longitude double"), polygons, ["zone"])
+    found = containing_polygon(
+        from_rows(spark, [*points, (None, 1.0)], "latitude double, longitude double"), polygons, ["zone"]
+    )
     assert_same_rows(found, [*[(*point, holder(*point)) for point in points], (None, 1.0, None)])
 
 
 def test_the_newest_row_wins_whole_and_null_keys_match_nothing(spark):
-    versions = from_rows(spark, [("a", 1, "old"), ("a", 2, None), (None, 1, "x"), (None, 3, "y")], "k string, n int, v string")
+    versions = from_rows(
+        spark, [("a", 1, "old"), ("a", 2, None), (None, 1, "x"), (None, 3, "y")], "k string, n int, v string"
+    )
     newest = newest_per_key(versions, ["k"], ["n"])
     assert_same_rows(newest, [("a", 2, None), (None, 3, "y")])
     facts = from_rows(spark, [("a",), ("a",), (None,), ("b",)], "k string")
-    assert_same_rows(look_up(facts, newest, ["k"]), [("a", 2, None), ("a", 2, None), (None, None, None), ("b", None, None)])
+    assert_same_rows(
+        look_up(facts, newest, ["k"]), [("a", 2, None), ("a", 2, None), (None, None, None), ("b", None, None)]
+    )
 
 
 def test_centres_are_exact_over_the_whole_range_of_int(spark):
@@ -159,7 +181,9 @@ def test_nan_counts_as_missing(spark):
 
 
 def test_histograms_of_extreme_and_constant_columns(spark):
-    rows = from_rows(spark, [(-(2**31), 7, None), (0, 7, None), (2**31 - 1, None, None)], "wide int, flat int, absent int")
+    rows = from_rows(
+        spark, [(-(2**31), 7, None), (0, 7, None), (2**31 - 1, None, None)], "wide int, flat int, absent int"
+    )
     filled = distributions.histograms(rows, rows.columns, 4).select("feature", "bin_no", "occurrences")
     expected = [("wide", number, count) for number, count in enumerate([1, 0, 1, 1])]
     assert_same_rows(filled, expected + [("flat", number, count) for number, count in enumerate([0, 0, 2, 0])])

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from offblock.operators.keyed import look_up
+from offblock.operators.sizes import SMALL_BYTES_SETTING
 from offblock.plans.preparation import Preparation
 from offblock.prepare import airports
 from offblock.prepare.jobs import flights_with_weather
@@ -16,6 +18,12 @@ from tests.support import assert_as_defined, settings
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
+@pytest.fixture(autouse=True)
+def plans_for_large_inputs(spark):
+    with settings(spark, {SMALL_BYTES_SETTING: 0}):
+        yield
+
+
 def plan_of(rows) -> str:
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
         return rows._jdf.queryExecution().executedPlan().toString()

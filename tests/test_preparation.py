@@ -27,12 +27,18 @@ def test_a_flight_gets_the_report_in_force_two_hours_before(spark, tmp_path):
         report(5, "2019-11-03 12:00"),
     ]
     flights = [flight(time, "2019-11-03", crs_dep_time=time) for time in (229, 230, 329, 330, 500, 859, 900)]
-    data = made_up.write_sources(tmp_path, flights=flights, weather=reports * 2, airports=made_up.AIRPORTS, zone_polygons=made_up.ZONES)
+    data = made_up.write_sources(
+        tmp_path, flights=flights, weather=reports * 2, airports=made_up.AIRPORTS, zone_polygons=made_up.ZONES
+    )
     matches = [(229, None, None), (230, 1, 100), (329, 1, 100), (330, 2, 100), (500, 4, None), (859, 4, None)]
 
     jobs.flights_with_weather(spark, data)
-    assert_same_rows(spark.sql("SELECT flight_id, obs_id, tmp_temp FROM flights_with_weather"), [*matches, (900, None, None)])
-    assert_same_rows(jobs.flights_weather_asof(spark, data).select("flight_id", "obs_id", "tmp_temp"), [*matches, (900, 5, 100)])
+    assert_same_rows(
+        spark.sql("SELECT flight_id, obs_id, tmp_temp FROM flights_with_weather"), [*matches, (900, None, None)]
+    )
+    assert_same_rows(
+        jobs.flights_weather_asof(spark, data).select("flight_id", "obs_id", "tmp_temp"), [*matches, (900, 5, 100)]
+    )
 
 
 def test_a_stopped_run_resumes_and_a_finished_one_is_replaced(spark, messy, tmp_path, monkeypatch):

@@ -51,7 +51,10 @@ def test_an_export_file_is_loaded_and_its_broken_lines_are_set_aside(spark, mess
     (tmp_path / "export.csv").write_text("\n".join(made_up.AIRPORT_LINES), encoding="utf-8")
     sources = RawSources(spark, messy, {"airport_lines": f"{tmp_path}/export.csv"})
     loaded = jobs.airport_csv_load(spark, sources, f"{tmp_path}/out")
-    reasons = {row.line_no: row.reason for row in TableStore(spark, f"{tmp_path}/out").read("airport_export_quarantine").collect()}
+    reasons = {
+        row.line_no: row.reason
+        for row in TableStore(spark, f"{tmp_path}/out").read("airport_export_quarantine").collect()
+    }
 
     assert_same_rows(loaded.select("line_no", "latitude"), [(2, 40.0), (3, 40.0), (5, None), (6, 1.0)])
     assert sorted(reasons) == list(range(8, len(made_up.AIRPORT_LINES) + 1))
@@ -66,8 +69,12 @@ def test_an_export_file_is_loaded_and_its_broken_lines_are_set_aside(spark, mess
 def test_published_deliveries_are_typed_and_numbered_in_the_order_of_loading(spark, tmp_path):
     texts = [f"string(NULL) AS {name.upper()}" for name in schemas.WEATHER.names[4:]]
     for station in (1, 2):
-        columns = [f"{station} AS STATION", "timestamp_seconds(id * 3600) AS DATE", "'40.5' AS LATITUDE", "1 AS UNUSED", *texts]
-        upstream.ingest(spark.range(0, 4, numPartitions=2).selectExpr(*columns), "weather", f"{tmp_path}/weather.parquet")
+        columns = [
+            f"{station} AS STATION", "timestamp_seconds(id * 3600) AS DATE", "'40.5' AS LATITUDE", "1 AS UNUSED", *texts
+        ]
+        upstream.ingest(
+            spark.range(0, 4, numPartitions=2).selectExpr(*columns), "weather", f"{tmp_path}/weather.parquet"
+        )
     reports = sorted(RawSources(spark, str(tmp_path))["weather"].collect())
 
     assert len({report.obs_id for report in reports}) == 8
