@@ -25,6 +25,10 @@ from offblock.sources.scratch import materialize, scratch_scope
 # A column that gives both classes the same total weight, for a classifier's ``weightCol``.
 CLASS_WEIGHT = "class_weight"
 
+# A leaf's late share becomes a probability, which a handful of flights cannot support. Forests do without
+# this limit, since they average over many leaves.
+MIN_LEAF_ROWS = 20
+
 # A model carries its category lists to every task, and a tree keeps statistics for each category.
 MAX_CATEGORIES = 1_000_000
 
