@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.distributions import name_at, stacked
 from offblock.operators.keyed import look_up
-from offblock.operators.ordered import running_sum, scan_groups
+from offblock.operators.ordered import with_sums
 from offblock.prepare.model_table import Features
 from offblock.sources.scratch import materialize
 
@@ -38,11 +38,10 @@ def number_by_frequency(rows: DataFrame, categories: Sequence[str], label: str |
         .union(extras)
         .groupBy("feature", "category")
         .agg(F.expr("sum(frequency) AS frequency"))
-        .withColumn("_rarity", F.expr("IF(category IS NULL, 0, -frequency)"))
+        .selectExpr("*", "IF(category IS NULL, 0, -frequency) AS rarity", "1 AS categories")
     )
-    stored = materialize(counted, "categories")
-    ranked = scan_groups(stored, ["feature"], ["_rarity", "category"], {"_rank": running_sum("1")})
-    return ranked.selectExpr("feature", "category", "int(_rank - 1) AS category_no", "frequency")
+    ranked = with_sums(materialize(counted, "categories"), ["feature"], ["rarity", "category"], ["categories"])
+    return ranked.selectExpr("feature", "category", "int(categories_so_far - 1) AS category_no", "frequency")
 
 
 def with_vector(rows: DataFrame, features: Features, index: DataFrame) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.distributions import name_at, positions, stacked
-from offblock.operators.ordered import group_sum, running_sum, scan_groups
+from offblock.operators.ordered import with_sums
 from offblock.prepare.model_table import LABEL, Features
 from offblock.sources.scratch import materialize
 
 # The fall in Gini impurity, in a form that subtracts no two nearly equal impurities.
 _GAIN = """
-    2 * left_rows / all_rows * (all_rows - left_rows) / all_rows
-    * pow(left_late / left_rows - try_divide(all_late - left_late, all_rows - left_rows), 2)
+    2 * rows_so_far / rows_total * (rows_total - rows_so_far) / rows_total
+    * pow(late_so_far / rows_so_far - try_divide(late_total - late_so_far, rows_total - rows_so_far), 2)
 """
 
 
@@ -27,16 +27,9 @@ def label_counts(values: DataFrame, *keys: str) -> DataFrame:
 def with_gains(counts: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column | None = None) -> DataFrame:
     """Add to :func:`label_counts` the ``gain`` of splitting each group after the row; null after its last.
 
-    The sizes of the left side and of the group come along as ``left_rows``, ``left_late``, ``all_rows``
-    and ``all_late``.
+    Both counts come along for the left side, with the suffix ``_so_far``, and for the group, with ``_total``.
     """
-    scans = {
-        "left_rows": running_sum("rows"),
-        "left_late": running_sum("late"),
-        "all_rows": group_sum("rows"),
-        "all_late": group_sum("late"),
-    }
-    return scan_groups(counts, keys, order, scans, piece=piece).withColumn("gain", F.expr(_GAIN))
+    return with_sums(counts, keys, order, ["rows", "late"], piece).withColumn("gain", F.expr(_GAIN))
 
 
 def best_gains(examples: DataFrame, features: Features) -> DataFrame:

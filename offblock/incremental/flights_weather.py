@@ -80,7 +80,7 @@ def _update_stations(tables: Transaction, load: DataFrame, master: DataFrame, po
 
 def _add_reports(tables: Transaction, localized: DataFrame, periods: Periods) -> DataFrame:
     """Store the reports of all stations, since any may become an airport's nearest, and return the last ones."""
-    reports = weather.derive(localized, _REPORT_COLUMNS).where("local_minute IS NOT NULL")
+    reports = weather.derive(localized, _REPORT_COLUMNS).where("local_minute IS NOT NULL").distinct()
     filed_reports = reports.withColumn(PERIOD, periods.of(clock.from_epoch_minute("local_minute")))
     added = tables.append(_REPORTS, filed_reports, F.col(PERIOD)).read(_REPORTS)
     return update_last_rows(tables, _LAST_REPORTS, added, "station", ["local_minute", *weather.PRECEDENCE])

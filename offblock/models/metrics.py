@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.ordered import group_sum, running_sum, scan_groups
+from offblock.operators.ordered import with_sums
 from offblock.prepare.model_table import LABEL
 from offblock.sources.scratch import materialize
 from offblock.threads import map_together
@@ -68,14 +68,9 @@ def threshold_counts(scored: DataFrame, score: str, keys: Sequence[str] = ()) ->
         .groupBy(*keys, F.col(score).alias("threshold"))
         .agg(F.expr(f"count_if({LABEL} = 1) AS late"), F.expr(f"count_if({LABEL} = 0) AS on_time"))
     )
-    scans = {
-        "tp": running_sum("late"),
-        "fp": running_sum("on_time"),
-        "all_late": group_sum("late"),
-        "all_on_time": group_sum("on_time"),
-    }
-    totals = scan_groups(materialize(tied, "score-counts"), keys, ["threshold"], scans, descending=True)
-    return totals.selectExpr(*tied.columns, "tp", "fp", "all_on_time - fp AS tn", "all_late - tp AS fn")
+    summed = with_sums(materialize(tied, "score-counts"), keys, ["threshold"], ["late", "on_time"])
+    below = summed.selectExpr("*", "on_time_so_far - on_time AS tn", "late_so_far - late AS fn")
+    return below.selectExpr(*tied.columns, "late_total - fn AS tp", "on_time_total - tn AS fp", "tn", "fn")
 
 
 def _areas() -> list[Column]:

@@ -46,10 +46,10 @@ def grow(examples: DataFrame, features: Sequence[str], depth: int) -> list[Node]
         if not splits:
             break
         for split in splits:
-            parent, left, right = split.node_id, 2 * split.node_id, 2 * split.node_id + 1
-            nodes[parent] = nodes[parent]._replace(feature=features[split.position], threshold=split.value)
-            nodes[left] = Node(left, split.left_rows, split.left_late)
-            nodes[right] = Node(right, split.all_rows - split.left_rows, split.all_late - split.left_late)
+            node = nodes[split.node_id]._replace(feature=features[split.position], threshold=split.value)
+            left = Node(2 * node.node_id, split.rows, split.late)
+            right = Node(left.node_id + 1, node.flights - left.flights, node.late_flights - left.late_flights)
+            nodes.update({grown.node_id: grown for grown in (node, left, right)})
     return sorted(nodes.values())
 
 
@@ -62,12 +62,12 @@ def _route(nodes: Mapping[int, Node], node_id: int) -> str:
 
 
 def _best_splits(rows: DataFrame, features: Sequence[str]) -> list[Row]:
-    """One row for each node that a split improves."""
+    """One row for each node that a split improves, with the ``rows`` and the ``late`` rows that go left."""
     counts = label_counts(stacked(rows, features, ["node_id", LABEL]), "node_id", "position", "value")
     piece = F.expr(f"value DIV {VALUES_PER_PIECE}")
     candidates = with_gains(counts, ["node_id", "position"], ["value"], piece).where(f"gain >= {_TOLERANCE}")
     # Only a piece's best candidates go on to meet those of the node's other pieces.
     for rivals in (Window.partitionBy("node_id", "position", piece), Window.partitionBy("node_id")):
         candidates = candidates.withColumn("best", F.max("gain").over(rivals)).where(f"best - gain < {_TOLERANCE}")
-    first = "min(struct(position, value, left_rows, left_late, all_rows, all_late)) AS split"
+    first = "min(struct(position, value, rows_so_far AS rows, late_so_far AS late)) AS split"
     return candidates.groupBy("node_id").agg(F.expr(first)).select("node_id", "split.*").collect()

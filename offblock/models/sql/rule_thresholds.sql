@@ -1,7 +1,10 @@
 -- For each year and distinct score, the late and on-time flights that reach it.
-SELECT DISTINCT year, score AS threshold,
-    count(*) FILTER (is_late) OVER reaching AS tp, count(*) FILTER (NOT is_late) OVER reaching AS fp,
-    count(*) FILTER (is_late) OVER (PARTITION BY year) AS positives,
-    count(*) FILTER (NOT is_late) OVER (PARTITION BY year) AS negatives
-FROM rule_predictions
-WINDOW reaching AS (PARTITION BY year ORDER BY score DESC)
+WITH tied AS (
+    SELECT year, score AS threshold, count(*) FILTER (is_late) AS late, count(*) FILTER (NOT is_late) AS on_time
+    FROM rule_predictions
+    GROUP BY ALL
+)
+SELECT year, threshold, (sum(late) OVER reaching)::BIGINT AS tp, (sum(on_time) OVER reaching)::BIGINT AS fp,
+    (sum(late) OVER whole)::BIGINT AS positives, (sum(on_time) OVER whole)::BIGINT AS negatives
+FROM tied
+WINDOW whole AS (PARTITION BY year), reaching AS (PARTITION BY year ORDER BY threshold DESC)

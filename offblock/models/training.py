@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import ClassificationModel, Classifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.checks import CheckFailed
@@ -67,11 +67,11 @@ def training_set(
     run side by side should each ask for their ``cluster_share`` only.
     """
     spark = examples.sparkSession
-    rows, late, categories = _measure(examples, features)
+    rows, late = examples.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
     if not rows:
         raise CheckFailed("there are no labelled flights to train on")
-    if categories > MAX_CATEGORIES:
-        raise CheckFailed(f"the features have about {categories} categories, and a model holds {MAX_CATEGORIES}")
+    if rows * len(features.categories) > MAX_CATEGORIES:
+        _check_categories(examples, features)
     encoder = _encoder(features, fill_values or {}).fit(examples)
 
     cores = spark.sparkContext.defaultParallelism * cluster_share
@@ -90,14 +90,10 @@ def training_set(
         yield TrainingSet(encoder, materialize(vectors, "training-vectors"), bins_needed)
 
 
-def _measure(examples: DataFrame, features: Features) -> Row:
-    """The number of rows, of late rows and, roughly, of the categories of all features."""
-    values = stacked(examples, [f"string({name})" for name in (LABEL, *features.categories)])
-    return values.selectExpr(
-        "count_if(position = 0)",
-        "count_if(position = 0 AND value = '1')",
-        "approx_count_distinct(xxhash64(position, value))",
-    ).first()
+def _check_categories(examples: DataFrame, features: Features) -> None:
+    categories = stacked(examples, features.categories).distinct().count()
+    if categories > MAX_CATEGORIES:
+        raise CheckFailed(f"the features have {categories} categories, and a model holds {MAX_CATEGORIES}")
 
 
 def _encoder(features: Features, fill_values: Mapping[str, int]) -> Pipeline:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.keyed import look_up
-from offblock.operators.ordered import group_sum, running_sum, scan_groups
+from offblock.operators.ordered import with_sums
 from offblock.sources.scratch import materialize
 
 # Distinct whole numbers are sorted in pieces that span this many of them.
@@ -69,19 +69,14 @@ def centres(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``whole_mean`` is the mean cut toward zero, in exact arithmetic. A column without values has nulls.
     """
-    ranked = scan_groups(
-        _value_counts(rows, columns).unionByName(positions(rows, columns), allowMissingColumns=True),
-        ["position"],
-        ["value"],
-        {"rank": running_sum("occurrences"), "size": group_sum("occurrences")},
-        piece=F.expr(f"value DIV {VALUES_PER_PIECE}"),
-    )
+    counts = _value_counts(rows, columns).unionByName(positions(rows, columns), allowMissingColumns=True)
+    ranked = with_sums(counts, ["position"], ["value"], ["occurrences"], piece=F.expr(f"value DIV {VALUES_PER_PIECE}"))
     return (
         ranked.groupBy("position")
         .agg(
             F.expr("sum(occurrences) AS size"),
             F.expr("sum(CAST(value AS decimal(19, 0)) * occurrences) AS total"),
-            F.expr("min(value) FILTER (WHERE 2 * rank >= size) AS median"),
+            F.expr("min(value) FILTER (WHERE 2 * occurrences_so_far >= occurrences_total) AS median"),
         )
         .selectExpr(
             f"{name_at('position', columns)} AS feature",

@@ -1,19 +1,16 @@
 """Window functions over ordered groups of any size.
 
-A plain window sorts each group in one task, which stalls when one key holds a third of the table.
-:func:`scan_groups` gives the same answers but cuts groups into consecutive *pieces*:
+A plain window sorts each group in one task, which stalls when one key holds a third of the table. The functions
+here give the same answers, but cut such a group into consecutive *pieces* and run the window per piece. One extra
+row in each piece stands for the rest of its group. Where the cuts fall decides only how the work is spread.
 
-1. every piece is aggregated to one summary row, before any shuffle;
-2. a window over a group's few summaries gives each piece a *seed* that stands for the other pieces;
-3. the real window runs per piece, with the seed as its first row.
-
-Where the cuts fall decides only how the work is spread, never the result. A small input is not cut.
+Null keys form a group. ``order`` has to be unique within a group, and nulls count as smallest. Looking for
+oversized groups reads ``rows`` right away, so they should be cheap to read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,24 +22,10 @@ from offblock.operators.sizes import is_small
 MIN_PIECE_ROWS_SETTING = "spark.offblock.minPieceRows"
 _MIN_PIECE_ROWS = 20_000
 _MAX_PIECES = 20_000
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 8
 _SAMPLES_PER_PIECE = 16
 
-_ALL, _PIECE, _IS_ROW = "_all", "_piece", "_is_row"
-
-
-@dataclass(frozen=True)
-class Scan:
-    """A window function, stated so that it can be computed piece by piece.
-
-    ``summary`` aggregates a piece's values; its second argument is the aggregate that picks the value of
-    the piece's last row. ``seed`` runs over a group's summaries and ``result`` over a piece.
-    """
-
-    value: str
-    summary: Callable[[str, Callable[[str], Column]], Column]
-    seed: Callable[[str, WindowSpec], Column]
-    result: Callable[[str, WindowSpec], Column]
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def rows_before(window: WindowSpec) -> WindowSpec:
@@ -57,121 +40,112 @@ def whole_group(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def previous(value: str) -> Scan:
-    """The value in the preceding row, even if null; null for a group's first row."""
-    return Scan(
-        value,
-        summary=lambda column, last: last(column),
-        seed=lambda column, pieces: F.lag(column).over(pieces),
-        result=lambda column, rows: F.lag(column).over(rows),
-    )
-
+def with_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str], following: bool = False
+) -> DataFrame:
+    """Add each named SQL expression's value in the preceding row, or the ``following`` one; null if there is none.
 
-def running_sum(value: str) -> Scan:
-    """The sum up to and including the row."""
-    return Scan(
-        value,
-        summary=lambda column, _: F.sum(column),
-        seed=lambda column, pieces: F.sum(column).over(rows_before(pieces)),
-        result=lambda column, rows: F.sum(column).over(rows_so_far(rows)),
-    )
+    The row at a cut goes to both of its pieces: to one for its own answer, and to the other as a neighbour.
+    """
 
+    def neighbours(group: Sequence[str]) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return {name: (F.lead if following else F.lag)(F.expr(value)).over(window) for name, value in values.items()}
 
-def group_sum(value: str) -> Scan:
-    """The sum over the row's whole group."""
-    return Scan(
-        value,
-        summary=lambda column, _: F.sum(column),
-        seed=lambda column, pieces: F.sum(column).over(whole_group(pieces)) - F.zeroifnull(column),
-        result=lambda column, rows: F.sum(column).over(whole_group(rows)),
+    cut = _cut_large_groups(rows, keys, order)
+    if cut is None:
+        return rows.withColumns(neighbours(keys))
+    return (
+        cut.selectExpr("*", "explode(IF(_is_cut, array(0, 1), array(0))) AS _steps_back")
+        .withColumn("_piece", F.expr("_piece - _steps_back"))
+        .withColumns(neighbours([*keys, "_piece"]))
+        .where("_steps_back = 0" if following else "_steps_back = int(_is_cut)")
+        .drop("_piece", "_is_cut", "_steps_back")
     )
 
 
-def scan_groups(
+def with_sums(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    scans: Mapping[str, Scan],
-    *,
-    descending: bool = False,
+    columns: Sequence[str],
     piece: Column | None = None,
 ) -> DataFrame:
-    """Add one column per scan, computed within each group of ``keys`` along ``order``.
-
-    Null keys form a group, and without keys all rows do. ``order`` has to be unique within a group; nulls
-    count as smallest.
+    """Add for each column its sum up to and including the row, ``<column>_so_far``, and ``<column>_total``.
 
-    Pass ``piece`` if the data has a natural bound, such as one row per minute: any expression that
-    never falls as ``order`` rises. Without it the sizes of the groups are estimated right away and only
-    oversized ones are cut, which reads ``rows`` several times, so they should be cheap to read again.
+    A piece starts with a row that holds the sums of the earlier pieces, which are aggregated before any shuffle.
+    Pass ``piece`` if the data has a natural bound, such as one row per whole number: any expression that never
+    falls as ``order`` rises. The groups are then not measured. Without keys all rows are one group.
     """
     if not keys:
-        whole = rows.withColumn(_ALL, F.lit(True))
-        return scan_groups(whole, [_ALL], order, scans, descending=descending, piece=piece).drop(_ALL)
-
-    cut = None
-    if not is_small(rows):
-        cut = _cut_large_groups(rows, keys, order) if piece is None else rows.withColumn(_PIECE, piece)
-    direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
-    values = {name: F.expr(scan.value) for name, scan in scans.items()}
-    sort = [direction(column) for column in order]
+        return with_sums(rows.withColumn("_all", F.lit(True)), ["_all"], order, columns, piece).drop("_all")
+
+    def sums(suffix: str, window: WindowSpec) -> dict[str, Column]:
+        return {f"{column}{suffix}": F.sum(column).over(window) for column in columns}
+
+    if piece is None:
+        cut = _cut_large_groups(rows, keys, order)
+    else:
+        cut = None if is_small(rows) else rows.withColumn("_piece", piece)
     if cut is None:
-        group = Window.partitionBy(*keys).orderBy(*sort)
-        return rows.withColumns(values).withColumns({name: scan.result(name, group) for name, scan in scans.items()})
-
-    def last(column: str) -> Column:
-        return last_by(column, F.struct(*order))
-
-    valued = cut.withColumns({**values, _IS_ROW: F.lit(True)})
-    across = Window.partitionBy(*keys).orderBy(direction(_PIECE))
-    seeds = (
-        valued.groupBy(*keys, _PIECE)
-        .agg(*[scan.summary(name, last).alias(name) for name, scan in scans.items()])
-        .withColumns({name: scan.seed(name, across) for name, scan in scans.items()} | {_IS_ROW: F.lit(False)})
-    )
-    within = Window.partitionBy(_PIECE, *keys).orderBy(_IS_ROW, *sort)
-    return (
-        valued.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: scan.result(name, within) for name, scan in scans.items()})
-        .where(_IS_ROW)
-        .drop(_PIECE, _IS_ROW)
+        group = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns(sums("_so_far", rows_so_far(group)) | sums("_total", whole_group(group)))
+
+    across = Window.partitionBy(*keys).orderBy("_piece")
+    openings = (
+        cut.groupBy(*keys, "_piece")
+        .agg(*[F.sum(column).alias(column) for column in columns], F.lit(False).alias("_is_row"))
+        .withColumns(sums("", rows_before(across)) | sums("_of_group", whole_group(across)))
     )
+    within = rows_so_far(Window.partitionBy("_piece", *keys).orderBy("_is_row", *order))
+    added = sums("_so_far", within) | {f"{name}_total": F.first(f"{name}_of_group").over(within) for name in columns}
+    opened = cut.withColumn("_is_row", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+    return opened.withColumns(added).where("_is_row").selectExpr(*rows.columns, *added)
 
 
 def _cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Number the pieces of groups that would dominate a shuffle partition; None if there is no such group."""
+    """Cut the groups that would dominate a shuffle partition; None if there is no such group.
+
+    Adds ``_piece``, the number of cuts at or before the row, and ``_is_cut``.
+    """
+    piece_rows = None if is_small(rows) else _piece_rows_if_needed(rows, keys)
+    if piece_rows is None:
+        return None
+    cuts, count = _cut_points(rows.select(*keys, *order), keys, order, piece_rows)
+    numbered = rows.withColumns({"_place": F.struct(*keys, *order), "_piece": F.lit(0)})
+    # A binary search, one projection per step.
+    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+        is_past = F.get(cuts, F.expr(f"_piece + {step - 1}")) <= F.col("_place")
+        numbered = numbered.withColumn("_piece", F.col("_piece") + F.when(is_past, step).otherwise(0))
+    return numbered.withColumn("_is_cut", F.get(cuts, F.expr("_piece - 1")).eqNullSafe(F.col("_place"))).drop("_place")
+
+
+def _piece_rows_if_needed(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """The rows that a piece should have, if a sample suggests that some group fills half a shuffle partition."""
     conf = rows.sparkSession.conf
     min_piece_rows = int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
     share = min(_SAMPLES_PER_PIECE / min_piece_rows, 1.0)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {share}D AS _rows"))
-    total, largest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
-    pieces = min(_PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
-    piece_rows = max(min_piece_rows, int(total) // pieces)
-    if largest <= piece_rows:
-        return None
-
-    cuts, count = _cut_points(rows.select(*keys, *order), keys, order, piece_rows)
-    position = F.struct(*keys, *order)
-    numbered = rows.withColumn(_PIECE, F.lit(0))
-    # A binary search for the number of cuts at or before the row, one projection per step.
-    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
-        is_past = F.get(cuts, F.expr(f"{_PIECE} + {step - 1}")) <= position
-        numbered = numbered.withColumn(_PIECE, F.col(_PIECE) + F.when(is_past, step).otherwise(0))
-    return numbered
+    total, largest = sizes.selectExpr("zeroifnull(sum(_rows))", "zeroifnull(max(_rows))").first()
+    partition_rows = int(total) // int(conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(min_piece_rows, partition_rows // _PIECES_PER_PARTITION, int(total) // _MAX_PIECES)
+    return piece_rows if largest > max(piece_rows, partition_rows / 2) else None
 
 
-def _cut_points(positions: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int) -> tuple[Column, int]:
-    """A sorted literal array of at most ``_MAX_PIECES`` positions, about ``piece_rows`` apart, and its length.
+def _cut_points(places: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int) -> tuple[Column, int]:
+    """A sorted literal array of at most ``_MAX_PIECES`` of the places, about ``piece_rows`` apart, and its length.
 
-    As a literal, the cuts are the same for every task and every retry.
+    As a literal, the cuts are the same for every task and every retry. They travel as JSON, so a place that JSON
+    would change, such as text that is not valid UTF-8, is passed over.
     """
-    stride = min(_SAMPLES_PER_PIECE, piece_rows)
+    stride, place = min(_SAMPLES_PER_PIECE, piece_rows), F.struct(*keys, *order)
     text, count = (
-        positions.sample(stride / piece_rows, seed=0)
+        places.sample(stride / piece_rows, seed=0)
+        .where(F.from_json(F.to_json(place, _EXACT_JSON), places.schema, _EXACT_JSON).eqNullSafe(place))
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(f"_rank % {stride} = 0")
         .limit(_MAX_PIECES)
-        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*keys, *order)))), F.count("*"))
+        .agg(F.to_json(F.sort_array(F.collect_list(place)), _EXACT_JSON), F.count("*"))
         .first()
     )
-    return F.from_json(F.lit(text), ArrayType(positions.schema)), count
+    return F.from_json(F.lit(text), ArrayType(places.schema), _EXACT_JSON), count

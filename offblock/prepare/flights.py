@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions import clock
-from offblock.operators.ordered import previous, scan_groups
+from offblock.operators.ordered import with_neighbour
 
 # A prediction may use only what is known this long before the scheduled departure.
 CUTOFF_HOURS = 2
@@ -97,8 +97,7 @@ def with_previous_leg(flown_legs: DataFrame, **values: str) -> DataFrame:
     Legs follow each other by scheduled departure, those without one first, then by record number.
     Legs without a tail number count as one aircraft.
     """
-    scans = {name: previous(value) for name, value in values.items()}
-    return scan_groups(flown_legs, ["tail_num"], LEG_ORDER, scans)
+    return with_neighbour(flown_legs, ["tail_num"], LEG_ORDER, values)
 
 
 def described(flown_legs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offblock.functions import clock
 from offblock.functions.coded import CodedField
 from offblock.operators.keyed import look_up
-from offblock.operators.ordered import previous, scan_groups
+from offblock.operators.ordered import with_neighbour
 from offblock.operators.polygons import containing_polygon
 from offblock.sources.scratch import materialize
 
@@ -132,11 +132,11 @@ def validity_intervals(reports: DataFrame) -> DataFrame:
     The span is empty for a report overtaken within its minute and has no end for a station's last.
     """
     starts = with_local_minute(reports).selectExpr(*IDENTITY, "local_minute * 60 AS valid_from")
-    spans = scan_groups(
+    spans = with_neighbour(
         materialize(starts.distinct(), "report-starts").where("valid_from IS NOT NULL"),
         ["station"],
         ["valid_from", *PRECEDENCE],
-        {"valid_to": previous("valid_from - 1")},
-        descending=True,
+        {"valid_to": "valid_from - 1"},
+        following=True,
     )
     return spans.select("obs_id", "station", "valid_from", "valid_to")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.distributions import name_at, stacked
-from offblock.operators.ordered import running_sum, scan_groups
+from offblock.operators.ordered import with_sums
 
 # Three statute miles, below which flying by sight is restricted.
 LOW_VISIBILITY_METRES = 4828
@@ -98,14 +98,12 @@ def delay_chains(legs: DataFrame) -> DataFrame:
 
     The late legs of a run have the same number of other legs before them, which numbers the run.
     """
-    placed = legs.where("tail_num != '' AND crs_dep_timestamp IS NOT NULL").selectExpr(
-        "tail_num", "fl_date", "crs_dep_time", "flight_id", "origin", "dep_delay_new", "dep_del15 <=> 1 AS is_late"
-    )
     day, order = ["tail_num", "fl_date"], ["crs_dep_time", "flight_id"]
-    numbered = scan_groups(placed, day, order, {"chain": running_sum("int(NOT is_late)")})
+    placed = legs.where("tail_num != '' AND crs_dep_timestamp IS NOT NULL")
+    marked = placed.selectExpr(*day, *order, "origin", "dep_delay_new", "int(NOT dep_del15 <=> 1) AS breaks")
     chains = _summarize(
-        numbered.where("is_late"),
-        [*day, "chain"],
+        with_sums(marked, day, order, ["breaks"]).where("breaks = 0"),
+        [*day, "breaks_so_far"],
         "min(struct(crs_dep_time, flight_id, origin)) AS first_leg",
         "max(struct(crs_dep_time, flight_id)) AS last_leg",
         "count(*) AS legs",

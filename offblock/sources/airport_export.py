@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offblock.functions import csv_fields
-from offblock.operators.ordered import running_sum, scan_groups
+from offblock.operators.ordered import with_sums
 from offblock.sources import schemas
 from offblock.sources.scratch import materialize
 
@@ -22,9 +22,10 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
+        "1L AS lines",
     )
-    numbered = scan_groups(materialize(placed, "lines"), [], ["file", "block", "place"], {"line_no": running_sum("1L")})
-    return numbered.select(*schemas.AIRPORT_LINES.names)
+    numbered = with_sums(materialize(placed, "lines"), [], ["file", "block", "place"], ["lines"])
+    return numbered.selectExpr("lines_so_far AS line_no", "line")
 
 
 def parse(lines: DataFrame) -> DataFrame:

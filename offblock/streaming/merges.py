@@ -88,7 +88,7 @@ def _add_fresh_reports(tables: Transaction, reports: DataFrame, outlines: DataFr
     zones = materialize(weather.with_zones(weather.positions(reports), outlines), "station_zones")
     first, last = (periods.of(clock.from_epoch_minute(f"(local_minute + {age})")) for age in (0, FRESH_MINUTES))
     filed_reports = (
-        weather.localized(reports, zones)
+        weather.localized(reports.distinct(), zones)
         .where("local_minute IS NOT NULL")
         .select(*weather.IDENTITY, "local_minute", *FRESH_MEASURES, F.explode(F.sequence(first, last)).alias(PERIOD))
     )

@@ -69,8 +69,9 @@ class StreamJob:
         return self._read_files(path, rows.schema, files)
 
     def _read_files(self, pattern: str, schema: StructType, waiting: int) -> DataFrame:
-        per_batch = MAX_FILES_PER_BATCH if self._interval else max(waiting // BACKLOG_BATCHES, 1)
-        reader = self.store.spark.readStream.option("maxFilesPerTrigger", min(per_batch, MAX_FILES_PER_BATCH))
+        per_batch = math.ceil(waiting / BACKLOG_BATCHES) if waiting >= 2 * BACKLOG_BATCHES else 1
+        most = MAX_FILES_PER_BATCH if self._interval else min(per_batch, MAX_FILES_PER_BATCH)
+        reader = self.store.spark.readStream.option("maxFilesPerTrigger", most)
         # By default Spark would silently skip a file that is a week older than the newest that it has read.
         return reader.option("maxFileAge", "36500d").schema(schema).parquet(pattern)
 

@@ -18,13 +18,14 @@ from offblock.operators.asof import AsOf
 from offblock.operators.correlation import correlations
 from offblock.operators.keyed import look_up, newest_per_key
 from offblock.operators.nearest import nearest_join
-from offblock.operators.ordered import MIN_PIECE_ROWS_SETTING, group_sum, previous, running_sum, scan_groups
+from offblock.operators.ordered import MIN_PIECE_ROWS_SETTING, with_neighbour, with_sums
 from offblock.operators.polygons import containing_polygon
 from offblock.operators.sizes import SMALL_BYTES_SETTING
 from offblock.sources.local import from_rows
 from tests.support import assert_same_rows, settings
 
 ALWAYS_LARGE = {SMALL_BYTES_SETTING: 0}
+TINY_PIECES = {MIN_PIECE_ROWS_SETTING: 5, **ALWAYS_LARGE}
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
@@ -33,33 +34,40 @@ def largest_partition_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize("cuts", ["none", "sampled", "given"])
-def test_scans_equal_plain_windows(spark, cuts, descending):
+@pytest.fixture(scope="module")
+def ordered_rows(spark):
     rng = random.Random(1)
     values = [
-        (rng.choice([None, None, "a", "b"]), rng.choice([None, 7, rng.randrange(-50, 50)]), n, rng.choice([None, n]))
+        (rng.choice([None, None, "a", "é"]), rng.choice([None, 7, rng.randrange(-50, 50)]), n, rng.choice([None, n]))
         for n in range(400)
     ]
-    rows = from_rows(spark, values, "k string, t int, n int, v int")
-    direction = F.desc if descending else F.asc
-    window = Window.partitionBy("k").orderBy(direction("t"), direction("n"))
-    expected = rows.select(
-        "*", F.lag("v").over(window), F.sum("v").over(window), F.sum("v").over(Window.partitionBy("k"))
-    )
-
-    scans = {"before": previous("v"), "so_far": running_sum("v"), "total": group_sum("v")}
-    with settings(spark, {} if cuts == "none" else {MIN_PIECE_ROWS_SETTING: 5, **ALWAYS_LARGE}):
-        found = scan_groups(
-            rows, ["k"], ["t", "n"], scans, descending=descending, piece=F.expr("t DIV 4") if cuts == "given" else None
-        )
+    moment = "TIMESTAMP_NTZ '2019-03-10 02:30:00' + INTERVAL '0.000001' SECOND * t AS moment"
+    return from_rows(spark, values, "k string, t int, n int, v int").selectExpr("*", moment)
+
+
+@pytest.mark.parametrize("following", [False, True])
+@pytest.mark.parametrize("forced", [{}, TINY_PIECES], ids=["uncut", "cut"])
+def test_neighbours_equal_plain_windows(spark, ordered_rows, forced, following):
+    neighbour = (F.lead if following else F.lag)("v").over(Window.partitionBy("k").orderBy("moment", "n"))
+    with settings(spark, forced):
+        found = with_neighbour(ordered_rows, ["k"], ["moment", "n"], {"neighbour": "v"}, following)
+    assert_same_rows(found, ordered_rows.select("*", neighbour).collect())
+
+
+@pytest.mark.parametrize(("forced", "piece"), [({}, None), (TINY_PIECES, None), (ALWAYS_LARGE, "t DIV 4")])
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_sums_equal_plain_windows(spark, ordered_rows, keys, forced, piece):
+    group = Window.partitionBy(*keys)
+    expected = ordered_rows.select("*", F.sum("v").over(group.orderBy("t", "n")), F.sum("v").over(group))
+    with settings(spark, forced):
+        found = with_sums(ordered_rows, keys, ["t", "n"], ["v"], F.expr(piece) if piece else None)
     assert_same_rows(found, expected.collect())
 
 
 def test_one_huge_group_is_spread_over_the_tasks(spark):
-    rows = spark.range(40_000).selectExpr("string(NULL) AS k", "0 AS t", "id")
+    rows = spark.range(40_000).selectExpr("string(NULL) AS k", "TIMESTAMP_NTZ '2019-01-01 00:00:00.000001' AS t", "id")
     with settings(spark, {MIN_PIECE_ROWS_SETTING: 500, **ALWAYS_LARGE, **UNCOALESCED}):
-        linked = scan_groups(rows, ["k"], ["t", "id"], {"before": previous("id")})
+        linked = with_neighbour(rows, ["k"], ["t", "id"], {"before": "id"})
         assert largest_partition_share(linked) < 0.3
         assert linked.where("before = id - 1").count() == 39_999
 
