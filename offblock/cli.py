@@ -53,8 +53,9 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score the flights that arrive in a folder with the model that a store holds, and keep live_alerts there."""
-    stream = spark.readStream.schema(spark.read.parquet(options.flights).schema).parquet(options.flights)
-    return raise_alerts(StreamJob(TableStore(spark, options.store), "live_alerts", options.interval), stream)
+    job = StreamJob(TableStore(spark, options.store), "live_alerts", options.interval)
+    waiting = spark.read.parquet(options.flights)
+    return raise_alerts(job, job.files(options.flights, waiting.schema, len(waiting.inputFiles())))
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -2,7 +2,7 @@
 
 Flights are filed by their cutoff and reports by their local time, in the same periods. A load makes a
 period stale in three ways: by a leg, by a report, or by bringing a station nearer to an airport. Only stale
-periods are joined again, with each other period's last legs and last reports standing in for it.
+periods are joined again, with the last legs and last reports of the others standing in for them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from offblock.checks import collect_small
 from offblock.functions import clock
 from offblock.incremental import legs
-from offblock.incremental.periods import MAX_PERIODS, PERIOD, Periods, filed, periods_in, update_last_rows
+from offblock.incremental.last_rows import LastRows
+from offblock.incremental.periods import MAX_PERIODS, PERIOD, Periods, filed, periods_in
 from offblock.prepare import airports, combine, flights, weather
 from offblock.sources.store import Transaction
 from offblock.threads import together
@@ -24,10 +25,10 @@ TABLE = "flights_weather"
 _POSITIONS = "flights_weather_positions"
 _STATIONS = "flights_weather_stations"
 _REPORTS = "flights_weather_reports"
-_LAST_REPORTS = "flights_weather_last_reports"
 
 MATCHED_COLUMNS = ("obs_id", *weather.MEASURES)
 _REPORT_COLUMNS = (*weather.IDENTITY, "local_minute", *weather.MEASURES)
+_LAST_REPORTS = LastRows(f"{TABLE}_last_reports", "station", ("local_minute", *weather.PRECEDENCE), _REPORT_COLUMNS)
 
 
 def merge_load(
@@ -82,8 +83,8 @@ def _add_reports(tables: Transaction, localized: DataFrame, periods: Periods) ->
     """Store the reports of all stations, since any may become an airport's nearest, and return the last ones."""
     reports = weather.derive(localized, _REPORT_COLUMNS).where("local_minute IS NOT NULL").distinct()
     filed_reports = reports.withColumn(PERIOD, periods.of(clock.from_epoch_minute("local_minute")))
-    added = tables.append(_REPORTS, filed_reports, F.col(PERIOD)).read(_REPORTS)
-    return update_last_rows(tables, _LAST_REPORTS, added, "station", ["local_minute", *weather.PRECEDENCE])
+    added = tables.append(_REPORTS, filed_reports, F.col(PERIOD))
+    return _LAST_REPORTS.update(tables, added.read(_REPORTS), list(map(int, added.partitions(_REPORTS))))
 
 
 def _reached_by_reports(tables: Transaction, last_reports: DataFrame) -> list[int]:
@@ -92,11 +93,9 @@ def _reached_by_reports(tables: Transaction, last_reports: DataFrame) -> list[in
     A period's last report is in force until the station's next, so it reaches on to that one's period if it
     is new, or if it was the station's very last and could not match so far.
     """
-    in_order = Window.partitionBy("station").orderBy(PERIOD)
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    former_end = F.max(F.expr(f"IF(was_stored, {PERIOD}, NULL)")).over(everything)
+    former_end = F.max(F.expr(f"IF(was_stored, {PERIOD}, NULL)")).over(Window.partitionBy("station"))
     spans = (
-        last_reports.withColumns({"following": F.lead(PERIOD).over(in_order), "former_end": former_end})
+        last_reports.withColumn("former_end", former_end)
         .withColumn("reach", F.expr(f"IF(is_new OR {PERIOD} = former_end, following, NULL)"))
         .where("is_touched OR reach IS NOT NULL")
         .groupBy(PERIOD)
@@ -116,7 +115,7 @@ def _served_by_another_station(tables: Transaction, former: DataFrame, current:
 
 def _join_again(tables: Transaction, load: DataFrame, stale: Sequence[int]) -> None:
     linked = legs.relink(tables, TABLE, load, stale, pr_arr_del15="arr_del15")
-    stand_ins = tables.read(_LAST_REPORTS).where(~F.col(PERIOD).isin(list(stale))).select(*_REPORT_COLUMNS)
+    stand_ins = _LAST_REPORTS.stand_ins(tables, stale)
     stations = tables.read(_STATIONS)
     reports = weather.at_airports(tables.with_stored(_REPORTS, stand_ins, stale), stations)
     joined = combine.with_weather(combine.with_station(linked, stations), reports, MATCHED_COLUMNS)

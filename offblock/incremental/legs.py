@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.incremental.periods import PERIOD, filed, periods_in, unseen, update_last_rows
+from offblock.incremental.last_rows import LastRows
+from offblock.incremental.periods import PERIOD, filed, periods_in, unseen
 from offblock.prepare.flights import LEG_ORDER, with_previous_leg
 from offblock.sources.store import Transaction
 
@@ -21,21 +22,25 @@ PREVIOUS_LEGS = "previous_legs"
 LINK_COLUMNS = ("flight_id", "tail_num", "crs_dep_timestamp", "arr_del15")
 
 
+def _last_legs(table: str) -> LastRows:
+    return LastRows(f"{table}_last_legs", "tail_num", LEG_ORDER, LINK_COLUMNS)
+
+
 def stale_periods(tables: Transaction, table: str, load: DataFrame) -> list[int]:
     """Note the filed legs of a load, and return the periods in which a leg is new or has a new predecessor."""
-    links = load.select(*LINK_COLUMNS, PERIOD)
-    last_legs = update_last_rows(tables, f"{table}_last_legs", links, "tail_num", LEG_ORDER)
-    following = F.lead(PERIOD).over(Window.partitionBy("tail_num").orderBy(PERIOD))
-    reached = f"explode(array({PERIOD}, IF(is_new, coalesce(following, {PERIOD}), {PERIOD}))) AS {PERIOD}"
-    return periods_in(last_legs.withColumn("following", following).where("is_touched").selectExpr(reached))
+    touched = periods_in(load)
+    last_legs = _last_legs(table).update(tables, load, touched)
+    if set(touched).issuperset(map(int, tables.partitions(table))):
+        return touched
+    successors = last_legs.where("is_new AND following IS NOT NULL").selectExpr(f"following AS {PERIOD}")
+    return sorted({*touched, *periods_in(successors)})
 
 
 def relink(tables: Transaction, table: str, load: DataFrame, periods: Sequence[int], **values: str) -> DataFrame:
     """All legs of the periods, stored or new, in the load's columns and with these values of the previous leg."""
-    is_read = F.col(PERIOD).isin(list(periods))
     legs = tables.with_stored(table, unseen(tables, table, load, "flight_id", periods), periods)
-    stand_ins = tables.read(f"{table}_last_legs").where(~is_read).select(*LINK_COLUMNS, PERIOD)
-    return with_previous_leg(legs.unionByName(stand_ins, allowMissingColumns=True), **values).where(is_read)
+    in_context = legs.unionByName(_last_legs(table).stand_ins(tables, periods), allowMissingColumns=True)
+    return with_previous_leg(in_context, **values).where(F.col(PERIOD).isin(list(periods)))
 
 
 def merge_legs(tables: Transaction, legs: DataFrame) -> None:

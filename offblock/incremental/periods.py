@@ -51,7 +51,8 @@ def _fitting_days(rows: DataFrame, date: Column) -> int:
 
 def filed(tables: Transaction, table: str, rows: DataFrame, date: Column) -> DataFrame:
     """A written copy of a load with the ``period`` that each row has in the table."""
-    return materialize(rows.withColumn(PERIOD, Periods.of_table(tables, table, rows, date).of(date)), "load")
+    load = materialize(rows, "load")
+    return load.withColumn(PERIOD, Periods.of_table(tables, table, load, date).of(date))
 
 
 def periods_in(rows: DataFrame) -> list[int]:
@@ -68,22 +69,3 @@ def append_once(tables: Transaction, table: str, rows: DataFrame, identifier: st
     load = filed(tables, table, rows, date)
     fresh = unseen(tables, table, load.dropDuplicates([identifier]), identifier, periods_in(load))
     tables.append(table, fresh, F.col(PERIOD))
-
-
-def update_last_rows(tables: Transaction, table: str, load: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Keep a small table with the last row of every key in every period, and return it.
-
-    These rows stand in for the periods that a merge does not read. Three flags describe the load:
-    ``is_touched`` if it has rows for the key and period, ``is_new`` if one of them is now the last, and
-    ``was_stored`` if there were rows before.
-    """
-    candidates = load.withColumn("is_new", F.lit(True))
-    if table in tables:
-        candidates = candidates.union(tables.read(table).selectExpr(*load.columns, "false"))
-    others = [column for column in candidates.columns if column not in (key, PERIOD)]
-    last_rows = candidates.groupBy(key, PERIOD).agg(
-        F.max_by(F.struct(*others), F.struct(*order)).alias("last"),
-        F.expr("bool_or(is_new) AS is_touched"),
-        F.expr("bool_or(NOT is_new) AS was_stored"),
-    )
-    return tables.write(table, last_rows.select(key, PERIOD, "last.*", "is_touched", "was_stored"))

@@ -14,6 +14,19 @@ CUTOFF_HOURS = 2
 # A flight is late from this many minutes of delay on.
 LATE_MINUTES = 15
 
+# The raw columns that are needed to make and link legs.
+LEG_INPUTS = (
+    "flight_id",
+    "tail_num",
+    "fl_date",
+    "crs_dep_time",
+    "crs_arr_time",
+    "cancelled",
+    "diverted",
+    "dep_del15",
+    "arr_del15",
+)
+
 # The order of an aircraft's legs.
 LEG_ORDER = ("crs_dep_timestamp", "flight_id")
 

@@ -39,6 +39,7 @@ CODED_COLUMNS = tuple(dict.fromkeys(field.source for field in FIELDS))
 
 IDENTITY = ("obs_id", "station", "date")
 DESCRIPTION = ("latitude", "longitude", "name", "report_type", "call_sign")
+KEPT_COLUMNS = (*IDENTITY, *DESCRIPTION, *CODED_COLUMNS)
 POSITION = ("station", "latitude", "longitude")
 LOCAL_TIME = ("date_part", "hour_part", "minute_part")
 
@@ -49,7 +50,7 @@ PRECEDENCE = ("date", "obs_id")
 def us_routine_reports(weather: DataFrame) -> DataFrame:
     """The routine aviation reports (FM-15) of stations whose name ends in ``US``."""
     kept = weather.where("name LIKE '%US' AND report_type LIKE '%FM-15%'")
-    return kept.selectExpr(*IDENTITY, *DESCRIPTION, *CODED_COLUMNS)
+    return kept.selectExpr(*KEPT_COLUMNS)
 
 
 def stations(reports: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offblock.operators.sizes import is_small
 from offblock.sources.files import Location, Owned, OwnFile, OwnFolder
 from offblock.sources.local import no_rows
 from offblock.sources.scratch import scratch_path
@@ -123,11 +124,12 @@ class Transaction(Tables):
         return self._entries[table]["partitions"] if table in self else {}
 
     def _write_partitions(self, table: str, rows: DataFrame, partition: Column) -> dict[str, list[str]]:
-        # Rebalancing joins small slices into one file and spreads a large one over many tasks.
-        folder = self._new_folder(table)
-        placed = rows.withColumns({_PARTITION_COLUMN: partition, "_slice": F.pmod(F.hash(*rows.columns), _SLICES)})
-        clustered = placed.hint("rebalance", _PARTITION_COLUMN, "_slice").drop("_slice")
-        clustered.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        folder, placed = self._new_folder(table), rows.withColumn(_PARTITION_COLUMN, partition)
+        if not is_small(rows):
+            # Rebalancing joins small slices into one file and spreads a large one over many tasks.
+            sliced = placed.withColumn("_slice", F.pmod(F.hash(*rows.columns), _SLICES))
+            placed = sliced.hint("rebalance", _PARTITION_COLUMN, "_slice").drop("_slice")
+        placed.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
         subfolders = [name for name in folder.names() if name.startswith(f"{_PARTITION_COLUMN}=")]
         return {subfolder.partition("=")[2]: [f"{self._name(folder)}/{subfolder}"] for subfolder in subfolders}
 
@@ -155,10 +157,10 @@ class TableStore(Tables):
         self._created: list[Owned] = []
         self._recently_used: deque[set[str]] = deque(maxlen=RETAINED_COMMITS)
 
-    def save(self, table: str, rows: DataFrame, compact: bool = False) -> DataFrame:
+    def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a transaction of its own and return the stored copy."""
         with self.transaction() as tables:
-            return tables.write(table, rows, compact)
+            return tables.write(table, rows)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

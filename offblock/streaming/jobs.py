@@ -25,13 +25,23 @@ from offblock.streaming.alerts import raise_alerts
 from offblock.streaming.runner import StreamJob
 from offblock.threads import together
 
+_FLIGHT_COLUMNS = (*flights.LEG_INPUTS, "origin")
+
+
+def _arriving_legs(job: StreamJob, data: Data) -> DataFrame:
+    return flights.legs(job.source(open_sources(job.store.spark, data), "flights", _FLIGHT_COLUMNS))
+
+
+def _arriving_reports(job: StreamJob, data: Data) -> DataFrame:
+    return weather.us_routine_reports(job.source(open_sources(job.store.spark, data), "weather", weather.KEPT_COLUMNS))
+
 
 def stream_weather_decode(
     spark: SparkSession, data: Data, output: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
     """Decode US routine weather reports as they arrive and append each one once to ``decoded_reports``."""
     job = StreamJob(TableStore(spark, output), "decoded_reports", interval)
-    decoded = weather.decode(weather.us_routine_reports(job.source(open_sources(spark, data), "weather")))
+    decoded = weather.decode(_arriving_reports(job, data))
     stored = job.run(decoded, lambda tables, batch: append_once(tables, job.table, batch, "obs_id", F.col("date")))
     return stored.drop(PERIOD)
 
@@ -41,7 +51,7 @@ def stream_station_latest(
 ) -> DataFrame:
     """Keep ``station_latest`` at each US station's newest routine report, as reports arrive out of order."""
     job = StreamJob(TableStore(spark, output), merges.STATION_LATEST, interval)
-    reports = weather.us_routine_reports(job.source(open_sources(spark, data), "weather"))
+    reports = _arriving_reports(job, data)
     return job.run(reports.drop(*weather.DESCRIPTION), merges.merge_latest_reports)
 
 
@@ -50,7 +60,7 @@ def stream_origin_late_rates(
 ) -> DataFrame:
     """Keep ``origin_hours``, the flown and the late departures per airport and clock hour, as records arrive."""
     job = StreamJob(TableStore(spark, output), merges.ORIGIN_HOURS, interval)
-    departures = flights.legs(job.source(open_sources(spark, data), "flights")).select(
+    departures = _arriving_legs(job, data).select(
         "origin", clock.at_hour("fl_date", "crs_dep_time").alias("hour_start"), LABEL
     )
     return job.run(departures.where("hour_start IS NOT NULL"), merges.merge_hourly_counts).drop(PERIOD)
@@ -61,7 +71,7 @@ def stream_previous_leg(
 ) -> DataFrame:
     """Keep ``previous_legs``, each flight's preceding leg and its outcome, as records arrive out of order."""
     job = StreamJob(TableStore(spark, output), legs.PREVIOUS_LEGS, interval)
-    arriving = flights.legs(job.source(open_sources(spark, data), "flights")).select(*legs.LINK_COLUMNS)
+    arriving = _arriving_legs(job, data).select(*legs.LINK_COLUMNS)
     return job.run(arriving, legs.merge_legs).drop("arr_del15", PERIOD)
 
 
@@ -79,13 +89,10 @@ def stream_flights_with_weather(
         name = f"{job.table}_stations"
         return store.read(name) if name in store else store.save(name, preparation.airport_nearest_station)
 
-    stations, raw_flights, raw_weather = together(
-        spark, chosen_stations, *[partial(job.source, preparation.sources, name) for name in ("flights", "weather")]
-    )
-    both = merges.interleave(
-        combine.with_station(flights.legs(raw_flights), stations),
-        weather.at_airports(weather.us_routine_reports(raw_weather), stations),
+    stations, flown, reports = together(
+        spark, chosen_stations, lambda: _arriving_legs(job, data), lambda: _arriving_reports(job, data)
     )
+    both = merges.interleave(combine.with_station(flown, stations), weather.at_airports(reports, stations))
     stored = job.run(both, partial(merges.merge_fresh_weather, zone_polygons=preparation.sources["zone_polygons"]))
     return stored.select("flight_id", "weather_station", "two_hour", "obs_id", *merges.FRESH_MEASURES)
 
@@ -95,7 +102,8 @@ def stream_delay_alerts(
 ) -> DataFrame:
     """Score the held-out year's flights as a stream with the saved model, and alert on likely late departures.
 
-    If the output holds no model yet, one is first fitted on the other years and saved there.
+    If the output holds no model yet, one is first fitted on the other years and saved there. The year is replayed
+    as it was when the job first started; :func:`raise_alerts` does the same for flights that arrive live.
     """
     store = TableStore(spark, output)
     job = StreamJob(store, "delay_alerts")

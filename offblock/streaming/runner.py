@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -45,14 +45,16 @@ class StreamJob:
         self.table = table
         self._interval = interval
 
-    def source(self, sources: RawSources, name: str) -> DataFrame:
-        """A raw source as a stream of its files, in its declared schema."""
-        pattern, schema = sources.patterns[name], schemas.BY_SOURCE[name]
-        location = Location(self.store.spark, pattern)
+    def source(self, sources: RawSources, name: str, columns: Sequence[str]) -> DataFrame:
+        """These columns of a raw source as a stream of its files, read with its declared schema.
+
+        A single file cannot arrive bit by bit, so it is replayed, as are too few files in a one-off run.
+        """
+        location = Location(self.store.spark, sources.patterns[name])
         waiting = len(sources[name].inputFiles()) if location.size() else 0
         if location.is_file() or (self.store.is_scratch and 0 < waiting < BACKLOG_BATCHES):
-            return self.replay(name, sources[name])
-        return self._read_files(pattern, schema, waiting)
+            return self.replay(name, sources[name].select(*columns))
+        return self.files(location.path, schemas.BY_SOURCE[name], waiting).select(*columns)
 
     def replay(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows that do not lie in a folder of files as a stream. They are written out once, for all runs."""
@@ -66,9 +68,10 @@ class StreamJob:
                 tables.notes[note] = folder.path
         path = self.store.notes[note]
         files = sum(name.endswith(".parquet") for name in Location(spark, path).names())
-        return self._read_files(path, rows.schema, files)
+        return self.files(path, rows.schema, files)
 
-    def _read_files(self, pattern: str, schema: StructType, waiting: int) -> DataFrame:
+    def files(self, pattern: str, schema: StructType, waiting: int) -> DataFrame:
+        """The Parquet files that match a pattern as a stream, given how many are there already."""
         per_batch = math.ceil(waiting / BACKLOG_BATCHES) if waiting >= 2 * BACKLOG_BATCHES else 1
         most = MAX_FILES_PER_BATCH if self._interval else min(per_batch, MAX_FILES_PER_BATCH)
         reader = self.store.spark.readStream.option("maxFilesPerTrigger", most)

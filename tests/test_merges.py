@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -85,6 +90,33 @@ def test_after_each_load_the_table_equals_a_full_run(spark, tmp_path):
     assert january[0] == january[1] == january[2] != january[3]
 
 
+def test_scattered_loads_in_random_order_give_what_a_full_run_gives(spark, tmp_path):
+    rng = random.Random(11)
+
+    def moment() -> datetime:
+        return datetime(2018, 1, 1) + timedelta(
+            days=rng.choice([0, 100, 300]) + rng.randrange(4), hours=rng.randrange(24)
+        )
+
+    def some_flight(number: int):
+        when, tail, origin = moment(), rng.choice([None, "Q100"]), rng.choice(["AAA", "BBB"])
+        late = float(rng.random() < 0.5)
+        return flight(number, f"{when:%F}", crs_dep_time=when.hour * 100, tail_num=tail, origin=origin, arr_del15=late)
+
+    def some_report(number: int):
+        return report(number, moment(), **rng.choice([{}, {"station": "S2", "longitude": -90.0}]))
+
+    loads = [([some_flight(number) for number in range(40)], [some_report(0)])]
+    loads += [
+        ([some_flight(100 + number)], [some_report(100 + number), some_report(200 + number)]) for number in range(4)
+    ]
+    for number, load in enumerate(loads):
+        this_load = delivered(tmp_path / f"load{number}", [load])
+        all_so_far = delivered(tmp_path / f"all{number}", loads[: number + 1])
+        table = incremental.flights_weather_incremental(spark, this_load, str(tmp_path / "store"), loads=1)
+        assert_as_defined(table, "flights_weather_incremental", all_so_far)
+
+
 def test_deliveries_may_overlap_and_come_in_any_order(spark, messy, tmp_path):
     newest_first = sorted(made_up.messy_sources()["flights"], key=lambda record: -record["flight_id"])
     for number, delivery in enumerate([newest_first[:100], newest_first[50:] * 2, newest_first[:100]]):
@@ -141,6 +173,22 @@ def test_a_stop_neither_loses_nor_repeats_a_batch(spark, messy, tmp_path, monkey
     assert TableStore(spark, str(tmp_path)).notes[f"batch:{merges.ORIGIN_HOURS}"] >= 2
 
 
+def test_a_running_stream_starts_on_an_empty_folder_and_picks_up_what_arrives(spark, messy, tmp_path):
+    landing, output = tmp_path / "weather.parquet", str(tmp_path / "store")
+    landing.mkdir()
+    assert streaming.stream_station_latest(spark, str(tmp_path), output).isEmpty()
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streaming.stream_station_latest, spark, str(tmp_path), output, interval="1 second")
+        (landing / "reports.parquet").hardlink_to(f"{messy}/weather.parquet")
+        deadline = time.monotonic() + 120
+        while f"batch:{merges.STATION_LATEST}" not in TableStore(spark, output).notes and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert_as_defined(running.result(), "stream_station_latest", messy)
+
+
 def test_streamed_scores_equal_batch_scores_of_the_same_model(spark, messy, tmp_path):
     alerts = streaming.stream_delay_alerts(spark, messy, str(tmp_path)).collect()
     model = deployment.load(TableStore(spark, str(tmp_path)))
