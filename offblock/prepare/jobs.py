@@ -29,7 +29,7 @@ def raw_sources_load(spark: SparkSession, data: Data) -> DataFrame:
 
     The three sources are left registered for SQL under their names.
     """
-    sources = open_sources(spark, data)
+    sources = open_sources(spark, data, check_every_file=True)
 
     def profile(name: str) -> DataFrame:
         table = sources[name]

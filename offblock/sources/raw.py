@@ -113,5 +113,5 @@ class RawSources:
 Data = str | RawSources
 
 
-def open_sources(spark: SparkSession, data: Data) -> RawSources:
-    return data if isinstance(data, RawSources) else RawSources(spark, data)
+def open_sources(spark: SparkSession, data: Data, check_every_file: bool = False) -> RawSources:
+    return data if isinstance(data, RawSources) else RawSources(spark, data, check_every_file=check_every_file)
