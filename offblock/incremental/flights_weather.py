@@ -17,6 +17,7 @@ from offblock.functions import clock
 from offblock.incremental import legs
 from offblock.incremental.last_rows import LastRows
 from offblock.incremental.periods import MAX_PERIODS, PERIOD, Periods, filed, periods_in
+from offblock.operators.sizes import broadcast_if_small
 from offblock.prepare import airports, combine, flights, weather
 from offblock.sources.store import Transaction
 from offblock.threads import together
@@ -109,7 +110,7 @@ def _reached_by_reports(tables: Transaction, last_reports: DataFrame) -> list[in
 def _served_by_another_station(tables: Transaction, former: DataFrame, current: DataFrame) -> list[int]:
     """The stored periods with flights from an airport whose nearest station has changed, which is rare."""
     columns = ("airport AS origin", "weather_station_id")
-    changed = former.selectExpr(*columns).subtract(current.selectExpr(*columns))
+    changed = broadcast_if_small(former.selectExpr(*columns).subtract(current.selectExpr(*columns)))
     return [] if changed.isEmpty() else periods_in(tables.read(TABLE).join(changed, "origin", "left_semi"))
 
 

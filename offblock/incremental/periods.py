@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.checks import collect_small
+from offblock.operators.sizes import broadcast_if_small
 from offblock.sources.scratch import materialize
 from offblock.sources.store import Tables, Transaction
 
@@ -60,8 +61,15 @@ def periods_in(rows: DataFrame) -> list[int]:
 
 
 def unseen(tables: Tables, table: str, rows: DataFrame, identifier: str, periods: Sequence[int]) -> DataFrame:
-    """The rows whose identifier the table does not have yet. A repeat always falls in the same period."""
-    return rows.join(tables.read(table, periods), identifier, "left_anti") if table in tables else rows
+    """The rows whose identifier the table does not have yet. A repeat always falls in the same period.
+
+    Identifiers rise with loading, so Parquet's statistics usually show that none is in the load's range.
+    """
+    if table not in tables:
+        return rows
+    lowest, highest = rows.agg(F.min(identifier), F.max(identifier)).first()
+    in_range = tables.read(table, periods).select(identifier).where(F.col(identifier).between(lowest, highest))
+    return rows if in_range.isEmpty() else rows.join(broadcast_if_small(in_range), identifier, "left_anti")
 
 
 def append_once(tables: Transaction, table: str, rows: DataFrame, identifier: str, date: Column) -> None:

@@ -9,6 +9,7 @@ from offblock.functions import clock
 from offblock.incremental.periods import PERIOD, filed, periods_in, unseen
 from offblock.operators.keyed import newest_per_key
 from offblock.sources.store import Transaction
+from offblock.threads import together
 
 CURRENT_FLIGHTS = "current_flights"
 _SEEN_RECORDS = "current_flights_seen"
@@ -34,8 +35,11 @@ def merge_flights(tables: Transaction, delivery: DataFrame) -> None:
         .agg(newest.alias("record"), F.sum("versions").alias("versions"))
         .select(*FLIGHT_KEY, "record.*", "versions", PERIOD)
     )
-    tables.replace_partitions(CURRENT_FLIGHTS, current, F.col(PERIOD))
-    tables.append(_SEEN_RECORDS, fresh.select("flight_id", PERIOD), F.col(PERIOD))
+    together(
+        tables.spark,
+        lambda: tables.replace_partitions(CURRENT_FLIGHTS, current, F.col(PERIOD)),
+        lambda: tables.append(_SEEN_RECORDS, fresh.select("flight_id", PERIOD), F.col(PERIOD)),
+    )
 
 
 def merge_airports(airports: DataFrame, export: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that train, tune, judge and apply late-departure classifiers.
+"""Jobs that train, tune, evaluate and apply late-departure classifiers.
 
 Those that score a set store the scores, and their confusion counts, rates and curve areas as ``<job>_report``.
 """
@@ -53,11 +53,11 @@ def _selected_splits(spark: SparkSession, data: Data, test_year: int) -> DataFra
     return Preparation(spark, data).model_splits(SELECTED_FEATURES, test_year)
 
 
-def _store_scores(output: str | None, name: str, scores: DataFrame, judged: str = "true") -> DataFrame:
-    """Store the scores, and store and log the scorecard of those that meet the condition ``judged``."""
+def _store_scores(output: str | None, name: str, scores: DataFrame, evaluated: str = "true") -> DataFrame:
+    """Store the scores, and store and log the scorecard of those that meet the condition ``evaluated``."""
     with TableStore(scores.sparkSession, output).transaction() as tables:
         stored = tables.write(name, scores)
-        report = tables.write(f"{name}_report", metrics.scorecard(stored.where(judged)))
+        report = tables.write(f"{name}_report", metrics.scorecard(stored.where(evaluated)))
     log.info("%s: %s", name, report.first().asDict())
     return stored
 
@@ -101,11 +101,11 @@ def delay_rule_tree(spark: SparkSession, data: Data, *, test_year: int = HELD_OU
 def decision_tree_all_features(
     spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR
 ) -> DataFrame:
-    """Train one deep tree on every feature, score the train and validation sets, and judge it on the second."""
+    """Train one deep tree on every feature, score the train and validation sets, and evaluate it on the second."""
     splits = Preparation(spark, data).model_splits(test_year=test_year)
     model = classifiers.full_tree(splits)
     scores = training.score(model, outside_year(splits, test_year), "flight_id", "split_name", LABEL)
-    return _store_scores(output, "decision_tree_all_features", scores, judged="split_name = 'validation'")
+    return _store_scores(output, "decision_tree_all_features", scores, evaluated="split_name = 'validation'")
 
 
 def decision_tree_importances(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.keyed import look_up, newest_per_key
 from offblock.operators.ordered import rows_before, rows_so_far, whole_group
-from offblock.operators.sizes import is_small
+from offblock.operators.sizes import broadcast_if_small, is_small
 from offblock.sources.scratch import materialize
 
 
@@ -84,7 +84,7 @@ class AsOf:
         """The readings with their ``_piece``. Those that close one are repeated and told their key's ``_last``."""
         needed = f"explode(array(_opening, _closing)) AS {self.taken}"
         routes = pieces.where("_rows > 0").selectExpr(self.key, needed, "_piece", "_last")
-        routed = readings.join(routes, [self.taken, self.key], "left")
+        routed = readings.join(broadcast_if_small(routes), [self.taken, self.key], "left")
         return routed.withColumn("_piece", F.expr(f"coalesce(_piece, {self._piece_of(self.taken)})"))
 
     def _match(self, rows: DataFrame, readings: DataFrame, take: Mapping[str, Column], group: list[str]) -> DataFrame:
@@ -97,6 +97,7 @@ class AsOf:
         holds = [f"{self.key} IS NOT NULL", "_tick IS NOT NULL", f"_match.{self.taken} IS NOT NULL"]
         if self.max_age is not None:
             holds.append(f"_tick - _match.{self.taken} <= {self.max_age}")
+        # A piece has to be told its key's last tick, while a whole key can look for it.
         if not self.last_holds and "_last" in readings.columns:
             holds.append(f"NOT _match.{self.taken} <=> _match._last")
         elif not self.last_holds:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.sizes import broadcast_if_small
+
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """For each key the one whole row that is greatest in ``precedence``. Null keys equal each other.
@@ -21,11 +23,12 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to every fact. Null keys match nothing.
 
-    Spark broadcasts the table if its measured size allows, and otherwise splits the partitions of hot
+    A table of small stored size is broadcast. Otherwise adaptive execution splits the partitions of hot
     keys. It can split them only if both sides come straight from a shuffle, which a table that was just
     aggregated by the same keys does not. Joining on a digest of the keys as well gives it that shuffle.
     """
     digest = F.xxhash64(*keys)
     added = [column for column in table.columns if column not in keys]
-    joined = facts.withColumn("_digest", digest).join(table.withColumn("_digest", digest), ["_digest", *keys], "left")
+    entries = broadcast_if_small(table.withColumn("_digest", digest))
+    joined = facts.withColumn("_digest", digest).join(entries, ["_digest", *keys], "left")
     return joined.selectExpr(*facts.columns, *added)

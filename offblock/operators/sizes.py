@@ -1,8 +1,12 @@
-"""Telling, without running a job, whether an input is too small for any key in it to be a burden."""
+"""Choosing a strategy by the stored size of an input, which is known without running a job.
+
+A small input may be broadcast, and no key in it can be hot enough to be worth a guard.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Session setting: inputs of up to this many stored bytes count as small. By default, what Spark would broadcast.
 SMALL_BYTES_SETTING = "spark.offblock.smallInputBytes"
@@ -10,8 +14,13 @@ _SMALL_BYTES = 10 << 20
 
 
 def is_small(*inputs: DataFrame) -> bool:
-    """Whether all that the inputs read is known to be so little that guarding against skew would cost more than it."""
+    """Whether the files and other sources behind the inputs are small together. One of unknown size is not."""
     limit = int(inputs[0].sparkSession.conf.get(SMALL_BYTES_SETTING, str(_SMALL_BYTES)))
     sources = [rows._jdf.queryExecution().analyzed().collectLeaves() for rows in inputs]
     sizes = [leaves.apply(number).stats().sizeInBytes() for leaves in sources for number in range(leaves.size())]
     return sum(int(str(size)) for size in sizes) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcasting if it is made from small sources, else leave the join to shuffle."""
+    return F.broadcast(table) if is_small(table) else table

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from offblock.checks import expect_equal
 from offblock.operators import distributions
 
+# The measures that are about symmetric, and those that are skewed.
 BY_MEAN = ("altimeter_set", "dew_temp", "slp_pressure", "tmp_temp")
 BY_MEDIAN = ("cloud_base_height", "cloud_coverage", "precipitation", "snow", "vis_distance", "wnd_speed")
 

@@ -73,8 +73,8 @@ def flights_validation(spark: SparkSession, data: Data, output: str | None = Non
     Stores the flawed records with their rules as ``flights_quarantine`` and the rest as ``flights_sound``.
     """
     sources = open_sources(spark, data)
-    judged = validation.with_broken_rules(sources["flights"], sources["airports"])
-    flawed, sound = judged.where("size(broken_rules) > 0"), judged.where("size(broken_rules) = 0")
+    checked = validation.with_broken_rules(sources["flights"], sources["airports"])
+    flawed, sound = checked.where("size(broken_rules) > 0"), checked.where("size(broken_rules) = 0")
     with TableStore(spark, output).transaction() as tables:
         quarantine, _, delivered = together(
             spark,

@@ -1,5 +1,5 @@
 -- One row per raw flight record and rule that it breaks.
-WITH us AS (SELECT airport FROM airports WHERE airport_country_code_iso = 'US'), judged AS (
+WITH us AS (SELECT airport FROM airports WHERE airport_country_code_iso = 'US'), checked AS (
     SELECT flight_id,
         day IS NULL AS bad_date,
         crs_dep_time IS NULL OR crs_dep_time NOT BETWEEN 0 AND 2359 OR crs_dep_time % 100 > 59 AS bad_dep_time,
@@ -13,5 +13,5 @@ WITH us AS (SELECT airport FROM airports WHERE airport_country_code_iso = 'US'),
     FROM scheduled_flights
 )
 SELECT flight_id, rule_name
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (flight_id)) INTO NAME rule_name VALUE is_broken)
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (flight_id)) INTO NAME rule_name VALUE is_broken)
 WHERE is_broken

@@ -12,6 +12,7 @@ from offblock.functions.coded import CodedField
 from offblock.operators.keyed import look_up
 from offblock.operators.ordered import with_neighbour
 from offblock.operators.polygons import containing_polygon
+from offblock.operators.sizes import broadcast_if_small
 from offblock.sources.scratch import materialize
 
 # Quality codes by which the feed marks a reading as erroneous.
@@ -71,7 +72,7 @@ def with_zones(station_positions: DataFrame, zone_polygons: DataFrame) -> DataFr
 
 def at_airports(reports: DataFrame, airport_stations: DataFrame) -> DataFrame:
     """The reports of stations that are the nearest of at least one airport."""
-    chosen = airport_stations.select("weather_station_id")
+    chosen = broadcast_if_small(airport_stations.select("weather_station_id"))
     return reports.join(chosen, F.expr("station = weather_station_id"), "left_semi")
 
 

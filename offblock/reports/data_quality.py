@@ -1,4 +1,4 @@
-"""What the data holds and lacks, to judge how far features built on it can be trusted."""
+"""What the data holds and lacks, to see how far features built on it can be trusted."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from offblock.reports import data_quality, punctuality
 from offblock.sources.raw import Data, open_sources
 from offblock.sources.store import TableStore
 
+# The whole-number columns of a flight with its weather.
 HISTOGRAM_FEATURES = (
     "crs_dep_time",
     "crs_arr_time",
@@ -25,6 +26,8 @@ HISTOGRAM_FEATURES = (
     "minute_part",
     *MEASURES,
 )
+
+# The columns of the correlation matrix, in its order.
 CORRELATED_FEATURES = (
     "crs_dep_time_hour",
     "dep_delay_new",

@@ -74,7 +74,7 @@ def merge_fresh_weather(tables: Transaction, interleaved: DataFrame, zone_polygo
     )
     stale = sorted({*by_legs, *map(int, set(by_reports).intersection(tables.partitions(FRESH_WEATHER)))})
     matched = combine.with_weather(
-        tables.with_stored(FRESH_WEATHER, unseen(tables, FRESH_WEATHER, legs.distinct(), "flight_id", by_legs), stale),
+        tables.with_stored(FRESH_WEATHER, unseen(tables, FRESH_WEATHER, legs, "flight_id", by_legs).distinct(), stale),
         tables.read(_FRESH_REPORTS, stale),
         ["obs_id", *FRESH_MEASURES],
         last_holds=True,

@@ -33,7 +33,7 @@ def small() -> str:
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    """Ten thousand typical flights, enough to judge a model."""
+    """Ten thousand typical flights, enough to evaluate a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
