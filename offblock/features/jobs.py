@@ -69,7 +69,11 @@ def category_index(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT
 
 
 def feature_vectors(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
-    """Encode every labelled flight as one array of the twelve selected features, for any learner to read."""
+    """Encode every labelled flight as one array of the twelve selected features, for any learner to read.
+
+    Eight category numbers come first, by frequency in the training years, with one extra number for null and unseen
+    values. The four numeric features follow unscaled.
+    """
     examples = Preparation(spark, data).model_table(SELECTED_FEATURES)
     index = categories.number_by_frequency(outside_year(examples, test_year), SELECTED_FEATURES.categories)
     encoded = categories.with_vector(examples, SELECTED_FEATURES, index)

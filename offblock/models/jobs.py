@@ -93,7 +93,11 @@ def alert_threshold_curve(spark: SparkSession, data: Data, *, test_year: int = H
 
 
 def delay_rule_tree(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, depth: int = 4) -> DataFrame:
-    """Grow a small, exact and reproducible tree on the training years, whose rules show what drives delays."""
+    """Grow a small, exact and reproducible tree on the training years, whose rules show what drives delays.
+
+    Returns one row per node. The root is 1, and the flights of node n with ``feature`` at most ``threshold`` go to
+    node 2n, the others to 2n + 1.
+    """
     examples = outside_year(Preparation(spark, data).model_table(RULE_FEATURES), test_year)
     return from_rows(spark, rule_tree.grow(examples, RULE_FEATURES.names, depth), rule_tree.NODE_SCHEMA)
 
@@ -118,7 +122,11 @@ def decision_tree_importances(spark: SparkSession, data: Data, *, test_year: int
 def decision_tree_grid_search(
     spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, grid: TreeGrid = TreeGrid()
 ) -> DataFrame:
-    """Tune the depth and the bins of a tree on the selected features by three-fold cross-validation."""
+    """Tune the depth and the bins of a tree on the selected features by three-fold cross-validation.
+
+    Returns one row per setting. ``mean_area`` is the ROC area of the 0/1 predictions, averaged over the held-out
+    folds.
+    """
     return _grid_search(_selected_splits(spark, data, test_year), grid)
 
 
@@ -138,7 +146,10 @@ def decision_tree_tuned_scores(
 def random_forest_grid_search(
     spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, grid: ForestGrid = ForestGrid()
 ) -> DataFrame:
-    """Tune the depth and the size of a forest on the selected features by three-fold cross-validation."""
+    """Tune the depth and the size of a forest on the selected features by three-fold cross-validation.
+
+    Returns one row per setting, measured as in :func:`decision_tree_grid_search`.
+    """
     return _grid_search(_selected_splits(spark, data, test_year), grid)
 
 
@@ -186,7 +197,10 @@ def boosting_loss_curve(
 def class_weighted_tree(
     spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR
 ) -> DataFrame:
-    """Score the held-out year with a tree that weighs both classes equally, so that it misses fewer delays."""
+    """Score the held-out year with a tree that weighs both classes equally, so that it misses fewer delays.
+
+    Its probabilities are weighted shares. They rank flights well, but overstate the chance of a delay.
+    """
     splits = _selected_splits(spark, data, test_year)
     scores = classifiers.held_out_scores(classifiers.weighted_tree(splits), splits)
     return _store_scores(output, "class_weighted_tree", scores)
@@ -234,7 +248,11 @@ def score_calibration(spark: SparkSession, data: Data, *, test_year: int = HELD_
 
 
 def feature_set_comparison(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
-    """Measure how much accuracy rests on arrivals not yet known at the cutoff, and what schedule features win back."""
+    """Measure how much accuracy rests on arrivals not yet known at the cutoff, and what schedule features win back.
+
+    Returns the held-out scorecard of three models: on the selected features, with the previous leg only where it
+    had landed in time, and with departure demand and carrier history added to that.
+    """
     preparation = Preparation(spark, data)
     combined = preparation.combined(*SELECTED_FEATURES.table_columns, *feature_sets.SCHEDULE_INPUTS)
     flights = feature_sets.with_schedule_features(combined, preparation.sources["flights"])

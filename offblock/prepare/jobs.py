@@ -94,13 +94,17 @@ def airports_clean(spark: SparkSession, data: Data, output: str | None = None) -
 
 
 def flights_clean(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Store the flown flights with their scheduled times and whether the aircraft's previous leg was late."""
+    """Store the flown flights with their scheduled times and whether the aircraft's previous leg was late.
+
+    Cancelled and diverted records go, as do those whose status is unknown. An impossible date or time gives a null
+    timestamp, and the flight stays.
+    """
     return publish(output, "flights_clean", Preparation(spark, data).flights_clean)
 
 
 def weather_us_reports(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the routine aviation reports of US stations, with the columns that later steps read."""
-    reports = weather.us_routine_reports(open_sources(spark, data)["weather"])
+    reports = weather.us_routine_reports(open_sources(spark, data).spread("weather"))
     return TableStore(spark, output).save("weather_us_reports", reports)
 
 
@@ -111,12 +115,19 @@ def weather_stations(spark: SparkSession, data: Data, output: str | None = None)
 
 
 def airport_nearest_station(spark: SparkSession, data: Data) -> DataFrame:
-    """Give every served US airport the weather station nearest to it in plain degrees."""
+    """Give every served US airport the weather station nearest to it in plain degrees.
+
+    Candidates are all positions from which a US station sent a routine report, however far away. Ties go to the
+    smallest station id.
+    """
     return Preparation(spark, data).airport_nearest_station
 
 
 def station_time_zones(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the time zone of every position from which a station has reported, by the zone outlines."""
+    """Find the time zone of every position from which a station has reported, by the zone outlines.
+
+    Where outlines overlap the smallest ``polygon_id`` wins. A position outside all of them has no zone.
+    """
     sources = open_sources(spark, data)
     zoned = weather.with_zones(weather.positions(sources["weather"]), sources["zone_polygons"])
     return zoned.select(*weather.POSITION, "tzid", "reports")
@@ -187,7 +198,11 @@ def imputation_values(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def flights_weather_imputed(spark: SparkSession, data: Data) -> DataFrame:
-    """Give every flight its ten weather measures, with gaps filled by the measure's mean or median."""
+    """Give every flight its ten weather measures, with gaps filled by the measure's mean or median.
+
+    Both statistics are exact and cover the flights of all years. The mean is cut toward zero, and a measure without
+    any value stays null.
+    """
     filled = imputation.filled(Preparation(spark, data).stored("flight_id", *weather.MEASURES))
     imputation.check_filled(filled)
     return filled

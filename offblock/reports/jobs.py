@@ -1,4 +1,4 @@
-"""Jobs that summarize punctuality and the state of the data. They count flown flights only."""
+"""Jobs that summarize punctuality and the state of the data. Of the flights, only flown ones count."""
 
 from __future__ import annotations
 
