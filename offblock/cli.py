@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.catalog import JOBS
 from offblock.models import deployment
 from offblock.session import build_session
-from offblock.sources import schemas, upstream
+from offblock.sources import schemas, scratch, upstream
 from offblock.sources.raw import RawSources
 from offblock.sources.store import TableStore
 from offblock.streaming.alerts import raise_alerts
@@ -25,6 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("offblock").setLevel(logging.INFO)
+    scratch.on_a_single_machine_use(tempfile.gettempdir())
     result = options.command(build_session(options.master, dict(options.conf)), options)
     if result is not None and options.show:
         result.show(options.show, truncate=False)

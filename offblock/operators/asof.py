@@ -6,9 +6,10 @@ not left to one task, its time is cut into *pieces*:
 
 1. a narrow pass finds the last reading of every piece, and from that the one in force as a piece begins;
 2. rows and readings are shuffled by piece, those few readings also to the later pieces that need them;
-3. a side that crowds some piece with more rows than it has ticks is first aggregated to one row per tick.
+3. where a side *crowds* a piece with more rows than it has ticks, these are first aggregated to one per tick.
 
-So the clock bounds every window, whatever the data holds.
+So the clock bounds every window, whatever the data holds. Both sides are read more than once, so they should be
+cheap to read again.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.keyed import look_up, newest_per_key
 from offblock.operators.ordered import rows_before, rows_so_far, whole_group
-from offblock.operators.sizes import broadcast_if_small, is_small
+from offblock.operators.sizes import broadcast_if_small
 from offblock.sources.scratch import materialize
 
 
@@ -46,20 +47,26 @@ class AsOf:
     def join(self, rows: DataFrame, readings: DataFrame, take: Mapping[str, Column]) -> DataFrame:
         """Every row exactly once, with the columns ``take``: expressions over its reading, or over nulls.
 
-        They are never evaluated for a reading that matches nothing. A null key or tick matches nothing.
+        They are never evaluated for a reading that matches nothing. A null key or tick matches nothing, and
+        is not shuffled.
         """
-        if is_small(rows, readings):
-            return self._match(rows, readings, take, [self.key])
+        readings = readings.where(f"{self.key} IS NOT NULL AND {self.taken} IS NOT NULL")
+        is_answerable = F.expr(f"{self.key} IS NOT NULL AND {self.asked} IS NOT NULL")
+        no_match = F.lit(None).cast(readings.schema.simpleString()).alias("_match")
+        passed = _unpacked(rows.where(~is_answerable).select(F.expr("struct(*) AS _row"), no_match), take)
+        rows = rows.where(is_answerable)
 
         pieces = materialize(self._pieces(rows, readings), "asof-pieces")
         most_rows, most_readings = pieces.selectExpr("zeroifnull(max(_rows))", "zeroifnull(max(_readings))").first()
         if most_readings > self.ticks_per_piece:
-            readings = newest_per_key(readings, [self.taken, self.key], self.precedence)
-        questions = rows.select(self.asked, self.key).distinct() if most_rows > self.ticks_per_piece else rows
-
-        placed = questions.selectExpr("*", f"{self._piece_of(self.asked)} AS _piece")
-        answers = self._match(placed, self._route(readings, pieces), take, ["_piece", self.key]).drop("_piece")
-        return answers if questions is rows else look_up(rows, answers, [self.asked, self.key])
+            calm, crowd = self._divide(readings, self.taken, pieces.where(f"_readings > {self.ticks_per_piece}"))
+            readings = calm.union(newest_per_key(crowd, [self.taken, self.key], self.precedence))
+        if most_rows > self.ticks_per_piece:
+            crowded = pieces.where(f"_rows > {self.ticks_per_piece}")
+            rows, crowd = self._divide(rows, self.asked, crowded)
+            answers = self._match(crowd.select(self.asked, self.key).distinct(), readings, crowded, take)
+            passed = passed.union(look_up(crowd, answers, [self.asked, self.key]))
+        return self._match(rows, readings, pieces, take).union(passed)
 
     def _piece_of(self, tick: str) -> str:
         return f"{tick} DIV {self.ticks_per_piece}"
@@ -80,6 +87,13 @@ class AsOf:
             .withColumn("_last", F.max("_closing").over(whole_group(in_order)))
         )
 
+    def _divide(self, side: DataFrame, tick: str, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of one side that lie outside the crowded pieces, and those that lie inside."""
+        placed, place = side.selectExpr("*", f"{self._piece_of(tick)} AS _piece"), [self.key, "_piece"]
+        listed = broadcast_if_small(crowded.select(*place))
+        outside, inside = (placed.join(listed, place, how).select(*side.columns) for how in ("left_anti", "left_semi"))
+        return outside, inside
+
     def _route(self, readings: DataFrame, pieces: DataFrame) -> DataFrame:
         """The readings with their ``_piece``. Those that close one are repeated and told their key's ``_last``."""
         needed = f"explode(array(_opening, _closing)) AS {self.taken}"
@@ -87,28 +101,28 @@ class AsOf:
         routed = readings.join(broadcast_if_small(routes), [self.taken, self.key], "left")
         return routed.withColumn("_piece", F.expr(f"coalesce(_piece, {self._piece_of(self.taken)})"))
 
-    def _match(self, rows: DataFrame, readings: DataFrame, take: Mapping[str, Column], group: list[str]) -> DataFrame:
-        """Sort both sides together within each group. Each travels as one struct, which is null for the other."""
-        asking = rows.selectExpr(*group, f"{self.asked} AS _tick", "true AS _is_row", "struct(*) AS _row")
-        offered = readings.selectExpr(*group, f"{self.taken} AS _tick", "false AS _is_row", "struct(*) AS _reading")
+    def _match(self, rows: DataFrame, readings: DataFrame, pieces: DataFrame, take: Mapping[str, Column]) -> DataFrame:
+        """Sort both sides together within each piece. Each travels as one struct, which is null for the other."""
+        piece = f"{self._piece_of(self.asked)} AS _piece"
+        asking = rows.selectExpr(piece, self.key, f"{self.asked} AS _tick", "true AS _is_row", "struct(*) AS _row")
+        offered = self._route(readings, pieces).selectExpr(
+            "_piece", self.key, f"{self.taken} AS _tick", "false AS _is_row", "struct(*) AS _reading"
+        )
         precedence = [f"_reading.{name}" for name in self.precedence]
-        in_order = Window.partitionBy(*group).orderBy("_tick", "_is_row", *precedence)
-        found = {"_match": F.last("_reading", ignorenulls=True).over(rows_so_far(in_order))}
-        holds = [f"{self.key} IS NOT NULL", "_tick IS NOT NULL", f"_match.{self.taken} IS NOT NULL"]
+        in_order = Window.partitionBy("_piece", self.key).orderBy("_tick", "_is_row", *precedence)
+        holds = ["_match IS NOT NULL"]
         if self.max_age is not None:
             holds.append(f"_tick - _match.{self.taken} <= {self.max_age}")
-        # A piece has to be told its key's last tick, while a whole key can look for it.
-        if not self.last_holds and "_last" in readings.columns:
+        if not self.last_holds:
             holds.append(f"NOT _match.{self.taken} <=> _match._last")
-        elif not self.last_holds:
-            found["_last"] = F.max(f"_reading.{self.taken}").over(whole_group(in_order))
-            holds.append("_tick < _last")
-        return (
+        matched = (
             asking.unionByName(offered, allowMissingColumns=True)
-            .withColumns(found)
+            .withColumn("_match", F.last("_reading", ignorenulls=True).over(rows_so_far(in_order)))
             .where("_is_row")
             .selectExpr("_row", f"IF({' AND '.join(holds)}, _match, NULL) AS _match")
-            .select("_row", "_match.*")
-            .withColumns(dict(take))
-            .selectExpr("_row.*", *take)
         )
+        return _unpacked(matched, take)
+
+
+def _unpacked(matched: DataFrame, take: Mapping[str, Column]) -> DataFrame:
+    return matched.select("_row", "_match.*").withColumns(dict(take)).selectExpr("_row.*", *take)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.sizes import broadcast_if_small
+from offblock.functions.names import column_named, unused_name
+from offblock.operators.sizes import may_broadcast, rows_worth_splitting, shuffle_partitions
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -23,12 +24,35 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to every fact. Null keys match nothing.
 
-    A table of small stored size is broadcast. Otherwise adaptive execution splits the partitions of hot
-    keys. It can split them only if both sides come straight from a shuffle, which a table that was just
-    aggregated by the same keys does not. Joining on a digest of the keys as well gives it that shuffle.
+    A table of small stored size is broadcast. Otherwise both sides are shuffled, with hot keys salted.
     """
-    digest = F.xxhash64(*keys)
     added = [column for column in table.columns if column not in keys]
-    entries = broadcast_if_small(table.withColumn("_digest", digest))
-    joined = facts.withColumn("_digest", digest).join(entries, ["_digest", *keys], "left")
-    return joined.selectExpr(*facts.columns, *added)
+    if may_broadcast(table):
+        joined = facts.join(F.broadcast(table), list(keys), "left")
+    else:
+        joined = _salted_left_join(facts, table, keys)
+    return joined.select(*map(column_named, [*facts.columns, *added]))
+
+
+def _salted_left_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the facts of each hot key over several tasks, and repeat only that key's entry for each of them.
+
+    No more keys than there are shuffle partitions can each fill one, which bounds the list of hot keys.
+    """
+    partitions, digest = shuffle_partitions(facts), F.xxhash64(*keys)
+    hot_key, salts, salt = (unused_name(name, facts, table) for name in ("hot_key", "salts", "salt"))
+    hot = (
+        facts.groupBy(digest.alias(hot_key))
+        .agg(F.ceil(F.count("*") / rows_worth_splitting(facts)).alias(salts))
+        .where(F.col(salts) > 1)
+        .orderBy(F.desc(salts), hot_key)
+        .limit(partitions)
+    )
+
+    def salted(rows: DataFrame, value: Column) -> DataFrame:
+        marked = rows.withColumn(hot_key, digest).join(F.broadcast(hot), hot_key, "left")
+        return marked.withColumn(salt, value).drop(hot_key, salts)
+
+    count = F.least(F.coalesce(salts, F.lit(1)), F.lit(partitions))
+    dealt = salted(facts, F.spark_partition_id() % count)
+    return dealt.join(salted(table, F.explode(F.sequence(F.lit(0), count - 1))), [*keys, salt], "left")

@@ -16,11 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from offblock.operators.sizes import is_small
+from offblock.operators.sizes import rows_worth_splitting, shuffle_partitions
 
-# Session setting: groups of up to about this many rows are never cut.
-MIN_PIECE_ROWS_SETTING = "spark.offblock.minPieceRows"
-_MIN_PIECE_ROWS = 20_000
 _MAX_PIECES = 20_000
 _PIECES_PER_PARTITION = 8
 _SAMPLES_PER_PIECE = 16
@@ -83,10 +80,7 @@ def with_sums(
     def sums(suffix: str, window: WindowSpec) -> dict[str, Column]:
         return {f"{column}{suffix}": F.sum(column).over(window) for column in columns}
 
-    if piece is None:
-        cut = _cut_large_groups(rows, keys, order)
-    else:
-        cut = None if is_small(rows) else rows.withColumn("_piece", piece)
+    cut = _cut_large_groups(rows, keys, order) if piece is None else rows.withColumn("_piece", piece)
     if cut is None:
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(sums("_so_far", rows_so_far(group)) | sums("_total", whole_group(group)))
@@ -103,14 +97,21 @@ def with_sums(
     return opened.withColumns(added).where("_is_row").selectExpr(*rows.columns, *added)
 
 
+def in_pieces(rows: DataFrame, order: Sequence[str], min_piece_rows: int) -> DataFrame:
+    """Cut a whole table into consecutive ranges of ``order``, several per shuffle partition, numbered in ``_piece``."""
+    total = rows.count()
+    pieces = min(shuffle_partitions(rows) * _PIECES_PER_PARTITION, _MAX_PIECES)
+    return _cut(rows, [], order, max(min_piece_rows, total // pieces)).drop("_is_cut")
+
+
 def _cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Cut the groups that would dominate a shuffle partition; None if there is no such group.
+    """Cut the groups that would dominate a shuffle partition; None if there is no such group."""
+    piece_rows = _piece_rows_if_needed(rows, keys)
+    return None if piece_rows is None else _cut(rows, keys, order, piece_rows)
 
-    Adds ``_piece``, the number of cuts at or before the row, and ``_is_cut``.
-    """
-    piece_rows = None if is_small(rows) else _piece_rows_if_needed(rows, keys)
-    if piece_rows is None:
-        return None
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int) -> DataFrame:
+    """Add ``_piece``, the number of cuts at or before the row, and ``_is_cut``."""
     cuts, count = _cut_points(rows.select(*keys, *order), keys, order, piece_rows)
     numbered = rows.withColumns({"_place": F.struct(*keys, *order), "_piece": F.lit(0)})
     # A binary search, one projection per step.
@@ -122,12 +123,11 @@ def _cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 def _piece_rows_if_needed(rows: DataFrame, keys: Sequence[str]) -> int | None:
     """The rows that a piece should have, if a sample suggests that some group fills half a shuffle partition."""
-    conf = rows.sparkSession.conf
-    min_piece_rows = int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
+    min_piece_rows = rows_worth_splitting(rows)
     share = min(_SAMPLES_PER_PIECE / min_piece_rows, 1.0)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {share}D AS _rows"))
     total, largest = sizes.selectExpr("zeroifnull(sum(_rows))", "zeroifnull(max(_rows))").first()
-    partition_rows = int(total) // int(conf.get("spark.sql.shuffle.partitions"))
+    partition_rows = int(total) // shuffle_partitions(rows)
     piece_rows = max(min_piece_rows, partition_rows // _PIECES_PER_PARTITION, int(total) // _MAX_PIECES)
     return piece_rows if largest > max(piece_rows, partition_rows / 2) else None
 
@@ -145,7 +145,7 @@ def _cut_points(places: DataFrame, keys: Sequence[str], order: Sequence[str], pi
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(f"_rank % {stride} = 0")
         .limit(_MAX_PIECES)
-        .agg(F.to_json(F.sort_array(F.collect_list(place)), _EXACT_JSON), F.count("*"))
+        .agg(F.to_json(F.sort_array(F.collect_set(place)), _EXACT_JSON), F.size(F.collect_set(place)))
         .first()
     )
     return F.from_json(F.lit(text), ArrayType(places.schema), _EXACT_JSON), count

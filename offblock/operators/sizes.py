@@ -1,26 +1,34 @@
-"""Choosing a strategy by the stored size of an input, which is known without running a job.
-
-A small input may be broadcast, and no key in it can be hot enough to be worth a guard.
-"""
+"""The sizes that steer how work is spread: what may be broadcast, and which groups are worth splitting."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: inputs of up to this many stored bytes count as small. By default, what Spark would broadcast.
+# Session setting: inputs of up to this many stored bytes are broadcast. By default, what Spark would broadcast.
 SMALL_BYTES_SETTING = "spark.offblock.smallInputBytes"
 _SMALL_BYTES = 10 << 20
 
+# Session setting: groups of up to about this many rows are never split.
+MIN_PIECE_ROWS_SETTING = "spark.offblock.minPieceRows"
+_MIN_PIECE_ROWS = 20_000
+
 
-def is_small(*inputs: DataFrame) -> bool:
-    """Whether the files and other sources behind the inputs are small together. One of unknown size is not."""
-    limit = int(inputs[0].sparkSession.conf.get(SMALL_BYTES_SETTING, str(_SMALL_BYTES)))
-    sources = [rows._jdf.queryExecution().analyzed().collectLeaves() for rows in inputs]
-    sizes = [leaves.apply(number).stats().sizeInBytes() for leaves in sources for number in range(leaves.size())]
-    return sum(int(str(size)) for size in sizes) <= limit
+def may_broadcast(table: DataFrame) -> bool:
+    """Whether the files and other sources behind the table are small together. One of unknown size is not."""
+    limit = int(table.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_SMALL_BYTES)))
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size())) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a join's side for broadcasting if it is made from small sources, else leave the join to shuffle."""
-    return F.broadcast(table) if is_small(table) else table
+    return F.broadcast(table) if may_broadcast(table) else table
+
+
+def rows_worth_splitting(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import functools
-import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,13 +17,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _choosing_folder = threading.Lock()
+_single_machine_folder: str | None = None
+
+
+def on_a_single_machine_use(folder: str) -> None:
+    """Let an application name the folder for local sessions that name none. Clusters never use it."""
+    global _single_machine_folder
+    _single_machine_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. MLlib's checkpoints go there as well.
 
-    A single-machine session without one gets a temporary folder. A cluster has to name one, because
-    a folder on one machine is invisible to the others.
+    A cluster has to name one, because a folder on one machine is invisible to the others. A single-machine
+    session without one works in the folder that the application chose, or else in its warehouse.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -32,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="offblock-")
+            folder = _single_machine_folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/offblock-scratch"
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
         return folder
@@ -45,10 +51,13 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
     return folder.path
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _session_folder(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there goes when the application or scope ends."""
-    parent = _scope.get() or _session_folder(spark, shared_folder(spark))
-    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -73,3 +82,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to a written copy of what the one before gave, and return such a copy of the last.
+
+    A stage's input and working copies are removed as soon as its result is written.
+    """
+    spark, used = rows.sparkSession, None
+    for stage in stages:
+        folder = OwnFolder(spark, _current_folder(spark), "stage")
+        with scratch_scope(spark):
+            rows = stage(rows)
+            rows.write.parquet(folder.path)
+        if used is not None:
+            used.remove()
+        rows, used = spark.read.schema(rows.schema).parquet(folder.path), folder
+    return rows

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.operators.sizes import is_small
 from offblock.sources.files import Location, Owned, OwnFile, OwnFolder
 from offblock.sources.local import no_rows
 from offblock.sources.scratch import scratch_path
@@ -125,11 +124,10 @@ class Transaction(Tables):
 
     def _write_partitions(self, table: str, rows: DataFrame, partition: Column) -> dict[str, list[str]]:
         folder, placed = self._new_folder(table), rows.withColumn(_PARTITION_COLUMN, partition)
-        if not is_small(rows):
-            # Rebalancing joins small slices into one file and spreads a large one over many tasks.
-            sliced = placed.withColumn("_slice", F.pmod(F.hash(*rows.columns), _SLICES))
-            placed = sliced.hint("rebalance", _PARTITION_COLUMN, "_slice").drop("_slice")
-        placed.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        # Rebalancing joins small slices into one file and spreads a large one over many tasks.
+        sliced = placed.withColumn("_slice", F.pmod(F.hash(*rows.columns), _SLICES))
+        balanced = sliced.hint("rebalance", _PARTITION_COLUMN, "_slice").drop("_slice")
+        balanced.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
         subfolders = [name for name in folder.names() if name.startswith(f"{_PARTITION_COLUMN}=")]
         return {subfolder.partition("=")[2]: [f"{self._name(folder)}/{subfolder}"] for subfolder in subfolders}
 

@@ -9,8 +9,7 @@ import pytest
 from offblock import definitions
 from offblock.catalog import JOBS
 from offblock.incremental.periods import PERIOD_DAYS_SETTING
-from offblock.operators.ordered import MIN_PIECE_ROWS_SETTING
-from offblock.operators.sizes import SMALL_BYTES_SETTING
+from offblock.operators.sizes import MIN_PIECE_ROWS_SETTING, SMALL_BYTES_SETTING
 from tests.support import assert_as_defined, settings
 
 DEFINED_JOBS = [name for name in JOBS if name in definitions.names()]

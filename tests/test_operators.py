@@ -18,9 +18,9 @@ from offblock.operators.asof import AsOf
 from offblock.operators.correlation import correlations
 from offblock.operators.keyed import look_up, newest_per_key
 from offblock.operators.nearest import nearest_join
-from offblock.operators.ordered import MIN_PIECE_ROWS_SETTING, with_neighbour, with_sums
+from offblock.operators.ordered import with_neighbour, with_sums
 from offblock.operators.polygons import containing_polygon
-from offblock.operators.sizes import SMALL_BYTES_SETTING
+from offblock.operators.sizes import MIN_PIECE_ROWS_SETTING, SMALL_BYTES_SETTING
 from offblock.sources.local import from_rows
 from tests.support import assert_same_rows, settings
 
