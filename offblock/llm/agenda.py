@@ -88,7 +88,7 @@ class Merges:
         return runs, agenda
 
     def _merge_with_heap(self, symbols: list[int]) -> list[int]:
-        """Work off the agenda of one run of any length. Entries that a merge made stale are skipped when they come up."""
+        """Work off the agenda of one run of any length. Entries that a merge made stale are skipped."""
         end, agenda = len(symbols), []
         before, after = list(range(-1, end)), list(range(1, end + 2))
 

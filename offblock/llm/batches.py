@@ -30,7 +30,7 @@ def whole_text(text: Column | str) -> Column:
 
 def offsets_of(values: pa.Array) -> np.ndarray:
     """Where each text or list of an Arrow array begins in its buffer, and where the last one ends."""
-    is_large = pa.types.is_large_string(values.type) or pa.types.is_large_list(values.type)
+    is_large = values.type in (pa.large_string(), pa.large_binary()) or pa.types.is_large_list(values.type)
     if not len(values):
         return np.zeros(1, np.int64)
     stored = np.frombuffer(values.buffers()[1], np.int64 if is_large else np.int32, values.offset + len(values) + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.llm import language, mixing, quality, simhash
+from offblock.llm import chat, digests, extraction, kd_search, language, lm_scoring, mixing, quality, simhash
 from offblock.llm.pieces import PieceModel
 from offblock.llm.tables import read_table
 from offblock.operators.sizes import broadcast_if_small
@@ -37,12 +37,34 @@ def sentencepiece_round_trip(spark: SparkSession, data: str, *, model: str | Non
     )
 
 
+def formatted_conversations(spark: SparkSession, data: str) -> DataFrame:
+    """Format every conversation as training text, with the spans of it that a model should learn to say."""
+    return chat.format_conversations(read_table(spark, data, "conversations"))
+
+
+def document_digests(spark: SparkSession, data: str) -> DataFrame:
+    """Give every document a fingerprint by which edited versions of it can be recognized later."""
+    return read_table(spark, data, "documents").select("doc_id", digests.digest("text").alias("fingerprint"))
+
+
 def simhash_groups(spark: SparkSession, data: str) -> DataFrame:
     """Give every document its SimHash in hexadecimal, and the smallest id among its near duplicates and theirs."""
     groups = simhash.near_duplicate_groups(read_table(spark, data, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def main_texts(spark: SparkSession, data: str) -> DataFrame:
+    """Extract the article of every web page, and say which page it was differenced against."""
+    extracted = extraction.extract_main_text(read_table(spark, data, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "partner_id", "shared_lines")
+
+
+def language_model_scores(spark: SparkSession, data: str, *, model: str | None = None) -> DataFrame:
+    """Score every document with a self-attention model and by word frequencies, both learned from six sevenths."""
+    return lm_scoring.score_documents(read_table(spark, data, "documents"), PieceModel(model), in_fold(7, 2))
+
+
 def source_mix(spark: SparkSession, data: str, *, recipe: mixing.Recipe = RECIPE) -> DataFrame:
     """Mix the sources by a recipe, and account for the words of every document: its ``size`` and those ``taken``."""
     documents = read_table(spark, data, "documents").withColumn("size", mixing.word_count("text"))
@@ -73,3 +95,10 @@ def languages(spark: SparkSession, data: str) -> DataFrame:
     of_documents = language.identify(documents, profiles, address="source")
     both = of_documents.unionByName(of_pages, allowMissingColumns=True)
     return both.select("doc_id", "page_id", "identified.language", "identified.confidence", "declared")
+
+
+def nearest_embeddings(spark: SparkSession, data: str, *, k: int = 20, query_step: int = 20) -> DataFrame:
+    """For every ``query_step``-th id find the ``k`` other embeddings with the highest inner product, in 64ths."""
+    embeddings = read_table(spark, data, "embeddings")
+    rows = embeddings.select("vec_id", kd_search.quantized("embedding", 64).alias("vector"))
+    return kd_search.top_inner_products(rows, rows.where(F.col("vec_id") % query_step == 0), k)
