@@ -25,6 +25,9 @@ _NO_TARGET = -1
 _MAX_LOGIT = 30.0
 _WINDOWS_AT_ONCE = 1024
 
+# Keeps the steps of parameters small that hardly ever get a gradient, such as those of rare tokens.
+_ADAM_FLOOR = 1e-4
+
 Weights = dict[str, np.ndarray]
 
 
@@ -33,7 +36,7 @@ class Shape:
     """The numbers per token, the tokens in a window, and how many of them it predicts."""
 
     width: int = 16
-    window: int = 16
+    window: int = 12
     stride: int = 8
 
     def __post_init__(self) -> None:
@@ -111,7 +114,10 @@ class Network:
         return parameters
 
     def train(self, parameters: np.ndarray, windows: Windows, rates: np.ndarray, seed: int) -> np.ndarray:
-        """The parameters after one pass of Adam over all windows in random order, in one step per learning rate."""
+        """The parameters after one pass of Adam over all windows in random order, in one step per learning rate.
+
+        The rates are lowered for small batches, by the root of their size, and while the mean gradient warms up.
+        """
         parameters, (gradient, mean, square) = parameters.copy(), np.zeros((3, len(parameters)), parameters.dtype)
         weights, gradients = self.named(parameters), self.named(gradient)
         batches = np.array_split(np.random.default_rng(seed).permutation(len(windows)), len(rates))
@@ -122,7 +128,8 @@ class Network:
             gradient /= len(batch)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            parameters -= float(rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)) * mean / (np.sqrt(square) + 1e-5)
+            scale = math.sqrt((1 - 0.99**step) * min(len(batch) / _WINDOWS_AT_ONCE, 1))
+            parameters -= float(rate * scale) * mean / (np.sqrt(square) + _ADAM_FLOOR)
         return parameters
 
     def score(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:

@@ -37,6 +37,9 @@ _FURNITURE_WORDS = {
 _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The digits of a decimal character reference that can matter. Python refuses to read thousands of them as a number.
+_LONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
+
 # Blocks that end, without a tag, an open block of one of these kinds. Any block ends a paragraph.
 _CELLS, _TERMS = ("td", "th"), ("dd", "dt")
 _ALSO_ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
@@ -75,9 +78,9 @@ class Page:
 
 def read_page(html: str) -> Page:
     """Read any markup, however broken. Character references are decoded and white space becomes single spaces."""
-    reader = _Reader()
+    reader, html = _Reader(), _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff"))
     # Browsers take a marked section for a comment, while some versions of the parser stop at an unknown one.
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_line()
     return reader.page

@@ -37,7 +37,7 @@ class Training:
     shape: Shape = Shape()
     phases: int = 4
     steps: int = 256
-    rate: float = 0.08
+    rate: float = 0.1
     block_bytes: int = 8 << 20
     seed: int = 0
 
