@@ -9,6 +9,7 @@ from offblock.llm import chat, digests, extraction, kd_search, language, lm_scor
 from offblock.llm.pieces import PieceModel
 from offblock.llm.tables import read_table
 from offblock.operators.sizes import broadcast_if_small
+from offblock.sources.scratch import materialize
 
 # Half as much again as the corpus holds, with no source repeated more than twice.
 RECIPE = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_rate=2)
@@ -22,7 +23,8 @@ def in_fold(folds: int, fold: int) -> Column:
 def fit_quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Learn from the labelled documents, except the third that :func:`quality_scores` marks as held out."""
     known = labels.where(~in_fold(3, 1)).select("doc_id", "quality").distinct()
-    return quality.fit(documents.select("doc_id", "text").join(broadcast_if_small(known), "doc_id"))
+    examples = documents.select("doc_id", "text").join(broadcast_if_small(known), "doc_id")
+    return quality.fit(materialize(examples, "labelled-documents"))
 
 
 def sentencepiece_round_trip(spark: SparkSession, data: str, *, model: str | None = None) -> DataFrame:

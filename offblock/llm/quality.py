@@ -75,7 +75,8 @@ def fit(
 
     The support vectors are chosen among at most ``max_examples`` distinct examples, picked by a hash of their text,
     so the model does not depend on the order or the partitioning of the rows. In the ratios, repeated rows count each
-    time. ``penalty`` is the cost of a margin violation. Without examples every text scores 0.5.
+    time. ``penalty`` is the cost of a margin violation. Without examples every text scores 0.5. The examples are read
+    three times, so they should be cheap to read again.
     """
     labelled = examples.where(F.col(label).isin(0, 1)).select(
         whole_text(text).alias("text"), F.col(label).cast("int").alias("label")

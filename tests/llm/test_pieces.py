@@ -17,7 +17,7 @@ from offblock.sources.local import from_rows
 from tests.llm.made_up import odd_documents, with_clashing_columns
 from tests.support import assert_same_rows
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "the", "ing", "tion", "a", "aa" * 30, "=" * 60, "é", "漢", "🙂", "1"]
+FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "the", "ing", "tion", "a", "aa" * 30, "=" * 60, *"é漢🙂1"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
