@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from offblock.functions.names import column_named, unused_name
 from offblock.operators.sizes import may_broadcast, rows_worth_splitting, shuffle_partitions
@@ -24,35 +26,43 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to every fact. Null keys match nothing.
 
-    A table of small stored size is broadcast. Otherwise both sides are shuffled, with hot keys salted.
+    A table of small stored size is broadcast. Otherwise both sides are shuffled, with hot keys salted. Finding
+    those reads the keys of the facts right away.
     """
     added = [column for column in table.columns if column not in keys]
     if may_broadcast(table):
         joined = facts.join(F.broadcast(table), list(keys), "left")
+    elif (hot := _hot_keys(facts, keys)) is None:
+        joined = facts.join(table, list(keys), "left")
     else:
-        joined = _salted_left_join(facts, table, keys)
+        joined = _salted_left_join(facts, table, keys, hot)
     return joined.select(*map(column_named, [*facts.columns, *added]))
 
 
-def _salted_left_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal the facts of each hot key over several tasks, and repeat only that key's entry for each of them.
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """As a literal table, the hashes of the keys that are worth splitting and into how many parts; None if none is.
 
-    No more keys than there are shuffle partitions can each fill one, which bounds the list of hot keys.
+    No more keys than there are shuffle partitions can each fill one, which bounds the list.
     """
-    partitions, digest = shuffle_partitions(facts), F.xxhash64(*keys)
-    hot_key, salts, salt = (unused_name(name, facts, table) for name in ("hot_key", "salts", "salt"))
+    partitions = shuffle_partitions(facts)
     hot = (
-        facts.groupBy(digest.alias(hot_key))
-        .agg(F.ceil(F.count("*") / rows_worth_splitting(facts)).alias(salts))
-        .where(F.col(salts) > 1)
-        .orderBy(F.desc(salts), hot_key)
-        .limit(partitions)
+        facts.groupBy(F.xxhash64(*keys).alias("digest"))
+        .agg(F.least(F.ceil(F.count("*") / rows_worth_splitting(facts)), F.lit(partitions)).alias("parts"))
+        .where("parts > 1")
     )
+    listed = [row.asDict() for row in hot.orderBy(F.desc("parts")).take(partitions)]
+    literal = F.from_json(F.lit(json.dumps(listed)), ArrayType(hot.schema))
+    return facts.sparkSession.range(1, numPartitions=1).select(F.inline(literal)) if listed else None
+
+
+def _salted_left_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Deal the facts of each hot key over several tasks, and repeat only that key's entry for each of them."""
+    digest, parts, salt = (unused_name(name, facts, table) for name in ("digest", "parts", "salt"))
 
     def salted(rows: DataFrame, value: Column) -> DataFrame:
-        marked = rows.withColumn(hot_key, digest).join(F.broadcast(hot), hot_key, "left")
-        return marked.withColumn(salt, value).drop(hot_key, salts)
+        marked = rows.withColumn(digest, F.xxhash64(*keys)).join(F.broadcast(hot.toDF(digest, parts)), digest, "left")
+        return marked.withColumn(salt, value).drop(digest, parts)
 
-    count = F.least(F.coalesce(salts, F.lit(1)), F.lit(partitions))
+    count = F.coalesce(parts, F.lit(1))
     dealt = salted(facts, F.spark_partition_id() % count)
     return dealt.join(salted(table, F.explode(F.sequence(F.lit(0), count - 1))), [*keys, salt], "left")
