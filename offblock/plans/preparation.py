@@ -62,8 +62,7 @@ class Preparation:
 
     @_table()
     def weather_us_reports(self) -> DataFrame:
-        is_written = self._is_staged("weather_us_reports")
-        return weather.us_routine_reports(self.sources.spread("weather") if is_written else self.sources["weather"])
+        return weather.us_routine_reports(self.sources["weather"])
 
     @_table(small=True)
     def station_positions(self) -> DataFrame:

@@ -24,7 +24,7 @@ def write_counted(
     check: Check | None = None,
     compact: bool = False,
     partition_by: str | None = None,
-) -> DataFrame:
+) -> None:
     """Replace a table, read it back, check it, and note its number of rows under ``rows:<name>``."""
     if partition_by:
         tables.write_partitioned(name, rows, F.col(partition_by))
@@ -35,13 +35,14 @@ def write_counted(
         check(stored)
     tables.notes[f"rows:{name}"] = count = stored.count()
     log.info("%s: %d rows", name, count)
-    return stored
 
 
 def publish(output: str | None, name: str, rows: DataFrame, **options: object) -> DataFrame:
     """Commit one table by :func:`write_counted`. If its check fails, the earlier table stays in place."""
-    with TableStore(rows.sparkSession, output).transaction() as tables:
-        return write_counted(tables, name, rows, **options)
+    store = TableStore(rows.sparkSession, output)
+    with store.transaction() as tables:
+        write_counted(tables, name, rows, **options)
+    return store.read(name)
 
 
 class StagedRun:
@@ -72,4 +73,5 @@ class StagedRun:
         rows = build()
         with self.store.transaction() as tables:
             tables.notes[f"resume:{name}"] = self._identity
-            return write_counted(tables, name, rows, **options)
+            write_counted(tables, name, rows, **options)
+        return self.store.read(name)

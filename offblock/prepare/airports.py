@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from offblock.operators.keyed import newest_per_key
 from offblock.operators.nearest import nearest_join
+from offblock.operators.sizes import broadcast_if_small
 
 
 def us_records(airports: DataFrame) -> DataFrame:
@@ -28,3 +29,9 @@ def nearest_stations(airports: DataFrame, station_positions: DataFrame) -> DataF
     """Each airport with its nearest station. A station that moved competes at each of its positions."""
     nearest = nearest_join(airports.select("airport", "latitude", "longitude"), station_positions, "station")
     return nearest.withColumnsRenamed({"station": "weather_station_id", "distance": "distance_degrees"})
+
+
+def with_another_station(former: DataFrame, current: DataFrame) -> DataFrame:
+    """As ``origin``, the airports that have another nearest station in one table than in the other, or none."""
+    before, after = (table.selectExpr("airport AS origin", "weather_station_id") for table in (former, current))
+    return broadcast_if_small(before.subtract(after).union(after.subtract(before)).select("origin"))

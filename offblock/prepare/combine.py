@@ -12,6 +12,7 @@ from offblock.operators.asof import AsOf
 from offblock.operators.keyed import look_up
 from offblock.prepare import weather
 from offblock.prepare.flights import cutoff
+from offblock.sources.scratch import materialize
 from offblock.threads import map_together
 
 # What a flight takes from its report.
@@ -51,13 +52,15 @@ def with_weather(
     All columns come from one report, so a null is never patched with an older reading. By default a
     report is in force until the next one however long that takes, and a station's last report never is;
     ``last_holds`` and ``max_age_minutes`` change that. The reports are clean or just localized. In the
-    second case only the matched ones are decoded, and only the columns asked for.
+    second case only the matched ones are decoded, and only the columns asked for. The join reads the
+    reports twice, so those that have a local time are first written out with just what it needs.
     """
     timed = weather.with_local_minute(reports).withColumnRenamed("station", "weather_station")
+    needed = weather.inputs_of(timed, ["weather_station", "local_minute", *weather.PRECEDENCE, *columns])
     in_force = AsOf("weather_station", "_cutoff", "local_minute", weather.PRECEDENCE, last_holds, max_age_minutes)
     matched = in_force.join(
         flights.withColumn("two_hour", cutoff()).withColumn("_cutoff", clock.epoch_minute("two_hour")),
-        timed.selectExpr(*weather.inputs_of(timed, ["weather_station", "local_minute", *weather.PRECEDENCE, *columns])),
+        materialize(timed.where("local_minute IS NOT NULL").selectExpr(*needed), "timed-reports"),
         weather.expressions(timed, columns),
     )
     return matched.drop("_cutoff")

@@ -15,7 +15,7 @@ from offblock.prepare import airports, combine, flights, imputation, validation,
 from offblock.prepare.model_table import HELD_OUT_YEAR, LABEL, check_splits
 from offblock.sources import airport_export
 from offblock.sources.raw import Data, open_sources
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import frees_working_copies, materialize
 from offblock.sources.store import TableStore
 from offblock.threads import map_together, together
 
@@ -29,7 +29,7 @@ def raw_sources_load(spark: SparkSession, data: Data) -> DataFrame:
 
     The three sources are left registered for SQL under their names.
     """
-    sources = open_sources(spark, data, check_every_file=True)
+    sources = open_sources(spark, data)
 
     def profile(name: str) -> DataFrame:
         table = sources[name]
@@ -47,6 +47,7 @@ def raw_sources_load(spark: SparkSession, data: Data) -> DataFrame:
     return functools.reduce(DataFrame.union, profiles)
 
 
+@frees_working_copies
 def airport_csv_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load the comma-separated airport export into typed columns and set its broken lines aside.
 
@@ -54,8 +55,9 @@ def airport_csv_load(spark: SparkSession, data: Data, output: str | None = None)
     """
     lines = open_sources(spark, data)["airport_lines"]
     parsed = materialize(airport_export.parse(lines), "parsed-lines")
-    with TableStore(spark, output).transaction() as tables:
-        records, _, skipped, delivered = together(
+    store = TableStore(spark, output)
+    with store.transaction() as tables:
+        _, _, skipped, delivered = together(
             spark,
             lambda: write_counted(tables, "airport_export", airport_export.accepted(parsed)),
             lambda: write_counted(tables, "airport_export_quarantine", airport_export.rejected(parsed)),
@@ -64,27 +66,26 @@ def airport_csv_load(spark: SparkSession, data: Data, output: str | None = None)
         )
         stored = tables.notes["rows:airport_export"] + tables.notes["rows:airport_export_quarantine"]
         expect_equal("accepted, rejected and skipped lines", stored + skipped, delivered)
-        return records
+    return store.read("airport_export")
 
 
+@frees_working_copies
 def flights_validation(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Check every raw flight record and return one row per record and rule that it breaks.
 
-    Stores the flawed records with their rules as ``flights_quarantine`` and the rest as ``flights_sound``.
+    Stores all records with their ``broken_rules`` as ``flights_checked``, in the partitions ``sound`` and
+    ``quarantine``.
     """
     sources = open_sources(spark, data)
     checked = validation.with_broken_rules(sources["flights"], sources["airports"])
-    flawed, sound = checked.where("size(broken_rules) > 0"), checked.where("size(broken_rules) = 0")
-    with TableStore(spark, output).transaction() as tables:
-        quarantine, _, delivered = together(
-            spark,
-            lambda: write_counted(tables, "flights_quarantine", flawed),
-            lambda: write_counted(tables, "flights_sound", sound.drop("broken_rules")),
-            sources["flights"].count,
-        )
-        stored = tables.notes["rows:flights_quarantine"] + tables.notes["rows:flights_sound"]
-        expect_equal("sound and quarantined records", stored, delivered)
-        return quarantine.selectExpr("flight_id", "explode(broken_rules) AS rule_name")
+    stored = publish(
+        output,
+        "flights_checked",
+        checked.selectExpr("*", "IF(size(broken_rules) = 0, 'sound', 'quarantine') AS outcome"),
+        partition_by="outcome",
+        check=lambda rows: expect_equal("sound and quarantined records", rows.count(), sources["flights"].count()),
+    )
+    return stored.where("outcome = 'quarantine'").selectExpr("flight_id", "explode(broken_rules) AS rule_name")
 
 
 def airports_clean(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -104,7 +105,7 @@ def flights_clean(spark: SparkSession, data: Data, output: str | None = None) ->
 
 def weather_us_reports(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the routine aviation reports of US stations, with the columns that later steps read."""
-    reports = weather.us_routine_reports(open_sources(spark, data).spread("weather"))
+    reports = weather.us_routine_reports(open_sources(spark, data)["weather"])
     return TableStore(spark, output).save("weather_us_reports", reports)
 
 
@@ -135,10 +136,11 @@ def station_time_zones(spark: SparkSession, data: Data) -> DataFrame:
 
 def weather_decode(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store thirteen values of every report, cut from its coded columns, with unusable readings as null."""
-    decoded = weather.decode(open_sources(spark, data).spread("weather"))
+    decoded = weather.decode(open_sources(spark, data)["weather"])
     return TableStore(spark, output).save("weather_decode", decoded)
 
 
+@frees_working_copies
 def weather_local_time(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store every report's time on the wall clock of its position, on which flights are scheduled."""
     sources = open_sources(spark, data)
@@ -149,6 +151,7 @@ def weather_local_time(spark: SparkSession, data: Data, output: str | None = Non
     return TableStore(spark, output).save("weather_local_time", local)
 
 
+@frees_working_copies
 def weather_clean(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the decoded reports of airport stations with their local times, in stages that a new run resumes."""
     sources = open_sources(spark, data)
@@ -162,11 +165,13 @@ def weather_validity_intervals(spark: SparkSession, data: Data) -> DataFrame:
     return weather.validity_intervals(Preparation(spark, data).weather_localized)
 
 
+@frees_working_copies
 def flights_with_airports(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the clean flights with the coordinates of both airports and the origin's weather station."""
     return publish(output, "flights_with_airports", Preparation(spark, data).flights_with_airports)
 
 
+@frees_working_copies
 def flights_with_weather(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store every flight with the weather report in force at its origin two hours before departure.
 
@@ -213,6 +218,7 @@ def model_table(spark: SparkSession, data: Data) -> DataFrame:
     return Preparation(spark, data).model_table()
 
 
+@frees_working_copies
 def model_splits(
     spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR, replace: bool = True
 ) -> DataFrame:

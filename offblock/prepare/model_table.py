@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ MAX_YEARS = 200
 
 _DRAW_STEPS = 1 << 30
 
+# A list of features, or their names with commas between them.
+FeatureNames = str | Sequence[str]
+
 
 @dataclass(frozen=True)
 class Features:
@@ -30,6 +34,21 @@ class Features:
     categories: tuple[str, ...] = ()
     numbers: tuple[str, ...] = ()
 
+    @classmethod
+    def of_table(cls, examples: DataFrame) -> Features:
+        """All columns that describe a flight, by type: text as categories, and ints and doubles as numbers."""
+        kinds = {name: kind for name, kind in examples.dtypes if name not in ("flight_id", "split_name", LABEL)}
+        categories = tuple(name for name, kind in kinds.items() if kind == "string")
+        return cls(categories, tuple(name for name, kind in kinds.items() if kind in ("int", "double")))
+
+    def only(self, names: FeatureNames) -> Features:
+        """Those of these features that are named. Any other name, the label's included, is an error."""
+        wanted = [name.strip() for name in names.split(",")] if isinstance(names, str) else list(names)
+        unknown = [name for name in wanted if name not in self.names]
+        if unknown or not wanted:
+            raise ValueError(f"{unknown or 'an empty list'} cannot be features; choose from {', '.join(self.names)}")
+        return Features(*(tuple(name for name in kind if name in wanted) for kind in (self.categories, self.numbers)))
+
     @property
     def names(self) -> tuple[str, ...]:
         return (*self.categories, *self.numbers)
@@ -75,6 +94,11 @@ SELECTED_FEATURES = Features(
 )
 
 
+def chosen_features(names: FeatureNames | None) -> Features:
+    """The named ones of ``ALL_FEATURES``, or without a list the ``SELECTED_FEATURES``."""
+    return SELECTED_FEATURES if names is None else ALL_FEATURES.only(names)
+
+
 def labelled_examples(flights: DataFrame, features: Features) -> DataFrame:
     """The labelled flights with nothing but their features, typed. Numbers are cut toward zero."""
     types = dict.fromkeys(features.categories, "string") | dict.fromkeys(features.numbers, "int")

@@ -154,4 +154,4 @@ def weather_join_coverage(spark: SparkSession, data: Data) -> DataFrame:
 
 def weather_field_quality(spark: SparkSession, data: Data) -> DataFrame:
     """Count for every station and weather value how often it is usable, and why it is not."""
-    return data_quality.field_quality(open_sources(spark, data).spread("weather"))
+    return data_quality.field_quality(open_sources(spark, data)["weather"])

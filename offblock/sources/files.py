@@ -24,10 +24,6 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._handle)
 
-    def size(self) -> int:
-        """The total bytes of everything that this pattern matches."""
-        return sum(size for _, size, _ in self.matches())
-
     def names(self) -> list[str]:
         """The sorted entries of this folder; none if it does not exist."""
         if not self.exists():
@@ -39,6 +35,12 @@ class Location:
         found = [(entry.getPath(), entry.getModificationTime()) for entry in self._fs.globStatus(self._handle) or []]
         return sorted((path.toString(), self._fs.getContentSummary(path).getLength(), time) for path, time in found)
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder another name, which must be free, within its folder."""
+        target = self._handle.getParent().suffix(f"/{name}")
+        if self._fs.exists(target) or not self._fs.rename(self._handle, target):
+            raise FileExistsError(f"{self.path} cannot be renamed to {name}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._handle)
         try:

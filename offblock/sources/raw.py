@@ -11,48 +11,22 @@ from pyspark.sql.types import StringType, StructField, StructType
 from offblock.sources import schemas
 from offblock.sources.airport_export import read_lines
 from offblock.sources.files import Location
+from offblock.sources.footers import check_files, check_schema
 
-# A column stored as an instant reads as its UTC wall clock, which is what the feeds declare.
-_READABLE_AS = {"timestamp": "timestamp_ntz"}
 
-# Sources below the larger size are often a single row group, which Spark reads in one task.
-_MIN_BYTES_PER_TASK = 256 << 10
-_MAX_SPREAD_BYTES = 32 << 20
+def read_checked(spark: SparkSession, pattern: str, declared: StructType) -> DataFrame:
+    """Read the declared columns from all Parquet files that match a path pattern, each of which must have them."""
+    rows = spark.read.schema(declared).parquet(pattern)
+    check_files(spark, rows.inputFiles(), declared)
+    return rows
 
 
-class SchemaMismatch(ValueError):
-    """A source lacks a declared column or stores it with another type."""
-
-
-def check_schema(found: StructType, declared: StructType, source: str) -> None:
-    """Raise one error that names every missing or mistyped column. Names match in any case."""
-    stored = {field.name.lower(): field.dataType.simpleString().lower() for field in found}
-    problems = []
-    for field in declared:
-        expected, actual = field.dataType.simpleString(), stored.get(field.name)
-        if actual is None:
-            problems.append(f"column {field.name} is missing")
-        elif _READABLE_AS.get(actual, actual) != expected:
-            problems.append(f"column {field.name} is {actual}, expected {expected}")
-    if problems:
-        raise SchemaMismatch(f"{source}: {'; '.join(problems)}")
-
-
-def read_checked(spark: SparkSession, pattern: str, declared: StructType, every_file: bool = False) -> DataFrame:
-    """Read the declared columns from all Parquet files that match a path pattern.
-
-    The check looks at one file, or at the merged schema of all of them if ``every_file`` is set.
-    """
-    check_schema(spark.read.parquet(pattern, mergeSchema=every_file).schema, declared, pattern)
-    return spark.read.schema(declared).parquet(pattern)
-
-
-def read_csv(spark: SparkSession, pattern: str, declared: StructType) -> DataFrame:
-    """Read the declared columns, by the names in the header, from comma-separated files.
+def read_csv(spark: SparkSession, pattern: str, declared: StructType, separator: str = ",") -> DataFrame:
+    """Read the declared columns, by the names in the header, from files of delimited text.
 
     A value that is not of its declared type fails the job that reads it.
     """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(header=True, sep=separator, escape='"', mode="FAILFAST", enforceSchema=False)
     types = {field.name: field.dataType for field in declared}
     header = reader.csv(pattern).columns
     found = StructType([StructField(name, types.get(name.lower(), StringType())) for name in header])
@@ -63,7 +37,7 @@ def read_csv(spark: SparkSession, pattern: str, declared: StructType) -> DataFra
 class RawSources:
     """The sources of one run: ``<folder>/<name>.parquet``, unless ``patterns`` places one elsewhere.
 
-    A pattern that ends in ``.csv`` or ``.csv.gz`` is read as comma-separated text, or for ``airport_lines``
+    A pattern that ends in ``.csv`` or ``.csv.gz`` is read as text with that ``separator``, or for ``airport_lines``
     as the numbered lines of that text.
     """
 
@@ -72,11 +46,11 @@ class RawSources:
         spark: SparkSession,
         folder: str,
         patterns: Mapping[str, str] | None = None,
-        check_every_file: bool = False,
+        separator: str = ",",
     ) -> None:
         self.spark = spark
         self.patterns = {name: f"{folder}/{name}.parquet" for name in schemas.BY_SOURCE} | dict(patterns or {})
-        self._check_every_file = check_every_file
+        self._separator = separator
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -87,16 +61,10 @@ class RawSources:
     def _open(self, name: str) -> DataFrame:
         pattern, declared = self.patterns[name], schemas.BY_SOURCE[name]
         if not pattern.endswith((".csv", ".csv.gz")):
-            return read_checked(self.spark, pattern, declared, self._check_every_file)
-        return read_lines(self.spark, pattern) if name == "airport_lines" else read_csv(self.spark, pattern, declared)
-
-    def spread(self, name: str) -> DataFrame:
-        """The source for work that is costly per row: shuffled over the cores if it is too small to be split."""
-        size = Location(self.spark, self.patterns[name]).size()
-        tasks = min(size // _MIN_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        if tasks < 2 or size > _MAX_SPREAD_BYTES:
-            return self[name]
-        return self[name].repartition(tasks, self[name].columns[0])
+            return read_checked(self.spark, pattern, declared)
+        if name == "airport_lines":
+            return read_lines(self.spark, pattern)
+        return read_csv(self.spark, pattern, declared, self._separator)
 
     def register(self, names: Iterable[str]) -> None:
         """Make the sources available to SQL under their names."""
@@ -113,5 +81,5 @@ class RawSources:
 Data = str | RawSources
 
 
-def open_sources(spark: SparkSession, data: Data, check_every_file: bool = False) -> RawSources:
-    return data if isinstance(data, RawSources) else RawSources(spark, data, check_every_file=check_every_file)
+def open_sources(spark: SparkSession, data: Data) -> RawSources:
+    return data if isinstance(data, RawSources) else RawSources(spark, data)

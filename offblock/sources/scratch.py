@@ -60,6 +60,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder for a result, which outlasts every scope and goes with the application."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the block working space of its own and remove it afterwards, as a job that never ends must."""
@@ -72,6 +77,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def frees_working_copies(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a :func:`scratch_scope`. Its result has to be stored or local, so that it needs none of them."""
+
+    @functools.wraps(job)
+    def scoped(spark: SparkSession, *arguments: object, **keywords: object) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **keywords)
+
+    return scoped
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 

@@ -3,6 +3,9 @@
 Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses both.
 Here every write goes to a new folder, and a small numbered JSON file, written last, says which folders
 make up each table. A store is written by one application at a time and read by any number.
+
+A table that is written whole is then renamed to ``<table>/current``, where any Parquet reader finds it. The version
+that it replaces gets its own name back.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from offblock.sources.files import Location, Owned, OwnFile, OwnFolder
 from offblock.sources.local import no_rows
-from offblock.sources.scratch import scratch_path
+from offblock.sources.scratch import lasting_path
 
 # Superseded files stay for this many commits, so that a reader who began earlier can finish.
 RETAINED_COMMITS = 10
@@ -28,7 +31,10 @@ RETAINED_COMMITS = 10
 # A partition that was appended to this often is rewritten in one piece.
 MAX_APPENDS = 32
 
-Partitions = Collection[int | str]
+# Partitions are given by anything whose text is their name.
+Partitions = Collection[object]
+
+CURRENT = "current"
 
 # A partition is written in this many slices, so that a load of few partitions still uses many tasks.
 _SLICES = 16
@@ -37,8 +43,9 @@ _PARTITION_COLUMN = "_partition"
 _WHOLE_TABLE = "all"
 
 
-def _entry(rows: DataFrame, partitions: dict[str, list[str]]) -> dict[str, Any]:
-    return {"schema": rows.schema.jsonValue(), "partitions": partitions}
+def _entry(rows: DataFrame, partitions: dict[str, list[str]], whole: str | None = None) -> dict[str, Any]:
+    """What a commit says of a table. ``whole`` is the one folder that holds all of it, if it was written whole."""
+    return {"schema": rows.schema.jsonValue(), "partitions": partitions, "whole": whole}
 
 
 class Tables:
@@ -66,9 +73,23 @@ class Tables:
         """The Parquet folders that now hold the table, or only the given partitions of it."""
         if table not in self:
             raise KeyError(f"{self.root} holds no table {table}")
-        stored = self._entries[table]["partitions"]
-        wanted = stored if partitions is None else map(str, partitions)
-        return [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
+        stored, whole = self._entries[table]["partitions"], self._entries[table].get("whole")
+        wanted = stored if partitions is None else sorted(map(str, partitions))
+        folders = [folder for partition in wanted for folder in stored.get(partition, [])]
+        if whole and not Location(self.spark, f"{self.root}/{whole}").exists():
+            folders = [folder.replace(whole, f"{table}/{CURRENT}") for folder in folders]
+        return [f"{self.root}/{folder}" for folder in folders]
+
+    def superseded(self) -> list[str]:
+        """The version folders that hold no current rows. They may be deleted once nothing reads or writes them."""
+        listed = [f"{table}/{name}" for table in self for name in Location(self.spark, f"{self.root}/{table}").names()]
+        return sorted({f"{self.root}/{name}" for name in listed if "/version-" in name} - self._versions())
+
+    def _versions(self) -> set[str]:
+        """The paths under which the folders in use were written."""
+        groups = [group for entry in self._entries.values() for group in entry["partitions"].values()]
+        names = [folder.split(f"/{_PARTITION_COLUMN}=")[0] for group in groups for folder in group]
+        return {f"{self.root}/{name}" for name in names}
 
     def read(self, table: str, partitions: Partitions | None = None) -> DataFrame:
         """The table's rows. Files outside the given partitions are not even listed."""
@@ -86,32 +107,39 @@ class Tables:
 
 
 class Transaction(Tables):
-    """A view that also takes writes. It sees them at once; other readers see them after the commit."""
+    """A view that also takes writes. It sees them at once; its ``base`` and other readers after the commit."""
 
     def __init__(self, base: Tables) -> None:
+        self.base = base
         self.written: dict[str, Any] = {}
         self.noted: dict[str, Any] = {}
         self.created: list[Owned] = []
         super().__init__(base.spark, base.root, ChainMap(self.written, base._entries), ChainMap(self.noted, base.notes))
 
     def write(self, table: str, rows: DataFrame, compact: bool = False) -> DataFrame:
-        """Replace the whole table and return the stored copy. ``compact`` asks for few, evenly sized files."""
+        """Replace the whole table, and return the stored copy for use until the commit.
+
+        ``compact`` asks for few, evenly sized files.
+        """
         folder = self._new_folder(table)
         (rows.hint("rebalance") if compact else rows).write.parquet(folder.path)
-        self.written[table] = _entry(rows, {_WHOLE_TABLE: [self._name(folder)]})
+        self.written[table] = _entry(rows, {_WHOLE_TABLE: [self._name(folder)]}, self._name(folder))
         return self.read(table)
 
     def write_partitioned(self, table: str, rows: DataFrame, partition: Column) -> None:
         """Replace the whole table, filing its rows under ``partition``: a plain word or whole number."""
-        self.written[table] = _entry(rows, self._write_partitions(table, rows, partition))
+        folder = self._new_folder(table)
+        self.written[table] = _entry(rows, self._write_partitions(folder, rows, partition), self._name(folder))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> None:
-        """Replace the partitions that the rows fall in and keep the others."""
-        self.written[table] = _entry(rows, self._earlier(table) | self._write_partitions(table, rows, partition))
+    def replace_partitions(self, table: str, rows: DataFrame, partition: Column, emptied: Partitions = ()) -> None:
+        """Replace the partitions that the rows fall in, and the ``emptied`` ones even if none does. Keep the others."""
+        gone = set(map(str, emptied))
+        kept = {name: folders for name, folders in self._earlier(table).items() if name not in gone}
+        self.written[table] = _entry(rows, kept | self._write_partitions(self._new_folder(table), rows, partition))
 
     def append(self, table: str, rows: DataFrame, partition: Column) -> Tables:
         """Add the rows to their partitions, and return a view in which the table has only these rows."""
-        added, earlier = self._write_partitions(table, rows, partition), self._earlier(table)
+        added, earlier = self._write_partitions(self._new_folder(table), rows, partition), self._earlier(table)
         grown = {name: [*earlier.get(name, []), *folders] for name, folders in added.items()}
         self.written[table] = _entry(rows, earlier | grown)
         crowded = [name for name, folders in grown.items() if len(folders) >= MAX_APPENDS]
@@ -122,8 +150,8 @@ class Transaction(Tables):
     def _earlier(self, table: str) -> dict[str, list[str]]:
         return self._entries[table]["partitions"] if table in self else {}
 
-    def _write_partitions(self, table: str, rows: DataFrame, partition: Column) -> dict[str, list[str]]:
-        folder, placed = self._new_folder(table), rows.withColumn(_PARTITION_COLUMN, partition)
+    def _write_partitions(self, folder: OwnFolder, rows: DataFrame, partition: Column) -> dict[str, list[str]]:
+        placed = rows.withColumn(_PARTITION_COLUMN, partition)
         # Rebalancing joins small slices into one file and spreads a large one over many tasks.
         sliced = placed.withColumn("_slice", F.pmod(F.hash(*rows.columns), _SLICES))
         balanced = sliced.hint("rebalance", _PARTITION_COLUMN, "_slice").drop("_slice")
@@ -144,8 +172,7 @@ class TableStore(Tables):
     """The last committed tables under ``root``, or an empty store in scratch space if there is no root."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.is_scratch = not root
-        root = str(root).rstrip("/") if root else scratch_path(spark, "store")
+        root = str(root).rstrip("/") if root else lasting_path(spark, "store")
         self._commits = f"{root}/_commits"
         names = [name for name in Location(spark, self._commits).names() if name.endswith(".json")]
         last = json.loads(Location(spark, f"{self._commits}/{names[-1]}").read_text()) if names else {}
@@ -158,7 +185,8 @@ class TableStore(Tables):
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a transaction of its own and return the stored copy."""
         with self.transaction() as tables:
-            return tables.write(table, rows)
+            tables.write(table, rows)
+        return self.read(table)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -173,14 +201,25 @@ class TableStore(Tables):
             entries, notes = {**self._entries, **changes.written}, {**self.notes, **changes.noted}
             text = json.dumps({"commit": number, "tables": entries, "notes": notes})
             commit = OwnFile(self.spark, self._commits, f"{number:010d}.json", text)
+            for table, entry in changes.written.items():
+                self._make_current(table, self._entries.get(table, {}).get("whole"), entry["whole"])
             self._number, self._entries, self.notes = number, entries, notes
             self._created += [*changes.created, commit]
             self._remove_superseded(commit)
 
+    def _make_current(self, table: str, former: str | None, whole: str | None) -> None:
+        """Swap the folder at the table's fixed path. A stop at any point leaves every version where readers look."""
+        current = Location(self.spark, f"{self.root}/{table}/{CURRENT}")
+        if current.exists():
+            # After a stop, the folder at the fixed path may be older than the former version.
+            is_former = former and not Location(self.spark, f"{self.root}/{former}").exists()
+            current.rename(former.rpartition("/")[2] if is_former else f"version-before-{self._number}")
+        if whole:
+            Location(self.spark, f"{self.root}/{whole}").rename(CURRENT)
+
     def _remove_superseded(self, commit: OwnFile) -> None:
-        """Keep a long-running stream from filling the disk. What earlier runs wrote is never touched."""
-        current = [folder for table in self for folder in self.folders(table)]
-        self._recently_used.append({commit.path, *(folder.split(f"/{_PARTITION_COLUMN}=")[0] for folder in current)})
+        """Keep a long-running stream from filling the disk. What earlier runs wrote is never removed."""
+        self._recently_used.append({commit.path, *self._versions()})
         in_use = set().union(*self._recently_used)
         superseded = [item for item in self._created if item.path not in in_use]
         self._created = [item for item in self._created if item.path in in_use]

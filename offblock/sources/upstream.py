@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.sources import schemas
 from offblock.sources.files import Location
-from offblock.sources.raw import SchemaMismatch
+from offblock.sources.footers import SchemaMismatch
 
 FEEDS = ("flights", "weather")
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock import definitions
 from offblock.sources import schemas
+from offblock.sources.raw import RawSources
+from offblock.sources.store import TableStore
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "DOUBLE[]": "array<double>"}
 
@@ -65,3 +69,20 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def arriving(spark: SparkSession, folder: str, landing: Path) -> RawSources:
+    """The sources of a folder, with its flights and weather divided into three files each."""
+    for source in ("flights", "weather"):
+        rows = pq.read_table(f"{folder}/{source}.parquet")
+        (landing / source).mkdir(parents=True)
+        for number in range(3):
+            third = rows[len(rows) * number // 3 : len(rows) * (number + 1) // 3]
+            pq.write_table(third, landing / source / f"{number}.parquet")
+    return RawSources(spark, folder, {source: str(landing / source) for source in ("flights", "weather")})
+
+
+def files_of(spark: SparkSession, output: Path | str) -> dict[str, set[str]]:
+    """The files that now hold each table of a store."""
+    store = TableStore(spark, str(output))
+    return {table: set(store.read(table).inputFiles()) for table in store}

@@ -20,7 +20,7 @@ from offblock.operators.keyed import look_up, newest_per_key
 from offblock.operators.nearest import nearest_join
 from offblock.operators.ordered import with_neighbour, with_sums
 from offblock.operators.polygons import containing_polygon
-from offblock.operators.sizes import MIN_PIECE_ROWS_SETTING, SMALL_BYTES_SETTING
+from offblock.operators.sizes import MIN_PIECE_ROWS_SETTING, SMALL_BYTES_SETTING, may_broadcast
 from offblock.sources.local import from_rows
 from tests.support import assert_same_rows, settings
 
@@ -72,6 +72,13 @@ def test_one_huge_group_is_spread_over_the_tasks(spark):
         assert linked.where("before = id - 1").count() == 39_999
 
 
+def test_a_hot_key_in_a_tiny_file_is_spread_with_default_settings(spark, tmp_path):
+    spark.range(400_000).selectExpr("'hot' AS k", "id DIV 1000 AS t", "id % 1000 AS n").write.parquet(f"{tmp_path}/hot")
+    rows = spark.read.parquet(f"{tmp_path}/hot")
+    assert may_broadcast(rows)
+    assert largest_partition_share(with_neighbour(rows, ["k"], ["t", "n"], {"before": "n"})) < 0.7
+
+
 @pytest.mark.parametrize("ticks_per_piece", [3, 40, 1 << 16, None])
 @pytest.mark.parametrize(("last_holds", "max_age"), [(True, None), (False, None), (True, 5)])
 def test_asof_join_equals_brute_force(spark, ticks_per_piece, last_holds, max_age):
@@ -92,7 +99,7 @@ def test_asof_join_equals_brute_force(spark, ticks_per_piece, last_holds, max_ag
         return earlier[-1][1:]
 
     with settings(spark, ALWAYS_LARGE if ticks_per_piece else {}):
-        found = AsOf("k", "asked", "taken", ["number"], last_holds, max_age, ticks_per_piece).join(
+        found = AsOf("k", "asked", "taken", ["number"], last_holds, max_age, ticks_per_piece or 1 << 16).join(
             from_rows(spark, rows, "id int, k string, asked bigint"),
             from_rows(spark, readings, "k string, taken bigint, number int, v int"),
             {"number": F.col("number"), "v": F.col("v")},
@@ -103,7 +110,7 @@ def test_asof_join_equals_brute_force(spark, ticks_per_piece, last_holds, max_ag
 def test_asof_join_spreads_a_single_key(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS k", "id * 100 AS asked")
     readings = spark.range(2_000).selectExpr("'hot' AS k", "id * 1000 AS taken", "id AS number")
-    with settings(spark, ALWAYS_LARGE | UNCOALESCED):
+    with settings(spark, UNCOALESCED):
         joined = AsOf("k", "asked", "taken", ["number"]).join(rows, readings, {"number": F.col("number")})
         assert largest_partition_share(joined) < 0.3
         assert joined.where("number = asked DIV 1000").count() == 20_000

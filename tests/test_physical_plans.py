@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from offblock.operators.asof import AsOf
 from offblock.operators.keyed import look_up
-from offblock.operators.sizes import SMALL_BYTES_SETTING
+from offblock.operators.sizes import MIN_PIECE_ROWS_SETTING, SMALL_BYTES_SETTING
 from offblock.plans.preparation import Preparation
 from offblock.prepare import airports
 from offblock.prepare.jobs import flights_with_weather
@@ -61,12 +65,41 @@ def test_the_joins_work_when_nothing_is_small_enough_to_broadcast(spark, messy):
 
 def test_a_hot_key_is_split_even_against_a_table_aggregated_by_that_key(spark):
     facts = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 10 < 9, 0, id) AS k", "id")
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, NO_BROADCASTS | tiny_partitions):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": False, MIN_PIECE_ROWS_SETTING: 5_000}
+    with settings(spark, NO_BROADCASTS | uncoalesced | {"spark.sql.adaptive.skewJoin.enabled": False}):
         joined = look_up(facts, facts.groupBy("k").agg(F.count("*").alias("n")), ["k"])
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined)
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.n for row in rows) == {54_000: 54_000, 1: 6_000}
+    assert max(Counter(row.task for row in rows).values()) < 25_000
+
+
+def test_the_raw_weather_is_scanned_twice(spark, small, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: (plans.append(plan_of(to._df)), write(to, path)))
+    flights_with_weather(spark, small)
+    assert sum(len(re.findall(r"FileScan.*/weather\.parquet", plan)) for plan in plans) == 2
+
+
+def below(plan: str, operator: str) -> str:
+    """The part of a plan that feeds the first operator of that name."""
+    first, *rest = itertools.dropwhile(lambda line: operator not in line, plan.splitlines())
+    return "\n".join(itertools.takewhile(lambda line: line.find("- ") > first.find("- "), rest))
+
+
+def asof_plan(spark, asked: str, taken: str) -> str:
+    rows = spark.range(5_000).selectExpr("'a' AS k", f"{asked} AS asked")
+    readings = spark.range(5_000).selectExpr("'a' AS k", f"{taken} AS taken", "id AS number")
+    in_force = AsOf("k", "asked", "taken", ["number"], ticks_per_piece=100)
+    return plan_of(in_force.join(rows, readings, {"number": F.col("number")}))
+
+
+def test_null_times_are_filtered_before_the_shuffle_and_crowd_nothing(spark):
+    plan = asof_plan(spark, "IF(id < 500, id, NULL)", "IF(id < 700, id, NULL)")
+    assert "Aggregate" not in plan
+    assert all(re.search(rf"Filter .*id#\d+L < {limit}.*\n.*Range", plan) for limit in (500, 700))
+
+
+def test_only_the_rows_of_a_crowded_piece_are_aggregated(spark):
+    for plan in (asof_plan(spark, "id", "least(id, 500)"), asof_plan(spark, "least(id, 500)", "id")):
+        assert "LeftAnti" in plan and "LeftSemi" in below(plan, "Aggregate")
+        assert "LeftAnti" not in below(plan, "Aggregate")

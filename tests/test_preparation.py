@@ -13,7 +13,7 @@ from offblock.sources.local import from_rows
 from offblock.sources.store import TableStore
 from tests import made_up
 from tests.made_up import flight, report
-from tests.support import assert_as_defined, assert_same_rows
+from tests.support import assert_as_defined, assert_same_rows, files_of
 
 
 def test_a_flight_gets_the_report_in_force_two_hours_before(spark, tmp_path):
@@ -42,8 +42,8 @@ def test_a_flight_gets_the_report_in_force_two_hours_before(spark, tmp_path):
 
 
 def test_a_stopped_run_resumes_and_a_finished_one_is_replaced(spark, messy, tmp_path, monkeypatch):
-    def first_stage() -> list[str]:
-        return TableStore(spark, str(tmp_path)).folders("weather_us_reports")
+    def first_stage() -> set[str]:
+        return files_of(spark, tmp_path)["weather_us_reports"]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(weather, "clean_reports", lambda reports: 1 / 0)
@@ -66,7 +66,9 @@ def test_stages_of_other_input_are_not_resumed(spark, messy, empty, tmp_path, mo
 def test_sound_and_quarantined_records_are_the_input(spark, messy, tmp_path):
     jobs.flights_validation(spark, messy, str(tmp_path))
     store = TableStore(spark, str(tmp_path))
-    both = store.read("flights_sound").unionByName(store.read("flights_quarantine").drop("broken_rules"))
+    sound, quarantine = (store.read("flights_checked", [outcome]) for outcome in ("sound", "quarantine"))
+    assert sound.where("size(broken_rules) > 0").isEmpty() and quarantine.where("size(broken_rules) = 0").isEmpty()
+    both = sound.union(quarantine).drop("broken_rules", "outcome")
     assert_same_rows(both, spark.read.parquet(f"{messy}/flights.parquet").collect())
 
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from offblock.checks import CheckFailed, collect_small
 from offblock.prepare import jobs
-from offblock.sources import schemas, scratch, upstream
+from offblock.prepare.text_tables import TextSource, load_text_tables
+from offblock.sources import delimited, schemas, scratch, upstream
 from offblock.sources import store as store_module
-from offblock.sources.raw import RawSources, SchemaMismatch
+from offblock.sources.footers import SchemaMismatch
+from offblock.sources.local import from_rows
+from offblock.sources.raw import RawSources
 from offblock.sources.store import TableStore
 from tests import made_up
-from tests.support import assert_same_rows
+from tests.support import arriving, assert_as_defined, assert_same_rows
 
 
 def ids(rows) -> list[int]:
@@ -27,7 +31,7 @@ def test_a_source_may_be_many_files_and_is_registered_for_sql(spark, messy, tmp_
     flights = made_up.messy_sources()["flights"]
     for number in range(3):
         made_up.write_file(tmp_path / f"part-{number}.parquet", "flights", flights[number::3])
-    divided = RawSources(spark, messy, {"flights": f"{tmp_path}/part-*.parquet"}, check_every_file=True)
+    divided = RawSources(spark, messy, {"flights": f"{tmp_path}/part-*.parquet"})
     assert_same_rows(jobs.raw_sources_load(spark, divided), jobs.raw_sources_load(spark, messy).collect())
     assert spark.sql("SELECT count(*) FROM flights").first()[0] == len(flights)
 
@@ -47,6 +51,57 @@ def test_a_source_may_be_comma_separated_with_its_columns_in_any_order(spark, tm
     assert_same_rows(airports, [(11, 1, "01A", 'The "Old" Field', "Alder, QX", "US", None, 40.0, -75.5, 1)])
 
 
+@pytest.mark.parametrize("job", [jobs.raw_sources_load, jobs.flights_clean])
+@pytest.mark.parametrize("flaw", ["is missing", "is string, expected int"])
+def test_a_flaw_in_one_later_file_is_named_with_that_file(spark, messy, tmp_path, job, flaw):
+    sources, second = arriving(spark, messy, tmp_path / "a b"), tmp_path / "a b" / "flights" / "1.parquet"
+    rows = pq.read_table(second).drop_columns("cancelled")
+    pq.write_table(rows if flaw == "is missing" else rows.append_column("cancelled", rows["origin"]), second)
+    with pytest.raises(SchemaMismatch, match=f"a b/flights/1.parquet: column cancelled {flaw}"):
+        job(spark, sources)
+
+
+def test_a_column_may_be_in_the_names_of_folders(spark, messy, tmp_path):
+    flights = RawSources(spark, messy)["flights"]
+    flights.write.partitionBy("year").parquet(f"{tmp_path}/flights.parquet")
+    assert_as_defined(jobs.flights_clean(spark, str(tmp_path)), "flights_clean", messy)
+
+
+def test_a_source_may_have_another_separator(spark, messy, tmp_path):
+    airports = RawSources(spark, messy)["airports"]
+    delimited.write_text(airports, f"{tmp_path}/text", "|")
+    assert_same_rows(RawSources(spark, "", {"airports": f"{tmp_path}/text/*.csv"}, "|")["airports"], airports.collect())
+
+
+def test_separators_quotes_and_line_breaks_survive_as_text(spark, tmp_path):
+    texts = ["a;b,c", ' "quoted" ', '"', '""', "one\ntwo", "one\r\ntwo\r", "back\\slash\\", " ", "#", "Ž", "", None]
+    rows = from_rows(spark, [(key / 3 * 1e10, text) for key, text in enumerate(texts)], "Key double, text string")
+    delimited.write_text(rows.repartition(3), f"{tmp_path}/text", ";")
+    loaded = delimited.read_text(spark, f"{tmp_path}/text", ";")
+    assert loaded.dtypes == [("key", "double"), ("text", "string")]
+    assert_same_rows(loaded, [(key, text or None) for key, text in rows.collect()])
+
+
+def test_types_are_the_first_that_fit_all_values(spark, tmp_path):
+    lines = ["A;b.c;d;e;f;g;h", "+7;1;1;2019-02-28;2019-02-28;1;", '007;3000000000;-.5E1;"";2019-02-30; 2;']
+    (tmp_path / "values.txt").write_text("\r\n".join(lines))
+    described = load_text_tables(spark, [TextSource("values", f"{tmp_path}/*.txt", ";")], f"{tmp_path}/out")
+    assert_same_rows(
+        described.drop("source_table", "row_count"),
+        [
+            ("a", "int", 0, 1, None),
+            ("b.c", "bigint", 0, 2, None),
+            ("d", "double", 0, 2, None),
+            ("e", "date", 1, 1, None),
+            ("f", "string", 0, 2, 20),
+            ("g", "string", 0, 2, 3),
+            ("h", "string", 2, 0, 0),
+        ],
+    )
+    assert TableStore(spark, f"{tmp_path}/out").read("values").first()[:4] == (7, 1, 1.0, date(2019, 2, 28))
+    assert delimited.read_text(spark, f"{tmp_path}/*.txt", ";", infer_types=False).first()[0] == "+7"
+
+
 def test_an_export_file_is_loaded_and_its_broken_lines_are_set_aside(spark, messy, tmp_path):
     (tmp_path / "export.csv").write_text("\n".join(made_up.AIRPORT_LINES), encoding="utf-8")
     sources = RawSources(spark, messy, {"airport_lines": f"{tmp_path}/export.csv"})
@@ -123,14 +178,42 @@ def test_only_the_own_superseded_versions_are_removed(spark, tmp_path, monkeypat
     monkeypatch.setattr(store_module, "RETAINED_COMMITS", 2)
     earlier_run = TableStore(spark, str(tmp_path))
     earlier_run.save("numbers", spark.range(1))
-    store, versions = TableStore(spark, str(tmp_path)), earlier_run.folders("numbers")
+    store = TableStore(spark, str(tmp_path))
     for size in range(2, 6):
         store.save("numbers", spark.range(size))
-        versions += store.folders("numbers")
-    assert [Path(folder).exists() for folder in versions] == [True, False, False, True, True]
+    assert sorted(spark.read.parquet(folder).count() for folder in store.superseded()) == [1, 4]
     assert TableStore(spark, str(tmp_path)).read("numbers").count() == 5
 
 
+def test_after_three_runs_the_fixed_path_holds_just_the_current_rows(spark, small, empty, messy, tmp_path):
+    foreign = tmp_path / "flights_clean" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("not the job's")
+    for data in (small, empty, messy):
+        jobs.flights_clean(spark, data, str(tmp_path))
+    assert_as_defined(spark.read.parquet(f"{tmp_path}/flights_clean/current"), "flights_clean", messy)
+    assert len(TableStore(spark, str(tmp_path)).superseded()) == 2 and foreign.exists()
+
+
+def test_a_stop_between_the_commit_and_the_swap_loses_nothing(spark, tmp_path, monkeypatch):
+    TableStore(spark, str(tmp_path)).save("numbers", spark.range(1))
+    first = TableStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(TableStore, "_make_current", lambda *arguments: 1 / 0)
+        TableStore(spark, str(tmp_path)).save("numbers", spark.range(2))
+    second = TableStore(spark, str(tmp_path))
+    assert (ids(first.read("numbers")), ids(second.read("numbers"))) == ([0], [0, 1])
+    TableStore(spark, str(tmp_path)).save("numbers", spark.range(3))
+    assert (ids(second.read("numbers")), ids(spark.read.parquet(f"{tmp_path}/numbers/current"))) == ([0, 1], [0, 1, 2])
+
+
+def test_a_job_that_stores_its_result_leaves_no_working_copy(spark, messy, tmp_path):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    before = set(shared.rglob("*.parquet"))
+    assert not jobs.flights_with_weather(spark, messy, str(tmp_path)).isEmpty()
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_working_copies_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch.scratch_scope(spark):
         file = Path(scratch.materialize(spark.range(1), "numbers").inputFiles()[0].removeprefix("file://"))
