@@ -1,33 +1,36 @@
 """Keeping the table of flights and their weather equal to what a full run over all loads would give.
 
-Flights are filed by their cutoff and reports by their local time, in the same periods. A load makes a
-period stale in three ways: by a leg, by a report, or by bringing a station nearer to an airport. Only stale
-periods are joined again, with the last legs and last reports of the others standing in for them.
+Legs are linked in a table of their own, bucketed by aircraft. The result is filed by cutoff and the reports by local
+time, both bucketed by station. A load makes a cell of the result stale in three ways: by a new or relinked leg, by a
+report, or by bringing a station nearer to an airport. Only stale cells are joined again, with the last reports of the
+others standing in for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.checks import collect_small
 from offblock.functions import clock
-from offblock.incremental import legs
+from offblock.incremental import cells, legs
+from offblock.incremental.cells import BUCKET, CELL, PERIOD, Cell, Layout, cell_name, cells_in, stored_cells
 from offblock.incremental.last_rows import LastRows
-from offblock.incremental.periods import MAX_PERIODS, PERIOD, Periods, filed, periods_in
-from offblock.operators.sizes import broadcast_if_small
 from offblock.prepare import airports, combine, flights, weather
 from offblock.sources.store import Transaction
 from offblock.threads import together
 
 TABLE = "flights_weather"
+_LEGS = "flights_weather_legs"
 _POSITIONS = "flights_weather_positions"
 _STATIONS = "flights_weather_stations"
 _REPORTS = "flights_weather_reports"
 
 MATCHED_COLUMNS = ("obs_id", *weather.MEASURES)
+_LEG_COLUMNS = ("flight_id", "fl_date", "origin", "crs_dep_timestamp", "pr_arr_del15")
 _REPORT_COLUMNS = (*weather.IDENTITY, "local_minute", *weather.MEASURES)
 _LAST_REPORTS = LastRows(f"{TABLE}_last_reports", "station", ("local_minute", *weather.PRECEDENCE), _REPORT_COLUMNS)
 
@@ -43,29 +46,36 @@ def merge_load(
     spark = tables.spark
     new_legs = flights.legs(new_flights).select(*legs.LINK_COLUMNS, "fl_date", "origin")
     new_reports = weather.us_routine_reports(new_weather)
-    periods = Periods.of_table(tables, TABLE, new_legs, flights.cutoff())
+    layout = Layout.of_table(tables, TABLE)
     former_stations = tables.read(_STATIONS) if _STATIONS in tables else None
 
-    load, positions = together(
-        spark,
-        lambda: filed(tables, TABLE, new_legs.distinct(), flights.cutoff()),
-        lambda: _update_positions(tables, new_reports, zone_polygons),
+    revised, positions = together(
+        spark, lambda: _link_legs(tables, new_legs), lambda: _update_positions(tables, new_reports, zone_polygons)
     )
-    by_legs, last_reports, stations = together(
+    last_reports, stations = together(
         spark,
-        lambda: legs.stale_periods(tables, TABLE, load),
-        lambda: _add_reports(tables, weather.localized(new_reports, positions), periods),
-        lambda: _update_stations(tables, load, airport_master, positions),
+        lambda: _add_reports(tables, weather.localized(new_reports, positions), layout),
+        lambda: _update_stations(tables, new_legs, airport_master, positions),
     )
-    stale = set(by_legs)
+    stale: set[Cell] = set()
     if former_stations is not None:
-        by_reports, by_stations = together(
-            spark,
-            lambda: _reached_by_reports(tables, weather.at_airports(last_reports, stations)),
-            lambda: _served_by_another_station(tables, former_stations, stations),
-        )
-        stale.update(by_reports, by_stations)
-    _join_again(tables, load, sorted(stale))
+        stale = _reached_by_reports(tables, weather.at_airports(last_reports, stations))
+        moved = airports.with_another_station(former_stations, stations)
+        if not moved.isEmpty():
+            stale |= cells_in(tables.read(TABLE).join(moved, "origin", "left_semi"))
+            revised = revised.unionByName(tables.read(_LEGS).join(moved, "origin", "left_semi")).distinct()
+    placed = combine.with_station(revised.select(*_LEG_COLUMNS), stations)
+    load = layout.filed(placed, flights.cutoff(), "weather_station")
+    _join_again(tables, load, stale | cells_in(load))
+
+
+def _link_legs(tables: Transaction, new_legs: DataFrame) -> DataFrame:
+    """Store the legs with their links, and return those that are new or whose previous leg has another outcome."""
+    rewritten = legs.relink(tables, _LEGS, new_legs, pr_arr_del15="arr_del15")
+    linked = tables.read(_LEGS, rewritten)
+    if _LEGS not in tables.base:
+        return linked
+    return linked.subtract(tables.base.read(_LEGS, rewritten).select(*linked.columns))
 
 
 def _update_positions(tables: Transaction, reports: DataFrame, zone_polygons: DataFrame) -> DataFrame:
@@ -80,16 +90,16 @@ def _update_stations(tables: Transaction, load: DataFrame, master: DataFrame, po
     return tables.write(_STATIONS, airports.nearest_stations(origins, positions))
 
 
-def _add_reports(tables: Transaction, localized: DataFrame, periods: Periods) -> DataFrame:
+def _add_reports(tables: Transaction, localized: DataFrame, layout: Layout) -> DataFrame:
     """Store the reports of all stations, since any may become an airport's nearest, and return the last ones."""
     reports = weather.derive(localized, _REPORT_COLUMNS).where("local_minute IS NOT NULL").distinct()
-    filed_reports = reports.withColumn(PERIOD, periods.of(clock.from_epoch_minute("local_minute")))
-    added = tables.append(_REPORTS, filed_reports, F.col(PERIOD))
-    return _LAST_REPORTS.update(tables, added.read(_REPORTS), list(map(int, added.partitions(_REPORTS))))
+    cell = {PERIOD: layout.period_of(clock.from_epoch_minute("local_minute")), BUCKET: layout.bucket_of("station")}
+    added = tables.append(_REPORTS, reports.withColumns(cell), cell_name())
+    return _LAST_REPORTS.update(tables, added.read(_REPORTS), stored_cells(added, _REPORTS))
 
 
-def _reached_by_reports(tables: Transaction, last_reports: DataFrame) -> list[int]:
-    """The stored periods in which the load's reports can change a match.
+def _reached_by_reports(tables: Transaction, last_reports: DataFrame) -> set[Cell]:
+    """The stored cells in which the load's reports can change a match.
 
     A period's last report is in force until the station's next, so it reaches on to that one's period if it
     is new, or if it was the station's very last and could not match so far.
@@ -99,25 +109,20 @@ def _reached_by_reports(tables: Transaction, last_reports: DataFrame) -> list[in
         last_reports.withColumn("former_end", former_end)
         .withColumn("reach", F.expr(f"IF(is_new OR {PERIOD} = former_end, following, NULL)"))
         .where("is_touched OR reach IS NOT NULL")
-        .groupBy(PERIOD)
+        .groupBy(*CELL)
         .agg(F.expr(f"coalesce(max(reach), {PERIOD})"))
     )
-    reached = collect_small(spans, MAX_PERIODS, "periods")
-    stored = map(int, tables.partitions(TABLE))
-    return [period for period in stored if any(first <= period <= last for first, last in reached)]
-
-
-def _served_by_another_station(tables: Transaction, former: DataFrame, current: DataFrame) -> list[int]:
-    """The stored periods with flights from an airport whose nearest station has changed, which is rare."""
-    columns = ("airport AS origin", "weather_station_id")
-    changed = broadcast_if_small(former.selectExpr(*columns).subtract(current.selectExpr(*columns)))
-    return [] if changed.isEmpty() else periods_in(tables.read(TABLE).join(changed, "origin", "left_semi"))
-
-
-def _join_again(tables: Transaction, load: DataFrame, stale: Sequence[int]) -> None:
-    linked = legs.relink(tables, TABLE, load, stale, pr_arr_del15="arr_del15")
-    stand_ins = _LAST_REPORTS.stand_ins(tables, stale)
-    stations = tables.read(_STATIONS)
-    reports = weather.at_airports(tables.with_stored(_REPORTS, stand_ins, stale), stations)
-    joined = combine.with_weather(combine.with_station(linked, stations), reports, MATCHED_COLUMNS)
-    tables.replace_partitions(TABLE, joined, F.col(PERIOD))
+    reach_from = {Cell(period, bucket): last for period, bucket, last in collect_small(spans, cells.MAX_CELLS, "cells")}
+    stored, reached, reach = stored_cells(tables, TABLE), set(), defaultdict(lambda: -math.inf)
+    for cell in sorted(stored.union(reach_from)):
+        reach[cell.bucket] = max(reach[cell.bucket], reach_from.get(cell, -math.inf))
+        if cell in stored and cell.period <= reach[cell.bucket]:
+            reached.add(cell)
+    return reached
+
+
+def _join_again(tables: Transaction, load: DataFrame, stale: set[Cell]) -> None:
+    placed = cells.over_stored(tables, TABLE, load, "flight_id", stale)
+    nearby = tables.with_stored(_REPORTS, _LAST_REPORTS.stand_ins(tables, stale), stale)
+    joined = combine.with_weather(placed, weather.at_airports(nearby, tables.read(_STATIONS)), MATCHED_COLUMNS)
+    tables.replace_partitions(TABLE, joined, cell_name(), emptied=stale)

@@ -35,12 +35,13 @@ def airports_upsert(spark: SparkSession, data: Data, output: str | None = None)
 
     Stores ``airports_merged``, with what happened to each record, and ``airport_export_quarantine``.
     """
-    sources = open_sources(spark, data)
+    sources, store = open_sources(spark, data), TableStore(spark, output)
     parsed = materialize(airport_export.parse(sources["airport_lines"]), "parsed-lines")
     merged = records.merge_airports(sources["airports"], airport_export.accepted(parsed))
-    with TableStore(spark, output).transaction() as tables:
+    with store.transaction() as tables:
         tables.write("airport_export_quarantine", airport_export.rejected(parsed))
-        return tables.write("airports_merged", merged)
+        tables.write("airports_merged", merged)
+    return store.read("airports_merged")
 
 
 def flights_weather_incremental(

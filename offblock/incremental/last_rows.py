@@ -1,51 +1,56 @@
-"""The last row of every key in every period, which stands in for the periods that a merge does not read.
+"""The last row of every key in every period, which stands in for the cells that a merge does not read.
 
-These rows pile up with the history, so they are kept at two levels: per period, and per *era* of many periods. A
-merge reads and rewrites the fine level only in the eras that it works on, and takes the coarse one for the rest.
+These rows pile up with the history, so they are kept at two levels: per period, and per *era* of many periods. In
+the buckets that it works on, a merge reads and rewrites the fine level of its own eras and the coarse one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.incremental.periods import PERIOD
+from offblock.incremental.cells import BUCKET, CELL, PERIOD, Cell, cell_name
 from offblock.sources.store import Tables, Transaction
 
 _PERIODS_PER_ERA = 32
 _ERA = f"floor({PERIOD} / {_PERIODS_PER_ERA})"
 
-# The partition of the coarse level. The fine level has one partition per era.
-_COARSE = "eras"
+# Each bucket has one partition per era for the fine level, and one for the coarse level.
+_FINE_PARTITION = f"concat({_ERA}, '_', {BUCKET})"
+_COARSE_PREFIX = "eras_"
 
 
-def _eras(periods: Sequence[int]) -> list[int]:
-    return sorted({period // _PERIODS_PER_ERA for period in periods})
+def _fine_partitions(cells: Collection[Cell]) -> list[str]:
+    return sorted({f"{period // _PERIODS_PER_ERA}_{bucket}" for period, bucket in cells})
+
+
+def _partitions(cells: Collection[Cell]) -> list[str]:
+    return [*_fine_partitions(cells), *sorted({f"{_COARSE_PREFIX}{cell.bucket}" for cell in cells})]
 
 
 @dataclass(frozen=True)
 class LastRows:
-    """The table of the rows that are last in ``order``, with the given ``columns`` and their period."""
+    """The table of the rows that are last in ``order``, with the given ``columns`` and their cell."""
 
     table: str
     key: str
     order: Sequence[str]
     columns: Sequence[str]
 
-    def update(self, tables: Transaction, load: DataFrame, periods: Sequence[int]) -> DataFrame:
-        """Take in a load that lies in these periods, and describe it by the last rows in and around them.
+    def update(self, tables: Transaction, load: DataFrame, cells: Collection[Cell]) -> DataFrame:
+        """Take in a load that lies in these cells, and describe it by the last rows in and around them.
 
         ``is_touched`` says that the load has rows for the key and period, ``is_new`` that one of them is now
         the last, and ``was_stored`` that there were rows before. ``following`` is the key's next period.
         """
-        kept = (*self.columns, PERIOD)
+        kept = (*self.columns, *CELL)
         both_levels = "explode(array(false, true)) AS is_coarse"
         candidates = load.selectExpr(*kept, f"{PERIOD} AS first_period", both_levels, "true AS is_new")
         if self.table in tables:
-            stored = tables.read(self.table, [*_eras(periods), _COARSE])
+            stored = tables.read(self.table, _partitions(cells))
             candidates = candidates.union(stored.selectExpr(*kept, "first_period", "is_coarse", "false"))
         last_rows = (
             candidates.groupBy(self.key, "is_coarse", F.expr(f"IF(is_coarse, {_ERA}, {PERIOD})"))
@@ -57,14 +62,15 @@ class LastRows:
             )
             .select("last.*", "first_period", "is_coarse", "is_touched", "was_stored")
         )
-        tables.replace_partitions(self.table, last_rows, F.expr(f"IF(is_coarse, '{_COARSE}', string({_ERA}))"))
+        partition = F.expr(f"IF(is_coarse, concat('{_COARSE_PREFIX}', {BUCKET}), {_FINE_PARTITION})")
+        tables.replace_partitions(self.table, last_rows, partition)
         following = F.lead("first_period").over(Window.partitionBy(self.key).orderBy(PERIOD))
-        return self._around(tables, periods).withColumn("following", following)
+        return self._around(tables, cells).withColumn("following", following)
 
-    def stand_ins(self, tables: Tables, periods: Sequence[int]) -> DataFrame:
-        """Rows from outside the periods, among them each key's last before any of the periods and its very last."""
-        return self._around(tables, periods).where(~F.col(PERIOD).isin(list(periods))).select(*self.columns, PERIOD)
+    def stand_ins(self, tables: Tables, cells: Collection[Cell]) -> DataFrame:
+        """Rows from the cells' buckets but outside them: each key's last before any of them, and its very last."""
+        return self._around(tables, cells).where(~cell_name().isin(list(map(str, cells)))).select(*self.columns, *CELL)
 
-    def _around(self, tables: Tables, periods: Sequence[int]) -> DataFrame:
-        both_levels = tables.read(self.table, [*_eras(periods), _COARSE])
-        return both_levels.where(~(F.col("is_coarse") & F.expr(_ERA).isin(_eras(periods))))
+    def _around(self, tables: Tables, cells: Collection[Cell]) -> DataFrame:
+        both_levels = tables.read(self.table, _partitions(cells))
+        return both_levels.where(~(F.col("is_coarse") & F.expr(_FINE_PARTITION).isin(_fine_partitions(cells))))

@@ -1,18 +1,16 @@
 """Keeping each leg linked to its aircraft's previous leg while legs arrive in any order.
 
 A new leg changes at most one stored leg, its successor. That lies in the same period or, if the new leg is
-its aircraft's last there, in the next period in which the aircraft flew.
+its aircraft's last there, in the next period in which the aircraft flew. Legs are bucketed by aircraft.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.incremental.cells import PERIOD, Cell, Layout, cell_name, cells_in, stored_cells, unseen
 from offblock.incremental.last_rows import LastRows
-from offblock.incremental.periods import PERIOD, filed, periods_in, unseen
 from offblock.prepare.flights import LEG_ORDER, with_previous_leg
 from offblock.sources.store import Transaction
 
@@ -22,30 +20,21 @@ PREVIOUS_LEGS = "previous_legs"
 LINK_COLUMNS = ("flight_id", "tail_num", "crs_dep_timestamp", "arr_del15")
 
 
-def _last_legs(table: str) -> LastRows:
-    return LastRows(f"{table}_last_legs", "tail_num", LEG_ORDER, LINK_COLUMNS)
-
-
-def stale_periods(tables: Transaction, table: str, load: DataFrame) -> list[int]:
-    """Note the filed legs of a load, and return the periods in which a leg is new or has a new predecessor."""
-    touched = periods_in(load)
-    last_legs = _last_legs(table).update(tables, load, touched)
-    if set(touched).issuperset(map(int, tables.partitions(table))):
-        return touched
-    successors = last_legs.where("is_new AND following IS NOT NULL").selectExpr(f"following AS {PERIOD}")
-    return sorted({*touched, *periods_in(successors)})
-
+def relink(tables: Transaction, table: str, legs: DataFrame, **values: str) -> set[Cell]:
+    """Add legs to a table that gives each these values of its previous leg, and return the cells rewritten."""
+    load = Layout.of_table(tables, table).filed(legs.distinct(), F.col("crs_dep_timestamp"), "tail_num")
+    last_legs, stale = LastRows(f"{table}_last_legs", "tail_num", LEG_ORDER, LINK_COLUMNS), cells_in(load)
+    successors = last_legs.update(tables, load, stale).where("is_new AND following IS NOT NULL")
+    if stored_cells(tables, table) - stale:
+        stale |= cells_in(successors.withColumn(PERIOD, F.col("following")))
 
-def relink(tables: Transaction, table: str, load: DataFrame, periods: Sequence[int], **values: str) -> DataFrame:
-    """All legs of the periods, stored or new, in the load's columns and with these values of the previous leg."""
-    legs = tables.with_stored(table, unseen(tables, table, load, "flight_id", periods), periods)
-    in_context = legs.unionByName(_last_legs(table).stand_ins(tables, periods), allowMissingColumns=True)
-    return with_previous_leg(in_context, **values).where(F.col(PERIOD).isin(list(periods)))
+    known = tables.with_stored(table, unseen(tables, table, load, "flight_id", stale), stale)
+    in_context = known.unionByName(last_legs.stand_ins(tables, stale), allowMissingColumns=True)
+    linked = with_previous_leg(in_context, **values).where(cell_name().isin(list(map(str, stale))))
+    tables.replace_partitions(table, linked, cell_name())
+    return stale
 
 
 def merge_legs(tables: Transaction, legs: DataFrame) -> None:
     """Add legs to ``previous_legs`` and revise the stored ones that now follow them."""
-    load = filed(tables, PREVIOUS_LEGS, legs.select(*LINK_COLUMNS).distinct(), F.col("crs_dep_timestamp"))
-    stale = stale_periods(tables, PREVIOUS_LEGS, load)
-    linked = relink(tables, PREVIOUS_LEGS, load, stale, previous_flight_id="flight_id", pr_arr_del15="arr_del15")
-    tables.replace_partitions(PREVIOUS_LEGS, linked, F.col(PERIOD))
+    relink(tables, PREVIOUS_LEGS, legs.select(*LINK_COLUMNS), previous_flight_id="flight_id", pr_arr_del15="arr_del15")

@@ -13,6 +13,9 @@ from offblock.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
+# Commits name only the latest loads. Merging an older one again costs time, but changes nothing.
+_REMEMBERED_LOADS = 1_000
+
 
 def apply_once(store: TableStore, table: str, load: str, merge: Callable[[Transaction], None]) -> None:
     """Run the merge and record the load as complete in the same commit, unless it already is.
@@ -26,7 +29,7 @@ def apply_once(store: TableStore, table: str, load: str, merge: Callable[[Transa
         return
     with scratch_scope(store.spark), store.transaction() as tables:
         merge(tables)
-        tables.notes[note] = [*complete, load]
+        tables.notes[note] = [*complete, load][-_REMEMBERED_LOADS:]
     log.info("%s: applied load %s", table, load)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions import clock
-from offblock.incremental.periods import PERIOD, filed, periods_in, unseen
+from offblock.incremental.cells import CELL, Layout, cell_name, cells_in, unseen
 from offblock.operators.keyed import newest_per_key
 from offblock.sources.store import Transaction
 from offblock.threads import together
@@ -25,20 +25,20 @@ def merge_flights(tables: Transaction, delivery: DataFrame) -> None:
     The numbers of all records seen are kept next to the table, so a repeated record is never counted twice.
     """
     records = delivery.select("flight_id", *FLIGHT_KEY, *FLIGHT_FACTS).distinct()
-    load = filed(tables, CURRENT_FLIGHTS, records, clock.iso_date("fl_date"))
-    touched = periods_in(load)
+    load = Layout.of_table(tables, CURRENT_FLIGHTS).filed(records, clock.iso_date("fl_date"), *FLIGHT_KEY)
+    touched = cells_in(load)
     fresh = unseen(tables, _SEEN_RECORDS, load, "flight_id", touched)
     newest = F.max_by(F.struct("flight_id", *FLIGHT_FACTS), "flight_id")
     current = (
         tables.with_stored(CURRENT_FLIGHTS, fresh.selectExpr("*", "1L AS versions"), touched)
-        .groupBy(*FLIGHT_KEY, PERIOD)
+        .groupBy(*FLIGHT_KEY, *CELL)
         .agg(newest.alias("record"), F.sum("versions").alias("versions"))
-        .select(*FLIGHT_KEY, "record.*", "versions", PERIOD)
+        .select(*FLIGHT_KEY, "record.*", "versions", *CELL)
     )
     together(
         tables.spark,
-        lambda: tables.replace_partitions(CURRENT_FLIGHTS, current, F.col(PERIOD)),
-        lambda: tables.append(_SEEN_RECORDS, fresh.select("flight_id", PERIOD), F.col(PERIOD)),
+        lambda: tables.replace_partitions(CURRENT_FLIGHTS, current, cell_name()),
+        lambda: tables.append(_SEEN_RECORDS, fresh.select("flight_id", *CELL), cell_name()),
     )
 
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.incremental.periods import PERIOD, append_once
+from offblock.incremental.cells import CELL, append_once
 from offblock.models import deployment
 from offblock.streaming.runner import StreamJob
 
 
+def arriving_flights(job: StreamJob, folder: str) -> DataFrame:
+    """The flights with weather in a folder as a stream. Later files must have the columns of those that are there."""
+    return job.files(folder, job.store.spark.read.parquet(folder).schema)
+
+
 def raise_alerts(job: StreamJob, flights_with_weather: DataFrame) -> DataFrame:
     """Append each flight's ``probability`` and ``is_alert`` to the job's table once, and return that table.
 
@@ -18,4 +23,4 @@ def raise_alerts(job: StreamJob, flights_with_weather: DataFrame) -> DataFrame:
     scored = deployment.score(deployment.load(job.store), flights_with_weather, "fl_date")
     alerts = scored.withColumn("is_alert", F.expr("prediction = 1")).drop("prediction")
     stored = job.run(alerts, lambda tables, batch: append_once(tables, job.table, batch, "flight_id", F.col("fl_date")))
-    return stored.drop("fl_date", PERIOD)
+    return stored.drop("fl_date", *CELL)

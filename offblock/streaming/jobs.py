@@ -1,4 +1,4 @@
-"""Jobs that read the sources as streams of files.
+"""Jobs that read the sources as streams of Parquet files.
 
 No record is dropped for being late, and neither the order of the files nor a restart changes a table. With
 an ``interval`` a job keeps running; without one it works off the files that are there and returns its table.
@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from offblock.functions import clock
 from offblock.incremental import legs
-from offblock.incremental.periods import PERIOD, append_once
+from offblock.incremental.cells import CELL, append_once
 from offblock.models import deployment
 from offblock.plans.preparation import Preparation
-from offblock.prepare import combine, flights, weather
+from offblock.prepare import flights, weather
 from offblock.prepare.model_table import HELD_OUT_YEAR, LABEL, SELECTED_FEATURES, in_year, outside_year
 from offblock.sources.raw import Data, open_sources
+from offblock.sources.scratch import scratch_scope
 from offblock.sources.store import TableStore
 from offblock.streaming import merges
-from offblock.streaming.alerts import raise_alerts
+from offblock.streaming.alerts import arriving_flights, raise_alerts
 from offblock.streaming.runner import StreamJob
-from offblock.threads import together
 
 _FLIGHT_COLUMNS = (*flights.LEG_INPUTS, "origin")
 
@@ -43,7 +43,7 @@ def stream_weather_decode(
     job = StreamJob(TableStore(spark, output), "decoded_reports", interval)
     decoded = weather.decode(_arriving_reports(job, data))
     stored = job.run(decoded, lambda tables, batch: append_once(tables, job.table, batch, "obs_id", F.col("date")))
-    return stored.drop(PERIOD)
+    return stored.drop(*CELL)
 
 
 def stream_station_latest(
@@ -61,9 +61,9 @@ def stream_origin_late_rates(
     """Keep ``origin_hours``, the flown and the late departures per airport and clock hour, as records arrive."""
     job = StreamJob(TableStore(spark, output), merges.ORIGIN_HOURS, interval)
     departures = _arriving_legs(job, data).select(
-        "origin", clock.at_hour("fl_date", "crs_dep_time").alias("hour_start"), LABEL
+        "flight_id", "origin", clock.at_hour("fl_date", "crs_dep_time").alias("hour_start"), LABEL
     )
-    return job.run(departures.where("hour_start IS NOT NULL"), merges.merge_hourly_counts).drop(PERIOD)
+    return job.run(departures.where("hour_start IS NOT NULL"), merges.merge_hourly_counts).drop(*CELL)
 
 
 def stream_previous_leg(
@@ -72,43 +72,53 @@ def stream_previous_leg(
     """Keep ``previous_legs``, each flight's preceding leg and its outcome, as records arrive out of order."""
     job = StreamJob(TableStore(spark, output), legs.PREVIOUS_LEGS, interval)
     arriving = _arriving_legs(job, data).select(*legs.LINK_COLUMNS)
-    return job.run(arriving, legs.merge_legs).drop("arr_del15", PERIOD)
+    return job.run(arriving, legs.merge_legs).drop("arr_del15", *CELL)
 
 
 def stream_flights_with_weather(
-    spark: SparkSession, data: Data, output: str | None = None, *, interval: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    stations: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep ``flights_fresh_weather``: each flight with its origin's last report of the three hours before its cutoff.
 
-    The airports' stations are chosen once, from the data that is there when the job first starts.
+    ``stations`` is the Parquet folder of a prepared ``airport_nearest_station`` table, which a job that keeps running
+    must be given. A job that ends may instead choose them from all that the sources hold. If they differ from those of
+    the run before, the stored flights of the airports concerned are matched again.
     """
-    store, preparation = TableStore(spark, output), Preparation(spark, data)
+    if interval and not stations:
+        raise ValueError("a stream that keeps running needs prepared stations, since its sources are never complete")
+    store, sources = TableStore(spark, output), open_sources(spark, data)
     job = StreamJob(store, merges.FRESH_WEATHER, interval)
-
-    def chosen_stations() -> DataFrame:
-        name = f"{job.table}_stations"
-        return store.read(name) if name in store else store.save(name, preparation.airport_nearest_station)
-
-    stations, flown, reports = together(
-        spark, chosen_stations, lambda: _arriving_legs(job, data), lambda: _arriving_reports(job, data)
-    )
-    both = merges.interleave(combine.with_station(flown, stations), weather.at_airports(reports, stations))
-    stored = job.run(both, partial(merges.merge_fresh_weather, zone_polygons=preparation.sources["zone_polygons"]))
+    both = merges.interleave(_arriving_legs(job, sources), _arriving_reports(job, sources))
+    with scratch_scope(spark), store.transaction() as tables:
+        chosen = spark.read.parquet(stations) if stations else Preparation(spark, sources).airport_nearest_station
+        merges.adopt_stations(tables, chosen)
+    stored = job.run(both, partial(merges.merge_fresh_weather, zone_polygons=sources["zone_polygons"]))
     return stored.select("flight_id", "weather_station", "two_hour", "obs_id", *merges.FRESH_MEASURES)
 
 
 def stream_delay_alerts(
-    spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    arrivals: str,
+    test_year: int = HELD_OUT_YEAR,
+    interval: str | None = None,
 ) -> DataFrame:
     """Score the held-out year's flights as a stream with the saved model, and alert on likely late departures.
 
-    If the output holds no model yet, one is first fitted on the other years and saved there. The year is replayed
-    as it was when the job first started; :func:`raise_alerts` does the same for flights that arrive live.
+    ``arrivals`` is the Parquet folder in which flights with their weather arrive. If the output holds no model yet,
+    one is first fitted on the other years of the sources and saved there.
     """
     store = TableStore(spark, output)
-    job = StreamJob(store, "delay_alerts")
-    combined = Preparation(spark, data).stored("fl_date", *SELECTED_FEATURES.table_columns)
     if not deployment.has_model(store):
-        with store.transaction() as tables:
+        with scratch_scope(spark), store.transaction() as tables:
+            combined = Preparation(spark, data).stored(*SELECTED_FEATURES.table_columns)
             deployment.save(tables, deployment.fit(outside_year(combined, test_year)))
-    return raise_alerts(job, job.replay("flights", in_year(combined, test_year)))
+    job = StreamJob(store, "delay_alerts", interval)
+    return raise_alerts(job, in_year(arriving_flights(job, arrivals), test_year))

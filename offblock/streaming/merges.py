@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions import clock
-from offblock.incremental.periods import PERIOD, Periods, filed, periods_in, unseen
+from offblock.incremental import cells
+from offblock.incremental.cells import BUCKET, CELL, PERIOD, Cell, Layout, cell_name, cells_in, stored_cells
 from offblock.operators.keyed import newest_per_key
-from offblock.prepare import combine, weather
+from offblock.prepare import airports, combine, weather
 from offblock.prepare.flights import cutoff
 from offblock.sources.scratch import materialize
 from offblock.sources.store import Transaction
@@ -17,12 +18,16 @@ from offblock.threads import together
 STATION_LATEST = "station_latest"
 ORIGIN_HOURS = "origin_hours"
 FRESH_WEATHER = "flights_fresh_weather"
+_COUNTED_FLIGHTS = "origin_hours_flights"
+_FRESH_STATIONS = "flights_fresh_weather_stations"
 _FRESH_REPORTS = "flights_fresh_weather_reports"
 
 # A report counts as fresh for this long.
 FRESH_MINUTES = 180
 FRESH_MEASURES = ("tmp_temp", "dew_temp", "precipitation")
 
+_LEG_COLUMNS = ("flight_id", "origin", "crs_dep_timestamp")
+
 _HOUR_COUNTS = {
     "flights": "count(*)",
     "labelled_flights": "count(dep_del15)",
@@ -39,57 +44,79 @@ def merge_latest_reports(tables: Transaction, reports: DataFrame) -> None:
 
 
 def merge_hourly_counts(tables: Transaction, departures: DataFrame) -> None:
-    """Add departures to the counts of their ``origin`` and ``hour_start``."""
-    aggregates = [F.expr(count).alias(name) for name, count in _HOUR_COUNTS.items()]
-    counts = departures.groupBy("origin", "hour_start").agg(*aggregates)
-    load = filed(tables, ORIGIN_HOURS, counts, F.col("hour_start"))
+    """Add departures to the counts of their ``origin`` and ``hour_start``, each ``flight_id`` once."""
+    load = Layout.of_table(tables, ORIGIN_HOURS).filed(departures.distinct(), F.col("hour_start"), "origin")
+    touched = cells_in(load)
+    fresh = cells.unseen(tables, _COUNTED_FLIGHTS, load, "flight_id", touched)
+    hour = ("origin", "hour_start", *CELL)
+    counts = fresh.groupBy(*hour).agg(*[F.expr(count).alias(name) for name, count in _HOUR_COUNTS.items()])
     totals = (
-        tables.with_stored(ORIGIN_HOURS, load, periods_in(load))
-        .groupBy("origin", "hour_start", PERIOD)
+        tables.with_stored(ORIGIN_HOURS, counts, touched)
+        .groupBy(*hour)
         .agg(*[F.sum(name).alias(name) for name in _HOUR_COUNTS])
         .withColumn("dep_late_rate", F.expr("try_divide(late_flights, labelled_flights)"))
     )
-    tables.replace_partitions(ORIGIN_HOURS, totals, F.col(PERIOD))
+    together(
+        tables.spark,
+        lambda: tables.replace_partitions(ORIGIN_HOURS, totals, cell_name()),
+        lambda: tables.append(_COUNTED_FLIGHTS, fresh.select("flight_id", *CELL), cell_name()),
+    )
 
 
-def interleave(placed_legs: DataFrame, airport_reports: DataFrame) -> DataFrame:
+def interleave(legs: DataFrame, reports: DataFrame) -> DataFrame:
     """Two streams as one, in which a row is a ``leg`` or a ``report``, so that one commit covers both."""
-    legs = placed_legs.selectExpr("struct(flight_id, weather_station, crs_dep_timestamp) AS leg")
-    reports = weather.derive(airport_reports, [*weather.IDENTITY, "latitude", "longitude", *FRESH_MEASURES])
-    return legs.unionByName(reports.selectExpr("struct(*) AS report"), allowMissingColumns=True)
+    measured = weather.derive(reports, [*weather.IDENTITY, "latitude", "longitude", *FRESH_MEASURES])
+    packed = legs.select(F.struct(*_LEG_COLUMNS).alias("leg"))
+    return packed.unionByName(measured.selectExpr("struct(*) AS report"), allowMissingColumns=True)
+
+
+def adopt_stations(tables: Transaction, airport_stations: DataFrame) -> None:
+    """Use these nearest stations from now on, and match the stored flights again whose airport now has another."""
+    stations = tables.write(_FRESH_STATIONS, airport_stations.select("airport", "weather_station_id"))
+    if FRESH_WEATHER in tables:
+        origins = airports.with_another_station(tables.base.read(_FRESH_STATIONS), stations)
+        if not origins.isEmpty():
+            moved = tables.read(FRESH_WEATHER).join(origins, "origin", "left_semi")
+            _match_again(tables, moved, cells_in(moved))
 
 
 def merge_fresh_weather(tables: Transaction, interleaved: DataFrame, zone_polygons: DataFrame) -> None:
     """Match new legs with the stored reports, and stored legs with the new reports.
 
-    A report is filed in every period in which it is fresh, so a period can be joined on its own.
+    A report is filed in every period in which it is fresh, so a cell can be joined on its own. Reports of all stations
+    are kept, since any may become an airport's nearest.
     """
     batch = materialize(interleaved, "batch")
-    periods = Periods.of_table(tables, FRESH_WEATHER, batch, F.expr("coalesce(leg.crs_dep_timestamp, report.date)"))
-    legs = batch.where("leg IS NOT NULL").select("leg.*").withColumn(PERIOD, periods.of(cutoff()))
-    reports = batch.where("report IS NOT NULL").select("report.*")
+    by_reports = _add_fresh_reports(tables, batch.where("report IS NOT NULL").select("report.*"), zone_polygons)
+    legs = batch.where("leg IS NOT NULL").select("leg.*").distinct()
+    _match_again(tables, legs, by_reports & stored_cells(tables, FRESH_WEATHER))
 
-    by_legs, by_reports = together(
-        tables.spark, lambda: periods_in(legs), lambda: _add_fresh_reports(tables, reports, zone_polygons, periods)
-    )
-    stale = sorted({*by_legs, *map(int, set(by_reports).intersection(tables.partitions(FRESH_WEATHER)))})
+
+def _match_again(tables: Transaction, legs: DataFrame, stale: set[Cell]) -> None:
+    """Store these legs with their matches, and renew all matches in their cells and the stale ones."""
+    placed = combine.with_station(legs.select(*_LEG_COLUMNS), tables.read(_FRESH_STATIONS))
+    load = Layout.of_table(tables, FRESH_WEATHER).filed(placed, cutoff(), "weather_station")
+    stale = stale | cells_in(load)
     matched = combine.with_weather(
-        tables.with_stored(FRESH_WEATHER, unseen(tables, FRESH_WEATHER, legs, "flight_id", by_legs).distinct(), stale),
-        tables.read(_FRESH_REPORTS, stale),
+        cells.over_stored(tables, FRESH_WEATHER, load, "flight_id", stale),
+        weather.at_airports(tables.read(_FRESH_REPORTS, stale), tables.read(_FRESH_STATIONS)),
         ["obs_id", *FRESH_MEASURES],
         last_holds=True,
         max_age_minutes=FRESH_MINUTES,
     )
-    tables.replace_partitions(FRESH_WEATHER, matched, F.col(PERIOD))
+    tables.replace_partitions(FRESH_WEATHER, matched, cell_name(), emptied=stale)
 
 
-def _add_fresh_reports(tables: Transaction, reports: DataFrame, outlines: DataFrame, periods: Periods) -> list[str]:
-    """Store the reports that have a local time, and return the periods in which they are fresh."""
+def _add_fresh_reports(tables: Transaction, reports: DataFrame, outlines: DataFrame) -> set[Cell]:
+    """Store the reports that have a local time, and return the cells in which those of airports are fresh."""
+    layout = Layout.of_table(tables, FRESH_WEATHER)
     zones = materialize(weather.with_zones(weather.positions(reports), outlines), "station_zones")
-    first, last = (periods.of(clock.from_epoch_minute(f"(local_minute + {age})")) for age in (0, FRESH_MINUTES))
+    first, last = (layout.period_of(clock.from_epoch_minute(f"(local_minute + {age})")) for age in (0, FRESH_MINUTES))
     filed_reports = (
         weather.localized(reports.distinct(), zones)
         .where("local_minute IS NOT NULL")
         .select(*weather.IDENTITY, "local_minute", *FRESH_MEASURES, F.explode(F.sequence(first, last)).alias(PERIOD))
+        .withColumn(BUCKET, layout.bucket_of("station"))
     )
-    return tables.append(_FRESH_REPORTS, filed_reports, F.col(PERIOD)).partitions(_FRESH_REPORTS)
+    added = tables.append(_FRESH_REPORTS, filed_reports, cell_name()).read(_FRESH_REPORTS)
+    return cells_in(weather.at_airports(added, tables.read(_FRESH_STATIONS)))

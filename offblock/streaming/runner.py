@@ -1,21 +1,22 @@
 """Reading arriving files as a stream and merging every batch into a store exactly once.
 
 Records come weeks late and none may be dropped, so no watermark could ever clear Spark's state store. The
-state is the stored table itself instead, of which a batch reads only the periods that it touches.
+state is the stored table itself instead, of which a batch reads only the cells that it touches.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.checks import expect_equal
+from offblock.checks import CheckFailed, expect_equal
 from offblock.sources import schemas
-from offblock.sources.files import Location, OwnFolder
+from offblock.sources.files import Location
+from offblock.sources.footers import check_files
 from offblock.sources.local import no_rows
 from offblock.sources.raw import RawSources
 from offblock.sources.scratch import scratch_scope
@@ -29,55 +30,65 @@ Merge = Callable[[Transaction, DataFrame], None]
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_MIN_ROWS_PER_TASK = 25_000
-
 
 class StreamJob:
     """Keeps the store's table ``table`` current.
 
     With an ``interval``, such as ``1 minute``, it looks for new files that often and runs until it is
     stopped. Without one it reads the files that are there and ends. Either way a file is read only once,
-    also across runs with the same store.
+    also across runs with the same store. New rows have to come in new files: a run refuses to start
+    if a file that was read has been written again since.
     """
 
     def __init__(self, store: TableStore, table: str, interval: str | None = None) -> None:
         self.store = store
         self.table = table
         self._interval = interval
+        self._checkpoint = f"{store.root}/_streams/{table}"
+        self._schemas: dict[str, StructType] = {}
+        self._checked: dict[str, set[str]] = {}
 
     def source(self, sources: RawSources, name: str, columns: Sequence[str]) -> DataFrame:
-        """These columns of a raw source as a stream of its files, read with its declared schema.
-
-        A single file cannot arrive bit by bit, so it is replayed, as are too few files in a one-off run.
-        """
-        location = Location(self.store.spark, sources.patterns[name])
-        waiting = len(sources[name].inputFiles()) if location.size() else 0
-        if location.is_file() or (self.store.is_scratch and 0 < waiting < BACKLOG_BATCHES):
-            return self.replay(name, sources[name].select(*columns))
-        return self.files(location.path, schemas.BY_SOURCE[name], waiting).select(*columns)
-
-    def replay(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rows that do not lie in a folder of files as a stream. They are written out once, for all runs."""
-        spark, note = self.store.spark, f"replay:{self.table}:{name}"
-        if note not in self.store.notes:
-            batch_rows = rows.count() / BACKLOG_BATCHES
-            tasks = max(min(batch_rows // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism), 1)
-            folder = OwnFolder(spark, f"{self.store.root}/replays", name)
-            rows.write.option("maxRecordsPerFile", max(math.ceil(batch_rows / tasks), 1)).parquet(folder.path)
-            with self.store.transaction() as tables:
-                tables.notes[note] = folder.path
-        path = self.store.notes[note]
-        files = sum(name.endswith(".parquet") for name in Location(spark, path).names())
-        return self.files(path, rows.schema, files)
-
-    def files(self, pattern: str, schema: StructType, waiting: int) -> DataFrame:
-        """The Parquet files that match a pattern as a stream, given how many are there already."""
-        per_batch = math.ceil(waiting / BACKLOG_BATCHES) if waiting >= 2 * BACKLOG_BATCHES else 1
-        most = MAX_FILES_PER_BATCH if self._interval else min(per_batch, MAX_FILES_PER_BATCH)
-        reader = self.store.spark.readStream.option("maxFilesPerTrigger", most)
+        """These columns of a raw source as a stream of its files, read with its declared schema."""
+        return self.files(sources.patterns[name], schemas.BY_SOURCE[name]).select(*columns)
+
+    def files(self, pattern: str, schema: StructType) -> DataFrame:
+        """The Parquet files that match a pattern as a stream. Each must have the columns of the schema."""
+        self._schemas[pattern], self._checked[pattern] = schema, set()
+        self._check_new_files(pattern)
+        waiting = len(self._checked[pattern])
+        if waiting:
+            self._refuse_rewritten_files(pattern)
+        if Location(self.store.spark, pattern).is_file():
+            # Spark streams only folders and patterns, so a file's name becomes a pattern that matches just it.
+            folder, slash, name = pattern.rpartition("/")
+            pattern = f"{folder}{slash}{{{name}}}"
+        per_batch = MAX_FILES_PER_BATCH if self._interval else max(waiting // BACKLOG_BATCHES, 1)
+        reader = self.store.spark.readStream.option("maxFilesPerTrigger", min(per_batch, MAX_FILES_PER_BATCH))
         # By default Spark would silently skip a file that is a week older than the newest that it has read.
         return reader.option("maxFileAge", "36500d").schema(schema).parquet(pattern)
 
+    def _check_new_files(self, pattern: str) -> None:
+        spark, schema = self.store.spark, self._schemas[pattern]
+        if Location(spark, pattern).matches():
+            present = set(spark.read.schema(schema).parquet(pattern).inputFiles())
+            check_files(spark, present - self._checked[pattern], schema)
+            self._checked[pattern] = present
+
+    def _refuse_rewritten_files(self, pattern: str) -> None:
+        """Spark knows a file by its path alone, so compare the times in its log of the files that it has taken."""
+        spark, logs = self.store.spark, f"{self._checkpoint}/sources/*/[0-9]*"
+        if not Location(spark, logs).matches():
+            return
+        taken = spark.read.schema("path string, timestamp long").json(logs)
+        listed = spark.read.format("binaryFile").load(pattern)
+        present = listed.selectExpr("_metadata.file_path AS path", "unix_millis(modificationTime) AS modified")
+        before, now = (files.withColumn("path", F.regexp_replace("path", ":/+", ":/")) for files in (taken, present))
+        rewritten = before.join(now, "path").where("timestamp != modified").first()
+        if rewritten:
+            advice = "deliver new rows in new files, or start again with another output"
+            raise CheckFailed(f"{rewritten.path} was rewritten after {self.table} had read it; {advice}")
+
     def run(self, stream: DataFrame, merge: Merge) -> DataFrame:
         """Merge every batch of the stream in a transaction of its own, and return the table when the stream ends.
 
@@ -90,6 +101,8 @@ class StreamJob:
             if number == store.notes.get(note):
                 return
             expect_equal(f"next batch of {self.table}", number, store.notes.get(note, -1) + 1)
+            for pattern in self._schemas:
+                self._check_new_files(pattern)
             with scratch_scope(store.spark), store.transaction() as tables:
                 merge(tables, batch)
                 tables.notes[note] = number

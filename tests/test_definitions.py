@@ -8,9 +8,9 @@ import pytest
 
 from offblock import definitions
 from offblock.catalog import JOBS
-from offblock.incremental.periods import PERIOD_DAYS_SETTING
+from offblock.incremental.cells import PERIOD_DAYS_SETTING
 from offblock.operators.sizes import MIN_PIECE_ROWS_SETTING, SMALL_BYTES_SETTING
-from tests.support import assert_as_defined, settings
+from tests.support import arriving, assert_as_defined, settings
 
 DEFINED_JOBS = [name for name in JOBS if name in definitions.names()]
 
@@ -21,14 +21,15 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
-def comparisons(request, spark) -> dict[str, Future]:
+def comparisons(request, spark, tmp_path_factory) -> dict[str, Future]:
     """The outcome of each selected comparison on one data set. They mostly wait for Spark, so they run side by side."""
     folder = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    in_files = arriving(spark, folder, tmp_path_factory.mktemp("landing"))
 
     def compare(name: str) -> None:
-        assert_as_defined(JOBS[name](spark, folder), name, folder)
+        assert_as_defined(JOBS[name](spark, in_files if name.startswith("stream_") else folder), name, folder)
 
     with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in reversed(names)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -10,19 +11,22 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offblock.catalog import JOBS
+from offblock.checks import CheckFailed
 from offblock.incremental import flights_weather, records
 from offblock.incremental import jobs as incremental
-from offblock.incremental.periods import PERIOD_DAYS_SETTING
+from offblock.incremental.cells import PERIOD_DAYS_SETTING, stored_cells
 from offblock.models import deployment
 from offblock.plans.preparation import Preparation
 from offblock.prepare.model_table import in_year
+from offblock.sources.footers import SchemaMismatch
 from offblock.sources.raw import RawSources
 from offblock.sources.store import TableStore
 from offblock.streaming import jobs as streaming
 from offblock.streaming import merges, runner
 from tests import made_up
 from tests.made_up import flight, report
-from tests.support import assert_as_defined, assert_same_rows, settings
+from tests.support import arriving, assert_as_defined, assert_same_rows, files_of, settings
 
 PLACES = {"airports": made_up.AIRPORTS, "zone_polygons": made_up.ZONES}
 
@@ -86,7 +90,7 @@ def test_after_each_load_the_table_equals_a_full_run(spark, tmp_path):
         table = incremental.flights_weather_incremental(spark, this_load, output, loads=1)
         assert_as_defined(table, "flights_weather_incremental", all_so_far)
         store = TableStore(spark, output)
-        january.append(store.folders(flights_weather.TABLE, [min(map(int, store.partitions(flights_weather.TABLE)))]))
+        january.append(store.folders(flights_weather.TABLE, [min(stored_cells(store, flights_weather.TABLE))]))
     assert january[0] == january[1] == january[2] != january[3]
 
 
@@ -145,17 +149,73 @@ def test_applying_an_airport_export_again_changes_nothing(spark, messy, tmp_path
     assert_same_rows(again, [(*row[:-1], "unchanged") for row in merged.collect()])
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_weather_decode", "stream_station_latest", "stream_previous_leg", "stream_flights_with_weather"]
-)
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_") and "alerts" not in name])
 def test_a_restarted_stream_takes_in_the_files_that_came_since(spark, tmp_path, name):
-    landing = {source: tmp_path / source for source in ("flights", "weather")}
-    for number, load in enumerate(LOADS[:3]):
+    # An origin and its station first appear after the restarts.
+    newcomer = [flight(6, origin="BBB")], [*LOADS[3][1], report(9, "2018-06-01 14:00", station="S3", longitude=-90.0)]
+    landing, loads = {source: tmp_path / source for source in ("flights", "weather")}, [*LOADS[:3], newcomer]
+    for number, load in enumerate(loads):
         for (source, folder), delivery in zip(landing.items(), load):
             made_up.write_file(folder / f"{number}.parquet", source, delivery)
-        everything = delivered(tmp_path / f"all{number}", LOADS[: number + 1])
+        everything = delivered(tmp_path / f"all{number}", loads[: number + 1])
         sources = RawSources(spark, everything, {source: str(folder) for source, folder in landing.items()})
-        assert_as_defined(getattr(streaming, name)(spark, sources, str(tmp_path / "store")), name, everything)
+        assert_as_defined(JOBS[name](spark, sources, str(tmp_path / "store")), name, everything)
+
+
+def test_a_single_file_is_read_once_and_refused_when_it_was_rewritten(spark, tmp_path):
+    data, output = delivered(tmp_path / "the data", LOADS[:1]), str(tmp_path / "store")
+    for _ in range(2):
+        assert_as_defined(streaming.stream_origin_late_rates(spark, data, output), "stream_origin_late_rates", data)
+    with pytest.raises(CheckFailed, match="flights.parquet was rewritten"):
+        streaming.stream_origin_late_rates(spark, delivered(tmp_path / "the data", LOADS), output)
+
+
+def test_a_stream_refuses_a_file_without_its_columns_and_stations_from_part_of_its_input(spark, messy, tmp_path):
+    sources = arriving(spark, messy, tmp_path)
+    made_up.write_file(tmp_path / "flights" / "3.parquet", "airports", made_up.AIRPORTS)
+    with pytest.raises(SchemaMismatch, match="3.parquet"):
+        streaming.stream_previous_leg(spark, sources)
+    with pytest.raises(ValueError, match="prepared stations"):
+        streaming.stream_flights_with_weather(spark, messy, interval="1 second")
+
+
+@pytest.mark.parametrize(
+    ("name", "late_source"),
+    [
+        ("flights_upsert", "flights"),
+        ("flights_weather_incremental", "flights"),
+        ("flights_weather_incremental", "weather"),
+        ("stream_origin_late_rates", "flights"),
+        ("stream_previous_leg", "flights"),
+        ("stream_flights_with_weather", "weather"),
+    ],
+)
+def test_one_late_record_leaves_the_files_of_other_key_buckets_alone(spark, tmp_path, name, late_source):
+    places = {"AAA": (40.0, -75.0), "BBB": (40.0, -90.0), "CCC": (35.0, -100.0), "JJJ": (33.0, -80.0)}
+    flights = [flight(number, origin=code, tail_num=code) for number, code in enumerate(places)]
+    stations = [{"station": code, "latitude": north, "longitude": east} for code, (north, east) in places.items()]
+    reports = [report(number, f"2018-06-01 {12 + number}:00", **stations[number % 4]) for number in range(12)]
+    late = {
+        "flights": ([flight(9, origin="AAA", tail_num="AAA", crs_dep_time=1100, arr_del15=1.0)], []),
+        "weather": ([], [report(99, "2018-06-01 13:30", **stations[0])]),
+    }[late_source]
+
+    files, landing = [], {source: tmp_path / source for source in ("flights", "weather")}
+    for number, load in enumerate([(flights, reports), late]):
+        data = delivered(tmp_path / f"load{number}", [load])
+        for (source, folder), delivery in zip(landing.items(), load):
+            made_up.write_file(folder / f"{number}.parquet", source, delivery)
+        streamed = RawSources(spark, data, {source: str(folder) for source, folder in landing.items()})
+        sources, options = (streamed, {}) if name.startswith("stream_") else (data, {"loads": 1})
+        table = JOBS[name](spark, sources, f"{tmp_path}/out", **options)
+        files.append(files_of(spark, tmp_path / "out"))
+    assert_as_defined(table, name, delivered(tmp_path / "all", [(flights, reports), late]))
+
+    def buckets(paths: set[str]) -> set[str]:
+        return set(re.findall(r"_partition=\w+_(\d+)/", " ".join(paths)))
+
+    assert max(len(buckets(paths)) for paths in files[0].values()) > 1
+    assert max(len(buckets(files[0][table] ^ files[1][table])) for table in files[0]) == 1
 
 
 @pytest.mark.parametrize(
@@ -164,11 +224,12 @@ def test_a_restarted_stream_takes_in_the_files_that_came_since(spark, tmp_path,
     ids=["before the commit", "after the commit"],
 )
 def test_a_stop_neither_loses_nor_repeats_a_batch(spark, messy, tmp_path, monkeypatch, owner, step):
+    sources = arriving(spark, messy, tmp_path / "landing")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(owner, step, fail_on_call(2, getattr(owner, step)))
-        streaming.stream_origin_late_rates(spark, messy, str(tmp_path))
+        streaming.stream_origin_late_rates(spark, sources, str(tmp_path))
     assert_as_defined(
-        streaming.stream_origin_late_rates(spark, messy, str(tmp_path)), "stream_origin_late_rates", messy
+        streaming.stream_origin_late_rates(spark, sources, str(tmp_path)), "stream_origin_late_rates", messy
     )
     assert TableStore(spark, str(tmp_path)).notes[f"batch:{merges.ORIGIN_HOURS}"] >= 2
 
@@ -190,9 +251,11 @@ def test_a_running_stream_starts_on_an_empty_folder_and_picks_up_what_arrives(sp
 
 
 def test_streamed_scores_equal_batch_scores_of_the_same_model(spark, messy, tmp_path):
-    alerts = streaming.stream_delay_alerts(spark, messy, str(tmp_path)).collect()
-    model = deployment.load(TableStore(spark, str(tmp_path)))
-    in_batch = deployment.score(model, in_year(Preparation(spark, messy).flights_with_weather(), 2019))
+    flights, landing = Preparation(spark, messy).flights_with_weather(), f"{tmp_path}/landing"
+    for delivery in ("flight_id % 3 = 0", "flight_id > 0"):
+        flights.where(delivery).repartition(3).write.mode("append").parquet(landing)
+        alerts = streaming.stream_delay_alerts(spark, messy, str(tmp_path), arrivals=landing).collect()
+    in_batch = deployment.score(deployment.load(TableStore(spark, str(tmp_path))), in_year(flights, 2019))
     assert alerts
     assert_same_rows(alerts, [(*row[:3], row.probability > 0.5) for row in in_batch.collect()])
-    assert_same_rows(streaming.stream_delay_alerts(spark, messy, str(tmp_path)), alerts)
+    assert_same_rows(streaming.stream_delay_alerts(spark, messy, str(tmp_path), arrivals=landing), alerts)
