@@ -9,7 +9,7 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.features import categories, schedule, screening
+from offblock.features import categories, drift, schedule, screening
 from offblock.features.scaling import PrincipalComponents, Scaling
 from offblock.plans.preparation import Preparation
 from offblock.prepare import flights
@@ -62,6 +62,13 @@ def previous_leg_known_at_cutoff(spark: SparkSession, data: Data) -> DataFrame:
     return linked.select("flight_id", "previous_flight_id", "previous_arrival", "is_known", "known_arr_del15")
 
 
+def origin_backlog_at_cutoff(spark: SparkSession, data: Data) -> DataFrame:
+    """Give every flight its airport's recent departures, their delays and its overdue flights at the cutoff."""
+    backlog = schedule.with_origin_backlog(flights.legs(open_sources(spark, data)["flights"]))
+    state = ("recent_departures", "recent_late", "mean_delay_minutes", "overdue_flights")
+    return backlog.select("flight_id", "origin", "two_hour", *state)
+
+
 def category_index(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
     """Number the values of each categorical feature, and of the label, by their frequency in the training years."""
     examples = labelled_examples(Preparation(spark, data).flights_clean, Features(ALL_FEATURES.categories))
@@ -108,3 +115,8 @@ def pca_projection(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT
 def feature_split_gains(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
     """Screen all features by how far the best single split on each lowers the Gini impurity of the label."""
     return screening.best_gains(outside_year(Preparation(spark, data).model_table(), test_year), ALL_FEATURES)
+
+
+def feature_drift(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
+    """Measure how far each feature has moved in the held-out year, to see when a model needs training again."""
+    return drift.stability(Preparation(spark, data).model_table(), ALL_FEATURES, f"year = '{test_year}'")

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from offblock.functions import clock
 from offblock.operators.keyed import look_up
-from offblock.operators.ordered import rows_before
-from offblock.prepare.flights import cutoff, with_previous_leg
+from offblock.operators.ordered import rows_before, with_sums
+from offblock.prepare.flights import LATE_MINUTES, cutoff, with_previous_leg
 from offblock.sources.scratch import materialize
 
+# A departure counts as recent for this long.
+RECENT_MINUTES = 180
+
+# A longer delay ends after every cutoff, and is cut to this so that it stays a whole number.
+_LONGEST_DELAY = 1 << 50
+_MINUTES_PER_PIECE = 1 << 16
+
 # When a leg really landed. A scheduled arrival before the departure lies on the next day.
 _LANDED = """
     try_add(
@@ -62,3 +69,43 @@ def with_known_previous_leg(legs: DataFrame) -> DataFrame:
     )
     checked = linked.withColumn("is_known", (F.col("previous_arrival") <= cutoff()).eqNullSafe(True))
     return checked.withColumn("known_arr_del15", F.expr("IF(is_known, pr_arr_del15, NULL)"))
+
+
+def with_origin_backlog(legs: DataFrame) -> DataFrame:
+    """Add the cutoff ``two_hour`` and the state of the origin then, which is null without a cutoff.
+
+    That is the ``recent_departures``, how many were ``recent_late``, their ``mean_delay_minutes``, and the
+    ``overdue_flights`` that are late already and have not left. No two flights are paired: each steps the counts up
+    and down at a few minutes, and a running sum over an airport's minutes gives the state at any of them.
+    """
+    state = ("recent_departures", "recent_late", "recent_minutes", "overdue_flights")
+    steps = f"""stack(4,
+        gone, 1, int(delay >= {LATE_MINUTES}), decimal_delay, 0,
+        gone + {RECENT_MINUTES}, -1, -int(delay >= {LATE_MINUTES}), -decimal_delay, 0,
+        least(due + {LATE_MINUTES}, gone), 0, 0, NULL, 1,
+        gone, 0, 0, NULL, -1
+    ) AS (_minute, {", ".join(state)})"""
+    departures = (
+        legs.where("crs_dep_timestamp IS NOT NULL AND dep_delay_new IS NOT NULL")
+        .withColumn("due", clock.epoch_minute("crs_dep_timestamp"))
+        .withColumn("delay", F.expr(f"floor(least(greatest(dep_delay_new, 0), {_LONGEST_DELAY}))"))
+        .selectExpr("origin", "due", "delay", "due + delay AS gone", "CAST(delay AS decimal(19, 0)) AS decimal_delay")
+    )
+    asked = legs.withColumn("two_hour", cutoff()).withColumn("_minute", clock.epoch_minute("two_hour"))
+    changes = (
+        departures.selectExpr("origin", steps, "false AS is_asked")
+        .union(asked.where("_minute IS NOT NULL").selectExpr("origin", "_minute", *["0"] * len(state), "true"))
+        .groupBy("origin", "_minute")
+        .agg(*[F.sum(name).alias(name) for name in state], F.max("is_asked").alias("is_asked"))
+    )
+    piece = F.expr(f"_minute DIV {_MINUTES_PER_PIECE}")
+    summed = with_sums(materialize(changes, "backlog-changes"), ["origin"], ["_minute"], state, piece)
+    backlog = summed.where("is_asked").selectExpr(
+        "origin",
+        "_minute",
+        "recent_departures_so_far AS recent_departures",
+        "recent_late_so_far AS recent_late",
+        "try_divide(double(recent_minutes_so_far), recent_departures_so_far) AS mean_delay_minutes",
+        "overdue_flights_so_far AS overdue_flights",
+    )
+    return look_up(asked, materialize(backlog, "backlog"), ["origin", "_minute"]).drop("_minute")
