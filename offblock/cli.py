@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.catalog import JOBS
 from offblock.models import deployment
+from offblock.prepare.text_tables import TextSource, load_text_tables
 from offblock.session import build_session
 from offblock.sources import schemas, scratch, upstream
 from offblock.sources.raw import RawSources
 from offblock.sources.store import TableStore
-from offblock.streaming.alerts import raise_alerts
+from offblock.streaming.alerts import arriving_flights, raise_alerts
 from offblock.streaming.runner import StreamJob
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -34,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.name]
-    sources = RawSources(spark, options.data, dict(options.source), options.check_every_file)
+    sources = RawSources(spark, options.data, dict(options.source), options.separator)
     settings = {name: getattr(options, name) for name in _settings_of(job)}
     if "output" in inspect.signature(job).parameters:
         return job(spark, sources, options.output, **settings)
@@ -47,22 +48,31 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     upstream.ingest(spark.read.parquet(options.delivery), options.feed, f"{options.data}/{options.feed}.parquet")
 
 
+def _load_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load delimited text with a header into a table of a store, and describe its columns."""
+    text = TextSource(options.table, options.pattern, options.separator, options.infer_types)
+    return load_text_tables(spark, [text], options.store)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Score new flights with the model that a store holds, and keep the scores there as model_scores."""
+    """Score new flights with a model that a store holds, and keep the scores there as model_scores."""
     store = TableStore(spark, options.store)
-    return store.save("model_scores", deployment.score(deployment.load(store), spark.read.parquet(options.flights)))
+    model = deployment.load(store, options.model)
+    return store.save("model_scores", deployment.score(model, spark.read.parquet(options.flights)))
 
 
 def _alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score the flights that arrive in a folder with the model that a store holds, and keep live_alerts there."""
     job = StreamJob(TableStore(spark, options.store), "live_alerts", options.interval)
-    waiting = spark.read.parquet(options.flights)
-    return raise_alerts(job, job.files(options.flights, waiting.schema, len(waiting.inputFiles())))
+    return raise_alerts(job, arriving_flights(job, options.flights))
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the tables of a store with the Parquet folders that now hold them."""
     store = TableStore(spark, options.store)
+    if options.superseded:
+        print(*store.superseded(), sep="\n")
+        return
     for table in store:
         print(table, *store.folders(table), sep="\n    ")
 
@@ -77,8 +87,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _settings_of(job: Callable[..., DataFrame]) -> dict[str, object]:
     """The job's keyword arguments that can be typed on a command line, with their defaults."""
-    defaults = job.__kwdefaults__ or {}
-    return {name: default for name, default in defaults.items() if isinstance(default, int | float | None)}
+    keywords = [item for item in inspect.signature(job).parameters.values() if item.kind == item.KEYWORD_ONLY]
+    typed = [item for item in keywords if item.default is item.empty or isinstance(item.default, int | float | None)]
+    return {item.name: item.default for item in typed}
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -117,12 +128,19 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--data", required=True, help="folder of the sources")
 
     score, alerts, tables, sql = add("score", _score), add("alerts", _alerts), add("tables", _tables), add("sql", _sql)
-    for command in (score, alerts, tables, sql):
+    text = add("load-text", _load_text)
+    for command in (score, alerts, tables, sql, text):
         command.add_argument("store", help="the output folder of earlier jobs")
     for command in (score, alerts):
         command.add_argument("flights", help="Parquet folder of flights with their weather")
     alerts.add_argument("--interval", help="keep running and look for new files this often")
+    score.add_argument("--model", default=deployment.DEFAULT_MODEL, help="name of the saved model")
+    tables.add_argument("--superseded", action="store_true", help="list the folders that are no longer in use instead")
     sql.add_argument("statement")
+    text.add_argument("table")
+    text.add_argument("pattern", help="path pattern of the text files")
+    text.add_argument("--separator", default=",")
+    text.add_argument("--infer-types", default=True, action=argparse.BooleanOptionalAction)
     return parser
 
 
@@ -132,10 +150,12 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
     command.add_argument(
         "--source", type=_source_pattern, action="append", default=[], help="a source elsewhere, as NAME=PATTERN"
     )
-    command.add_argument("--check-every-file", action="store_true", help="check the merged schema of all files")
+    command.add_argument("--separator", default=",", help="separator of the sources that are text")
     for name, default in _settings_of(job).items():
         flag = f"--{name.replace('_', '-')}"
         if isinstance(default, bool):
             command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
+        elif default is inspect.Parameter.empty:
+            command.add_argument(flag, required=True)
         else:
             command.add_argument(flag, default=default, type=type(default or ""), help="default: %(default)s")

@@ -1,6 +1,7 @@
 """Jobs that train, tune, evaluate and apply late-departure classifiers.
 
 Those that score a set store the scores, and their confusion counts, rates and curve areas as ``<job>_report``.
+Those that take ``features`` train on the named ones instead of the selected twelve.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.models import (
     alerting,
@@ -17,6 +19,7 @@ from offblock.models import (
     deployment,
     feature_sets,
     metrics,
+    release,
     rule_tree,
     training,
     tuning,
@@ -24,19 +27,24 @@ from offblock.models import (
 from offblock.models.classifiers import BOOSTED_TREES
 from offblock.models.tuning import ForestGrid, TreeGrid
 from offblock.plans.preparation import Preparation
+from offblock.prepare import imputation
 from offblock.prepare.model_table import (
     ALL_FEATURES,
     HELD_OUT_YEAR,
     LABEL,
     SELECTED_FEATURES,
+    FeatureNames,
     Features,
+    chosen_features,
     in_year,
+    labelled_examples,
     outside_year,
     split,
     with_split,
 )
 from offblock.sources.local import from_rows
 from offblock.sources.raw import Data, open_sources
+from offblock.sources.scratch import frees_working_copies
 from offblock.sources.store import TableStore
 from offblock.threads import map_together
 
@@ -44,26 +52,32 @@ log = logging.getLogger(__name__)
 
 RULE_FEATURES = Features(("pr_arr_del15", "crs_dep_time_hour"), ("distance", "dew_temp", "precipitation", "tmp_temp"))
 
+_SELECTION_SCHEMA = (
+    "feature string, kind string, importance double, importance_rank int, is_selected boolean,"
+    " refit_importance double, area_all double, area_selected double"
+)
+
 
 def _by_rule(spark: SparkSession, data: Data) -> DataFrame:
     return baseline.scored_flights(open_sources(spark, data)["flights"])
 
 
-def _selected_splits(spark: SparkSession, data: Data, test_year: int) -> DataFrame:
-    return Preparation(spark, data).model_splits(SELECTED_FEATURES, test_year)
+def _splits(spark: SparkSession, data: Data, test_year: int, names: FeatureNames | None) -> tuple[DataFrame, Features]:
+    features = chosen_features(names)
+    return Preparation(spark, data).model_splits(features, test_year), features
 
 
 def _store_scores(output: str | None, name: str, scores: DataFrame, evaluated: str = "true") -> DataFrame:
     """Store the scores, and store and log the scorecard of those that meet the condition ``evaluated``."""
-    with TableStore(scores.sparkSession, output).transaction() as tables:
-        stored = tables.write(name, scores)
-        report = tables.write(f"{name}_report", metrics.scorecard(stored.where(evaluated)))
-    log.info("%s: %s", name, report.first().asDict())
-    return stored
+    store = TableStore(scores.sparkSession, output)
+    with store.transaction() as tables:
+        report = tables.write(f"{name}_report", metrics.scorecard(tables.write(name, scores).where(evaluated)))
+        log.info("%s: %s", name, report.first().asDict())
+    return store.read(name)
 
 
-def _grid_search(splits: DataFrame, grid: tuning.Grid) -> DataFrame:
-    areas = classifiers.search(splits, grid)
+def _grid_search(splits: DataFrame, features: Features, grid: tuning.Grid) -> DataFrame:
+    areas = classifiers.search(splits, grid, features)
     best = tuning.best_setting(areas)
     columns = ", ".join([*[f"{name} int" for name in grid.names], "mean_area double", "is_best boolean"])
     rows = [(*setting, area, setting == best) for setting, area in areas.items()]
@@ -92,6 +106,7 @@ def alert_threshold_curve(spark: SparkSession, data: Data, *, test_year: int = H
     return curve.select("threshold", "tp", "fp", "tpr", "fpr", "precision_rate")
 
 
+@frees_working_copies
 def delay_rule_tree(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, depth: int = 4) -> DataFrame:
     """Grow a small, exact and reproducible tree on the training years, whose rules show what drives delays.
 
@@ -102,6 +117,7 @@ def delay_rule_tree(spark: SparkSession, data: Data, *, test_year: int = HELD_OU
     return from_rows(spark, rule_tree.grow(examples, RULE_FEATURES.names, depth), rule_tree.NODE_SCHEMA)
 
 
+@frees_working_copies
 def decision_tree_all_features(
     spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR
 ) -> DataFrame:
@@ -112,6 +128,7 @@ def decision_tree_all_features(
     return _store_scores(output, "decision_tree_all_features", scores, evaluated="split_name = 'validation'")
 
 
+@frees_working_copies
 def decision_tree_importances(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
     """Rank all features by their importance in one deep tree, as the basis for choosing fewer."""
     model = classifiers.full_tree(Preparation(spark, data).model_splits(test_year=test_year))
@@ -119,17 +136,24 @@ def decision_tree_importances(spark: SparkSession, data: Data, *, test_year: int
     return from_rows(spark, ranked, "feature string, importance double, importance_rank int")
 
 
+@frees_working_copies
 def decision_tree_grid_search(
-    spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, grid: TreeGrid = TreeGrid()
+    spark: SparkSession,
+    data: Data,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    grid: TreeGrid = TreeGrid(),
+    features: FeatureNames | None = None,
 ) -> DataFrame:
     """Tune the depth and the bins of a tree on the selected features by three-fold cross-validation.
 
     Returns one row per setting. ``mean_area`` is the ROC area of the 0/1 predictions, averaged over the held-out
     folds.
     """
-    return _grid_search(_selected_splits(spark, data, test_year), grid)
+    return _grid_search(*_splits(spark, data, test_year, features), grid)
 
 
+@frees_working_copies
 def decision_tree_tuned_scores(
     spark: SparkSession,
     data: Data,
@@ -137,22 +161,31 @@ def decision_tree_tuned_scores(
     *,
     test_year: int = HELD_OUT_YEAR,
     grid: TreeGrid = TreeGrid(),
+    features: FeatureNames | None = None,
 ) -> DataFrame:
     """Refit the best tree of the grid search on the whole train set and score the held-out year."""
-    scores = classifiers.tuned_scores(_selected_splits(spark, data, test_year), grid)
+    splits, chosen = _splits(spark, data, test_year, features)
+    scores = classifiers.tuned_scores(splits, grid, chosen)
     return _store_scores(output, "decision_tree_tuned_scores", scores)
 
 
+@frees_working_copies
 def random_forest_grid_search(
-    spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, grid: ForestGrid = ForestGrid()
+    spark: SparkSession,
+    data: Data,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    grid: ForestGrid = ForestGrid(),
+    features: FeatureNames | None = None,
 ) -> DataFrame:
     """Tune the depth and the size of a forest on the selected features by three-fold cross-validation.
 
     Returns one row per setting, measured as in :func:`decision_tree_grid_search`.
     """
-    return _grid_search(_selected_splits(spark, data, test_year), grid)
+    return _grid_search(*_splits(spark, data, test_year, features), grid)
 
 
+@frees_working_copies
 def random_forest_tuned_scores(
     spark: SparkSession,
     data: Data,
@@ -160,12 +193,15 @@ def random_forest_tuned_scores(
     *,
     test_year: int = HELD_OUT_YEAR,
     grid: ForestGrid = ForestGrid(),
+    features: FeatureNames | None = None,
 ) -> DataFrame:
     """Refit the best forest of the grid search on the whole train set and score the held-out year."""
-    scores = classifiers.tuned_scores(_selected_splits(spark, data, test_year), grid)
+    splits, chosen = _splits(spark, data, test_year, features)
+    scores = classifiers.tuned_scores(splits, grid, chosen)
     return _store_scores(output, "random_forest_tuned_scores", scores)
 
 
+@frees_working_copies
 def boosted_trees_scores(
     spark: SparkSession,
     data: Data,
@@ -173,19 +209,26 @@ def boosted_trees_scores(
     *,
     test_year: int = HELD_OUT_YEAR,
     trees: int = BOOSTED_TREES,
+    features: FeatureNames | None = None,
 ) -> DataFrame:
     """Train gradient-boosted trees on the selected features and score the held-out year."""
-    splits = _selected_splits(spark, data, test_year)
-    scores = classifiers.held_out_scores(classifiers.boosted_trees(splits, trees), splits)
+    splits, chosen = _splits(spark, data, test_year, features)
+    scores = classifiers.held_out_scores(classifiers.boosted_trees(splits, trees, chosen), splits)
     return _store_scores(output, "boosted_trees_scores", scores)
 
 
+@frees_working_copies
 def boosting_loss_curve(
-    spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, trees: int = BOOSTED_TREES
+    spark: SparkSession,
+    data: Data,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    trees: int = BOOSTED_TREES,
+    features: FeatureNames | None = None,
 ) -> DataFrame:
     """Follow the train and the validation log loss from tree to tree, to see where more trees stop helping."""
-    splits = _selected_splits(spark, data, test_year)
-    model = classifiers.boosted_trees(splits, trees)
+    splits, chosen = _splits(spark, data, test_year, features)
+    model = classifiers.boosted_trees(splits, trees, chosen)
     train, validation = map_together(
         spark, lambda name: classifiers.log_losses(model, split(splits, name)), ["train", "validation"]
     )
@@ -194,39 +237,120 @@ def boosting_loss_curve(
     return from_rows(spark, rows, "round_no int, train_loss double, validation_loss double, is_best boolean")
 
 
+@frees_working_copies
 def class_weighted_tree(
-    spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    features: FeatureNames | None = None,
 ) -> DataFrame:
     """Score the held-out year with a tree that weighs both classes equally, so that it misses fewer delays.
 
     Its probabilities are weighted shares. They rank flights well, but overstate the chance of a delay.
     """
-    splits = _selected_splits(spark, data, test_year)
-    scores = classifiers.held_out_scores(classifiers.weighted_tree(splits), splits)
+    splits, chosen = _splits(spark, data, test_year, features)
+    scores = classifiers.held_out_scores(classifiers.weighted_tree(splits, chosen), splits)
     return _store_scores(output, "class_weighted_tree", scores)
 
 
+@frees_working_copies
 def saved_model_scoring(
-    spark: SparkSession, data: Data, output: str | None = None, *, test_year: int = HELD_OUT_YEAR
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    features: FeatureNames | None = None,
 ) -> DataFrame:
     """Train outside the held-out year, save the model with its preparation, and score that year with a loaded copy.
 
     The model and the table ``model_scores`` are committed only if the copy scores exactly like the original.
     """
-    flights = Preparation(spark, data).stored(*SELECTED_FEATURES.table_columns)
-    model, new_flights = deployment.fit(outside_year(flights, test_year)), in_year(flights, test_year)
-    with TableStore(spark, output).transaction() as tables:
+    chosen, store = chosen_features(features), TableStore(spark, output)
+    flights = Preparation(spark, data).stored(*chosen.table_columns)
+    model, new_flights = deployment.fit(outside_year(flights, test_year), chosen), in_year(flights, test_year)
+    with store.transaction() as tables:
         deployment.save(tables, model)
         scores = tables.write("model_scores", deployment.score(deployment.load(tables), new_flights))
         deployment.check_same_scores(scores, deployment.score(model, new_flights))
-        return scores
+    return store.read("model_scores")
+
+
+@frees_working_copies
+def tuned_models_release(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    tree_grid: TreeGrid = TreeGrid(),
+    forest_grid: ForestGrid = ForestGrid(),
+    trees: int = BOOSTED_TREES,
+    features: FeatureNames | None = None,
+) -> DataFrame:
+    """Save the tuned tree, the tuned forest and the boosted trees, and choose the one with the fewest false alarms.
 
+    Returns what the saved copies score for all three sets. The choice is made on the validation set, and that model
+    becomes the one that the ``score`` command uses by default.
+    """
+    contenders = release.Contenders(chosen_features(features), tree_grid, forest_grid, trees)
+    flights = Preparation(spark, data).stored(*contenders.features.table_columns)
+    splits = with_split(labelled_examples(flights, contenders.features), test_year)
+    fill_values, store = imputation.fill_values(flights), TableStore(spark, output)
+    models = map_together(spark, lambda name: contenders.fit(name, splits, fill_values), release.MODELS)
+    with store.transaction() as tables:
+        chosen = release.release(tables, dict(zip(release.MODELS, models)), splits)
+    return store.read(release.SCORES).withColumn("is_chosen", F.col("model") == chosen)
+
+
+@frees_working_copies
+def feature_selection_refit(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    keep: int = 12,
+    features: FeatureNames | None = None,
+) -> DataFrame:
+    """Fit the deep tree again on its most important features, or the named ones, and compare both on validation rows.
 
+    Returns one row per feature of the model table, whose column types tell categories from numbers. The table
+    ``selected_features`` holds the choice as the text that the training jobs take for ``features``.
+    """
+    splits = Preparation(spark, data).model_splits(test_year=test_year)
+    every = Features.of_table(splits)
+    named = None if features is None else every.only(features)
+
+    def importances_and_area(used: Features) -> tuple[dict[str, float], float | None]:
+        model = classifiers.full_tree(splits, used)
+        scores = training.score(model, split(splits, "validation"), LABEL)
+        return dict(training.importances(model, used)), metrics.curve_areas(scores, "probability").first().area_roc
+
+    ranked, area_all = importances_and_area(every)
+    selected = named or every.only(list(ranked)[:keep])
+    refit, area_selected = importances_and_area(selected)
+    kinds = dict.fromkeys(every.categories, "category") | dict.fromkeys(every.numbers, "number")
+    rows = [
+        (name, kinds[name], importance, rank, name in refit, refit.get(name), area_all, area_selected)
+        for rank, (name, importance) in enumerate(ranked.items(), start=1)
+    ]
+    store = TableStore(spark, output)
+    with store.transaction() as tables:
+        tables.write("feature_selection", from_rows(spark, rows, _SELECTION_SCHEMA), compact=True)
+        tables.write("selected_features", from_rows(spark, [(",".join(selected.names),)], "features string"))
+    return store.read("feature_selection")
+
+
+@frees_working_copies
 def yearly_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Repeat the held-out-year test for every year, each time training only on the years before it."""
     return deployment.backtest(Preparation(spark, data).stored(*SELECTED_FEATURES.table_columns))
 
 
+@frees_working_copies
 def alert_operating_points(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
     """Choose an alert threshold for each bearable false positive rate, and show what it gives in the held-out year.
 
@@ -237,16 +361,19 @@ def alert_operating_points(spark: SparkSession, data: Data, *, test_year: int =
     model = deployment.fit(split(splits, "train"))
     scores = {name: deployment.score(model, split(splits, name)) for name in ("validation", "test")}
     thresholds = alerting.thresholds_within(scores["validation"], alerting.FALSE_POSITIVE_BUDGETS)
-    return alerting.outcomes(scores["test"], thresholds)
+    return TableStore(spark).save("alert_operating_points", alerting.outcomes(scores["test"], thresholds))
 
 
+@frees_working_copies
 def score_calibration(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR, bins: int = 10) -> DataFrame:
     """Set the model's probabilities against the late shares of the held-out year, to see if they can be quoted."""
     flights = Preparation(spark, data).stored(*SELECTED_FEATURES.table_columns)
     model = deployment.fit(outside_year(flights, test_year))
-    return alerting.calibration(deployment.score(model, in_year(flights, test_year)), bins)
+    scores = deployment.score(model, in_year(flights, test_year))
+    return TableStore(spark).save("score_calibration", alerting.calibration(scores, bins))
 
 
+@frees_working_copies
 def feature_set_comparison(spark: SparkSession, data: Data, *, test_year: int = HELD_OUT_YEAR) -> DataFrame:
     """Measure how much accuracy rests on arrivals not yet known at the cutoff, and what schedule features win back.
 
@@ -256,4 +383,4 @@ def feature_set_comparison(spark: SparkSession, data: Data, *, test_year: int =
     preparation = Preparation(spark, data)
     combined = preparation.combined(*SELECTED_FEATURES.table_columns, *feature_sets.SCHEDULE_INPUTS)
     flights = feature_sets.with_schedule_features(combined, preparation.sources["flights"])
-    return feature_sets.compare(flights, test_year)
+    return TableStore(spark).save("feature_set_comparison", feature_sets.compare(flights, test_year))

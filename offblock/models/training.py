@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import ClassificationModel, Classifier
+from pyspark.ml.classification import ClassificationModel, Classifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.checks import CheckFailed
@@ -25,16 +25,19 @@ from offblock.sources.scratch import materialize, scratch_scope
 # A column that gives both classes the same total weight, for a classifier's ``weightCol``.
 CLASS_WEIGHT = "class_weight"
 
-# A leaf's late share becomes a probability, which a handful of flights cannot support. Forests do without
-# this limit, since they average over many leaves.
-MIN_LEAF_ROWS = 20
+# Session setting: the fewest rows in a leaf. Its late share becomes a probability, which a handful of flights cannot
+# support. Forests do without this limit, since they average over many leaves.
+MIN_LEAF_ROWS_SETTING = "spark.offblock.minLeafRows"
+_MIN_LEAF_ROWS = 20
 
-# A model carries its category lists to every task, and a tree keeps statistics for each category.
-MAX_CATEGORIES = 1_000_000
+# Session setting: more categories stop a fit. A model carries its category lists to every task, and a tree keeps
+# statistics for each category.
+MAX_CATEGORIES_SETTING = "spark.offblock.maxCategories"
+_MAX_CATEGORIES = 1_000_000
 
-# Every partition sends its statistics for each open node, so small ones cost more than they save.
-_MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 2_000_000
+# Every partition sends its statistics for each open node, so their number grows only with the root of the rows, from
+# one for this many. It does not depend on the machine, since MLlib seeds its samples by partition.
+_ONE_PARTITION_ROWS = 1_000
 
 _BOTH_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -49,51 +52,56 @@ class TrainingSet:
 
     def fit_classifier(self, classifier: Classifier) -> ClassificationModel:
         """Fit with the classifier's number of bins, or more if a feature has more categories."""
-        return classifier.fit(self.vectors, {classifier.maxBins: max(classifier.getMaxBins(), self.bins_needed)})
+        settings = {classifier.maxBins: max(classifier.getMaxBins(), self.bins_needed)}
+        if not isinstance(classifier, RandomForestClassifier):
+            settings[classifier.minInstancesPerNode] = min_leaf_rows(self.vectors.sparkSession)
+        return classifier.fit(self.vectors, settings)
 
     def fit(self, classifier: Classifier) -> PipelineModel:
         """The fitted classifier behind the encoder: a model that reads plain flight rows."""
         return PipelineModel([*self.encoder.stages, self.fit_classifier(classifier)])
 
 
+def min_leaf_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_LEAF_ROWS_SETTING, str(_MIN_LEAF_ROWS)))
+
+
 @contextmanager
 def training_set(
-    examples: DataFrame, features: Features, fill_values: Mapping[str, int] | None = None, cluster_share: float = 1.0
+    examples: DataFrame, features: Features, fill_values: Mapping[str, int] | None = None
 ) -> Iterator[TrainingSet]:
     """Learn the category lists from the examples, and keep the encoded rows while the block runs.
 
-    Rows are placed by their record number, so a seed gives the same model whatever order they came in.
-    They are written out because MLlib ships their lineage with each of its hundreds of stages. Fits that
-    run side by side should each ask for their ``cluster_share`` only.
+    Rows are placed by their record number, so a seed gives the same model whatever order they came in and on any
+    cluster. They are written out because MLlib ships their lineage with each of its hundreds of stages.
     """
     spark = examples.sparkSession
     rows, late = examples.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
     if not rows:
         raise CheckFailed("there are no labelled flights to train on")
-    if rows * len(features.categories) > MAX_CATEGORIES:
-        _check_categories(examples, features)
+    most_categories = int(spark.conf.get(MAX_CATEGORIES_SETTING, str(_MAX_CATEGORIES)))
+    if rows * len(features.categories) > most_categories:
+        _check_categories(examples, features, most_categories)
     encoder = _encoder(features, fill_values or {}).fit(examples)
 
-    cores = spark.sparkContext.defaultParallelism * cluster_share
-    partitions = math.ceil(max(min(rows / _MIN_PARTITION_ROWS, cores), rows / _MAX_PARTITION_ROWS))
-    encoded = encoder.transform(examples.repartition(partitions, "flight_id").sortWithinPartitions("flight_id"))
-    attributes, bins_needed = _attributes(encoded)
+    encoded = encoder.transform(examples)
+    attributes, bins_needed = _attributes(encoded, rows)
     vectors = encoded.select(
+        "flight_id",
         F.col("features").alias("features", metadata=attributes),
         F.expr(f"double({LABEL})").alias("label", metadata=_BOTH_CLASSES),
         F.expr(f"{rows} / 2 / IF({LABEL} = 1, {max(late, 1)}, {max(rows - late, 1)}) AS {CLASS_WEIGHT}"),
     )
-    if rows <= bins_needed:
-        # MLlib refuses more bins than rows. Counting every row twice changes no share and no gain.
-        vectors = vectors.union(vectors)
+    partitions = math.ceil(math.sqrt(rows / _ONE_PARTITION_ROWS))
     with scratch_scope(spark):
-        yield TrainingSet(encoder, materialize(vectors, "training-vectors"), bins_needed)
+        placed = materialize(vectors, "training-vectors").repartition(partitions, "flight_id")
+        yield TrainingSet(encoder, placed.sortWithinPartitions("flight_id"), bins_needed)
 
 
-def _check_categories(examples: DataFrame, features: Features) -> None:
+def _check_categories(examples: DataFrame, features: Features, most: int) -> None:
     categories = stacked(examples, features.categories).distinct().count()
-    if categories > MAX_CATEGORIES:
-        raise CheckFailed(f"the features have {categories} categories, and a model holds {MAX_CATEGORIES}")
+    if categories > most:
+        raise CheckFailed(f"the features have {categories} categories, and {MAX_CATEGORIES_SETTING} allows {most}")
 
 
 def _encoder(features: Features, fill_values: Mapping[str, int]) -> Pipeline:
@@ -117,12 +125,15 @@ def _encoder(features: Features, fill_values: Mapping[str, int]) -> Pipeline:
     )
 
 
-def _attributes(encoded: DataFrame) -> tuple[dict[str, Any], int]:
-    """The description of the vectors with only the sizes of the category lists, and the largest size."""
+def _attributes(encoded: DataFrame, rows: int) -> tuple[dict[str, Any], int]:
+    """The description of the vectors with only the sizes of the category lists, and the largest size.
+
+    MLlib refuses more categories than rows. Only the extra one can be too many, and only if no row has it.
+    """
     metadata = copy.deepcopy(encoded.schema["features"].metadata)
     categories = metadata["ml_attr"]["attrs"].get("nominal", [])
     for attribute in categories:
-        attribute["num_vals"] = len(attribute.pop("vals"))
+        attribute["num_vals"] = min(len(attribute.pop("vals")), rows)
     return metadata, max((attribute["num_vals"] for attribute in categories), default=2)
 
 

@@ -45,3 +45,14 @@ def test_a_model_is_saved_and_then_used_without_the_sources(spark, messy, tmp_pa
     scores, alerts = (store.read(table).select("flight_id", "probability") for table in ("model_scores", "live_alerts"))
     assert scores.count() == store.notes["rows:flights_with_weather"]
     assert_same_rows(alerts, scores.collect())
+    with pytest.raises(FileNotFoundError, match="no model named random_forest, but default"):
+        cli.main(["score", output, flights, "--model", "random_forest"])
+
+
+def test_text_is_loaded_and_the_replaced_version_is_listed(spark, tmp_path, capsys):
+    (tmp_path / "gates.txt").write_text("gate|open\nA1|1\n")
+    for _ in range(2):
+        cli.main(["load-text", f"{tmp_path}/out", "gates", f"{tmp_path}/gates.txt", "--separator", "|", "--show", "0"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/gates/current"), [("A1", 1)])
+    cli.main(["tables", f"{tmp_path}/out", "--superseded"])
+    assert capsys.readouterr().out.count("/gates/version-") == 1

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
+from collections import defaultdict
 from fractions import Fraction
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from offblock.checks import CheckFailed
 from offblock.features import jobs as features
-from offblock.models import alerting, classifiers, deployment, jobs, metrics, training, tuning
+from offblock.models import alerting, classifiers, deployment, jobs, metrics, release, training, tuning
 from offblock.models.nested import nested_areas
 from offblock.operators.sizes import SMALL_BYTES_SETTING
 from offblock.plans.jobs import STAGES, late_departure_end_to_end
 from offblock.plans.preparation import Preparation
-from offblock.prepare.model_table import ALL_FEATURES, LABEL, SELECTED_FEATURES, Features, outside_year, split
+from offblock.prepare.model_table import ALL_FEATURES, LABEL, SELECTED_FEATURES, Features, draw, outside_year, split
 from offblock.sources.local import from_rows
 from offblock.sources.store import TableStore
-from tests.support import assert_as_defined, assert_same_rows, defined, settings
+from tests.support import assert_as_defined, assert_same_rows, defined, files_of, settings
 
-# The full forest grid and fifty boosted trees take minutes, so the tests run the same code on fewer.
+# The full forest grid and fifty boosted trees take minutes, so all tests but one run the same code on fewer.
 SMALL_FORESTS = tuning.ForestGrid(depths=(4, 8), sizes=(5, 20))
 FEW_TREES = 4
 
@@ -124,20 +126,19 @@ def test_a_cut_tree_scores_like_one_fitted_to_that_depth(splits):
     with training.training_set(split(splits, "train"), SELECTED_FEATURES) as encoded:
         held_out = encoded.encoder.transform(split(splits, "validation"))
         fitted = {depth: encoded.fit_classifier(DecisionTreeClassifier(maxDepth=depth)) for depth in (2, 5, 9)}
-        nested = nested_areas(fitted[9], held_out, list(fitted), [1])
-        assert nested == pytest.approx({(depth, 1): hard_area(tree, held_out) for depth, tree in fitted.items()})
+        nested = nested_areas(fitted[9], held_out, list(fitted))
+        assert nested == pytest.approx({depth: hard_area(tree, held_out) for depth, tree in fitted.items()})
 
 
-def test_a_cut_forest_scores_like_one_fitted_to_that_depth(splits):
-    def forest(depth):
-        return RandomForestClassifier(maxDepth=depth, numTrees=6, featureSubsetStrategy="all", seed=1)
-
-    with training.training_set(split(splits, "train"), SELECTED_FEATURES) as encoded:
-        held_out = encoded.encoder.transform(split(splits, "validation"))
-        deep, shallow = encoded.fit_classifier(forest(7)), encoded.fit_classifier(forest(4))
-        nested = nested_areas(deep, held_out, [4, 7], [1, 6])
-        expected = {(7, 6): deep, (4, 6): shallow, (7, 1): deep.trees[0], (4, 1): shallow.trees[0]}
-        assert nested == pytest.approx({setting: hard_area(model, held_out) for setting, model in expected.items()})
+def test_every_forest_of_the_grid_scores_like_a_separate_fit(splits):
+    train, grid = split(splits, "train"), tuning.ForestGrid(depths=(4, 7), sizes=(3, 8))
+    fold_of_row, separate = F.floor(draw("fold") * 2), defaultdict(float)
+    for fold in range(2):
+        with training.training_set(train.where(fold_of_row != fold), SELECTED_FEATURES) as encoded:
+            held_out = encoded.encoder.transform(train.where(fold_of_row == fold))
+            for setting in itertools.product(grid.depths, grid.sizes):
+                separate[setting] += hard_area(encoded.fit_classifier(grid.classifier(*setting)), held_out) / 2
+    assert tuning.cross_validate(train, SELECTED_FEATURES, grid, folds=2) == pytest.approx(separate)
 
 
 def test_ties_between_settings_go_to_the_smaller_model():
@@ -166,9 +167,17 @@ def test_tiny_one_sided_and_empty_training_sets(spark):
         training.fit(rows.limit(0), tiny, DecisionTreeClassifier())
 
 
-def test_too_many_categories_stop_a_fit(splits, monkeypatch):
-    monkeypatch.setattr(training, "MAX_CATEGORIES", 50)
-    with pytest.raises(CheckFailed, match="categories"):
+@pytest.mark.parametrize(("categories", "leaf_rows", "nodes"), [(28, 20, 1), (29, 20, 1), (30, 20, 1), (30, 15, 3)])
+def test_the_leaf_limit_holds_however_many_categories_the_rows_have(spark, categories, leaf_rows, nodes):
+    columns = "id AS flight_id", f"string(least(id, {categories - 1})) AS kind", f"int(id < 15) AS {LABEL}"
+    with settings(spark, {training.MIN_LEAF_ROWS_SETTING: leaf_rows}):
+        model = training.fit(spark.range(30).selectExpr(*columns), Features(("kind",)), DecisionTreeClassifier())
+    assert model.stages[-1].numNodes == nodes
+    assert training.score(model, spark.sql("SELECT 'unseen' AS kind")).first().prediction in (0, 1)
+
+
+def test_too_many_categories_stop_a_fit(spark, splits):
+    with settings(spark, {training.MAX_CATEGORIES_SETTING: 50}), pytest.raises(CheckFailed, match="categories"):
         training.fit(splits, SELECTED_FEATURES, DecisionTreeClassifier())
 
 
@@ -289,14 +298,14 @@ def test_the_whole_job_resumes_with_the_model_that_was_not_finished(spark, messy
         return late_departure_end_to_end(spark, messy, str(tmp_path), forest_grid=SMALL_FORESTS, trees=FEW_TREES)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(classifiers, "boosted_trees", lambda *arguments: 1 / 0)
+        patch.setattr(classifiers, "boosting", lambda *arguments: 1 / 0)
         run()
-    stopped = TableStore(spark, str(tmp_path))
+    stopped = files_of(spark, tmp_path)
     comparison = run().collect()
     store = TableStore(spark, str(tmp_path))
 
     assert set(STAGES).difference(stopped) == {"boosted_trees_scores", "model_comparison"}
-    assert all(store.folders(table) == stopped.folders(table) for table in stopped)
+    assert stopped.items() <= files_of(spark, tmp_path).items()
     assert all(store.notes[f"rows:{table}"] == store.read(table).count() for table in STAGES)
     for table in ("flights_clean", "weather_clean", "flights_with_weather", "model_table"):
         assert_as_defined(store.read(table), table, messy)
@@ -304,3 +313,50 @@ def test_the_whole_job_resumes_with_the_model_that_was_not_finished(spark, messy
     assert sorted(row.model for row in comparison) == ["boosted_trees", "decision_tree", "random_forest"]
     for row in comparison:
         assert (row.test_rows, row.late_rows) == (row.tp + row.fp + row.tn + row.fn, row.tp + row.fn) == sizes
+
+
+def test_the_whole_job_with_its_full_grids_meets_all_bounds_and_saves_its_models(spark, medium, examples, tmp_path):
+    comparison = {row.model: row for row in late_departure_end_to_end(spark, medium, str(tmp_path)).collect()}
+    store = TableStore(spark, str(tmp_path))
+    unfilled = store.read("flights_with_weather").where(f"year = '2019' AND {LABEL} IS NOT NULL")
+    for name, allowance in {"decision_tree": 0.04, "random_forest": 0, "boosted_trees": 0.08}.items():
+        model = deployment.load(store, name)
+        scored = assert_good_on_2019(deployment.score(model, unfilled), examples, allowance)
+        assert comparison[name].area_roc == pytest.approx(roc_area(scored.probability, scored.dep_del15))
+        assert comparison[name].area_pr > 1.5 * scored.dep_del15.mean()
+    assert model.stages[-1].getNumTrees == 50
+
+
+def test_the_release_chooses_the_fewest_false_alarms_and_makes_it_the_default(spark, messy, tmp_path):
+    grids = {"tree_grid": tuning.TreeGrid((2, 4), (32,)), "forest_grid": tuning.ForestGrid((2, 4), (3,))}
+    scores = jobs.tuned_models_release(spark, messy, str(tmp_path), **grids, trees=2, features="origin,dest,tmp_temp")
+    rows = scores.toPandas()
+    flagged = rows[(rows.split_name == "validation") & (rows.prediction == 1)]
+
+    def errors(name: str) -> tuple[int, int]:
+        labels = flagged[flagged.model == name].dep_del15
+        return (labels == 0).sum(), -(labels == 1).sum()
+
+    assert dict(rows.groupby("model").size()) == dict.fromkeys(release.MODELS, len(defined("model_table", messy)))
+    assert (rows.is_chosen == (rows.model == min(release.MODELS, key=errors))).all()
+    flights = Preparation(spark, messy).combined("flight_id", "origin", "dest", "tmp_temp", LABEL).dropna(subset=LABEL)
+    by_default = deployment.score(deployment.load(TableStore(spark, str(tmp_path))), flights)
+    deployment.check_same_scores(by_default, scores.where("is_chosen"))
+
+
+def test_the_most_important_features_are_refitted_and_stored_for_other_jobs(spark, medium, tmp_path):
+    rows = jobs.feature_selection_refit(spark, medium, str(tmp_path)).orderBy("importance_rank").collect()
+    stored = TableStore(spark, str(tmp_path)).read("selected_features").first().features
+
+    assert {row.feature for row in rows if row.kind == "category"} == set(ALL_FEATURES.categories)
+    assert [row.is_selected for row in rows] == [row.refit_importance is not None for row in rows]
+    assert {row.feature for row in rows if row.is_selected} == {row.feature for row in rows[:12]}
+    assert set(ALL_FEATURES.only(stored).names) == {row.feature for row in rows[:12]}
+    assert sum(row.refit_importance for row in rows[:12]) == pytest.approx(1)
+    assert rows[0].area_selected >= rows[0].area_all - 0.06
+
+
+@pytest.mark.parametrize("names", [["origin", LABEL], "origin,nowhere", []])
+def test_a_feature_list_with_the_label_or_an_unknown_name_is_refused(spark, empty, names):
+    with pytest.raises(ValueError, match="cannot be features"):
+        jobs.class_weighted_tree(spark, empty, features=names)
