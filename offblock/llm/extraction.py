@@ -27,7 +27,7 @@ from offblock.llm.addresses import host_of, path_of
 from offblock.llm.adjacent import overlapping_runs
 from offblock.llm.alignment import common_subsequence
 from offblock.llm.batches import slices_of, whole_text
-from offblock.llm.html_lines import Line, Page, read_page
+from offblock.llm.html_lines import ARTICLE_SCOPE, Line, Page, read_page
 
 _ORDER = ("host", "path", "page_id")
 _PAGES_AT_ONCE = 256
@@ -35,6 +35,9 @@ _PAGES_AT_ONCE = 256
 # A page with the same headline that shares more of the text than this is a copy, which shows nothing of the template.
 _COPY_SHARE = 0.6
 
+# How much more text counts towards being the article if it stands with the headline.
+_HEADLINE_WEIGHT = 3
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the id, the url and the article's ``text``, in one line.
@@ -116,31 +119,50 @@ def _template_lines(page: Page, shared: set[int]) -> set[int]:
 
     def is_running_text(place: int, line: Line) -> bool:
         block, path, box, scope, *_ = line.setting
-        is_declared = scope == 2 and (box == main_box or path in first or block == "h1")
+        is_declared = scope == ARTICLE_SCOPE and (box == main_box or path in first or block == "h1")
         return is_declared or first.get(path, place) < place < last.get(path, place)
 
     return {place for place in shared if place not in candidates or not is_running_text(place, candidates[place])}
 
 
 def _main_box(lines: Sequence[Line]) -> int:
-    sizes: Counter[int] = Counter()
-    for line in lines:
-        sizes[line.setting.box] += 0 if line.is_links else len(line.text)
+    """The box with the most text that is not links. That of the first headline and of what follows it counts more."""
+    texts, sizes = [line for line in lines if not line.is_links], Counter()
+    for line in texts:
+        sizes[line.setting.box] += len(line.text)
+    headline = next((place for place, line in enumerate(texts) if line.setting.block == "h1"), len(texts))
+    for box in {line.setting.box for line in texts[headline : headline + 2]}:
+        sizes[box] *= _HEADLINE_WEIGHT
     return max(sizes, key=sizes.get, default=0)
 
 
 def _article(page: Page, deleted: set[int]) -> list[Line]:
-    """The lines that are left, less lists of links and the rest of template boxes that lie beside the main box."""
+    """The lines that are left, less those in other boxes than the main one that are links or belong to the template.
+
+    Where no article is declared and the main box holds most of the text or the headline, nothing outside it is kept
+    but headlines and text of the same path.
+    """
     left = [line for place, line in _candidates(page).items() if place not in deleted]
     main_box = _main_box(left)
     main_paths = {line.setting.path for line in left if line.setting.box == main_box}
     side_of = _side_boxes(page, main_box)
     template_sides = {side_of[page.lines[place].setting.box] for place in deleted}
 
-    def is_aside(line: Line) -> bool:
+    def is_within(line: Line) -> bool:
         side = side_of[line.setting.box]
-        is_apart = side is not None and line.setting.path not in main_paths and line.setting.block != "h1"
-        return is_apart and (line.is_links or side in template_sides)
+        return main_box == (line.setting.box if side is None else page.outer_boxes[side])
+
+    within = [line for line in left if is_within(line)]
+    size, total = (sum(len(line.text) for line in lines if not line.is_links) for lines in (within, left))
+    stands_out = len(within) > 1 and (2 * size > total or any(line.setting.block == "h1" for line in within))
+
+    def is_aside(line: Line) -> bool:
+        block, path, box, scope, *_ = line.setting
+        if block == "h1" or (path in main_paths and not line.is_links):
+            return False
+        if stands_out and scope < ARTICLE_SCOPE and not is_within(line):
+            return True
+        return side_of[box] is not None and (line.is_links or side_of[box] in template_sides)
 
     return [line for line in left if not is_aside(line)]
 

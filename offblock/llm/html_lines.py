@@ -12,11 +12,11 @@ from typing import NamedTuple
 # Elements of HTML by what they hold: running text, other blocks, nothing, and content that is never shown as text.
 _PROSE = {
     "blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ol",
-    "p", "pre", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
+    "p", "pre", "table", "tbody", "tfoot", "th", "thead", "tr", "ul",
 }
 _BOXES = {
     "address", "article", "aside", "body", "center", "details", "dialog", "div", "fieldset", "footer", "form", "header",
-    "main", "menu", "nav", "section", "summary",
+    "main", "menu", "nav", "section", "summary", "td",
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _UNSEEN = {
@@ -44,19 +44,21 @@ _LONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
 _CELLS, _TERMS = ("td", "th"), ("dd", "dt")
 _ALSO_ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
+PAGE_SCOPE, MAIN_SCOPE, ARTICLE_SCOPE = range(3)
+
 
 class Setting(NamedTuple):
     """Where a text stands.
 
     ``block`` is the tag of its innermost block, and ``path`` a hash of the tags and classes of all its blocks. ``box``
-    numbers the innermost one that is not plain running text. ``scope`` is 2 in an article, 1 elsewhere in the page's
-    main part and otherwise 0.
+    numbers the innermost one that is not plain running text. ``scope`` says whether it is in an article, or else
+    in the page's main part.
     """
 
     block: str = ""
     path: int = 0
     box: int = 0
-    scope: int = 0
+    scope: int = PAGE_SCOPE
     is_furniture: bool = False
     is_unseen: bool = False
 
@@ -129,7 +131,7 @@ class _Reader(HTMLParser):
 
     def _inside(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> Setting:
         block, path, box, scope, is_furniture, is_unseen = self._open[-1][1]
-        is_marked = tag in _FURNITURE or (tag == "header" and not scope)
+        is_marked = tag in _FURNITURE or (tag == "header" and scope == PAGE_SCOPE)
         if attributes and tag not in ("html", "body", "main"):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             is_marked |= any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
@@ -142,6 +144,8 @@ class _Reader(HTMLParser):
             self.page.outer_boxes.append(box)
             box = len(self.page.outer_boxes) - 1
         if "main" in (tag, attributes.get("role")):
-            scope, is_furniture = max(scope, 1), False
+            scope, is_furniture = max(scope, MAIN_SCOPE), False
+        if tag == "article":
+            scope = ARTICLE_SCOPE
         path = zlib.crc32(f"/{tag}.{classes}".encode(), path)
-        return Setting(tag, path, box, 2 if tag == "article" else scope, is_furniture or is_marked, is_unseen)
+        return Setting(tag, path, box, scope, is_furniture or is_marked, is_unseen)

@@ -86,6 +86,21 @@ def test_markup_removes_what_varies_from_page_to_page(spark):
     assert extracted(spark, [(1, None, page)])[1].text == "Fish & chips One bold word and more first second Last"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a>{noise}</div><div class=b><h1>Title</h1><p>{one}<p>{two}</div><div><p>{noise}</div>{noise}",
+        "<h1>Title</h1><div class=a>{noise}</div><div class=b>{one}<br>{two}</div><p>{noise}",
+        "<table><tr><td><a href=x>Home</a> {noise}<td><h1>Title</h1><p>{one}<p>{two}<td>{noise}</table>",
+        "<div><h1>Title</h1><p class=lead>{one}<p class=text>{two}</div><div class=a><a href=x>Home</a></div>",
+    ],
+)
+def test_the_main_box_stands_out_from_unmarked_text_that_no_page_shares(spark, layout):
+    one, two = "The first paragraph tells what happened.", "The second one tells why it matters."
+    page = layout.format(one=one, two=two, noise="Words that change.")
+    assert extracted(spark, [(1, None, page)])[1].text == f"Title {one} {two}"
+
+
 def test_nulls_repeats_long_pages_and_empty_tables(spark):
     rows = [
         (1, None, None),
