@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm import jobs, language, mixing, quality, simhash, tables
+from offblock.llm.batches import use_small_batches
 from offblock.llm.pieces import PieceModel
 from offblock.sources.scratch import in_stages
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier fitted on the folder's labelled documents takes for good."""
+    use_small_batches(spark)
     model = jobs.fit_quality_model(*(tables.read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return docs.where(model.score("text") >= quality.THRESHOLD)
 
@@ -37,9 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its SentencePiece ids, and whether they decode to exactly its text."""
-    pieces = PieceModel()
-    encoded = docs.select("doc_id", "source", "text", pieces.encode("text").alias("ids"))
-    is_lossless = pieces.decode("ids") == F.coalesce("text", F.lit(""))
+    use_small_batches(spark)
+    both_ways = docs.select("doc_id", "source", "text", PieceModel().round_trip("text").alias("trip"))
+    encoded = both_ways.select("doc_id", "source", "text", "trip.*")
+    is_lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     n_tokens = F.size("ids").cast("long")
     return encoded.select("doc_id", "source", "ids", n_tokens.alias("n_tokens"), is_lossless.alias("is_lossless"))
 

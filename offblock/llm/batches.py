@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` cuts.
@@ -18,6 +18,18 @@ SLICE_BYTES = 1 << 16
 # What a row counts for beside its content, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "3m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it names a size of its own.
+
+    A worker holds a batch and its results several times over, and stays that large for as long as it is reused.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column

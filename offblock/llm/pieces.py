@@ -59,24 +59,25 @@ class PieceModel:
         """
 
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            strings = texts.to_pylist()
-            ids = self.encode_batch(strings)
-            if check:
-                self._check(strings, ids)
-            return ids
+            return self._encoded(texts, check)
 
         return in_slices(encode_pieces, "array<int>", _ENCODE_BYTES)(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the library spells for these ids. Null ids are skipped, and a null list is the empty text."""
-        library = self.library
+        return in_slices(self._decoded, "string")(F.coalesce(as_column(ids), F.array()).cast("array<int>"))
 
-        def decode_pieces(lists: pa.Array) -> pa.Array:
-            rows = [row.values.drop_null().to_numpy() for row in lists]
-            return pa.array(library.decode(rows, num_threads=1), pa.string())
+    def round_trip(self, text: Column | str, check: bool = True) -> Column:
+        """The struct of the text's ``ids`` and the text ``decoded`` from them.
 
-        listed = F.coalesce(as_column(ids), F.array()).cast("array<int>")
-        return in_slices(decode_pieces, "string")(listed)
+        This needs one Python worker per task, where :meth:`decode` beside :meth:`encode` needs two.
+        """
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = self._encoded(texts, check)
+            return pa.StructArray.from_arrays([ids, self._decoded(ids)], ["ids", "decoded"])
+
+        return in_slices(encode_and_decode, "ids array<int>, decoded string", _ENCODE_BYTES)(whole_text(text))
 
     def encode_batch(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, for code that already runs inside a task."""
@@ -85,6 +86,17 @@ class PieceModel:
         ids = self._encode_words(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(offsets_of(ids)[first_words], ids.values)
 
+    def _encoded(self, texts: pa.Array, check: bool) -> pa.ListArray:
+        strings = texts.to_pylist()
+        ids = self.encode_batch(strings)
+        if check:
+            self._check(strings, ids)
+        return ids
+
+    def _decoded(self, lists: pa.Array) -> pa.Array:
+        rows = [row.values.drop_null().to_numpy() for row in lists]
+        return pa.array(self.library.decode(rows, num_threads=1), pa.string())
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         code_points = np.frombuffer(utf8_of(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         offsets = offsets_from(pc.utf8_length(words).to_numpy())

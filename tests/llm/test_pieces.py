@@ -4,25 +4,26 @@ from __future__ import annotations
 
 import hashlib
 
+import hypothesis
 import numpy as np
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from offblock.llm import jobs
 from offblock.llm.agenda import Merges
+from offblock.llm.batches import use_small_batches
 from offblock.llm.pieces import MODEL_FOLDER_VARIABLE, PieceModel
 from offblock.sources.local import from_rows
 from tests.llm.made_up import odd_documents, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "the", "ing", "tion", "a", "aa" * 30, "=" * 60, *"é漢🙂1"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(texts=st.lists(TEXTS, min_size=1, max_size=6))
+@hypothesis.settings(max_examples=300, deadline=None, database=None)
+@hypothesis.given(texts=st.lists(TEXTS, min_size=1, max_size=6))
 def test_any_batch_encodes_as_in_the_library(pieces, texts):
     assert pieces.encode_batch(texts).to_pylist() == pieces.library.encode(texts)
 
@@ -42,6 +43,10 @@ def test_odd_texts_make_the_round_trip(spark, pieces):
     for text, ids, decoded in rows.select("text", "ids", pieces.decode("ids")).collect():
         assert ids == pieces.library.encode(text or "")
         assert decoded == (text or "").replace("▁", " ")
+    assert_same_rows(
+        rows.select(pieces.round_trip("text").alias("trip")).select("trip.*"),
+        rows.select("ids", pieces.decode("ids")).collect(),
+    )
     assert rows.limit(0).select(pieces.decode("ids")).isEmpty()
 
 
@@ -74,3 +79,13 @@ def test_the_job_digests_what_the_library_gives(spark, medium, documents, pieces
 
     rows = documents.select("doc_id", "text").collect()
     assert_same_rows(jobs.sentencepiece_round_trip(spark, medium), [expected(*row) for row in rows])
+
+
+def test_batches_are_made_small_unless_the_session_names_a_size(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {setting: "50m"}):
+        use_small_batches(spark)
+        assert spark.conf.get(setting) == "50m"
+        spark.conf.unset(setting)
+        use_small_batches(spark)
+        assert spark.conf.get(setting) == "3m"
