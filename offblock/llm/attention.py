@@ -10,7 +10,6 @@ softmax over the vocabulary.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,8 @@ BOUNDARY, UNSEEN = 0, 1
 
 _NO_TARGET = -1
 _MAX_LOGIT = 30.0
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 3072
+_FULL_RATE_WINDOWS = 1024
 
 # Keeps the steps of parameters small that hardly ever get a gradient, such as those of rare tokens.
 _ADAM_FLOOR = 1e-4
@@ -128,7 +128,7 @@ class Network:
             gradient /= len(batch)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            scale = math.sqrt((1 - 0.99**step) * min(len(batch) / _WINDOWS_AT_ONCE, 1))
+            scale = math.sqrt((1 - 0.99**step) * min(len(batch) / _FULL_RATE_WINDOWS, 1))
             parameters -= float(rate * scale) * mean / (np.sqrt(square) + _ADAM_FLOOR)
         return parameters
 
@@ -174,7 +174,8 @@ class Network:
             gradients["position"] += d_scores.sum(axis=0)
             d_queries = (d_scores @ embedded).reshape(-1, width)
             gradients["query"] += current.T @ d_queries
-            d_embedded = attention.transpose(0, 2, 1) @ d_context + d_scores.transpose(0, 2, 1) @ queries
+            # An embedding serves as a value and as a key. One product sums the gradients of both uses.
+            d_embedded = np.hstack((attention, d_scores)).transpose(0, 2, 1) @ np.hstack((d_context, queries))
             d_current = d_states * gates + d_queries @ weights["query"].T
             d_embedded[:, -self.shape.stride :] += d_current.reshape(by_window)
             places = self._embedding_places.take(inputs, axis=0)
@@ -187,31 +188,33 @@ class Network:
         """The log probabilities of the targets given the states before them, and if wanted the gradient of those."""
         classes = np.where(targets >= 0, self._class_of.take(targets), np.int16(_NO_TARGET))
         order, counting = np.argsort(classes, kind="stable"), np.arange(len(targets))
-        states, logs = states.take(order, axis=0), np.zeros(len(order), states.dtype)
+        classes, states, heads = classes[order], states.take(order, axis=0), len(weights["classes"])
+        firsts = np.searchsorted(classes, np.arange(heads + 1, dtype=np.int16)).tolist()
+        starts, targets = self._class_starts.tolist(), targets[order].astype(np.int64)
+        # For each target the exponentials of its class and of itself, and the sums that they are shares of.
+        picked, totals = np.ones((2, 2, len(order)), states.dtype)
         d_states = None if gradients is None else np.zeros_like(states)
-        for name, outputs, rows, chosen in self._softmaxes(classes[order].astype(np.int64), targets[order]):
+        for number in np.flatnonzero(np.diff(firsts)).tolist():
+            rows, members = slice(*firsts[number : number + 2]), slice(*starts[number : number + 2])
+            outputs, count = np.concatenate((weights["classes"], weights["tokens"][members])), rows.stop - rows.start
             # A target is a column here, so that the sums over its few outputs run along long rows.
-            shares = _bounded_exp(weights[name][outputs] @ states[rows].T)
-            picks, totals = chosen * len(chosen) + counting[: len(chosen)], shares.sum(axis=0)
-            picked = shares.take(picks)
-            logs[rows] += np.log(picked / totals)
+            shares = _bounded_exp(outputs @ states[rows].T)
+            picks = (targets[rows] + (heads - members.start)) * count + counting[:count]
+            picked[0, rows], picked[1, rows] = shares[number], shares.take(picks)
+            of_classes = np.add.reduce(shares[:heads], out=totals[0, rows])
+            of_members = np.add.reduce(shares[heads:], out=totals[1, rows])
             if gradients is not None:
-                shares.ravel()[picks] = picked - totals
-                shares /= totals
-                gradients[name][outputs] += shares @ states[rows]
-                d_states[rows] += shares.T @ weights[name][outputs]
+                shares[number] -= of_classes
+                shares.put(picks, picked[1, rows] - of_members)
+                shares[:heads] /= of_classes
+                shares[heads:] /= of_members
+                d_outputs = shares @ states[rows]
+                gradients["classes"] += d_outputs[:heads]
+                gradients["tokens"][members] += d_outputs[heads:]
+                np.matmul(shares.T, outputs, out=d_states[rows])
         back = np.empty_like(order)
         back[order] = counting
-        return logs[back], None if gradients is None else d_states.take(back, axis=0)
-
-    def _softmaxes(self, classes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For targets sorted by class: each softmax's weights, their rows, its targets' rows, and their outputs."""
-        firsts = np.searchsorted(classes, np.arange(len(self._class_starts))).tolist()
-        yield "classes", slice(None), slice(firsts[0], None), classes[firsts[0] :]
-        starts = self._class_starts.tolist()
-        for first, last, start, end in zip(firsts, firsts[1:], starts, starts[1:]):
-            if last > first and end > start + 1:
-                yield "tokens", slice(start, end), slice(first, last), targets[first:last] - start
+        return np.log(picked / totals).sum(axis=0)[back], None if gradients is None else d_states.take(back, axis=0)
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:

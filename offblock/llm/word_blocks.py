@@ -39,8 +39,9 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
     packs the subword ids of all its documents, and ``train_piece_counts`` counts each id in those not held out.
     Over all blocks, ``new_words`` adds up to the distinct words of training. Words have A to Z in lower case.
     """
-    if tokenizer.size > np.iinfo(PIECE).max:
-        raise ValueError(f"the vocabulary has {tokenizer.size} pieces, more than a block can pack")
+    vocabulary_size = tokenizer.size
+    if vocabulary_size > np.iinfo(PIECE).max:
+        raise ValueError(f"the vocabulary has {vocabulary_size} pieces, more than a block can pack")
 
     def ask_for_words(block: pa.Table) -> pa.Table:
         words = _Words(block, blocks)
@@ -81,6 +82,7 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
         spelled = pa.ListArray.from_arrays(offsets_from(lengths), spellings).take(places)
         pieces, n_pieces = spelled.values.to_numpy(), np.diff(offsets_of(spelled)[firsts])
         owners = np.repeat(np.arange(len(block)), words.n_words)
+        train_pieces = pieces[np.repeat(words.is_training, n_pieces)]
         row = {
             "block": block["block"][0].as_py(),
             "doc_id": pa.scalar(words.doc_ids.to_pylist(), pa.list_(pa.int64())),
@@ -90,7 +92,7 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
             "log_counts": np.bincount(owners, np.log10(counts + 1.0)[places], len(block)).astype(np.float64),
             "n_pieces": n_pieces,
             "pieces": pieces.tobytes(),
-            "train_piece_counts": np.bincount(pieces[np.repeat(words.is_training, n_pieces)], minlength=tokenizer.size),
+            "train_piece_counts": np.bincount(train_pieces, minlength=vocabulary_size),
             "new_words": answers["new_words"].to_numpy().sum(),
         }
         return pa.table({name: [value] for name, value in row.items()})
