@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm import chat, digests, extraction, kd_search, language, lm_scoring, mixing, quality, simhash
+from offblock.llm.batches import use_small_batches
 from offblock.llm.pieces import PieceModel
 from offblock.llm.tables import read_table
 from offblock.operators.sizes import broadcast_if_small
@@ -29,13 +30,14 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame) -> quality.Qualit
 
 def sentencepiece_round_trip(spark: SparkSession, data: str, *, model: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of ids and digests of the ids and the decoded text."""
-    pieces = PieceModel(model)
-    encoded = read_table(spark, data, "documents").select("doc_id", pieces.encode("text").alias("ids"))
+    use_small_batches(spark)
+    documents = read_table(spark, data, "documents")
+    encoded = documents.select("doc_id", PieceModel(model).round_trip("text").alias("trip")).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
