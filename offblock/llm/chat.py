@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.batches import in_slices, whole_text
+from offblock.operators.ordered import with_sums
+from offblock.operators.sizes import broadcast_if_small
+from offblock.sources.scratch import materialize
 
 TURNS_PER_PART = 256
 
@@ -94,9 +97,9 @@ def render(turns: Sequence[Turn], begin: str = BEGIN) -> dict[str, object]:
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
-    A conversation is cut into *parts* of ``turns_per_part`` turn numbers, so that no task holds a whole long one.
-    Each row is the ``part``, from 0, of ``n_parts`` whose texts together are the conversation, with the fields of
-    :func:`render`. The loss spans cover the assistant's texts and nothing else.
+    A conversation is cut into *parts* of at most ``turns_per_part`` rows, so that no task holds a whole long one,
+    even if its turn numbers repeat or are null. Each row is the ``part``, from 0, of ``n_parts`` whose texts together
+    are the conversation, with the fields of :func:`render`. The loss spans cover the assistant's texts and no more.
 
     A null role or text is empty, and the rows with a null ``conv_id`` are one conversation. Rows go by turn, null
     last, then by role and text. Repeated rows are all formatted.
@@ -109,13 +112,15 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         fields = {"text": pa.string(), "loss_spans": pa.list_(span), "n_turns": pa.int64(), "n_escaped": pa.int64()}
         return pa.array(results, pa.struct(fields))
 
+    section = F.floor(F.col("turn") / turns_per_part).alias("section")
     # In a struct, nulls equal each other.
-    place = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("section")).alias("place")
+    place = F.struct("conv_id", section, F.lit(0).cast("long").alias("slot")).alias("place")
     content = [whole_text(name).alias(name) for name in ("role", "text")]
     placed = turns.select(place, F.struct(F.isnull("turn").alias("unnumbered"), "turn", *content).alias("row"))
+    placed = _spread_crowds(placed, turns_per_part)
     conversation = Window.partitionBy("place.conv_id")
     numbers = {
-        "part": F.row_number().over(conversation.orderBy(F.asc_nulls_last("place.section"))) - 1,
+        "part": F.row_number().over(conversation.orderBy(F.asc_nulls_last("place.section"), "place.slot")) - 1,
         "n_parts": F.count("*").over(conversation),
     }
     return (
@@ -127,6 +132,27 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     )
 
 
+def _spread_crowds(placed: DataFrame, size: int) -> DataFrame:
+    """Deal the rows of each ``place`` that has more than ``size`` of them, in order, over slots of that many.
+
+    Copies of a row are counted first, and written out again only once they are in their slots.
+    """
+    crowded = materialize(placed.groupBy("place").count().where(F.col("count") > size).select("place"), "crowded-turns")
+    if crowded.isEmpty():
+        return placed
+    calm, crowd = (placed.join(broadcast_if_small(crowded), "place", how) for how in ("left_anti", "left_semi"))
+    counted = materialize(crowd.groupBy("place", "row").agg(F.count("*").alias("copies")), "counted-turns")
+    spread = (
+        with_sums(counted, ["place"], ["row"], ["copies"])
+        .selectExpr("place", "row", "copies_so_far - copies AS start", "copies_so_far AS stop")
+        .withColumn("slot", F.expr(f"explode(sequence(start DIV {size}, (stop - 1) DIV {size}))"))
+        .withColumn("copies", F.expr(f"int(least(stop, (slot + 1) * {size}) - greatest(start, slot * {size}))"))
+        .withColumn("place", F.col("place").withField("slot", F.col("slot")))
+        .repartition("place")
+    )
+    return calm.union(spread.select("place", F.explode(F.array_repeat("row", F.col("copies")))))
+
+
 def _bracketed(role: str, text: str) -> str:
     if role in _BRACKETS:
         return text.join(_BRACKETS[role])

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from offblock.llm import jobs
 from offblock.llm.chat import CONTROL_STRINGS, Malformed, Turn, format_conversations, parse, render, unescape
 from offblock.llm.tables import read_table
+from offblock.operators.sizes import MIN_PIECE_ROWS_SETTING
 from offblock.sources.local import from_rows
+from tests import support
 from tests.llm.made_up import VERY_LONG, with_clashing_columns
 
 COLUMNS = "conv_id long, turn long, role string, text string"
@@ -67,6 +69,19 @@ def test_a_long_conversation_comes_in_parts_that_join_up(spark):
     assert sum(len(part.loss_spans) for part in parts) == 47
 
 
+def test_no_part_outgrows_its_size_when_turn_numbers_repeat_or_are_null(spark):
+    numbered = [(0, "system", "first"), *[(15, "assistant", "again")] * 34, (16, "user", "then"), (25, "user", "last")]
+    in_order = [*numbered, *[(None, "user", f"loose {number:03}") for number in range(120)]]
+    rows = from_rows(spark, [(key, *row) for key in (7, None) for row in reversed(in_order)], COLUMNS)
+    with support.settings(spark, {MIN_PIECE_ROWS_SETTING: 20}):
+        parts = format_conversations(rows, turns_per_part=10).orderBy("part").collect()
+    for key in (7, None):
+        own = [part for part in parts if part.conv_id == key]
+        assert [part.n_turns for part in own] == [1, 10, 10, 10, 5, 1, *[10] * 12]
+        assert [(part.part, part.n_parts) for part in own] == [(number, 18) for number in range(18)]
+        assert "".join(part.text for part in own) == render([Turn(*row[1:]) for row in in_order])["text"]
+
+
 def test_the_job_formats_every_turn(spark, small):
     formatted = jobs.formatted_conversations(spark, small).orderBy("conv_id", "part").collect()
     turns = read_table(spark, small, "conversations").orderBy("conv_id", "turn").select("role", "text").collect()
