@@ -80,6 +80,10 @@ class Tables:
             folders = [folder.replace(whole, f"{table}/{CURRENT}") for folder in folders]
         return [f"{self.root}/{folder}" for folder in folders]
 
+    def fixed_path(self, table: str) -> str:
+        """Where any Parquet reader finds a table that was written whole."""
+        return f"{self.root}/{table}/{CURRENT}"
+
     def superseded(self) -> list[str]:
         """The version folders that hold no current rows. They may be deleted once nothing reads or writes them."""
         listed = [f"{table}/{name}" for table in self for name in Location(self.spark, f"{self.root}/{table}").names()]
@@ -209,7 +213,7 @@ class TableStore(Tables):
 
     def _make_current(self, table: str, former: str | None, whole: str | None) -> None:
         """Swap the folder at the table's fixed path. A stop at any point leaves every version where readers look."""
-        current = Location(self.spark, f"{self.root}/{table}/{CURRENT}")
+        current = Location(self.spark, self.fixed_path(table))
         if current.exists():
             # After a stop, the folder at the fixed path may be older than the former version.
             is_former = former and not Location(self.spark, f"{self.root}/{former}").exists()
