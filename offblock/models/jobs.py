@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from offblock.models import (
     training,
     tuning,
 )
-from offblock.models.classifiers import BOOSTED_TREES
+from offblock.models.classifiers import BOOSTED_TREES, LEAF_SIZES
 from offblock.models.tuning import ForestGrid, TreeGrid
 from offblock.plans.preparation import Preparation
 from offblock.prepare import imputation
@@ -344,6 +345,27 @@ def feature_selection_refit(
     return store.read("feature_selection")
 
 
+@frees_working_copies
+def leaf_size_search(
+    spark: SparkSession,
+    data: Data,
+    *,
+    test_year: int = HELD_OUT_YEAR,
+    sizes: Sequence[int] = LEAF_SIZES,
+    features: FeatureNames | None = None,
+) -> DataFrame:
+    """Compare smallest leaf sizes of a deep tree on the validation set, to choose ``spark.offblock.minLeafRows``.
+
+    ``is_best`` marks the largest area under the ROC curve, and among equals the largest leaves. No label of the
+    held-out year takes part.
+    """
+    chosen = chosen_features(features)
+    splits = Preparation(spark, data).model_splits(chosen, test_year)
+    cards = TableStore(spark).save("leaf_size_search", classifiers.leaf_size_scorecards(splits, sizes, chosen))
+    best = cards.orderBy(F.desc("area_roc"), F.desc("min_leaf_rows")).first().min_leaf_rows
+    return cards.withColumn("is_best", F.col("min_leaf_rows") == best).orderBy("min_leaf_rows")
+
+
 @frees_working_copies
 def yearly_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Repeat the held-out-year test for every year, each time training only on the years before it."""

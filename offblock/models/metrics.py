@@ -109,7 +109,7 @@ def scorecard(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return card.select(*keys, *sums, "tpr", "tnr", "fpr", "fnr", "precision_rate", "area_roc", "area_pr")
 
 
-def compare(scores: Mapping[str, DataFrame], column: str) -> DataFrame:
+def compare(scores: Mapping[str | int, DataFrame], column: str) -> DataFrame:
     """The :func:`scorecard` of each named set of scores, with its name in ``column``."""
 
     def named_card(name: str) -> DataFrame:

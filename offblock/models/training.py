@@ -51,9 +51,12 @@ class TrainingSet:
     bins_needed: int
 
     def fit_classifier(self, classifier: Classifier) -> ClassificationModel:
-        """Fit with the classifier's number of bins, or more if a feature has more categories."""
+        """Fit with the classifier's number of bins, or more if a feature has more categories.
+
+        Single and boosted trees that name no leaf size of their own get the session's.
+        """
         settings = {classifier.maxBins: max(classifier.getMaxBins(), self.bins_needed)}
-        if not isinstance(classifier, RandomForestClassifier):
+        if not isinstance(classifier, RandomForestClassifier) and not classifier.isSet("minInstancesPerNode"):
             settings[classifier.minInstancesPerNode] = min_leaf_rows(self.vectors.sparkSession)
         return classifier.fit(self.vectors, settings)
 

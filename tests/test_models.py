@@ -176,6 +176,16 @@ def test_the_leaf_limit_holds_however_many_categories_the_rows_have(spark, categ
     assert training.score(model, spark.sql("SELECT 'unseen' AS kind")).first().prediction in (0, 1)
 
 
+def test_leaf_sizes_are_judged_on_the_validation_set(spark, medium, splits):
+    tiny, large = jobs.leaf_size_search(spark, medium, sizes=(1, 50)).collect()
+    assert (tiny.is_best, large.is_best) == (False, True) and large.area_roc > tiny.area_roc
+    with settings(spark, {training.MIN_LEAF_ROWS_SETTING: 50}):
+        model = training.fit(split(splits, "train"), SELECTED_FEATURES, tuning.TreeGrid().classifier(10, 800))
+    scored = training.score(model, split(splits, "validation"), LABEL).toPandas()
+    assert large.validation_rows == len(scored)
+    assert large.area_roc == pytest.approx(roc_area(scored.probability, scored.dep_del15))
+
+
 def test_too_many_categories_stop_a_fit(spark, splits):
     with settings(spark, {training.MAX_CATEGORIES_SETTING: 50}), pytest.raises(CheckFailed, match="categories"):
         training.fit(splits, SELECTED_FEATURES, DecisionTreeClassifier())
