@@ -26,9 +26,9 @@ from offblock.sources.scratch import materialize, scratch_scope
 CLASS_WEIGHT = "class_weight"
 
 # Session setting: the fewest rows in a leaf. Its late share becomes a probability, which a handful of flights cannot
-# support. Forests do without this limit, since they average over many leaves.
+# support. Forests do without this limit, since they average over many leaves. The default did best on validation rows.
 MIN_LEAF_ROWS_SETTING = "spark.offblock.minLeafRows"
-_MIN_LEAF_ROWS = 20
+_MIN_LEAF_ROWS = 50
 
 # Session setting: more categories stop a fit. A model carries its category lists to every task, and a tree keeps
 # statistics for each category.
