@@ -5,35 +5,23 @@ shared ones are deleted, along with the boxes around them. That needs no help fr
 to page without being the article, such as adverts and comments, cannot be found this way unless it has a shared
 heading, so the markup's own marks remove the rest.
 
-Pages are shuffled once, into even ranges of host and path, so a large host is spread over many tasks. A task holds
-three parsed pages at a time.
+Pages are parsed twice, one at a time: for the outlines by which their partners are found, and for their text. So the
+markup itself is shuffled only once, and never stored.
 """
 
 from __future__ import annotations
 
-import itertools
-import os.path
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from offblock.llm.addresses import host_of, path_of
 from offblock.llm.adjacent import overlapping_runs
-from offblock.llm.alignment import common_subsequence
-from offblock.llm.batches import slices_of, whole_text
+from offblock.llm.batches import whole_text
 from offblock.llm.html_lines import ARTICLE_SCOPE, Line, Page, read_page
-
-_ORDER = ("host", "path", "page_id")
-_PAGES_AT_ONCE = 256
-
-# A page with the same headline that shares more of the text than this is a copy, which shows nothing of the template.
-_COPY_SHARE = 0.6
+from offblock.llm.partners import ORDER, Record, find_partners, map_pages, outline_of
 
 # How much more text counts towards being the article if it stands with the headline.
 _HEADLINE_WEIGHT = 3
@@ -43,49 +31,41 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the id, the url and the article's ``text``, in one line.
 
     ``partner_id`` is the page that it was differenced against, and ``shared_lines`` the number of lines that this
-    deleted. The partner is the neighbour in path order with the longer common prefix, the earlier one on a tie, and
-    never a copy of the page. A page without one, such as a host's only page or one with a null url, is judged by its
+    deleted. Consecutive copies count as one page. The partner is its neighbour in path order with the longer common
+    prefix, the earlier one on a tie. A page is never differenced against one that it is a copy of: it takes the other
+    neighbour, and then the next ones on both sides in turn, up to the ends of the host.
+
+    A page without a partner, such as one whose host has nothing but its copies or one with a null url, is judged by its
     markup alone. Null markup gives the empty text, repeated rows are all returned, and other columns are ignored.
+    ``pages`` is read several times, and has to give the same rows each time.
     """
-    url = F.col("url").cast("string").alias("url")
-    located = pages.select(
-        "page_id", url, host_of("url").alias("host"), path_of("url").alias("path"), whole_text("html").alias("html")
-    )
-    id_type = located.dtypes[0][1]
-    schema = DataType.fromDDL(f"page_id {id_type}, url string, text string, partner_id {id_type}, shared_lines int")
-    arrow_schema = to_arrow_schema(schema)
-
-    def difference_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in slices_of(batch["html"]) for row in batch[part].to_pylist())
-        results = _differenced(row | {"page": read_page(row["html"])} for row in rows)
-        while some := list(itertools.islice(results, _PAGES_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    in_order = overlapping_runs(located, _ORDER).repartition("run").sortWithinPartitions("run", *_ORDER, "html")
-    return in_order.mapInArrow(difference_pages, schema)
-
-
-def _differenced(rows: Iterator[dict[str, Any]]) -> Iterator[dict[str, Any]]:
-    before, row = None, None
-    for after in itertools.chain(rows, [None]):
-        if row and not row["is_guest"]:
-            neighbours = [other for other in (before, after) if other and other["run"] == row["run"]]
-            partner_id, shared = _partner(row, neighbours)
-            deleted = _template_lines(row["page"], shared)
-            text = " ".join(line.text for line in _article(row["page"], deleted))
-            yield row | {"text": text, "partner_id": partner_id, "shared_lines": len(deleted)}
-        before, row = row, after
-
-
-def _partner(row: dict[str, Any], neighbours: Sequence[dict[str, Any]]) -> tuple[object, set[int]]:
-    """The id of the nearest neighbour that is no copy, and the positions of the page's lines that align with it."""
-    on_host = [other for other in neighbours if row["host"] and other["host"] == row["host"]]
-    for other in sorted(on_host, key=lambda other: -len(os.path.commonprefix([other["path"], row["path"]]))):
-        keys = [[(line.setting.block, line.text) for line in side["page"].lines] for side in (row, other)]
-        shared = set(common_subsequence(*keys))
-        if not _is_copy(row["page"], other["page"], shared):
-            return other["page_id"], shared
-    return None, set()
+    given = pages.select("page_id", F.col("url").cast("string").alias("url"), whole_text("html").alias("html"))
+    whole_row = F.concat(F.to_json(F.struct("page_id", "url")), "html")
+    given = given.withColumn("digest", F.unhex(F.sha2(whole_row, 256).substr(1, 32)))
+    id_type = given.dtypes[0][1]
+
+    in_runs = overlapping_runs(given.withColumns({"host": host_of("url"), "path": path_of("url")}).drop("url"), ORDER)
+    outlined = f"run int, is_guest boolean, host string, path string, page_id {id_type}, digest binary, outline binary"
+    partners = find_partners(map_pages(in_runs, _outlined, "html", outlined))
+    result = f"page_id {id_type}, url string, text string, partner_id {id_type}, shared_lines int"
+    return map_pages(given.join(partners, "digest", "left"), _differenced, "html", result)
+
+
+def _outlined(rows: Iterator[Record]) -> Iterator[Record]:
+    for row in rows:
+        page = read_page(row.pop("html"))
+        sizes = {place: len(line.text) for place, line in _candidates(page).items()}
+        lines = ((f"{line.setting.block} {line.text}", sizes.get(place, 0)) for place, line in enumerate(page.lines))
+        yield row | {"outline": outline_of(_headlines(page), lines)}
+
+
+def _differenced(rows: Iterator[Record]) -> Iterator[Record]:
+    for row in rows:
+        if row["shared"] is None:
+            raise ValueError(f"page {row['page_id']} changed after its partner was looked for")
+        page = read_page(row.pop("html"))
+        deleted = _template_lines(page, set(row["shared"]))
+        yield row | {"text": " ".join(line.text for line in _article(page, deleted)), "shared_lines": len(deleted)}
 
 
 def _candidates(page: Page) -> dict[int, Line]:
@@ -99,12 +79,6 @@ def _headlines(page: Page) -> list[str]:
     return [page.title, *(line.text for line in page.lines if line.setting.block == "h1")]
 
 
-def _is_copy(page: Page, other: Page, shared: set[int]) -> bool:
-    sizes = {place: len(line.text) for place, line in _candidates(page).items()}
-    share = sum(size for place, size in sizes.items() if place in shared) / max(sum(sizes.values()), 1)
-    return _headlines(page) == _headlines(other) and share >= (_COPY_SHARE if any(_headlines(page)) else 1)
-
-
 def _template_lines(page: Page, shared: set[int]) -> set[int]:
     """The shared lines less those that two articles merely have in common, such as a quotation.
 

@@ -73,7 +73,47 @@ def test_copies_of_a_page_do_not_delete_each_other(spark):
     rows = [(key, f"http://news.example/{path}", unmarked_page(paths[path])) for key, path in enumerate(paths)]
     found = extracted(spark, rows)
     assert (found[1].text, found[1].partner_id) == (story(1), 2)
-    assert found[0].partner_id is None and "It began on day 1." in found[0].text
+    assert (found[0].text, found[0].partner_id) == (story(1), 2)
+
+
+def test_all_copies_get_the_nearest_other_page_however_far_away(spark):
+    def recrawled(visit: int) -> str:
+        return unmarked_page(1).replace("reader 1!", f"reader {visit // 2}!")
+
+    others = {"first": ["z"], "last": ["a"], "tied": ["a", "z"], "nearer": ["a", "m2"], "only": []}
+    partners = {"first": 900, "last": 900, "tied": 900, "nearer": 901}
+    rows, expected = [], []
+    for start, (host, paths) in zip(range(0, 5000, 1000), others.items()):
+        copies = [(start + visit, f"http://{host}.example/m1?v={visit}", recrawled(visit)) for visit in range(150)]
+        copies += copies[:1] * 2
+        rows += copies
+        rows += [(key, f"http://{host}.example/{to}", unmarked_page(key)) for key, to in enumerate(paths, start + 900)]
+        expected += [(key, story(1), start + partners[host]) for key, *_ in copies if paths]
+    found = extract_main_text(from_rows(spark, rows, COLUMNS)).select("page_id", "text", "partner_id")
+    assert_same_rows(found.where("page_id < 4000 AND page_id % 1000 < 900"), expected)
+    alone = found.where("page_id >= 4000").collect()
+    assert [row.partner_id is None and "It began on day 1." in row.text for row in alone] == [True] * 152
+    assert found.count() == len(rows)
+
+
+def test_a_page_looks_past_every_longer_page_that_contains_it(spark):
+    longer = [unmarked_page(1).replace("<p>It ended", f"<p>{f'Update {key}. ' * 99}<p>It ended") for key in range(12)]
+    hosts = {"a": [unmarked_page(1), *longer, unmarked_page(2), unmarked_page(3)], "b": [unmarked_page(1), *longer]}
+    rows = [
+        (key, f"http://{host}.example/{key:03}", page)
+        for start, host in ((0, "a"), (100, "b"))
+        for key, page in enumerate(hosts[host], start)
+    ]
+    found = extracted(spark, rows)
+    assert (found[0].text, found[0].partner_id) == (story(1), 13)
+    assert found[100].partner_id is None and "It began on day 1." in found[100].text
+
+
+@pytest.mark.parametrize("url", [None, "http://a.example/"])
+def test_repeated_rows_without_an_id_come_back_as_often_as_given(spark, url):
+    rows = [(None, url, "<p>one"), (None, url, "<p>two"), (None, url, "")] * 3
+    texts = extract_main_text(from_rows(spark, rows, COLUMNS)).select("text")
+    assert_same_rows(texts, [("one",), ("two",), ("",)] * 3)
 
 
 def test_markup_removes_what_varies_from_page_to_page(spark):
