@@ -36,7 +36,7 @@ class Shape:
     """The numbers per token, the tokens in a window, and how many of them it predicts."""
 
     width: int = 16
-    window: int = 12
+    window: int = 16
     stride: int = 8
 
     def __post_init__(self) -> None:

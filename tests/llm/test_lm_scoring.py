@@ -70,6 +70,14 @@ def test_overlapping_windows_score_every_token_and_each_end_once(network, parame
     assert network.score(parameters, windows) == pytest.approx(alone)
 
 
+def test_by_default_every_token_is_predicted_from_more_than_half_a_window():
+    shape, text = Shape(), np.arange(2, 102)
+    inputs, targets = Windows(text, np.array([len(text)]), shape)[:]
+    context = np.cumsum(inputs != BOUNDARY, axis=1)[:, -shape.stride :][targets >= 0]
+    assert context[: shape.stride].tolist() == list(range(shape.stride))
+    assert context[shape.window :].min() > max(shape.window / 2, 8)
+
+
 def test_attention_learns_to_look_further_back_than_one_token():
     rng, shape = np.random.default_rng(3), Shape()
     network = Network(np.ones(8, int), 1, shape)
