@@ -4,7 +4,8 @@ A text is read in *windows* that overlap. Each window predicts only its last ``s
 exactly once, and sees at least ``window - stride`` tokens before it where the text has that many. One attention head
 with learned position biases adds to and gates each token's embedding. The next token's probability is that of its
 frequency class times that of the token within the class (Goodman, 2001), which is exact and costs about the root of a
-softmax over the vocabulary.
+softmax over the vocabulary. Pieces that continue a word have classes of their own, so the same softmax also gives the
+probability that a word ends.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ class Windows:
         for slot, text in zip(slots[:-1], np.split(tokens, offsets_from(lengths)[1:-1])):
             stream[slot : slot + lead + len(text) + 1] = BOUNDARY
             stream[slot + lead : slot + lead + len(text)] = text
+        self.target_offsets = offsets_from(lengths + 1)
         self.owners = np.repeat(np.arange(len(lengths)), counts)
         self._starts = slots[self.owners] + (np.arange(len(self.owners)) - firsts[self.owners]) * shape.stride
         self._spans = sliding_window_view(stream, shape.window + 1)
@@ -68,12 +70,48 @@ class Windows:
         return np.maximum(spans[:, :-1], BOUNDARY), spans[:, -self._stride :]
 
 
+@dataclass(frozen=True)
+class Reading:
+    """What a network makes of some texts: one entry per token, each text's end included.
+
+    ``logs`` is the token's natural log probability, and ``breaks`` that of any token that ``opens`` a word or ends the
+    text in its place. ``firsts`` says where the texts begin.
+    """
+
+    logs: np.ndarray
+    breaks: np.ndarray
+    opens: np.ndarray
+    firsts: np.ndarray
+
+    def text_scores(self) -> np.ndarray:
+        """The log10 probability of each text."""
+        return np.add.reduceat(self.logs, self.firsts, dtype=np.float64) / math.log(10)
+
+    def word_logs(self, lengths: np.ndarray) -> np.ndarray:
+        """The natural log probability that the next word is exactly this one, for words of so many tokens each.
+
+        A text's end is a word of one token. Tokens that do not read as exactly one word have no probability.
+        """
+        bounds = offsets_from(lengths)
+        starts = bounds[:-1]
+        closings = np.append(self.breaks, self.breaks.dtype.type(0))
+        closings[self.firsts] = 0
+        logs = np.add.reduceat(self.logs, starts) - self.breaks[starts] + closings[bounds[1:]]
+        is_one_word = (lengths > 0) & self.opens[starts] & (np.add.reduceat(self.opens, starts, dtype=np.int32) == 1)
+        return np.where(is_one_word, logs, -np.inf)
+
+
 class Network:
-    """The model for the pieces that occur so often in training. Its parameters are one flat array, passed in."""
+    """The model for the pieces that occur so often in training. Its parameters are one flat array, passed in.
 
-    def __init__(self, piece_counts: np.ndarray, texts: int, shape: Shape) -> None:
+    ``continues`` marks the pieces that continue a word. Without it, every piece is a word.
+    """
+
+    def __init__(self, piece_counts: np.ndarray, texts: int, shape: Shape, continues: np.ndarray | None = None) -> None:
         self.shape = shape
-        seen = np.argsort(-piece_counts, kind="stable")[: np.count_nonzero(piece_counts)]
+        continues = np.zeros(len(piece_counts), bool) if continues is None else continues
+        seen = np.lexsort((-piece_counts, continues, piece_counts == 0))[: np.count_nonzero(piece_counts)]
+        self._opening_tokens = 2 + np.count_nonzero(~continues[seen])
         self.token_of_piece = np.full(len(piece_counts), UNSEEN, np.int32)
         self.token_of_piece[seen] = np.arange(2, len(seen) + 2)
         self._log_unseen_pieces = math.log(max(len(piece_counts) - len(seen), 1))
@@ -81,7 +119,9 @@ class Network:
 
         # Classes of equal summed root frequency make the expected work least.
         roots = np.cumsum(np.sqrt(self._counts / self._counts.sum()))
+        roots[self._opening_tokens :] += 1
         self._class_of = np.unique(np.floor(roots), return_inverse=True)[1].astype(np.int16)
+        self._opening_classes = self._class_of[self._opening_tokens - 1] + 1
         self._class_starts = np.searchsorted(self._class_of, np.arange(self._class_of[-1] + 2))
         self._is_visible = np.tri(shape.stride, shape.window, shape.window - shape.stride, np.float32)
         self._layout = {
@@ -133,19 +173,35 @@ class Network:
         return parameters
 
     def score(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:
-        """The log10 probability of each text, its end included. Unseen pieces share their token's probability."""
-        weights, sums = self.named(parameters), np.zeros(len(windows))
+        """The log10 probability of each text, its end included."""
+        return self.read(parameters, windows).text_scores()
+
+    def read(self, parameters: np.ndarray, windows: Windows) -> Reading:
+        """Predict every token of the texts once. Unseen pieces share their token's probability."""
+        weights, size, done = self.named(parameters), windows.target_offsets[-1], 0
+        reading = Reading(*np.empty((2, size), parameters.dtype), np.empty(size, bool), windows.target_offsets[:-1])
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             inputs, targets = windows[start : start + _WINDOWS_AT_ONCE]
-            logs = self.log_probabilities(weights, inputs, targets) - (targets == UNSEEN) * self._log_unseen_pieces
-            sums[start : start + _WINDOWS_AT_ONCE] = logs.sum(axis=1)
-        return np.bincount(windows.owners, sums) / math.log(10)
+            breaks, is_target = np.empty(targets.shape, parameters.dtype), targets >= 0
+            logs, tokens = self.log_probabilities(weights, inputs, targets, breaks=breaks), targets[is_target]
+            part = slice(done, done + len(tokens))
+            reading.logs[part] = logs[is_target] - (tokens == UNSEEN) * self._log_unseen_pieces
+            reading.breaks[part], reading.opens[part] = breaks[is_target], tokens < self._opening_tokens
+            done = part.stop
+        return reading
 
     def log_probabilities(
-        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
+        self,
+        weights: Weights,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        gradients: Weights | None = None,
+        breaks: np.ndarray | None = None,
     ) -> np.ndarray:
         """The natural log probability of each target, or 0. Adds the gradient of their negated sum to ``gradients``.
 
+        ``breaks`` receives, for each target, the log probability that the word before it goes no further.
+
         With a single head, the key projection folds into the query's and the value projection can follow the
         attention, so the embeddings serve as both keys and values.
         """
@@ -162,7 +218,7 @@ class Network:
         # The last number of a state is constant, which makes the last column of the output weights their bias.
         states[:, -1] = 1
 
-        logs, d_states = self._predict(weights, states, targets.ravel(), gradients)
+        logs, d_states = self._predict(weights, states, targets.ravel(), gradients, breaks)
         if gradients is not None:
             d_states[:, -1] = 0
             d_gates = d_states * current
@@ -182,7 +238,12 @@ class Network:
         return logs.reshape(targets.shape)
 
     def _predict(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, gradients: Weights | None
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        gradients: Weights | None,
+        breaks: np.ndarray | None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probabilities of the targets given the states before them, and if wanted the gradient of those."""
         classes = np.where(targets >= 0, self._class_of.take(targets), np.int16(_NO_TARGET))
@@ -195,6 +256,8 @@ class Network:
             picks, totals = chosen * len(chosen) + counting[: len(chosen)], shares.sum(axis=0)
             picked = shares.take(picks)
             logs[rows] += np.log(picked / totals)
+            if breaks is not None and name == "classes":
+                breaks.put(order[rows], np.log(shares[: self._opening_classes].sum(axis=0) / totals))
             if gradients is not None:
                 shares.ravel()[picks] = picked - totals
                 shares /= totals

@@ -3,6 +3,10 @@
 Training passes once over *all* training text, in a few ``phases``. In each, tasks train copies of the model on their
 own blocks, and the copies are averaged in a tree (McDonald, Hall and Mann, 2010). Only the averaged model and one count
 per subword id leave the executors. The blocks lie in shared storage, so a lost executor costs only its running tasks.
+
+The model predicts words. Its network spells the next one in subwords, given those before it, but is too small to
+remember a vocabulary, and pays for every subword of a long or foreign word. So each word's probability is interpolated
+with its share of the training words (Jelinek and Mercer, 1980), in which all unknown words are one outcome.
 """
 
 from __future__ import annotations
@@ -16,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.attention import Network, Shape, Windows
-from offblock.llm.batches import whole_text
+from offblock.llm.attention import Network, Reading, Shape, Windows
+from offblock.llm.batches import offsets_from, whole_text
 from offblock.llm.pieces import PieceModel
-from offblock.llm.word_blocks import PIECE, in_blocks
+from offblock.llm.word_blocks import SPELLING_COLUMNS, in_blocks, pieces_of, words_of
 from offblock.sources.scratch import materialize
 
 _COPIES = "copy long, windows long, weighted binary"
@@ -31,7 +35,8 @@ _PER_DOCUMENT = ("doc_id", "held_out", "n_words", "n_known_words", "log_counts",
 class Training:
     """The model's ``shape``, and how it learns: ``steps`` per block of about ``block_bytes`` of text.
 
-    The learning rate falls in a line from ``rate`` to nothing over all ``phases``.
+    The learning rate falls in a line from ``rate`` to nothing over all ``phases``. The word counts have the weight
+    ``count_share`` in a word's probability, and the network has the rest.
     """
 
     shape: Shape = Shape()
@@ -40,6 +45,29 @@ class Training:
     rate: float = 0.1
     block_bytes: int = 8 << 20
     seed: int = 0
+    count_share: float = 0.5
+
+    def __post_init__(self) -> None:
+        if not 0 < self.count_share < 1:
+            raise ValueError("the share of the word counts must lie between 0 and 1")
+
+
+@dataclass(frozen=True)
+class _Interpolation:
+    """Training has so many ``ends``, its counts with one added come to ``total``, and they weigh ``share``."""
+
+    ends: int
+    total: int
+    share: float
+
+    def scores(self, block: pa.RecordBatch, reading: Reading) -> np.ndarray:
+        """The log10 probability of the words and the end of each text of a block."""
+        (lengths, counts), bounds = words_of(block), offsets_from(block["n_words"].flatten().to_numpy())
+        spelled = np.exp(reading.word_logs(np.insert(lengths, bounds[1:], 1)))
+        chances = np.insert(counts, bounds[1:], self.ends) + 1.0
+        chances *= self.share / self.total
+        chances += (1 - self.share) * spelled
+        return np.add.reduceat(np.log10(chances, out=chances), bounds[:-1] + np.arange(len(bounds) - 1))
 
 
 def score_documents(
@@ -51,7 +79,9 @@ def score_documents(
 
     * ``n_tokens``, and ``n_known``, those of them that are among the ``train_tokens`` of all training texts;
     * ``base_score``, their log10 probability by training frequency, with one added to every count and to the unknown;
-    * ``score``, their log10 probability under the model, which reads them as ``n_pieces`` subword ids and an end.
+    * ``score``, their log10 probability under the model, which reads them as ``n_pieces`` subword ids and an end;
+    * ``subword_score``, the log10 probability of those ids under the network alone. It spells unknown words out, so it
+      tells noise from new words, but cannot be compared with the other two.
 
     A null text is empty, and so is its end alone. A null ``held_out`` is false. Repeated rows count and are returned
     each time, and other columns are ignored. Without training rows, the untrained model scores.
@@ -63,7 +93,7 @@ def score_documents(
     blocks = materialize(in_blocks(rows, tokenizer, copies * training.phases), "piece-blocks")
 
     texts, words, distinct_words = _training_totals(blocks)
-    network = Network(_piece_counts(blocks, tokenizer.size), texts, training.shape)
+    network = Network(_piece_counts(blocks, tokenizer.size), texts, training.shape, tokenizer.continuing_pieces())
     parameters = network.initial(training.seed)
     schedule = np.linspace(training.rate, 0, training.phases * training.steps, endpoint=False)
     for phase, rates in enumerate(np.split(schedule, training.phases)):
@@ -73,7 +103,8 @@ def score_documents(
     tokens, distinct = words + texts, distinct_words + (texts > 0)
     n_tokens = F.col("n_words") + 1
     base_score = F.col("log_counts") + math.log10(texts + 1) - n_tokens * math.log10(tokens + distinct + 1)
-    return _scored(blocks, network, parameters).select(
+    interpolation = _Interpolation(texts, tokens + distinct + 1, training.count_share)
+    return _scored(blocks, network, parameters, interpolation).select(
         "doc_id",
         "held_out",
         n_tokens.alias("n_tokens"),
@@ -82,6 +113,7 @@ def score_documents(
         base_score.alias("base_score"),
         "score",
         "n_pieces",
+        "subword_score",
     )
 
 
@@ -99,7 +131,7 @@ def _piece_counts(blocks: DataFrame, size: int) -> np.ndarray:
 
 
 def _windows(block: pa.RecordBatch, network: Network, is_chosen: np.ndarray) -> Windows:
-    lengths, pieces = block["n_pieces"].flatten().to_numpy(), np.frombuffer(block["pieces"][0].as_buffer(), PIECE)
+    lengths, pieces = block["n_pieces"].flatten().to_numpy(), pieces_of(block)
     return Windows(network.token_of_piece[pieces[np.repeat(is_chosen, lengths)]], lengths[is_chosen], network.shape)
 
 
@@ -123,7 +155,8 @@ def _train_phase(blocks: DataFrame, copies: int, network: Network, start: np.nda
         windows = group["windows"].to_numpy().sum()
         return pa.table({"copy": group["parent"][:1], "windows": [windows], "weighted": [weighted.tobytes()]})
 
-    sums, left = blocks.select("block", "held_out", "n_pieces", "pieces").mapInArrow(train_copies, _COPIES), copies
+    texts = blocks.select("block", "held_out", "n_pieces", *SPELLING_COLUMNS)
+    sums, left = texts.mapInArrow(train_copies, _COPIES), copies
     while left > 1:
         grouped = sums.withColumn("parent", F.expr(f"copy DIV {_COPIES_PER_SUM}")).groupBy("parent")
         sums, left = grouped.applyInArrow(sum_copies, _COPIES), math.ceil(left / _COPIES_PER_SUM)
@@ -131,12 +164,15 @@ def _train_phase(blocks: DataFrame, copies: int, network: Network, start: np.nda
     return (np.frombuffer(total[0].weighted, "<f8") / total[0].windows).astype(start.dtype) if total else start
 
 
-def _scored(blocks: DataFrame, network: Network, parameters: np.ndarray) -> DataFrame:
+def _scored(blocks: DataFrame, network: Network, parameters: np.ndarray, interpolation: _Interpolation) -> DataFrame:
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _one_by_one(batches):
             described = {name: block[name].flatten() for name in _PER_DOCUMENT}
-            windows = _windows(block, network, np.ones(len(described["doc_id"]), bool))
-            yield pa.record_batch(described | {"score": network.score(parameters, windows)})
+            reading = network.read(parameters, _windows(block, network, np.ones(len(described["doc_id"]), bool)))
+            scores = {"score": interpolation.scores(block, reading), "subword_score": reading.text_scores()}
+            del reading
+            yield pa.record_batch(described | scores)
 
     columns = [f"{name} {blocks.schema[name].dataType.elementType.simpleString()}" for name in _PER_DOCUMENT]
-    return blocks.select(*_PER_DOCUMENT, "pieces").mapInArrow(score_blocks, ", ".join([*columns, "score double"]))
+    schema = ", ".join([*columns, "score double", "subword_score double"])
+    return blocks.select(*_PER_DOCUMENT, *SPELLING_COLUMNS, "counts").mapInArrow(score_blocks, schema)

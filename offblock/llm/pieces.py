@@ -52,6 +52,10 @@ class PieceModel:
             raise ValueError(f"{path} has pieces that span words")
         self._merges = Merges(pieces, self.size)
 
+    def continuing_pieces(self) -> np.ndarray:
+        """For each id, whether its piece continues a word rather than opening one."""
+        return np.array([not self.library.id_to_piece(number).startswith(_SPACE_MARK) for number in range(self.size)])
+
     def encode(self, text: Column | str, check: bool = True) -> Column:
         """The ids of the whole text, without begin or end ids. A null or empty text has none.
 

@@ -22,11 +22,15 @@ from offblock.llm.pieces import PieceModel
 # How the subword ids of a block are packed.
 PIECE = np.dtype("<u2")
 
+# The columns of a block that spell its texts.
+SPELLING_COLUMNS = ("words", "lengths", "spellings")
+
 _QUESTIONS = "block long, bucket long, words binary, counts binary"
 _ANSWERS = "block long, bucket long, counts binary, lengths binary, pieces binary, new_words long"
 _BLOCKS = (
     "block long, doc_id array<long>, held_out array<boolean>, n_words array<long>, n_known_words array<long>, "
-    "log_counts array<double>, n_pieces array<long>, pieces binary, train_piece_counts array<long>, new_words long"
+    "log_counts array<double>, n_pieces array<long>, words binary, counts binary, lengths binary, spellings binary, "
+    "train_piece_counts array<long>, new_words long"
 )
 _WORDS_AT_ONCE = 1 << 16
 
@@ -35,8 +39,8 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
     """One row per block of the rows of ``doc_id``, ``held_out`` and ``text``, of which only the id may be null.
 
     Its arrays give each document's id, ``held_out``, ``n_words``, ``n_known_words`` (those that training has),
-    ``log_counts`` (the sum over its words of log10 of one more than their training count) and ``n_pieces``. ``pieces``
-    packs the subword ids of all its documents, and ``train_piece_counts`` counts each id in those not held out.
+    ``log_counts`` (the sum over its words of log10 of one more than their training count) and ``n_pieces``.
+    :func:`pieces_of` and :func:`words_of` unpack its texts, and ``train_piece_counts`` counts each id in training ones.
     Over all blocks, ``new_words`` adds up to the distinct words of training. Words have A to Z in lower case.
     """
     if tokenizer.size > np.iinfo(PIECE).max:
@@ -89,7 +93,10 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
             "n_known_words": np.diff(offsets_from((counts > 0)[places])[firsts]),
             "log_counts": np.bincount(owners, np.log10(counts + 1.0)[places], len(block)).astype(np.float64),
             "n_pieces": n_pieces,
-            "pieces": pieces.tobytes(),
+            "words": places.astype("<i4", copy=False).tobytes(),
+            "counts": counts.tobytes(),
+            "lengths": lengths.tobytes(),
+            "spellings": spellings.tobytes(),
             "train_piece_counts": np.bincount(pieces[np.repeat(words.is_training, n_pieces)], minlength=tokenizer.size),
             "new_words": answers["new_words"].to_numpy().sum(),
         }
@@ -103,6 +110,22 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble_block, _BLOCKS)
 
 
+def pieces_of(block: pa.RecordBatch) -> np.ndarray:
+    """The subword ids of all documents of one block, one after the other."""
+    offsets, spellings = offsets_from(_numbers(block, "lengths", "<u4")), _numbers(block, "spellings", PIECE)
+    return pa.ListArray.from_arrays(offsets, spellings).take(_numbers(block, "words", "<i4")).values.to_numpy()
+
+
+def words_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The number of subwords and the training count of every word of all documents of one block."""
+    words = _numbers(block, "words", "<i4")
+    return _numbers(block, "lengths", "<u4")[words], _numbers(block, "counts", "<i8")[words]
+
+
+def _numbers(block: pa.RecordBatch, name: str, dtype: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(block[name][0].as_buffer(), dtype)
+
+
 class _Words:
     """The words of a block's documents as ``codes`` into its ``distinct`` words, whatever order the rows come in.
 

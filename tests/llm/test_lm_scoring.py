@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import duckdb
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock.llm import jobs
-from offblock.llm.attention import BOUNDARY, Network, Shape, Windows
+from offblock.llm.attention import BOUNDARY, UNSEEN, Network, Shape, Windows
 from offblock.llm.definitions import WORD_FREQUENCY_SCORES
 from offblock.llm.lm_scoring import Training, score_documents
 from tests.llm.made_up import odd_documents, with_clashing_columns
@@ -96,6 +97,31 @@ def test_the_job_counts_exactly_and_learns(spark, medium, documents):
     assert model > 1.02 * base
 
 
+def test_held_out_texts_are_likelier_than_by_word_counts_or_spelling_alone(spark, medium):
+    scores = jobs.language_model_scores(spark, medium).where("held_out").toPandas()
+    assert (scores.score > scores.base_score).mean() > 0.9
+    assert scores.score.sum() > 0.97 * max(scores.base_score.sum(), scores.subword_score.sum())
+
+
+def test_a_long_or_foreign_word_costs_what_one_word_does(spark, pieces):
+    # Made up for the test: held-out words that take many subwords, none at all, or those of two words.
+    texts = ["the cat sat on the mat"] * 20 + ["zq7x" * 500, "天地玄黄宇宙洪荒" * 20, "the \x01 cat", "the▁cat", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in score_documents(rows, pieces, F.expr("doc_id >= 20"), BRIEF).collect():
+        assert row.base_score - row.n_tokens * math.log10(2) <= row.score < 0
+
+
+def test_next_word_probabilities_add_up_to_one():
+    network = Network(np.array([400, 300, 20, 10]), 50, SHAPE, np.array([False, False, True, True]))
+    opening, continuing = np.split(network.token_of_piece, 2)
+    tails = [tail for length in range(6) for tail in itertools.product(continuing, repeat=length)]
+    words = [(), *[(first, *tail) for first in (UNSEEN, *opening) for tail in tails]]
+    texts = [(opening[0], continuing[0], *word) for word in words]
+    reading = network.read(network.initial(0), Windows(np.concatenate(texts), np.array([*map(len, texts)]), SHAPE))
+    logs = reading.word_logs(np.concatenate([(2, len(word), 1) for word in words])).reshape(-1, 3)
+    assert np.exp(logs[:, 1]).sum() + np.exp(logs[0, 2]) == pytest.approx(1, abs=1e-5)
+
+
 def test_held_out_texts_teach_nothing_and_scrambled_ones_score_lower(documents, pieces):
     some, training = documents.where("doc_id < 300"), Training(phases=2, steps=64)
     scrambled = some.withColumn("text", F.expr("IF(doc_id < 20, reverse(text), text)"))
