@@ -186,6 +186,15 @@ def test_leaf_sizes_are_judged_on_the_validation_set(spark, medium, splits):
     assert large.area_roc == pytest.approx(roc_area(scored.probability, scored.dep_del15))
 
 
+def test_a_large_training_set_has_few_full_partitions_and_is_placed_once(spark):
+    rows = spark.range(400_000).selectExpr("id AS flight_id", "int(id % 9) AS size", f"int(id % 2) AS {LABEL}")
+    with training.training_set(rows, Features((), ("size",))) as encoded:
+        sizes = [size for _, size in encoded.vectors.groupBy(F.spark_partition_id()).count().collect()]
+        assert (len(sizes), sum(sizes)) == (12, 400_000) and encoded.vectors.storageLevel.useDisk
+    assert not encoded.vectors.storageLevel.useDisk
+    assert [training.training_partitions(spark, count) for count in (6_000, 6_000_000, 37_000_000)] == [3, 12, 48]
+
+
 def test_too_many_categories_stop_a_fit(spark, splits):
     with settings(spark, {training.MAX_CATEGORIES_SETTING: 50}), pytest.raises(CheckFailed, match="categories"):
         training.fit(splits, SELECTED_FEATURES, DecisionTreeClassifier())
