@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 from collections import defaultdict
+from contextlib import contextmanager
 from fractions import Fraction
 
 import pytest
@@ -141,6 +142,23 @@ def test_every_forest_of_the_grid_scores_like_a_separate_fit(splits):
     assert tuning.cross_validate(train, SELECTED_FEATURES, grid, folds=2) == pytest.approx(separate)
 
 
+def test_large_folds_are_held_one_at_a_time_with_the_same_areas(splits, monkeypatch):
+    train, grid, events = split(splits, "train"), tuning.ForestGrid(depths=(3,), sizes=(3,)), []
+    side_by_side = tuning.cross_validate(train, SELECTED_FEATURES, grid, folds=2)
+
+    @contextmanager
+    def watched(*arguments):
+        events.append("held")
+        with training.training_set(*arguments) as encoded:
+            yield encoded
+        events.append("freed")
+
+    monkeypatch.setattr(tuning, "training_set", watched)
+    monkeypatch.setattr(tuning, "_SIDE_BY_SIDE_BYTES", 1_000)
+    assert tuning.cross_validate(train, SELECTED_FEATURES, grid, folds=2) == side_by_side
+    assert events == ["held", "freed"] * 2
+
+
 def test_ties_between_settings_go_to_the_smaller_model():
     assert tuning.best_setting({(4, 10): 0.7, (2, 50): 0.7, (2, 100): 0.7, (2, 10): 0.6}) == (2, 50)
 
