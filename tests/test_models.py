@@ -159,6 +159,15 @@ def test_large_folds_are_held_one_at_a_time_with_the_same_areas(splits, monkeypa
     assert events == ["held", "freed"] * 2
 
 
+def test_a_large_forest_keeps_no_nodes_per_row_and_is_the_same_forest(splits, monkeypatch):
+    with training.training_set(split(splits, "train"), SELECTED_FEATURES) as encoded:
+        small = encoded.fit(SMALL_FORESTS.classifier(5, 5))
+        monkeypatch.setattr(training, "_MAX_REMEMBERED_NODES", 1_000)
+        large = encoded.fit(SMALL_FORESTS.classifier(5, 5))
+    assert [model.stages[-1].getCacheNodeIds() for model in (small, large)] == [True, False]
+    assert_same_rows(training.score(large, splits, "flight_id"), training.score(small, splits, "flight_id").collect())
+
+
 def test_ties_between_settings_go_to_the_smaller_model():
     assert tuning.best_setting({(4, 10): 0.7, (2, 50): 0.7, (2, 100): 0.7, (2, 10): 0.6}) == (2, 50)
 
