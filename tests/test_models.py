@@ -131,6 +131,15 @@ def test_a_cut_tree_scores_like_one_fitted_to_that_depth(splits):
         assert nested == pytest.approx({depth: hard_area(tree, held_out) for depth, tree in fitted.items()})
 
 
+def test_a_forest_is_judged_like_mllib_does_without_shipping_its_objects(splits, monkeypatch):
+    with training.training_set(split(splits, "train"), SELECTED_FEATURES) as encoded:
+        strange = split(splits, "test").withColumn("origin", F.expr("IF(flight_id % 3 = 0, 'unseen', origin)"))
+        held_out, forest = encoded.encoder.transform(strange), encoded.fit_classifier(SMALL_FORESTS.classifier(8, 5))
+        expected = hard_area(forest, held_out)
+        monkeypatch.setattr(forest, "transform", lambda *arguments: pytest.fail("the model went to the tasks"))
+        assert nested_areas(forest, held_out, [8]) == pytest.approx({8: expected})
+
+
 def test_every_forest_of_the_grid_scores_like_a_separate_fit(splits):
     train, grid = split(splits, "train"), tuning.ForestGrid(depths=(4, 7), sizes=(3, 8))
     fold_of_row, separate = F.floor(draw("fold") * 2), defaultdict(float)
