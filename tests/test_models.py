@@ -177,6 +177,18 @@ def test_a_large_forest_keeps_no_nodes_per_row_and_is_the_same_forest(splits, mo
     assert_same_rows(training.score(large, splits, "flight_id"), training.score(small, splits, "flight_id").collect())
 
 
+def test_a_fold_is_encoded_once_for_all_its_models(splits, monkeypatch):
+    judged = []
+
+    def judge(model, held_out, depths):
+        judged.append(held_out.storageLevel.useDisk)
+        return nested_areas(model, held_out, depths)
+
+    monkeypatch.setattr(tuning, "nested_areas", judge)
+    tuning.cross_validate(split(splits, "train"), SELECTED_FEATURES, tuning.TreeGrid((2,), (400, 800)), folds=2)
+    assert judged == [True] * 4
+
+
 def test_ties_between_settings_go_to_the_smaller_model():
     assert tuning.best_setting({(4, 10): 0.7, (2, 50): 0.7, (2, 100): 0.7, (2, 10): 0.6}) == (2, 50)
 
