@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.checks import expect_equal
+from offblock.operators.sizes import stored_bytes
 from offblock.plans.preparation import Preparation
 from offblock.plans.stages import write_counted
 from offblock.prepare import imputation
@@ -20,6 +22,10 @@ from offblock.threads import map_together
 
 MODEL_SETS = ("train", "validation", "test")
 
+# A published file is made from about this many stored bytes.
+_BYTES_PER_FILE = 32 << 20
+_MAX_FILES = 1 << 20
+
 # Each published table, with the dataset that it is described under. Chance divides train from validation.
 DATASETS = {
     "flights_with_weather": "flights_with_weather",
@@ -31,7 +37,7 @@ DATASETS = {
 
 def datasets(preparation: Preparation, test_year: int) -> dict[str, DataFrame]:
     """The tables to publish, by name. The flights are joined to their weather once for all four."""
-    combined = materialize(preparation.flights_with_weather(), "flights_with_weather")
+    combined = materialize(preparation.flights_with_weather(), "flights_with_weather", "zstd")
     splits = with_split(labelled_examples(imputation.filled(combined), ALL_FEATURES), test_year)
     return {"flights_with_weather": combined} | {name: split(splits, name) for name in MODEL_SETS}
 
@@ -45,7 +51,7 @@ def publish_together(store: TableStore, tables: Mapping[str, DataFrame], edition
     """Replace all tables in one commit, each in few files, and check what a plain reader then finds at its path."""
     spark = store.spark
     with store.transaction() as changes:
-        map_together(spark, lambda name: write_counted(changes, name, tables[name], compact=True), tables)
+        map_together(spark, lambda name: write_counted(changes, name, _in_few_files(tables[name])), tables)
 
     def check(name: str) -> None:
         found = spark.read.parquet(store.fixed_path(name))
@@ -73,5 +79,10 @@ def describe(store: TableStore) -> DataFrame:
     )
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Stored rows need no shuffle for that: each task reads several of their files."""
+    return rows.coalesce(min(max(math.ceil(stored_bytes(rows) / _BYTES_PER_FILE), 1), _MAX_FILES))
+
+
 def _listing(store: TableStore) -> str:
     return repr([Location(store.spark, store.fixed_path(name)).matches() for name in DATASETS])

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from offblock.operators.asof import AsOf
 from offblock.operators.keyed import look_up
 from offblock.operators.sizes import MIN_PIECE_ROWS_SETTING, SMALL_BYTES_SETTING
+from offblock.plans import publication
 from offblock.plans.preparation import Preparation
-from offblock.prepare import airports
+from offblock.prepare import airports, weather
 from offblock.prepare.jobs import flights_with_weather
 from offblock.reports import jobs as reports
+from offblock.sources.store import TableStore
 from tests.support import assert_as_defined, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -103,3 +105,12 @@ def test_only_the_rows_of_a_crowded_piece_are_aggregated(spark):
     for plan in (asof_plan(spark, "id", "least(id, 500)"), asof_plan(spark, "least(id, 500)", "id")):
         assert "LeftAnti" in plan and "LeftSemi" in below(plan, "Aggregate")
         assert "LeftAnti" not in below(plan, "Aggregate")
+
+
+def test_the_whole_join_moves_no_coded_text_and_publishing_adds_no_shuffle(spark, small, tmp_path, monkeypatch):
+    preparation = Preparation(spark, small)
+    assert columns_read(plan_of(preparation.flights_with_weather())).isdisjoint(weather.CODED_COLUMNS)
+    tables, plans, write = publication.datasets(preparation, 2019), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: (plans.append(plan_of(to._df)), write(to, path)))
+    publication.publish_together(TableStore(spark, str(tmp_path)), tables, "first")
+    assert ["Exchange" in plan for plan in plans] == [False] * 4
