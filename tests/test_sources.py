@@ -158,6 +158,14 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert ids(TableStore(spark, str(tmp_path)).read("numbers")) == [0]
 
 
+def test_a_merge_writes_each_small_partition_as_one_file(spark, tmp_path):
+    rows, store = spark.range(600_000).selectExpr("id", "md5(string(id)) AS text"), TableStore(spark, str(tmp_path))
+    with store.transaction() as tables:
+        tables.append("added", rows, F.expr("id % 20"))
+        tables.replace_partitions("replaced", rows, F.expr("id % 20"))
+    assert [(len(store.read(name).inputFiles()), store.read(name).count()) for name in store] == [(20, 600_000)] * 2
+
+
 def test_partitions_are_replaced_appended_to_and_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
     store, parity = TableStore(spark, str(tmp_path)), F.expr("id % 2")
