@@ -86,7 +86,7 @@ def merge_fresh_weather(tables: Transaction, interleaved: DataFrame, zone_polygo
     A report is filed in every period in which it is fresh, so a cell can be joined on its own. Reports of all stations
     are kept, since any may become an airport's nearest.
     """
-    batch = materialize(interleaved, "batch")
+    batch = materialize(interleaved, "batch", "zstd")
     by_reports = _add_fresh_reports(tables, batch.where("report IS NOT NULL").select("report.*"), zone_polygons)
     legs = batch.where("leg IS NOT NULL").select("leg.*").distinct()
     _match_again(tables, legs, by_reports & stored_cells(tables, FRESH_WEATHER))
@@ -113,7 +113,7 @@ def _add_fresh_reports(tables: Transaction, reports: DataFrame, outlines: DataFr
     zones = materialize(weather.with_zones(weather.positions(reports), outlines), "station_zones")
     first, last = (layout.period_of(clock.from_epoch_minute(f"(local_minute + {age})")) for age in (0, FRESH_MINUTES))
     filed_reports = (
-        weather.localized(reports.distinct(), zones)
+        weather.localized(reports, zones)
         .where("local_minute IS NOT NULL")
         .select(*weather.IDENTITY, "local_minute", *FRESH_MEASURES, F.explode(F.sequence(first, last)).alias(PERIOD))
         .withColumn(BUCKET, layout.bucket_of("station"))

@@ -7,6 +7,7 @@ state is the stored table itself instead, of which a batch reads only the cells
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,11 @@ BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
+def _files_per_batch(waiting: int) -> int:
+    """As many as leave ``BACKLOG_BATCHES`` batches, and if possible no further one for a remainder."""
+    return max(min(math.ceil(waiting / BACKLOG_BATCHES), (waiting - 1) // (BACKLOG_BATCHES - 1)), 1)
+
+
 class StreamJob:
     """Keeps the store's table ``table`` current.
 
@@ -63,7 +69,7 @@ class StreamJob:
             # Spark streams only folders and patterns, so a file's name becomes a pattern that matches just it.
             folder, slash, name = pattern.rpartition("/")
             pattern = f"{folder}{slash}{{{name}}}"
-        per_batch = MAX_FILES_PER_BATCH if self._interval else max(waiting // BACKLOG_BATCHES, 1)
+        per_batch = MAX_FILES_PER_BATCH if self._interval else _files_per_batch(waiting)
         reader = self.store.spark.readStream.option("maxFilesPerTrigger", min(per_batch, MAX_FILES_PER_BATCH))
         # By default Spark would silently skip a file that is a week older than the newest that it has read.
         return reader.option("maxFileAge", "36500d").schema(schema).parquet(pattern)
