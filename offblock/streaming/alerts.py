@@ -7,9 +7,24 @@ from pyspark.sql import functions as F
 
 from offblock.incremental.cells import CELL, append_once
 from offblock.models import deployment
+from offblock.plans.preparation import Preparation
+from offblock.prepare.model_table import SELECTED_FEATURES, outside_year
+from offblock.sources.raw import Data
+from offblock.sources.store import TableStore
 from offblock.streaming.runner import StreamJob
 
 
+def fit_alert_model(store: TableStore, data: Data, test_year: int) -> DataFrame:
+    """Join the flights to their weather, fit a model outside the held-out year, and save it in the store.
+
+    Returns the working copy of the joined flights of all years, from which a backfill can feed the stream.
+    """
+    combined = Preparation(store.spark, data).stored(*SELECTED_FEATURES.table_columns, "fl_date")
+    with store.transaction() as tables:
+        deployment.save(tables, deployment.fit(outside_year(combined, test_year)))
+    return combined
+
+
 def arriving_flights(job: StreamJob, folder: str) -> DataFrame:
     """The flights with weather in a folder as a stream. Later files must have the columns of those that are there."""
     return job.files(folder, job.store.spark.read.parquet(folder).schema)

@@ -17,12 +17,12 @@ from offblock.incremental.cells import CELL, append_once
 from offblock.models import deployment
 from offblock.plans.preparation import Preparation
 from offblock.prepare import flights, weather
-from offblock.prepare.model_table import HELD_OUT_YEAR, LABEL, SELECTED_FEATURES, in_year, outside_year
+from offblock.prepare.model_table import HELD_OUT_YEAR, LABEL, in_year
 from offblock.sources.raw import Data, open_sources
 from offblock.sources.scratch import scratch_scope
 from offblock.sources.store import TableStore
 from offblock.streaming import merges
-from offblock.streaming.alerts import arriving_flights, raise_alerts
+from offblock.streaming.alerts import arriving_flights, fit_alert_model, raise_alerts
 from offblock.streaming.runner import StreamJob
 
 _FLIGHT_COLUMNS = (*flights.LEG_INPUTS, "origin")
@@ -117,8 +117,7 @@ def stream_delay_alerts(
     """
     store = TableStore(spark, output)
     if not deployment.has_model(store):
-        with scratch_scope(spark), store.transaction() as tables:
-            combined = Preparation(spark, data).stored(*SELECTED_FEATURES.table_columns)
-            deployment.save(tables, deployment.fit(outside_year(combined, test_year)))
+        with scratch_scope(spark):
+            fit_alert_model(store, data, test_year)
     job = StreamJob(store, "delay_alerts", interval)
     return raise_alerts(job, in_year(arriving_flights(job, arrivals), test_year))
