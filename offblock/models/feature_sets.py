@@ -10,7 +10,7 @@ from offblock.models import deployment, metrics
 from offblock.prepare.flights import dated
 from offblock.prepare.model_table import SELECTED_FEATURES, Features, in_year, outside_year
 from offblock.sources.scratch import materialize
-from offblock.threads import map_together
+from offblock.threads import map_within_memory
 
 _KNOWN_CATEGORIES = ("known_arr_del15", *[name for name in SELECTED_FEATURES.categories if name != "pr_arr_del15"])
 _SCHEDULE_NUMBERS = ("departures", "carrier_delay_seconds")
@@ -50,5 +50,6 @@ def compare(flights: DataFrame, test_year: int) -> DataFrame:
         model = deployment.fit(outside_year(flights, test_year), FEATURE_SETS[name])
         return deployment.score(model, in_year(flights, test_year))
 
-    scored = map_together(flights.sparkSession, scores, FEATURE_SETS)
+    held_bytes = flights.count() * len(FEATURE_SETS) * deployment.FIT_BYTES_PER_ROW
+    scored = map_within_memory(flights.sparkSession, scores, FEATURE_SETS, held_bytes)
     return metrics.compare(dict(zip(FEATURE_SETS, scored)), "feature_set")

@@ -8,16 +8,19 @@ import random
 from collections import defaultdict
 from contextlib import contextmanager
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from offblock import threads
 from offblock.checks import CheckFailed
 from offblock.features import jobs as features
-from offblock.models import alerting, classifiers, deployment, jobs, metrics, release, training, tuning
+from offblock.models import alerting, classifiers, deployment, feature_sets, jobs, metrics, release, training, tuning
 from offblock.models.nested import nested_areas
+from offblock.operators.ordered import with_neighbour
 from offblock.operators.sizes import SMALL_BYTES_SETTING
 from offblock.plans.jobs import STAGES, late_departure_end_to_end
 from offblock.plans.preparation import Preparation
@@ -163,7 +166,7 @@ def test_large_folds_are_held_one_at_a_time_with_the_same_areas(splits, monkeypa
         events.append("freed")
 
     monkeypatch.setattr(tuning, "training_set", watched)
-    monkeypatch.setattr(tuning, "_SIDE_BY_SIDE_BYTES", 1_000)
+    monkeypatch.setattr(threads, "_SIDE_BY_SIDE_BYTES", 1_000)
     assert tuning.cross_validate(train, SELECTED_FEATURES, grid, folds=2) == side_by_side
     assert events == ["held", "freed"] * 2
 
@@ -360,6 +363,14 @@ def test_hindsight_flatters_the_selected_features(spark, medium):
     assert areas["known_with_schedule"] > 0.6
 
 
+def test_comparing_feature_sets_links_the_legs_once(spark, messy, monkeypatch):
+    monkeypatch.setattr(feature_sets, "compare", lambda flights, year: flights.select("flight_id", "pr_arr_del15"))
+    with mock.patch("offblock.prepare.flights.with_neighbour", wraps=with_neighbour) as link:
+        compared = jobs.feature_set_comparison(spark, messy)
+    assert link.call_count == 1
+    assert_same_rows(compared, defined("flights_clean", messy).project("flight_id, pr_arr_del15").fetchall())
+
+
 def test_the_whole_job_resumes_with_the_model_that_was_not_finished(spark, messy, tmp_path, monkeypatch):
     def run():
         return late_departure_end_to_end(spark, messy, str(tmp_path), forest_grid=SMALL_FORESTS, trees=FEW_TREES)
