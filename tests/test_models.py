@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import threading
 from collections import defaultdict
 from contextlib import contextmanager
 from fractions import Fraction
@@ -334,6 +335,19 @@ def test_the_backtest_beats_the_rule_year_after_year(spark, medium, examples):
         assert row.area_roc > row.baseline_area == pytest.approx(rule_area(year))
 
 
+def test_a_large_backtest_fits_one_year_at_a_time(spark, small, monkeypatch):
+    fitted = []
+
+    def fit_stump(flights):
+        fitted.append((threading.current_thread(), flights.count()))
+        return training.fit(flights, Features(("pr_arr_del15",)), DecisionTreeClassifier(maxDepth=1))
+
+    monkeypatch.setattr(deployment, "fit", fit_stump)
+    monkeypatch.setattr(threads, "_SIDE_BY_SIDE_BYTES", 1_000)
+    tested = sorted(jobs.yearly_backtest(spark, small).collect())
+    assert len(tested) == 4 and fitted == [(threading.current_thread(), row.train_rows) for row in tested]
+
+
 def test_thresholds_are_the_lowest_that_keep_their_budget(spark):
     scores = from_rows(
         spark, [(0, 0.9), (1, 0.8), (1, 0.6), (0, 0.6), (0, 0.3), (0, 0.1)], f"{LABEL} int, probability double"
