@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 
-from offblock.models import binning, classifiers, large_fits, training
+from offblock.models import binning, classifiers, large_fits, training, tuning
 from offblock.prepare.model_table import LABEL, Features
 from tests.support import settings
 
@@ -66,3 +66,16 @@ def test_other_settings_and_too_many_values_or_bins_are_left_to_mllib(spark, mon
     with settings(spark, ALWAYS):
         model = training.fit(flights(spark, 500), FEATURES, GBTClassifier(maxIter=1, maxDepth=1, **more))
     assert model.stages[-1].totalNumNodes == 3
+
+
+def test_a_tuned_tree_from_blocks_has_the_areas_and_scores_of_mllib(spark, monkeypatch):
+    train, grid = flights(spark, 6_000, places=200), tuning.TreeGrid((2, 5), (40,))
+
+    def tuned() -> tuple[dict, list[float]]:
+        deep = training.fit(train, FEATURES, grid.classifier(12, 400))
+        return tuning.cross_validate(train, FEATURES, grid, folds=2), chances(deep, flights(spark, 2_000, places=250))
+
+    expected = tuned()
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda *arguments: pytest.fail("rows were fitted one by one"))
+    with settings(spark, ALWAYS):
+        assert tuned() == expected
