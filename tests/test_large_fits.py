@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 
-from offblock.models import binning, classifiers, large_fits, training, tuning
+from offblock.models import bagging, binning, classifiers, large_fits, training, tuning
+from offblock.models.nested import nested_areas
 from offblock.prepare.model_table import LABEL, Features
 from tests.support import settings
 
@@ -79,3 +81,24 @@ def test_a_tuned_tree_from_blocks_has_the_areas_and_scores_of_mllib(spark, monke
     monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda *arguments: pytest.fail("rows were fitted one by one"))
     with settings(spark, ALWAYS):
         assert tuned() == expected
+
+
+def test_a_forest_from_blocks_is_as_near_to_mllib_as_another_seed_is(spark, monkeypatch):
+    grid, new = tuning.ForestGrid(), flights(spark, 2_000, places=15)
+    with training.training_set(flights(spark, 6_000), FEATURES) as encoded:
+        expected, reseeded = (np.array(chances(encoded.fit(grid.classifier(5, 60).setSeed(n)), new)) for n in (1, 2))
+        monkeypatch.setattr(RandomForestClassifier, "fit", lambda *arguments: pytest.fail("fitted row by row"))
+        with settings(spark, ALWAYS):
+            deep = encoded.fit(grid.classifier(5, 60))
+            monkeypatch.setattr(binning, "_TASK_ROWS", 2_000)
+            shallow = encoded.fit_classifier(grid.classifier(3, 60))
+        held_out = encoded.encoder.transform(new)
+    assert np.abs(chances(deep, new) - expected).mean() < 1.5 * np.abs(reseeded - expected).mean()
+    assert nested_areas(deep.stages[-1], held_out, [3]) == nested_areas(shallow, held_out, [3])
+
+
+def test_each_tree_draws_its_own_sample_with_replacement():
+    keys, salts = np.split(np.random.default_rng(1).integers(2**64, size=200_020, dtype=np.uint64), [200_000])
+    times = np.array([bagging.times_drawn(keys, salt) for salt in salts])
+    assert (times.mean(), (times == 0).mean()) == pytest.approx((1, np.exp(-1)), abs=0.003)
+    assert np.cov(times) == pytest.approx(np.eye(20), abs=0.02)
