@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.attention import Network, Reading, Shape, Windows
-from offblock.llm.batches import offsets_from, whole_text
+from offblock.llm.batches import offsets_from, use_small_batches, whole_text
 from offblock.llm.pieces import PieceModel
 from offblock.llm.word_blocks import SPELLING_COLUMNS, in_blocks, pieces_of, words_of
 from offblock.sources.scratch import materialize
@@ -90,7 +90,9 @@ def score_documents(
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), is_held_out, whole_text("text").alias("text"))
     size = rows.agg(F.zeroifnull(F.sum(F.octet_length("text") + training.shape.window))).first()[0]
     copies = max(math.ceil(size / training.block_bytes / training.phases), 1)
-    blocks = materialize(in_blocks(rows, tokenizer, copies * training.phases), "piece-blocks")
+    # A block is a row of many megabytes, so a file and a batch hold one each, however many a task works through.
+    use_small_batches(documents.sparkSession)
+    blocks = materialize(in_blocks(rows, tokenizer, copies * training.phases), "piece-blocks", file_rows=1)
 
     texts, words, distinct_words = _training_totals(blocks)
     network = Network(_piece_counts(blocks, tokenizer.size), texts, training.shape, tokenizer.continuing_pieces())

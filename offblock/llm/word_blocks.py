@@ -144,6 +144,9 @@ class _Words:
         bucket_of = np.fromiter(map(zlib.crc32, encoded), np.int64) % buckets
         self.order = np.argsort(bucket_of.astype(np.min_scalar_type(buckets)), kind="stable")
         self.buckets = bucket_of[self.order]
+        # Arrow would keep the room of these copies of the text for as long as the worker lives.
+        del block, split
+        pa.default_memory_pool().release_unused()
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

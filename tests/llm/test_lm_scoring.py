@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import itertools
 import math
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offblock.llm import jobs
+from offblock.llm import jobs, lm_scoring
 from offblock.llm.attention import BOUNDARY, UNSEEN, Network, Shape, Windows
 from offblock.llm.definitions import WORD_FREQUENCY_SCORES
 from offblock.llm.lm_scoring import Training, score_documents
@@ -144,3 +146,16 @@ def test_odd_rows_have_exact_counts_and_finite_scores(spark, pieces, held_out):
 def test_a_corpus_may_be_empty(spark, pieces, kept, count):
     scores = score_documents(odd_documents(spark).where(kept), pieces, F.lit(False), BRIEF)
     assert [(row.n_tokens, row.train_tokens) for row in scores.collect()] == [(1, count)] * count
+
+
+def test_a_task_reads_and_hands_over_one_large_block_at_a_time(spark, documents, pieces):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    with mock.patch.object(lm_scoring, "_scored", wraps=lm_scoring._scored) as scored:
+        score_documents(documents.where("doc_id < 200"), pieces, F.lit(False), BRIEF)
+    blocks = scored.call_args.args[0]
+    per_file = [count for _, count in blocks.groupBy("_metadata.file_path").count().collect()]
+    assert len(per_file) > 2 and set(per_file) == {1}
+
+    full_sized = blocks.coalesce(1).selectExpr("repeat('x', int(4000000 + block))")
+    sizes = full_sized.mapInArrow(lambda batches: (pa.record_batch({"n": [len(each)]}) for each in batches), "n long")
+    assert [row.n for row in sizes.collect()] == per_file
