@@ -11,8 +11,8 @@ probability that a word ends.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -25,6 +25,8 @@ BOUNDARY, UNSEEN = 0, 1
 _NO_TARGET = -1
 _MAX_LOGIT = 30.0
 _WINDOWS_AT_ONCE = 1024
+_ROWS_ADDED_AT_ONCE = 2048
+_CACHE_LINE = 64
 
 # Keeps the steps of parameters small that hardly ever get a gradient, such as those of rare tokens.
 _ADAM_FLOOR = 1e-4
@@ -53,21 +55,23 @@ class Windows:
         counts = lengths // shape.stride + 1
         slots, firsts = offsets_from(lead + counts * shape.stride), offsets_from(counts)[:-1]
         stream = np.full(max(slots[-1], shape.window + 1), _NO_TARGET, np.int32)
-        for slot, text in zip(slots[:-1], np.split(tokens, offsets_from(lengths)[1:-1])):
-            stream[slot : slot + lead + len(text) + 1] = BOUNDARY
-            stream[slot + lead : slot + lead + len(text)] = text
+        for place, (first, last) in zip((slots + lead).tolist(), pairwise(offsets_from(lengths).tolist())):
+            end = place + last - first
+            stream[place - lead : place] = stream[end] = BOUNDARY
+            stream[place:end] = tokens[first:last]
         self.target_offsets = offsets_from(lengths + 1)
         self.owners = np.repeat(np.arange(len(lengths)), counts)
         self._starts = slots[self.owners] + (np.arange(len(self.owners)) - firsts[self.owners]) * shape.stride
-        self._spans = sliding_window_view(stream, shape.window + 1)
+        # As one opaque item, a window is copied in one move.
+        self._spans = sliding_window_view(stream, shape.window + 1).view(f"V{4 * (shape.window + 1)}")[:, 0]
 
     def __len__(self) -> int:
         return len(self.owners)
 
     def __getitem__(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The input tokens of the windows and the targets of their last positions, negative past a text's end."""
-        spans = self._spans[self._starts[chosen]]
-        return np.maximum(spans[:, :-1], BOUNDARY), spans[:, -self._stride :]
+        spans = self._spans[self._starts[chosen]].view(np.int32).reshape(-1, self._spans.itemsize // 4)
+        return np.maximum(spans, BOUNDARY)[:, :-1].astype(np.intp), spans[:, -self._stride :].astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -97,10 +101,114 @@ class Reading:
         closings = np.append(self.breaks, self.breaks.dtype.type(0))
         closings[self.firsts] = 0
         logs = np.add.reduceat(self.logs, starts) - self.breaks[starts] + closings[bounds[1:]]
-        is_one_word = (lengths > 0) & self.opens[starts] & (np.add.reduceat(self.opens, starts, dtype=np.int32) == 1)
+        is_one_word = (lengths > 0) & self.opens[starts]
+        opens_within = self.opens.copy()
+        opens_within[starts] = False
+        is_one_word[np.searchsorted(starts, np.flatnonzero(opens_within)) - 1] = False
         return np.where(is_one_word, logs, -np.inf)
 
 
+class _Workspace:
+    """Arrays that one batch after another computes in, so that none has to allocate them anew."""
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self._dtype, self._arrays, self._counting = dtype, {}, np.arange(0)
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        """An array that overwrites the last one of this name. It begins on a cache line."""
+        size = math.prod(shape)
+        if name not in self._arrays or len(self._arrays[name]) < size:
+            room = np.empty(size + size // 8 + _CACHE_LINE, self._dtype)
+            self._arrays[name] = room[-room.ctypes.data % _CACHE_LINE // room.itemsize :]
+        return self._arrays[name][:size].reshape(shape)
+
+    def counting(self, size: int) -> np.ndarray:
+        if len(self._counting) < size:
+            self._counting = np.arange(size)
+        return self._counting[:size]
+
+    def product(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.matmul(left, right, out=self.array(name, *left.shape[:-1], right.shape[-1]))
+
+    def rows(self, name: str, table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        # In its default mode, ``take`` would fill a copy first.
+        return table.take(chosen, axis=0, out=self.array(name, *chosen.shape, table.shape[1]), mode="clip")
+
+
+class _Softmaxes:
+    """For the states before some targets, the softmax over all classes and that over the tokens of the target's class.
+
+    The targets are sorted by class, and all softmaxes lie in one array, so that most steps need no call per class.
+    A target is a column there, so that the sums over its few outputs run along long rows.
+    """
+
+    def __init__(
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        classes: np.ndarray,
+        class_starts: np.ndarray,
+        space: _Workspace,
+    ) -> None:
+        order = np.argsort(classes, kind="stable")
+        firsts = np.searchsorted(classes.take(order), np.arange(len(class_starts), dtype=classes.dtype))
+        self._unused, self._order, firsts = order[: firsts[0]], order[firsts[0] :], firsts - firsts[0]
+        count, sizes, columns = len(self._order), np.diff(class_starts), np.diff(firsts)
+        places = offsets_from(sizes * columns) + len(sizes) * count
+        self._weights, self._space, self._states = weights, space, space.rows("term", states, self._order)
+        self._shares, self._totals = space.array("shares", places[-1]), space.array("totals", 2, count)
+        self._class_shares = self._shares[: places[0]].reshape(len(sizes), count)
+
+        # Each softmax's weights, their rows, its targets' rows, its shares, and their totals.
+        self._parts = [("classes", slice(None), slice(count), self._class_shares, self._totals[0])]
+        bounds = (pairwise(each.tolist()) for each in (class_starts, firsts, places))
+        for (start, end), (first, last), (place, stop) in zip(*bounds):
+            if last > first:
+                rows, shares = slice(first, last), self._shares[place:stop].reshape(end - start, -1)
+                self._parts.append(("tokens", slice(start, end), rows, shares, self._totals[1, rows]))
+        origins = [np.arange(len(sizes)) * count, places[:-1] - class_starts[:-1] * columns - firsts[:-1]]
+        self._picks = np.repeat(origins, columns, axis=1)
+        self._picks += space.counting(count)
+        self._picks[1] += targets.take(self._order) * columns.repeat(columns)
+
+        for name, outputs, rows, shares, _ in self._parts:
+            np.matmul(weights[name][outputs], self._states[rows].T, out=shares)
+        _bounded_exp(self._shares)
+        for *_, shares, totals in self._parts:
+            _column_sums(shares, totals)
+        self._picked = self._shares.take(self._picks)
+
+    def logs(self) -> np.ndarray:
+        """The natural log probability of each target, or 0."""
+        return self._unsorted(np.add(*np.log(self._picked / self._totals)))
+
+    def logs_of_first(self, classes: int) -> np.ndarray:
+        """The natural log probability of any token of the first so many classes in each target's place, or 0."""
+        return self._unsorted(np.log(self._class_shares[:classes].sum(axis=0) / self._totals[0]))
+
+    def backward(self, gradients: Weights) -> np.ndarray:
+        """Add the loss's gradient to that of the output weights, and give that of the states. Uses up the shares."""
+        count, width = self._states.shape
+        size, space = count + len(self._unused), self._space
+        d_sorted = {"classes": space.array("sum", size, width), "tokens": space.array("states", size, width)}
+        self._shares[self._picks] = self._picked - self._totals
+        for name, outputs, rows, shares, totals in self._parts:
+            shares /= totals
+            gradients[name][outputs] += shares @ self._states[rows]
+            np.matmul(shares.T, self._weights[name][outputs], out=d_sorted[name][rows])
+        d_sorted["classes"][:count] += d_sorted["tokens"][:count]
+        d_sorted["classes"][count:] = 0
+        back = np.full(size, count)
+        back[self._order] = space.counting(count)
+        return space.rows("states", d_sorted["classes"], back)
+
+    def _unsorted(self, values: np.ndarray) -> np.ndarray:
+        unsorted = np.zeros(len(self._order) + len(self._unused), values.dtype)
+        unsorted[self._order] = values
+        return unsorted
+
+
 class Network:
     """The model for the pieces that occur so often in training. Its parameters are one flat array, passed in.
 
@@ -133,7 +241,6 @@ class Network:
             "classes": (len(self._class_starts) - 1, shape.width),
             "tokens": (len(self._counts), shape.width),
         }
-        self._embedding_places = np.arange(len(self._counts) * shape.width).reshape(-1, shape.width)
 
     def named(self, parameters: np.ndarray) -> Weights:
         """Views of the parts of a flat array of parameters or gradients."""
@@ -158,18 +265,24 @@ class Network:
 
         The rates are lowered for small batches, by the root of their size, and while the mean gradient warms up.
         """
-        parameters, (gradient, mean, square) = parameters.copy(), np.zeros((3, len(parameters)), parameters.dtype)
+        parameters, space = parameters.copy(), _Workspace(parameters.dtype)
+        gradient, mean, square, change = np.zeros((4, len(parameters)), parameters.dtype)
         weights, gradients = self.named(parameters), self.named(gradient)
         batches = np.array_split(np.random.default_rng(seed).permutation(len(windows)), len(rates))
         for step, (batch, rate) in enumerate(zip(batches[: len(windows)], rates), 1):
             gradient[:] = 0
             for part in np.array_split(batch, max(round(len(batch) / _WINDOWS_AT_ONCE), 1)):
-                self.log_probabilities(weights, *windows[part], gradients)
+                self._run(weights, *windows[part], gradients, space)
             gradient /= len(batch)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+            np.subtract(gradient, mean, out=change)
+            mean += np.multiply(change, 0.1, out=change)
+            gradient *= gradient
+            gradient -= square
+            square += np.multiply(gradient, 0.01, out=gradient)
             scale = math.sqrt((1 - 0.99**step) * min(len(batch) / _WINDOWS_AT_ONCE, 1))
-            parameters -= float(rate * scale) * mean / (np.sqrt(square) + _ADAM_FLOOR)
+            np.multiply(mean, float(rate * scale), out=change)
+            change /= np.add(np.sqrt(square, out=gradient), _ADAM_FLOOR, out=gradient)
+            parameters -= change
         return parameters
 
     def score(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:
@@ -180,101 +293,88 @@ class Network:
         """Predict every token of the texts once. Unseen pieces share their token's probability."""
         weights, size, done = self.named(parameters), windows.target_offsets[-1], 0
         reading = Reading(*np.empty((2, size), parameters.dtype), np.empty(size, bool), windows.target_offsets[:-1])
+        space = _Workspace(parameters.dtype)
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             inputs, targets = windows[start : start + _WINDOWS_AT_ONCE]
-            breaks, is_target = np.empty(targets.shape, parameters.dtype), targets >= 0
-            logs, tokens = self.log_probabilities(weights, inputs, targets, breaks=breaks), targets[is_target]
+            predicted, is_target = self._run(weights, inputs, targets, None, space), targets.ravel() >= 0
+            tokens = targets.ravel()[is_target]
             part = slice(done, done + len(tokens))
-            reading.logs[part] = logs[is_target] - (tokens == UNSEEN) * self._log_unseen_pieces
-            reading.breaks[part], reading.opens[part] = breaks[is_target], tokens < self._opening_tokens
+            reading.logs[part] = predicted.logs()[is_target]
+            reading.logs[part][tokens == UNSEEN] -= np.float64(self._log_unseen_pieces)
+            reading.breaks[part] = predicted.logs_of_first(self._opening_classes)[is_target]
+            reading.opens[part] = tokens < self._opening_tokens
             done = part.stop
         return reading
 
     def log_probabilities(
-        self,
-        weights: Weights,
-        inputs: np.ndarray,
-        targets: np.ndarray,
-        gradients: Weights | None = None,
-        breaks: np.ndarray | None = None,
+        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
     ) -> np.ndarray:
-        """The natural log probability of each target, or 0. Adds the gradient of their negated sum to ``gradients``.
+        """The natural log probability of each target, or 0. Adds the gradient of their negated sum to ``gradients``."""
+        space = _Workspace(weights["embedding"].dtype)
+        return self._run(weights, inputs, targets, gradients, space).logs().reshape(targets.shape)
 
-        ``breaks`` receives, for each target, the log probability that the word before it goes no further.
+    def _run(
+        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, gradients: Weights | None, space: _Workspace
+    ) -> _Softmaxes:
+        """Predict the targets, and if wanted add the loss's gradient, which overwrites arrays once they have served.
 
         With a single head, the key projection folds into the query's and the value projection can follow the
         attention, so the embeddings serve as both keys and values.
         """
         by_window, width = (*targets.shape, self.shape.width), self.shape.width
-        embedded = weights["embedding"].take(inputs, axis=0)
-        current = embedded[:, -self.shape.stride :].reshape(-1, width)
-        queries = (current @ weights["query"]).reshape(by_window)
-        attention = _bounded_exp(queries @ embedded.transpose(0, 2, 1) + weights["position"])
+        embedded = space.rows("embedded", weights["embedding"], inputs)
+        current = space.array("current", targets.size, width)
+        current.reshape(by_window)[:] = embedded[:, -self.shape.stride :]
+        queries = space.product("queries", current, weights["query"]).reshape(by_window)
+        attention = space.product("attention", queries, embedded.mT)
+        attention += weights["position"]
+        _bounded_exp(attention)
         attention *= self._is_visible
         attention /= _row_sums(attention)
-        context = (attention @ embedded).reshape(-1, width)
-        gates = context @ weights["gate"] + 1
-        states = current * gates + context @ weights["value"]
+        context = space.product("context", attention, embedded).reshape(-1, width)
+        gates = space.product("gates", context, weights["gate"])
+        gates += 1
+        states = np.multiply(current, gates, out=space.array("states", *gates.shape))
+        states += space.product("term", context, weights["value"])
         # The last number of a state is constant, which makes the last column of the output weights their bias.
         states[:, -1] = 1
 
-        logs, d_states = self._predict(weights, states, targets.ravel(), gradients, breaks)
+        classes = self._class_of.take(targets, mode="clip")
+        classes[targets < 0] = _NO_TARGET
+        predicted = _Softmaxes(weights, states, targets.ravel(), classes.ravel(), self._class_starts, space)
         if gradients is not None:
+            d_states = predicted.backward(gradients)
             d_states[:, -1] = 0
-            d_gates = d_states * current
             gradients["value"] += context.T @ d_states
+            d_current = np.multiply(d_states, gates, out=gates)
+            d_context = space.product("sum", d_states, weights["value"].T)
+            d_gates = np.multiply(d_states, current, out=d_states)
             gradients["gate"] += context.T @ d_gates
-            d_context = (d_states @ weights["value"].T + d_gates @ weights["gate"].T).reshape(by_window)
-            d_scores = d_context @ embedded.transpose(0, 2, 1) * attention
-            d_scores -= attention * _row_sums(d_scores)
+            d_context += space.product("term", d_gates, weights["gate"].T)
+            d_context = d_context.reshape(by_window)
+            d_embedded = space.product("shares", attention.mT, d_context)
+            d_scores = space.product("states", d_context, embedded.mT)
+            d_scores *= attention
+            d_scores -= np.multiply(attention, _row_sums(d_scores), out=attention)
             gradients["position"] += d_scores.sum(axis=0)
-            d_queries = (d_scores @ embedded).reshape(-1, width)
+            d_queries = space.product("attention", d_scores, embedded).reshape(-1, width)
             gradients["query"] += current.T @ d_queries
-            d_embedded = attention.transpose(0, 2, 1) @ d_context + d_scores.transpose(0, 2, 1) @ queries
-            d_current = d_states * gates + d_queries @ weights["query"].T
+            d_current += space.product("term", d_queries, weights["query"].T)
+            d_embedded += space.product("embedded", d_scores.mT, queries)
             d_embedded[:, -self.shape.stride :] += d_current.reshape(by_window)
-            places = self._embedding_places.take(inputs, axis=0)
-            np.add.at(gradients["embedding"].ravel(), places.ravel(), d_embedded.ravel())
-        return logs.reshape(targets.shape)
+            _add_rows(gradients["embedding"], inputs.ravel(), d_embedded.reshape(-1, width), space)
+        return predicted
 
-    def _predict(
-        self,
-        weights: Weights,
-        states: np.ndarray,
-        targets: np.ndarray,
-        gradients: Weights | None,
-        breaks: np.ndarray | None,
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probabilities of the targets given the states before them, and if wanted the gradient of those."""
-        classes = np.where(targets >= 0, self._class_of.take(targets), np.int16(_NO_TARGET))
-        order, counting = np.argsort(classes, kind="stable"), np.arange(len(targets))
-        states, logs = states.take(order, axis=0), np.zeros(len(order), states.dtype)
-        d_states = None if gradients is None else np.zeros_like(states)
-        for name, outputs, rows, chosen in self._softmaxes(classes[order].astype(np.int64), targets[order]):
-            # A target is a column here, so that the sums over its few outputs run along long rows.
-            shares = _bounded_exp(weights[name][outputs] @ states[rows].T)
-            picks, totals = chosen * len(chosen) + counting[: len(chosen)], shares.sum(axis=0)
-            picked = shares.take(picks)
-            logs[rows] += np.log(picked / totals)
-            if breaks is not None and name == "classes":
-                breaks.put(order[rows], np.log(shares[: self._opening_classes].sum(axis=0) / totals))
-            if gradients is not None:
-                shares.ravel()[picks] = picked - totals
-                shares /= totals
-                gradients[name][outputs] += shares @ states[rows]
-                d_states[rows] += shares.T @ weights[name][outputs]
-        back = np.empty_like(order)
-        back[order] = counting
-        return logs[back], None if gradients is None else d_states.take(back, axis=0)
-
-    def _softmaxes(self, classes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For targets sorted by class: each softmax's weights, their rows, its targets' rows, and their outputs."""
-        firsts = np.searchsorted(classes, np.arange(len(self._class_starts))).tolist()
-        yield "classes", slice(None), slice(firsts[0], None), classes[firsts[0] :]
-        starts = self._class_starts.tolist()
-        for first, last, start, end in zip(firsts, firsts[1:], starts, starts[1:]):
-            if last > first and end > start + 1:
-                yield "tokens", slice(start, end), slice(first, last), targets[first:last] - start
+
+def _add_rows(table: np.ndarray, chosen: np.ndarray, rows: np.ndarray, space: _Workspace) -> None:
+    """Add each row to the chosen one of the table. Read as complex numbers, two columns are added at once."""
+    if table.shape[1] % 2 == 0:
+        pair = np.result_type(table, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    places = space.counting(table.size).reshape(table.shape)
+    for start in range(0, len(chosen), _ROWS_ADDED_AT_ONCE):
+        part = slice(start, start + _ROWS_ADDED_AT_ONCE)
+        np.add.at(table.ravel(), places.take(chosen[part], axis=0).ravel(), rows[part].ravel())
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
@@ -282,6 +382,11 @@ def _bounded_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 
 
+def _column_sums(matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Sums over the rows. Over short rows ``einsum`` is faster, but ``sum`` adds a lone column more exactly."""
+    return np.einsum("ij->j", matrix, out=out) if len(out) > 1 else matrix.sum(axis=0, out=out)
+
+
 def _row_sums(matrices: np.ndarray) -> np.ndarray:
     """Sums over the last axis, kept. For so short an axis a product is several times faster than ``sum``."""
     length = matrices.shape[-1]

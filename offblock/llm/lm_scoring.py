@@ -1,8 +1,9 @@
 """Scoring documents with a causal self-attention model that is trained on the corpus itself, beside a word baseline.
 
 Training passes once over *all* training text, in a few ``phases``. In each, tasks train copies of the model on their
-own blocks, and the copies are averaged in a tree (McDonald, Hall and Mann, 2010). Only the averaged model and one count
-per subword id leave the executors. The blocks lie in shared storage, so a lost executor costs only its running tasks.
+own blocks, and the copies are averaged in a tree (McDonald, Hall and Mann, 2010). Only the averaged model, one count
+per subword id and one file name per block leave the executors. The blocks lie in shared storage, so a lost executor
+costs only its running tasks.
 
 The model predicts words. Its network spells the next one in subwords, given those before it, but is too small to
 remember a vocabulary, and pays for every subword of a long or foreign word. So each word's probability is interpolated
@@ -98,8 +99,11 @@ def score_documents(
     network = Network(_piece_counts(blocks, tokenizer.size), texts, training.shape, tokenizer.continuing_pieces())
     parameters = network.initial(training.seed)
     schedule = np.linspace(training.rate, 0, training.phases * training.steps, endpoint=False)
+    # Blocks are chosen by their files, so that those of other phases get no task and no Python worker.
+    file_name = F.col("_metadata.file_name")
+    files = blocks.select("block", file_name).collect()
     for phase, rates in enumerate(np.split(schedule, training.phases)):
-        of_phase = blocks.where(F.col("block").between(phase * copies, (phase + 1) * copies - 1))
+        of_phase = blocks.where(file_name.isin([name for block, name in files if block // copies == phase]))
         parameters = _train_phase(of_phase, copies, network, parameters, rates)
 
     tokens, distinct = words + texts, distinct_words + (texts > 0)
@@ -133,8 +137,8 @@ def _piece_counts(blocks: DataFrame, size: int) -> np.ndarray:
 
 
 def _windows(block: pa.RecordBatch, network: Network, is_chosen: np.ndarray) -> Windows:
-    lengths, pieces = block["n_pieces"].flatten().to_numpy(), pieces_of(block)
-    return Windows(network.token_of_piece[pieces[np.repeat(is_chosen, lengths)]], lengths[is_chosen], network.shape)
+    lengths = block["n_pieces"].flatten().to_numpy()[is_chosen]
+    return Windows(pieces_of(block, is_chosen, network.token_of_piece), lengths, network.shape)
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +161,7 @@ def _train_phase(blocks: DataFrame, copies: int, network: Network, start: np.nda
         windows = group["windows"].to_numpy().sum()
         return pa.table({"copy": group["parent"][:1], "windows": [windows], "weighted": [weighted.tobytes()]})
 
-    texts = blocks.select("block", "held_out", "n_pieces", *SPELLING_COLUMNS)
+    texts = blocks.select("block", "held_out", "n_words", "n_pieces", *SPELLING_COLUMNS)
     sums, left = texts.mapInArrow(train_copies, _COPIES), copies
     while left > 1:
         grouped = sums.withColumn("parent", F.expr(f"copy DIV {_COPIES_PER_SUM}")).groupBy("parent")

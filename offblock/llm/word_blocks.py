@@ -8,15 +8,14 @@ no task or broadcast ever holds the whole vocabulary.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.batches import offsets_from, offsets_of
+from offblock.llm.batches import hashed, offsets_from, offsets_of, slices_of, utf8_of
 from offblock.llm.pieces import PieceModel
 
 # How the subword ids of a block are packed.
@@ -33,6 +32,8 @@ _BLOCKS = (
     "train_piece_counts array<long>, new_words long"
 )
 _WORDS_AT_ONCE = 1 << 16
+_SPLIT_BYTES = 1 << 18
+_HASH_BASE = 0x01000193
 
 
 def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataFrame:
@@ -43,12 +44,13 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
     :func:`pieces_of` and :func:`words_of` unpack its texts, and ``train_piece_counts`` counts each id in training ones.
     Over all blocks, ``new_words`` adds up to the distinct words of training. Words have A to Z in lower case.
     """
-    if tokenizer.size > np.iinfo(PIECE).max:
-        raise ValueError(f"the vocabulary has {tokenizer.size} pieces, more than a block can pack")
+    # Tasks that need only the size are spared loading the tokenizer.
+    vocabulary = tokenizer.size
+    if vocabulary > np.iinfo(PIECE).max:
+        raise ValueError(f"the vocabulary has {vocabulary} pieces, more than a block can pack")
 
     def ask_for_words(block: pa.Table) -> pa.Table:
         words = _Words(block, blocks)
-        train_counts = np.bincount(words.codes[np.repeat(words.is_training, words.n_words)], minlength=len(words.order))
         buckets, firsts = np.unique(words.buckets, return_index=True)
         listed = pa.ListArray.from_arrays(np.append(firsts, len(words.order)), words.distinct.take(words.order))
         return pa.table(
@@ -56,7 +58,7 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
                 "block": np.full(len(buckets), block["block"][0].as_py()),
                 "bucket": buckets,
                 "words": pc.binary_join(listed, " ").cast(pa.binary()),
-                "counts": _packed(train_counts[words.order].astype("<u4"), offsets_of(listed)),
+                "counts": _packed(words.train_counts().astype("<u4"), offsets_of(listed)),
             }
         )
 
@@ -67,37 +69,37 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
         totals = np.bincount(codes, _unpacked(questions["counts"], "<u4")).astype("<i8")
         parts = (coded.dictionary[at : at + _WORDS_AT_ONCE] for at in range(0, len(coded.dictionary), _WORDS_AT_ONCE))
         spelled = pa.concat_arrays([tokenizer.encode_batch(part.cast(pa.string()).to_pylist()) for part in parts])
-        spelled = spelled.take(codes)
+        pieces, bounds = utf8_of(_packed(spelled.values.to_numpy().astype(PIECE), offsets_of(spelled)).take(codes))
         is_first_block = np.arange(len(questions)) == questions["block"].to_numpy().argmin()
         answers = {
             "counts": _packed(totals[codes], offsets),
-            "lengths": _packed(np.diff(offsets_of(spelled)).astype("<u4"), offsets),
-            "pieces": _packed(spelled.values.to_numpy().astype(PIECE), offsets_of(spelled)[offsets]),
+            "lengths": _packed(np.diff(offsets_of(spelled)).astype("<u4")[codes], offsets),
+            "pieces": _packed(pieces, bounds[offsets]),
             "new_words": np.count_nonzero(totals) * is_first_block,
         }
         return pa.table({"block": questions["block"], "bucket": questions["bucket"], **answers})
 
     def assemble_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, answers = _Words(block, blocks), answers.sort_by("bucket")
-        places = np.argsort(words.order).astype(np.int32)[words.codes]
-        counts, firsts = _unpacked(answers["counts"], "<i8"), offsets_from(words.n_words)
+        place_of = np.empty(len(words.order), np.intp)
+        place_of[words.order] = np.arange(len(words.order))
+        places = place_of[words.codes]
+        counts = _unpacked(answers["counts"], "<i8")
         lengths, spellings = _unpacked(answers["lengths"], "<u4"), _unpacked(answers["pieces"], PIECE)
-        spelled = pa.ListArray.from_arrays(offsets_from(lengths), spellings).take(places)
-        pieces, n_pieces = spelled.values.to_numpy(), np.diff(offsets_of(spelled)[firsts])
-        owners = np.repeat(np.arange(len(block)), words.n_words)
+        piece_counts = np.bincount(spellings, np.repeat(words.train_counts(), lengths), vocabulary)
         row = {
             "block": block["block"][0].as_py(),
             "doc_id": pa.scalar(words.doc_ids.to_pylist(), pa.list_(pa.int64())),
             "held_out": ~words.is_training,
             "n_words": words.n_words,
-            "n_known_words": np.diff(offsets_from((counts > 0)[places])[firsts]),
-            "log_counts": np.bincount(owners, np.log10(counts + 1.0)[places], len(block)).astype(np.float64),
-            "n_pieces": n_pieces,
+            "n_known_words": words.sums((counts > 0)[places], np.int64),
+            "log_counts": words.sums(np.log10(counts + 1.0)[places], np.float64),
+            "n_pieces": words.sums(lengths[places], np.int64),
             "words": places.astype("<i4", copy=False).tobytes(),
             "counts": counts.tobytes(),
             "lengths": lengths.tobytes(),
             "spellings": spellings.tobytes(),
-            "train_piece_counts": np.bincount(pieces[np.repeat(words.is_training, n_pieces)], minlength=tokenizer.size),
+            "train_piece_counts": piece_counts.astype(np.int64),
             "new_words": answers["new_words"].to_numpy().sum(),
         }
         return pa.table({name: [value] for name, value in row.items()})
@@ -110,10 +112,11 @@ def in_blocks(documents: DataFrame, tokenizer: PieceModel, blocks: int) -> DataF
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble_block, _BLOCKS)
 
 
-def pieces_of(block: pa.RecordBatch) -> np.ndarray:
-    """The subword ids of all documents of one block, one after the other."""
+def pieces_of(block: pa.RecordBatch, is_chosen: np.ndarray, numbering: np.ndarray) -> np.ndarray:
+    """The subwords of the chosen documents of one block, one after the other, each id as its entry in ``numbering``."""
     offsets, spellings = offsets_from(_numbers(block, "lengths", "<u4")), _numbers(block, "spellings", PIECE)
-    return pa.ListArray.from_arrays(offsets, spellings).take(_numbers(block, "words", "<i4")).values.to_numpy()
+    words = _numbers(block, "words", "<i4")[np.repeat(is_chosen, block["n_words"].flatten().to_numpy())]
+    return utf8_of(_packed(numbering[spellings], offsets).take(words))[0].view(numbering.dtype)
 
 
 def words_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -135,19 +138,68 @@ class _Words:
     def __init__(self, block: pa.Table, buckets: int) -> None:
         block = block.sort_by([(name, "ascending") for name in ("doc_id", "held_out", "text")])
         self.doc_ids, self.is_training = block["doc_id"], ~block["held_out"].to_numpy()
-        split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"].combine_chunks().cast(pa.string())))
-        is_word = np.diff(offsets_of(split.values)) > 0
-        self.n_words = np.diff(offsets_from(is_word)[offsets_of(split)])
-        coded = split.values.filter(is_word).dictionary_encode()
-        self.distinct, self.codes = coded.dictionary, coded.indices.to_numpy()
-        encoded = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        bucket_of = np.fromiter(map(zlib.crc32, encoded), np.int64) % buckets
+        self.n_words, self.distinct, self.codes = _coded_words(block["text"].combine_chunks().cast(pa.string()))
+        bucket_of = _hashes(self.distinct) % buckets
         self.order = np.argsort(bucket_of.astype(np.min_scalar_type(buckets)), kind="stable")
         self.buckets = bucket_of[self.order]
         # Arrow would keep the room of these copies of the text for as long as the worker lives.
-        del block, split
+        del block
         pa.default_memory_pool().release_unused()
 
+    def train_counts(self) -> np.ndarray:
+        """How often the training documents have each distinct word, by ``order``."""
+        return np.bincount(self.codes[np.repeat(self.is_training, self.n_words)], minlength=len(self.order))[self.order]
+
+    def sums(self, values: np.ndarray, dtype: type) -> np.ndarray:
+        """For each document, the sum of the values of its words."""
+        sums, has_words = np.zeros(len(self.n_words), dtype), self.n_words > 0
+        sums[has_words] = np.add.reduceat(values, offsets_from(self.n_words)[:-1][has_words], dtype=dtype)
+        return sums
+
+
+def _coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The number of words of each text, the distinct words, and for every word its place among those."""
+    n_words, is_short, numbers, long_words = zip(*(_split(texts[rows]) for rows in slices_of(texts, _SPLIT_BYTES)))
+    short, long = (pa.chunked_array(parts).dictionary_encode().combine_chunks() for parts in (numbers, long_words))
+    is_short = np.concatenate(is_short)
+    codes = np.empty(len(is_short), np.int32)
+    codes[np.flatnonzero(is_short)] = short.indices.to_numpy()
+    codes[np.flatnonzero(~is_short)] = long.indices.to_numpy() + len(short.dictionary)
+
+    fields = short.dictionary.to_numpy().astype("<u8").view(np.uint8).reshape(-1, 8)
+    spelled = _packed(fields[np.arange(8) >= 8 - fields[:, :1]], offsets_from(fields[:, 0]))
+    return np.concatenate(n_words), pa.concat_arrays([spelled, long.dictionary]).view(pa.string()), codes
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of all bytes of each word, which must not be empty. A byte's weight depends on its place in the word."""
+    hashes = np.empty(len(words), np.int64)
+    for rows in slices_of(words, _SPLIT_BYTES):
+        data, offsets = utf8_of(words[rows])
+        places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+        weights = np.full(places.max() + 1, _HASH_BASE, np.uint32).cumprod(dtype=np.uint32)
+        hashes[rows] = hashed(np.add.reduceat(weights.take(places) * data, offsets[:-1], dtype=np.uint32), 24)
+    return hashes
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """The number of words of each text, which words are short, those as numbers, and the others as bytes.
+
+    Numbers are much cheaper to look up than strings. One holds a word of up to seven bytes exactly: its lowest byte
+    is the length, and its highest ones are the word.
+    """
+    data, offsets = utf8_of(pc.binary_join_element_wise(" ", pc.ascii_lower(texts), " " * 8, ""))
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    is_short = lengths < 8
+    short = np.flatnonzero(is_short)
+    sizes, eight_bytes = lengths[short].view(np.uint64), sliding_window_view(data, 8).view("<u8")[:, 0]
+    numbers = pa.array(eight_bytes[starts[short]] << 64 - 8 * sizes | sizes)
+    words_and_gaps = _packed(data, np.append(edges, len(data)))
+    long_words = words_and_gaps.take(2 * np.flatnonzero(~is_short))
+    return np.diff(np.searchsorted(starts, offsets)), is_short, numbers, long_words
+
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of numbers as binary values, which Spark moves without looking at each number."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offblock.llm import jobs, lm_scoring
+from offblock.llm import attention, jobs, lm_scoring, word_blocks
 from offblock.llm.attention import BOUNDARY, UNSEEN, Network, Shape, Windows
 from offblock.llm.definitions import WORD_FREQUENCY_SCORES
 from offblock.llm.lm_scoring import Training, score_documents
@@ -159,3 +159,51 @@ def test_a_task_reads_and_hands_over_one_large_block_at_a_time(spark, documents,
     full_sized = blocks.coalesce(1).selectExpr("repeat('x', int(4000000 + block))")
     sizes = full_sized.mapInArrow(lambda batches: (pa.record_batch({"n": [len(each)]}) for each in batches), "n long")
     assert [row.n for row in sizes.collect()] == per_file
+
+
+def test_a_phase_starts_tasks_only_for_its_own_blocks_and_every_block_has_a_phase(documents, pieces):
+    with (
+        mock.patch.object(lm_scoring, "_train_phase", wraps=lm_scoring._train_phase) as trained,
+        mock.patch.object(lm_scoring, "_scored", wraps=lm_scoring._scored) as scored,
+    ):
+        score_documents(documents.where("doc_id < 200"), pieces, F.lit(False), BRIEF)
+    seen = []
+    for call in trained.call_args_list:
+        placed = call.args[0].select("block", F.spark_partition_id())
+        blocks, tasks = zip(*placed.collect())
+        assert len(set(tasks)) == placed.rdd.getNumPartitions()
+        seen += sorted(blocks)
+    assert seen == sorted(row.block for row in scored.call_args.args[0].select("block").collect())
+
+
+@pytest.mark.parametrize("shape", [Shape(), Shape(width=5, window=4, stride=3)], ids=["even width", "odd width"])
+def test_later_batches_reuse_the_arrays_of_the_first_and_are_not_affected_by_it(shape):
+    network, rng = Network(np.arange(1, TOKENS - 1), 5, shape), np.random.default_rng(4)
+    parameters, space = network.initial(0), attention._Workspace(np.float32)
+    weights, windows = network.named(parameters), Windows(rng.integers(1, TOKENS, 900), np.array([500, 0, 400]), shape)
+    first, reused, fresh = np.zeros((3, len(parameters)), np.float32)
+    network._run(weights, *windows[:], network.named(first), space)
+    arrays = dict(space._arrays)
+    later = network._run(weights, *windows[40:], network.named(reused), space)
+    logs = network.log_probabilities(weights, *windows[40:], network.named(fresh))
+    assert arrays and all(array is arrays[name] for name, array in space._arrays.items())
+    assert later.logs().tolist() == logs.ravel().tolist() and reused.tolist() == fresh.tolist()
+
+
+@pytest.mark.parametrize("lengths", [[0], [0, 1, 7], [8, 9], range(20)], ids=["no words", "short", "long", "mixed"])
+def test_words_are_told_apart_by_all_their_bytes(lengths):
+    # Made up for the test: words that differ only in length or at one end, and characters that are no ASCII space.
+    words = [(mark * length)[:-1] + last[:length] for length in lengths for mark in "aA\0\x1c\xa0" for last in "aB\0"]
+    texts = ["", *words, *(gap.join(words * 100) for gap in ("\t", "\n", "\v", "\f", "\r", "  ")), " "]
+    expected = [text.encode().lower().split() for text in texts]
+    n_words, distinct, codes = word_blocks._coded_words(pa.array(texts))
+    assert n_words.tolist() == [len(each) for each in expected]
+    assert distinct.take(codes).cast(pa.binary()).to_pylist() == list(itertools.chain(*expected))
+    assert len(distinct) == len(set(itertools.chain(*expected)))
+
+
+def test_a_word_has_one_bucket_in_any_block_and_like_words_are_spread():
+    words = [f"https://example.org/{number:06}/index.html" for number in range(20_000)]
+    hashes = word_blocks._hashes(pa.array(words))
+    assert word_blocks._hashes(pa.array(["x" * 99, *reversed(words)]))[:0:-1].tolist() == hashes.tolist()
+    assert np.bincount(hashes % 64).max() < 1.3 * len(words) / 64
